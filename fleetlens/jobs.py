@@ -1,0 +1,199 @@
+"""The five core tasks, from a message folder to result files and the console, as a batch or a stream."""
+
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetlens.functions import rendering
+from fleetlens.operators import cadence, delays
+from fleetlens.operators.filters import Box, active_vehicles, at_final_stop, vehicles_in_box
+from fleetlens.operators.timeline import BY_CONTENT
+from fleetlens.schema import REPORT_SCHEMA
+from fleetlens.session import side_by_side
+from fleetlens.sources import storage
+from fleetlens.sources.feed import ERROR_POLICIES, parse_feed, scan_feed, stream_feed
+from fleetlens.sources.results import CONSOLE_LINES, FORMATS, print_results, read_results, write_results
+from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Streams, Until
+from fleetlens.streaming.tasks import stream_delay_extremes, stream_gap_extremes, stream_ranked_improvements
+
+ALL_TASKS = 0
+MODES = ("batch", "stream")
+
+
+@dataclass(frozen=True)
+class Task:
+    """One question about the active fleet.
+
+    ``batch`` takes the reports and the box, ``stream`` also the ticks. ``rereads`` names the columns
+    that the batch form passes over more than once; they are stored so that JSON is decoded once.
+    """
+
+    summary: str
+    schema: str
+    batch: Callable[[DataFrame, Box | None], DataFrame]
+    stream: Callable[[DataFrame, Box | None, DataFrame], Flow]
+    render: Callable[[DataFrame], DataFrame]
+    print_order: tuple[str, ...] = ()
+    rereads: tuple[str, ...] = ()
+
+
+TASKS = {
+    1: Task(
+        summary="reports inside a rectangle",
+        schema=REPORT_SCHEMA,
+        batch=lambda reports, box: vehicles_in_box(reports, *box),
+        stream=lambda reports, box, ticks: Flow(vehicles_in_box(reports, *box)),
+        render=rendering.render_positions,
+    ),
+    2: Task(
+        summary="trolleybuses at their final stop",
+        schema=REPORT_SCHEMA,
+        batch=lambda reports, box: at_final_stop(reports),
+        stream=lambda reports, box, ticks: Flow(at_final_stop(reports)),
+        render=rendering.render_final_stops,
+    ),
+    3: Task(
+        summary="vehicles that cut their delay, best first every 10 s",
+        schema="window_start bigint, rank bigint, id string, improvement double, previous_delay double, "
+        "current_delay double, lastupdate bigint",
+        batch=lambda reports, box: delays.rank_improvements(delays.delay_improvements(delays.delay_changes(reports))),
+        stream=lambda reports, box, ticks: stream_ranked_improvements(reports, ticks),
+        render=rendering.render_improvements,
+        print_order=("window_start", "rank"),
+        rereads=("id", *BY_CONTENT),
+    ),
+    4: Task(
+        summary="least and greatest delay of the last 3 minutes, every 10 s",
+        schema="window_start string, window_end string, min_delay double, max_delay double, elements_len bigint",
+        batch=lambda reports, box: delays.with_text_bounds(delays.delay_extremes(reports)),
+        stream=lambda reports, box, ticks: Flow(delays.with_text_bounds(stream_delay_extremes(reports, ticks).rows)),
+        render=rendering.render_delay_extremes,
+        print_order=("window_start",),
+    ),
+    5: Task(
+        summary="shortest and longest gap within each vehicle's last 10 reports",
+        schema="id string, span_start bigint, datetime_from bigint, datetime_to bigint, min_interval bigint, "
+        "max_interval bigint",
+        batch=lambda reports, box: cadence.report_gap_extremes(reports),
+        stream=lambda reports, box, ticks: stream_gap_extremes(reports),
+        render=rendering.render_gap_extremes,
+        rereads=("id", "lastupdate"),
+    ),
+}
+
+
+def run_task(
+    spark: SparkSession,
+    task: int,
+    data_dir: str,
+    output_dir: str,
+    mode: str = "batch",
+    box: Box | None = None,
+    *,
+    on_error: str = "fail",
+    fmt: str = "text",
+    print_limit: int | None = CONSOLE_LINES,
+    until: Until = Until.STOPPED,
+    max_files: int | None = None,
+    state_on_disk: bool = True,
+) -> Streams | None:
+    """Answer one task, or all five with task 0, over the active reports in a message folder.
+
+    Results go to ``<output_dir>/task<N>`` and their rendered lines to the console, up to
+    ``print_limit`` per task and micro-batch. All arguments are checked before anything is written.
+
+    A batch reads the folder once and refuses to replace earlier results. A stream runs as long as
+    ``until`` says and returns its handle. It keeps its progress under ``<output_dir>/_checkpoints``,
+    so the same call resumes it. ``max_files`` spreads a backlog over several micro-batches.
+    """
+    _require("task", task, (ALL_TASKS, *TASKS))
+    _require("mode", mode, MODES)
+    _require("on_error", on_error, ERROR_POLICIES)
+    _require("fmt", fmt, FORMATS)
+    _require("until", until, tuple(map(str, Until)))
+    numbers = list(TASKS) if task == ALL_TASKS else [task]
+    if 1 in numbers and box is None:
+        raise ValueError("task 1 needs a box")
+    run = _Run(spark, numbers, data_dir, output_dir, box and Box(*box), on_error, fmt, print_limit)
+    if mode == "batch":
+        return run.batch()
+    if until == Until.DRAINED and max_files is not None:
+        run.stream(Until.CAUGHT_UP, max_files, state_on_disk)
+        max_files = None
+    return run.stream(until, max_files, state_on_disk)
+
+
+def run_all_tasks(spark: SparkSession, data_dir: str, output_dir: str, mode: str, box: Box, **options) -> Streams | None:
+    """All five tasks side by side. Takes the options of :func:`run_task`."""
+    return run_task(spark, ALL_TASKS, data_dir, output_dir, mode, box, **options)
+
+
+def task_results(spark: SparkSession, task: int, output_dir: str, fmt: str = "text") -> DataFrame:
+    """What a task has written so far, with each row's rendered ``line``."""
+    return _rendered(spark, task, _task_folder(output_dir, task), fmt)
+
+
+def _require(name: str, value: object, choices: tuple) -> None:
+    if value not in choices:
+        raise ValueError(f"{name} must be one of {choices}, not {value!r}")
+
+
+def _task_folder(output_dir: str, task: int) -> str:
+    return f"{output_dir}/task{task}"
+
+
+def _rendered(spark: SparkSession, task: int, folder: str, fmt: str) -> DataFrame:
+    return TASKS[task].render(read_results(spark, folder, TASKS[task].schema, fmt))
+
+
+@dataclass(frozen=True)
+class _Run:
+    spark: SparkSession
+    numbers: list[int]
+    data_dir: str
+    output_dir: str
+    box: Box | None
+    on_error: str
+    fmt: str
+    print_limit: int | None
+
+    def batch(self) -> None:
+        for folder in (_task_folder(self.output_dir, number) for number in self.numbers):
+            if storage.exists(self.spark, folder):
+                raise FileExistsError(f"{folder} already holds results; choose another output folder")
+        reports = active_vehicles(parse_feed(scan_feed(self.spark, self.data_dir), self.on_error))
+        rereads = reports.columns if len(self.numbers) > 1 else TASKS[self.numbers[0]].rereads
+        with storage.scratch_folder(self.spark, "reports"):
+            if rereads:
+                reports = storage.materialize(reports.select(*rereads))
+            side_by_side(self.spark, *(partial(self._answer, number, reports) for number in self.numbers))
+        for number in self.numbers:
+            self._print(number, _task_folder(self.output_dir, number))
+
+    def _answer(self, number: int, reports: DataFrame) -> None:
+        with storage.scratch_folder(self.spark, f"task{number}"):
+            write = partial(write_results, TASKS[number].batch(reports, self.box), fmt=self.fmt)
+            storage.publish(self.spark, _task_folder(self.output_dir, number), write)
+
+    def stream(self, until: Until, max_files: int | None, state_on_disk: bool) -> Streams:
+        storage.make_folder(self.spark, self.data_dir)
+        reports = active_vehicles(parse_feed(stream_feed(self.spark, self.data_dir, max_files), self.on_error))
+        with ExitStack() as unless_all_start:
+            streams = unless_all_start.enter_context(Streams())
+            for number in self.numbers:
+                checkpoint = Checkpoint(self.spark, f"{self.output_dir}/_checkpoints/task{number}")
+                flow = TASKS[number].stream(reports, self.box, checkpoint.ticks())
+                sink = Sink(_task_folder(self.output_dir, number), self.fmt, after_batch=partial(self._print, number))
+                streams.start(flow, sink, checkpoint, until, state_on_disk=state_on_disk)
+            unless_all_start.pop_all()
+        if until != Until.STOPPED:
+            streams.await_termination()
+        return streams
+
+    def _print(self, number: int, folder: str) -> None:
+        rendered = _rendered(self.spark, number, folder, self.fmt)
+        order = TASKS[number].print_order
+        print_results(rendered.orderBy(*order) if order else rendered, self.print_limit)

@@ -1,0 +1,2 @@
+WITH reports AS (SELECT DISTINCT id, lastupdate, globalid, delay FROM {{active_vehicles}})
+SELECT * FROM {{delay_changes_of_reports}}
