@@ -14,8 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import send_with_tasks
 from fleetlens.sources.storage import materialize
 
+send_with_tasks(__name__)
+
 EDGES_PER_BLOCK = 200_000
 
 
@@ -47,6 +50,22 @@ def _in_blocks(edges: DataFrame, blocks: int) -> DataFrame:
     return edges.withColumn("block", F.pmod(F.xxhash64("source", "target"), F.lit(blocks)))
 
 
+def _stars(block: pd.DataFrame) -> pd.DataFrame:
+    """Union-find: each node of a block with the smallest node that the block's edges connect it to."""
+    leader: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while (up := leader.setdefault(node, node)) != node:
+            leader[node] = leader[up]
+            node = up
+        return node
+
+    for source, target in zip(block["source"].tolist(), block["target"].tolist()):
+        smaller, larger = sorted((find(source), find(target)))
+        leader[larger] = smaller
+    return pd.DataFrame([(node, find(node)) for node in leader], columns=["node", "component"])
+
+
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """``node`` and ``component``, its smallest connected node, for undirected integer ``source``, ``target`` edges.
 
@@ -54,24 +73,9 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     around its smallest nodes. Nodes that stars share are merged, and the search goes on with the
     edges that still join different groups.
     """
-
-    def stars(block: pd.DataFrame) -> pd.DataFrame:
-        leader: dict[int, int] = {}
-
-        def find(node: int) -> int:
-            while (up := leader.setdefault(node, node)) != node:
-                leader[node] = leader[up]
-                node = up
-            return node
-
-        for source, target in zip(block["source"].tolist(), block["target"].tolist()):
-            smaller, larger = sorted((find(source), find(target)))
-            leader[larger] = smaller
-        return pd.DataFrame([(node, find(node)) for node in leader], columns=["node", "component"])
-
     edges = materialize(edges.select("source", "target"))
     blocks = max(1, math.ceil(edges.count() / edges_per_block))
-    local = _in_blocks(edges, blocks).groupBy("block").applyInPandas(stars, "node bigint, component bigint")
+    local = _in_blocks(edges, blocks).groupBy("block").applyInPandas(_stars, "node bigint, component bigint")
     if blocks == 1:
         return local
     forest = local.groupBy("node").agg(F.expr("nullif(min(component), node) AS parent"))
@@ -87,28 +91,29 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return groups.join(merged, "root", "left").selectExpr("node", "coalesce(component, root) AS component")
 
 
+def _search(block: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's search over a block's edges, from all sources whose ``start_hops`` is not -1."""
+    onward, queue, best = defaultdict(list), set(), {}
+    for edge in block.itertuples():
+        onward[edge.source].append((edge.cost, edge.target))
+        if edge.start_hops >= 0:
+            queue.add((edge.start_cost, edge.start_hops, edge.source))
+    queue = sorted(queue)
+    while queue:
+        cost, hops, node = heapq.heappop(queue)
+        if node not in best:
+            best[node] = (node, cost, hops)
+            for step, target in onward[node]:
+                heapq.heappush(queue, (cost + step, hops + 1, target))
+    return pd.DataFrame(best.values(), columns=["node", "cost", "hops"], dtype="int64")
+
+
 def shortest_paths(edges: DataFrame, origins: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """``node``, least ``cost`` and fewest ``hops`` at that cost, for every node reachable from an origin.
 
     ``edges`` are directed, with integer ``source``, ``target`` and non-negative ``cost``; ``origins``
-    has ``node``. Each block runs Dijkstra's search from the nodes that improved in the last pass.
+    has ``node``. Each block is searched from the nodes that improved in the last pass.
     """
-
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        onward, queue, best = defaultdict(list), set(), {}
-        for edge in block.itertuples():
-            onward[edge.source].append((edge.cost, edge.target))
-            if edge.start_hops >= 0:
-                queue.add((edge.start_cost, edge.start_hops, edge.source))
-        queue = sorted(queue)
-        while queue:
-            cost, hops, node = heapq.heappop(queue)
-            if node not in best:
-                best[node] = (node, cost, hops)
-                for step, target in onward[node]:
-                    heapq.heappush(queue, (cost + step, hops + 1, target))
-        return pd.DataFrame(best.values(), columns=["node", "cost", "hops"], dtype="int64")
-
     edges = materialize(edges.select("source", "target", "cost"))
     blocks = max(1, math.ceil(edges.count() / edges_per_block))
     reached = origins.selectExpr("node", "0L AS cost", "0L AS hops", "true AS improved")
@@ -117,7 +122,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, edges_per_block: int =
         found = (
             _in_blocks(edges.join(frontier, "source", "left").fillna(-1), blocks)
             .groupBy("block")
-            .applyInPandas(search, "node bigint, cost bigint, hops bigint")
+            .applyInPandas(_search, "node bigint, cost bigint, hops bigint")
         )
         # Of two equally good entries the known one sorts first, so only a better path counts as improved.
         reached = materialize(

@@ -19,13 +19,15 @@ def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str, *extr
     For values with a bounded number of possibilities, since a group's distinct values are sorted
     together. A null value has frequency 0.
     """
+    return accumulated(rows.groupBy(*keys, value).agg(F.count(value).alias("frequency"), *extras), keys, value)
+
+
+def accumulated(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Make a histogram that already has one ``frequency`` per group and ``value`` ready for :func:`quantile`."""
     ascending = Window.partitionBy(*keys).orderBy(value)
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.groupBy(*keys, value)
-        .agg(F.count(value).alias("frequency"), *extras)
-        .withColumns({"_up_to": F.sum("frequency").over(ascending), "_all": F.sum("frequency").over(everything)})
-    )
+    total = F.sum("frequency")
+    return histogram.withColumns({"_up_to": total.over(ascending), "_all": total.over(everything)})
 
 
 def wide_cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str, span: int = 1_000_000) -> DataFrame:

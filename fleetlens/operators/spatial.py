@@ -1,5 +1,7 @@
 """Spatial joins as equi-joins on grid cells, so a position meets only the shapes near it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ def _cell(degrees: str) -> str:
     return f"floor({_clamped(degrees)} / _cell_degrees)"
 
 
-def join_areas(positions: DataFrame, areas: DataFrame) -> DataFrame:
-    """One row per position (``lat``, ``lng``) and area that holds it, with ``area_id`` and the bounds.
+def join_areas(positions: DataFrame, areas: DataFrame, keep: Sequence[str] = ("area_id",)) -> DataFrame:
+    """One row per position (``lat``, ``lng``) and area that holds it, with its bounds and ``keep`` columns.
 
     Each area is listed under the cells it touches, on a grid that suits its size, so that a city
     block and the whole world both take a few hundred entries at most. A position looks up one cell
@@ -40,7 +42,7 @@ def join_areas(positions: DataFrame, areas: DataFrame) -> DataFrame:
     fitting = F.coalesce(*(F.when(extent <= size * _CELLS_PER_SIDE, size) for size in _CELL_DEGREES))
     index = (
         areas.where("lat_min <= lat_max AND lng_min <= lng_max")
-        .select("area_id", *AREA_BOUNDS, fitting.alias("_cell_degrees"))
+        .select(*keep, *AREA_BOUNDS, fitting.alias("_cell_degrees"))
         .selectExpr("*", f"explode(sequence({_cell('lat_min')}, {_cell('lat_max')})) AS _row")
         .selectExpr("*", f"explode(sequence({_cell('lng_min')}, {_cell('lng_max')})) AS _column")
     )

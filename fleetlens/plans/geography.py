@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.analytics import geography, network
+from fleetlens.analytics import geography, network, simplification
 from fleetlens.sources.tables import read_reports, read_table
 
 
@@ -43,6 +43,11 @@ def vehicle_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography.vehicle_daily_distance(read_reports(spark, tables_dir))
 
 
+def simplify_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's daily track, thinned so that its position at every report time stays right to 100 m."""
+    return simplification.simplify_tracks(read_reports(spark, tables_dir))
+
+
 def stop_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The groups of stops that vehicle movements connect."""
     return network.stop_network_components(read_reports(spark, tables_dir), read_table(spark, tables_dir, "stops"))

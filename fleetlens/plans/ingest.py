@@ -15,6 +15,24 @@ from fleetlens.sources.tables import read_reports, read_table, stream_table
 from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Until, read_output, resumable_stream
 
 
+def scan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of a message folder that the stored messages were replayed into, read as a batch."""
+    data_dir = storage.session_folder(spark, "messages")
+    archive.replay_messages(read_table(spark, tables_dir, "feed_messages"), data_dir)
+    return feed.scan_feed(spark, data_dir).select("message")
+
+
+def stream_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of a message folder that the stored messages were replayed into, read as a stream."""
+    output_dir = storage.session_folder(spark, "message-lines")
+    table, checkpoint = Sink(f"{output_dir}/table"), Checkpoint(spark, f"{output_dir}/checkpoint")
+    with storage.scratch_folder(spark, "messages") as data_dir:
+        archive.replay_messages(read_table(spark, tables_dir, "feed_messages"), data_dir)
+        flow = Flow(feed.stream_feed(spark, data_dir).select("message"))
+        resumable_stream(flow, table, checkpoint, Until.CAUGHT_UP)
+    return read_output(spark, flow, table.path)
+
+
 def parse_feed(spark: SparkSession, tables_dir: str, output_dir: str | None = None, on_error: str = "drop") -> DataFrame:
     """Store the messages as typed reports, with the malformed ones in quarantine, and return the reports."""
     output_dir = output_dir or f"{storage.session_folder(spark, 'parsed-feed')}/output"

@@ -1,9 +1,10 @@
-"""The Spark session: suitable settings, and running independent jobs in it at the same time."""
+"""The Spark session: suitable settings, shipping code to it, and running independent jobs at the same time."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. Recording the Python call site of every column expression triples
@@ -21,6 +22,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder if master is None else builder.master(master)).getOrCreate()
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Let a module's functions travel inside the tasks that call them, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one fills the slots another leaves idle.
 
