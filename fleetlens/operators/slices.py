@@ -48,6 +48,11 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Order, by: Column) -> Da
     return rows if crowded is None else _split(rows, keys, order, crowded)
 
 
+def slice_limit(rows: int, partitions: int) -> int:
+    """The size above which a slice is crowded, in a table of ``rows`` that is shuffled into ``partitions``."""
+    return max(HARMLESS_SLICE_ROWS, rows // partitions)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -56,7 +61,7 @@ def _crowded_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The slices above an average partition in size, so fewer than there are partitions; or None."""
     sizes = rows.groupBy(*keys, SLICE).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    limit = max(HARMLESS_SLICE_ROWS, (total or 0) // _shuffle_partitions(rows))
+    limit = slice_limit(total or 0, _shuffle_partitions(rows))
     return sizes.where(F.col("count") > limit).drop("count") if (largest or 0) > limit else None
 
 

@@ -16,8 +16,8 @@ from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Streams, Until,
 ARCHIVE_COLUMNS = ("file_name", "received_at", "received_date", "message")
 _ARCHIVE_SCHEMA = "file_name string, received_at timestamp_ntz, message string, received_date date"
 
-# How a landed file is named after its receive time, before the extension.
-FILE_NAME_TIME = "yyyyMMddHHmmssSSSSSS"
+# A landed file is named after its receive time, as yyyyMMddHHmmssSSSSSS.json.
+_RECEIVE_TIME_NAME = r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)(\d{6})\.json$"
 
 
 def stream_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +27,11 @@ def stream_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     sources pass over files of zero bytes.
     """
     files = spark.readStream.option("recursiveFileLookup", True).text(data_dir, wholetext=True)
-    stem = "substring_index(_metadata.file_name, '.', 1)"
-    named = f"from_csv({stem}, 'at timestamp_ntz', map('timestampNTZFormat', '{FILE_NAME_TIME}')).at"
+    name = F.col("_metadata.file_name")
+    named = F.when(name.rlike(_RECEIVE_TIME_NAME), F.regexp_replace(name, _RECEIVE_TIME_NAME, "$1-$2-$3 $4:$5:$6.$7"))
     modified = "timestamp_ntz'1970-01-01' + unix_micros(_metadata.file_modification_time) * interval '0.000001' second"
-    return files.selectExpr(
-        "_metadata.file_name AS file_name", f"coalesce({named}, {modified}) AS received_at", "value AS message"
-    )
+    received_at = F.coalesce(named.try_cast("timestamp_ntz"), F.expr(modified))
+    return files.select(name, received_at.alias("received_at"), F.col("value").alias("message"))
 
 
 def archive_feed(messages: DataFrame, archive_dir: str, checkpoint_dir: str, until: Until = Until.STOPPED) -> Streams:
