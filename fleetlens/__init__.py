@@ -1,7 +1,18 @@
 """Batch and streaming analytics for public-transit vehicle telemetry, on Apache Spark."""
 
-from fleetlens.jobs import run_all_tasks, run_task
+from fleetlens.jobs.ingest import apply_deliveries, keep_active_reports
+from fleetlens.jobs.monitors import MonitorJob
+from fleetlens.jobs.tasks import run_all_tasks, run_task, task_results
 from fleetlens.operators.filters import Box
 from fleetlens.streaming.runtime import Until
 
-__all__ = ["Box", "Until", "run_all_tasks", "run_task"]
+__all__ = [
+    "Box",
+    "MonitorJob",
+    "Until",
+    "apply_deliveries",
+    "keep_active_reports",
+    "run_all_tasks",
+    "run_task",
+    "task_results",
+]

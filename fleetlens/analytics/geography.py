@@ -9,8 +9,9 @@ from fleetlens.functions.geo import great_circle_m, project_on_segment, valid_po
 from fleetlens.operators import runs
 from fleetlens.operators.filters import active_vehicles, is_active, with_known
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.slices import slice_window
 from fleetlens.operators.spatial import inside_area, join_areas, join_nearby, route_segments
-from fleetlens.operators.timeline import active_track, with_neighbours
+from fleetlens.operators.timeline import VEHICLE, Neighbours, active_track, vehicle_track
 
 # Nothing is known about where a vehicle was during a longer silence.
 TRACKING_GAP_MS = 5 * MINUTE_MS
@@ -33,12 +34,27 @@ def area_occupancy(reports: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def area_visits(reports: DataFrame, areas: DataFrame, max_gap_ms: int = TRACKING_GAP_MS) -> DataFrame:
-    """Every stay of a vehicle in a watched area, with the delay it gained there."""
-    track = active_track(reports, ["lat", "lng"], ["delay"])
-    inside = join_areas(with_neighbours(track, previous=["lat", "lng"], within_ms=max_gap_ms), areas)
-    entering = F.col("previous_lat").isNull() | ~inside_area("previous_lat", "previous_lng")
+    """Every stay of a vehicle in a watched area, with the delay it gained there, to find where time is lost.
+
+    A stay is a run of consecutive reports inside the area. A report outside ends it, as does a gap
+    of over ``max_gap_ms``. A position can lie in many areas, so after the join only the reports at
+    either end of a stay, or of a slice, are kept.
+    """
+    position = ("lat", "lng")
+    track = active_track(reports, position, ["delay"], Neighbours(previous=position, within_ms=max_gap_ms))
+    in_slice = slice_window(VEHICLE, ["lastupdate"])
+    outlook = Neighbours(following=position, within_ms=max_gap_ms).columns(in_slice)
+    entering, leaving = (
+        F.col(f"{side}_lat").isNull() | ~inside_area(f"{side}_lat", f"{side}_lng") for side in ("previous", "next")
+    )
+    inside = join_areas(track.withColumns(outlook | {"place": F.row_number().over(in_slice)}), areas)
     visits = runs.collapse_runs(
-        inside, entering, ("id", "area_id"), delay_in=runs.at_start("delay"), delay_out=runs.at_end("delay")
+        inside.where(entering | leaving | (F.col("place") == 1)),
+        entering,
+        ("id", "area_id"),
+        reports=runs.count_by_place("place"),
+        delay_in=runs.at_start("delay"),
+        delay_out=runs.at_end("delay"),
     )
     return visits.selectExpr(
         "area_id",
@@ -146,8 +162,8 @@ def off_route_reports(
 
 def vehicle_daily_distance(reports: DataFrame, max_gap_ms: int = TRACKING_GAP_MS) -> DataFrame:
     """Distance and mean speed per vehicle and date, leaving out steps that span a silence or a jump."""
-    track = active_track(reports.where(valid_position()), ["lat", "lng"])
-    steps = with_neighbours(track, previous=["lastupdate", "lat", "lng"]).select(
+    fix_before = Neighbours(previous=["lastupdate", "lat", "lng"])
+    steps = vehicle_track(reports, is_active() & valid_position(), ["lat", "lng"], fix_before).select(
         "id",
         utc_date("lastupdate").alias("event_date"),
         F.expr("lastupdate - previous_lastupdate AS step_ms"),

@@ -11,7 +11,7 @@ from fleetlens.operators.arrivals import stop_arrivals, traversals
 from fleetlens.operators.filters import active_vehicles
 from fleetlens.operators.graphs import connected_components, shortest_paths
 from fleetlens.operators.quantiles import cumulative_histogram, quantile
-from fleetlens.operators.timeline import active_track, with_neighbours
+from fleetlens.operators.timeline import Neighbours, active_track
 from fleetlens.sources.storage import materialize
 
 
@@ -20,7 +20,7 @@ def stop_network_components(reports: DataFrame, stops: DataFrame, max_gap_ms: in
     registered = reports.join(stops.selectExpr("stopid AS laststopid"), "laststopid", "left_semi")
     # A report that follows no other stop links its stop to itself, which keeps isolated stops listed.
     links = materialize(
-        with_neighbours(active_track(registered, ["laststopid"]), previous=["laststopid"], within_ms=max_gap_ms)
+        active_track(registered, ["laststopid"], neighbours=Neighbours(previous=["laststopid"], within_ms=max_gap_ms))
         .selectExpr(
             "least(laststopid, previous_laststopid) AS source", "greatest(laststopid, previous_laststopid) AS target"
         )

@@ -1,8 +1,6 @@
 """Who runs late, for how long, who recovers, and whom a delay spreads to."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MINUTE_MS, floor_to, sliding_window_starts, utc_date
@@ -11,8 +9,8 @@ from fleetlens.operators.arrivals import stop_arrivals
 from fleetlens.operators.filters import active_vehicles, delayed_vehicles, with_known
 from fleetlens.operators.graphs import follow_to_roots
 from fleetlens.operators.joins import as_of_join
-from fleetlens.operators.slices import SLICE, running_max, top, within_reach
-from fleetlens.operators.timeline import BY_ARRIVAL, VEHICLE, active_track, with_neighbours
+from fleetlens.operators.slices import SLICE, running_max, slice_window, top, within_reach
+from fleetlens.operators.timeline import BY_ARRIVAL, VEHICLE, Neighbours, active_track
 from fleetlens.sources.storage import materialize
 
 EPISODE_MAX_GAP_MS = 5 * MINUTE_MS
@@ -87,18 +85,17 @@ def top_recovering_vehicles(reports: DataFrame, count: int = 3) -> DataFrame:
     return standings.select(*line_day, "rank", "id", "cuts", "total_improvement", "best_improvement")
 
 
-def _late_reports(track: DataFrame, threshold: float, following: Sequence[str] = ()) -> DataFrame:
-    """The reports of a track with a delay above ``threshold``; ``is_onset`` marks the first of each episode."""
-    paired = with_neighbours(track, previous=["delay"], following=following, within_ms=EPISODE_MAX_GAP_MS)
+def _late_reports(track: DataFrame, threshold: float) -> DataFrame:
+    """The reports with a delay above ``threshold``; ``is_onset`` marks those whose ``previous_delay`` was not."""
     is_onset = F.col("previous_delay").isNull() | (F.col("previous_delay") <= threshold)
-    return delayed_vehicles(paired, threshold).withColumn("is_onset", is_onset)
+    return delayed_vehicles(track, threshold).withColumn("is_onset", is_onset)
 
 
 def delay_episodes(reports: DataFrame, threshold: float = 0) -> DataFrame:
     """Each spell of running late: where it began, its peak, and whether a punctual report ended it."""
-    track = active_track(reports, ["delay"], ["lineid", "laststopid"])
+    neighbours = Neighbours(previous=["delay"], following=["lastupdate"], within_ms=EPISODE_MAX_GAP_MS)
     episodes = runs.collapse_runs(
-        _late_reports(track, threshold, following=["lastupdate"]),
+        _late_reports(active_track(reports, ["delay"], ["lineid", "laststopid"], neighbours), threshold),
         F.col("is_onset"),
         lineid=runs.at_start("lineid"),
         onset_stopid=runs.at_start("laststopid"),
@@ -118,7 +115,8 @@ def knock_on_delay_chains(
     The parent is the episode of the other vehicle that was last seen seriously late at the stop
     where this one began, at most ``max_lead_ms`` earlier.
     """
-    late = _late_reports(active_track(reports, ["laststopid", "delay"]), threshold)
+    delay_before = Neighbours(previous=["delay"], within_ms=EPISODE_MAX_GAP_MS)
+    late = _late_reports(active_track(reports, ["laststopid", "delay"], neighbours=delay_before), threshold)
     late = materialize(late.select("id", "lastupdate", "laststopid", "is_onset", SLICE))
     sightings = running_max(late, VEHICLE, ["lastupdate"], F.expr("if(is_onset, lastupdate, NULL)"), "start_ms")
     onsets = late.where("is_onset").selectExpr("id", "lastupdate AS start_ms", "laststopid", "lastupdate - 1 AS lastupdate")
@@ -148,14 +146,12 @@ def _last_two_vehicles(sightings: DataFrame, within_ms: int) -> DataFrame:
     is the latest sighting of somebody else.
     """
     sighting = F.struct("id", "start_ms", "lastupdate")
-
-    def runner_up(window: WindowSpec) -> dict[str, Column]:
-        handed_over_by = F.when(F.lag("id").over(window) != F.col("id"), F.lag(sighting).over(window))
-        return {"runner_up": F.last(handed_over_by, ignorenulls=True).over(window)}
-
+    at_stop = slice_window(["laststopid"], ["lastupdate", F.desc("id")])
+    handed_over_by = F.when(F.lag("id").over(at_stop) != F.col("id"), F.lag(sighting).over(at_stop))
+    runner_up = F.last(handed_over_by, ignorenulls=True).over(at_stop)
     contenders = top(sightings, ["laststopid", "lastupdate"], ["id"], 2)
     return (
-        within_reach(contenders, ["laststopid"], runner_up, before_ms=within_ms, order=["lastupdate", F.desc("id")])
+        within_reach(contenders, lambda slices: slices.withColumn("runner_up", runner_up), before_ms=within_ms)
         .where("rank = 1")
         .select("laststopid", "lastupdate", sighting.alias("latest"), "runner_up")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import (
@@ -20,7 +20,7 @@ from fleetlens.operators.filters import active_vehicles, with_known
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.quantiles import cumulative_histogram, quantile, wide_cumulative_histogram
 from fleetlens.operators.slices import SLICE, across_slices
-from fleetlens.operators.timeline import active_track, with_neighbours, with_newest_seen
+from fleetlens.operators.timeline import Neighbours, active_track, vehicle_slices, with_neighbours, with_newest_seen
 from fleetlens.schema import REPORT_FIELDS, REPORT_TYPES
 from fleetlens.sources.storage import materialize
 
@@ -130,22 +130,19 @@ def vehicle_cadence(reports: DataFrame, long_gap_ms: int = MINUTE_MS) -> DataFra
     A date's gaps add up to less than a day, so they have at most some 13,000 distinct lengths.
     """
     vehicle_day = ("id", "event_date")
-    instants = (
-        active_vehicles(reports, "id", "lastupdate")
-        .groupBy("id", "lastupdate")
-        .agg(F.count("*").alias("reports"))
-        .withColumn("event_date", utc_date("lastupdate"))
-    )
-    gaps = with_neighbours(instants, previous=["lastupdate"], keys=vehicle_day).withColumn(
-        "gap", F.expr("lastupdate - previous_lastupdate")
-    )
-    counts = (F.sum("reports").alias("reports"), F.count("*").alias("instants"))
+    times = vehicle_slices(active_vehicles(reports), ["lastupdate"]).withColumn("event_date", utc_date("lastupdate"))
+
+    def since_previous(window: WindowSpec) -> dict[str, Column]:
+        return {"step": F.col("lastupdate") - F.lag("lastupdate").over(window)}
+
+    steps = across_slices(times, vehicle_day, ["lastupdate"], since_previous, before=1)
+    gaps = steps.withColumn("gap", F.expr("nullif(step, 0)"))
     return (
-        cumulative_histogram(gaps, vehicle_day, "gap", *counts)
+        cumulative_histogram(gaps, vehicle_day, "gap", F.count("*").alias("reports"))
         .groupBy(*vehicle_day)
         .agg(
             F.sum("reports").alias("reports"),
-            F.sum("instants").alias("instants"),
+            (F.sum("frequency") + 1).alias("instants"),
             F.min("gap").alias("min_gap_ms"),
             quantile("gap", 50).alias("median_gap_ms"),
             quantile("gap", 95).alias("p95_gap_ms"),
@@ -156,14 +153,19 @@ def vehicle_cadence(reports: DataFrame, long_gap_ms: int = MINUTE_MS) -> DataFra
 
 
 def conflicting_reports(reports: DataFrame) -> DataFrame:
-    """The instants for which a vehicle sent differing reports, with the names of the fields that differ."""
+    """The instants for which a vehicle sent differing reports, with the names of the fields that differ.
+
+    Few instants have a second row. A pass over two columns finds them, and only their rows are compared.
+    """
+    timed = with_known(reports, "id", "lastupdate").withColumn("instant", F.xxhash64("id", "lastupdate"))
+    repeated = materialize(timed.groupBy("instant").count().where("count > 1").select("instant"))
     compared = sorted(set(REPORT_FIELDS) - {"id", "lastupdate"})
     differing = ", ".join(
         f"if(min({field}) != max({field}) OR count({field}) NOT IN (0, count(*)), '{field}', NULL)"
         for field in compared
     )
     return (
-        with_known(reports, "id", "lastupdate")
+        timed.join(broadcast_if_small(repeated), "instant", "left_semi")
         .groupBy(*REPORT_FIELDS)
         .count()
         .groupBy("id", "lastupdate")
@@ -189,7 +191,7 @@ def position_spikes(reports: DataFrame) -> DataFrame:
     """The positions that are ``invalid``, or a ``spike``: out of reach of both valid neighbours."""
     fix = ("lastupdate", "lat", "lng")
     track = active_track(reports, ["lat", "lng"])
-    valid = with_neighbours(track.where(valid_position()), previous=fix, following=fix)
+    valid = with_neighbours(track.where(valid_position()), Neighbours(previous=fix, following=fix))
     spikes = valid.where(out_of_reach("previous") & out_of_reach("next")).selectExpr("id", *fix, "'spike' AS reason")
     return spikes.unionByName(track.where(~valid_position()).selectExpr("id", *fix, "'invalid' AS reason"))
 

@@ -6,21 +6,20 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import HOUR_MS, MINUTE_MS, floor_to, hour_of_day, utc_date
 from fleetlens.operators import runs
 from fleetlens.operators.arrivals import ARRIVAL_MAX_GAP_MS, stop_arrivals, traversals
-from fleetlens.operators.filters import TROLLEYBUS, active_vehicles, is_active, with_known
+from fleetlens.operators.filters import TROLLEYBUS, active_vehicles, is_active, known
 from fleetlens.operators.joins import as_of_join
 from fleetlens.operators.quantiles import cumulative_histogram, quantile
 from fleetlens.operators.slices import SLICE, numbered
-from fleetlens.operators.timeline import VEHICLE, active_track, latest_versions, with_neighbours
+from fleetlens.operators.timeline import VEHICLE, Neighbours, active_track, vehicle_track, with_neighbours
 from fleetlens.sources.storage import materialize
 
 
 def vehicle_assignment_history(reports: DataFrame) -> DataFrame:
     """The periods, end excluded, in which a vehicle kept its line, duty and in-service status, numbered from 1."""
     assignment = ("lineid", "course", "active")
-    stated = with_known(reports, "lineid", "course", "isinactive").withColumn("active", is_active())
-    track = with_neighbours(latest_versions(stated, *assignment), previous=assignment, following=["lastupdate"])
+    neighbours = Neighbours(previous=assignment, following=["lastupdate"])
     periods = runs.collapse_runs(
-        track,
+        vehicle_track(reports.withColumn("active", is_active()), known(*assignment), assignment, neighbours),
         runs.changed(*assignment),
         valid_to=runs.at_end("next_lastupdate"),
         **{column: runs.at_start(column) for column in assignment},
@@ -35,9 +34,12 @@ def final_stop_arrivals(
     reports: DataFrame, stops: DataFrame, vtype: int = TROLLEYBUS, max_gap_ms: int = 5 * MINUTE_MS
 ) -> DataFrame:
     """One row per stay of a vehicle of this type at its final stop, with the stop's name and the layover."""
-    track = active_track(reports.where(F.col("vtype") == vtype), ["laststopid", "finalstopid"], ["delay"])
-    track = track.selectExpr("id", "lastupdate", "delay", "if(laststopid = finalstopid, laststopid, NULL) AS stopid")
-    standing = with_known(with_neighbours(track, previous=["stopid"], within_ms=max_gap_ms), "stopid")
+    standing = vehicle_track(
+        reports.withColumn("stopid", F.expr("if(laststopid = finalstopid, laststopid, NULL)")),
+        is_active() & known("laststopid", "finalstopid") & (F.col("vtype") == vtype),
+        ["stopid", "delay"],
+        Neighbours(previous=["stopid"], within_ms=max_gap_ms),
+    ).where(known("stopid"))
     stays = runs.collapse_runs(
         standing, runs.changed("stopid"), stopid=runs.at_start("stopid"), arrival_delay=runs.at_start("delay")
     )
@@ -55,9 +57,8 @@ def final_stop_arrivals(
 def vehicle_trips(reports: DataFrame, max_gap_ms: int = 10 * MINUTE_MS) -> DataFrame:
     """One row per run of reports on one route towards one final stop."""
     heading = ("routeid", "finalstopid")
-    track = active_track(reports, [*heading, "laststopid"], ["delay"])
     trips = runs.collapse_runs(
-        with_neighbours(track, previous=heading, within_ms=max_gap_ms),
+        active_track(reports, [*heading, "laststopid"], ["delay"], Neighbours(previous=heading, within_ms=max_gap_ms)),
         runs.changed(*heading),
         routeid=runs.at_start("routeid"),
         finalstopid=runs.at_start("finalstopid"),
@@ -83,10 +84,10 @@ def vehicle_trips(reports: DataFrame, max_gap_ms: int = 10 * MINUTE_MS) -> DataF
 
 def terminal_delay_recovery(reports: DataFrame, max_gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """For each terminus and line: how much delay turnarounds absorb, and how often vehicles still leave late."""
-    track = active_track(reports, ["delay", "laststopid", "finalstopid"], ["lineid"])
-    track = track.withColumn("at_terminus", F.expr("laststopid = finalstopid"))
+    flagged = reports.withColumn("at_terminus", F.expr("laststopid = finalstopid"))
+    departure = Neighbours(following=["at_terminus", "delay"], within_ms=max_gap_ms)
     return (
-        with_neighbours(track, following=["at_terminus", "delay"], within_ms=max_gap_ms)
+        active_track(flagged, ["delay", "laststopid", "at_terminus"], ["lineid"], departure)
         .where("at_terminus AND NOT next_at_terminus")
         .groupBy(F.col("laststopid").alias("stopid"), "lineid")
         .agg(
@@ -127,7 +128,7 @@ def stop_headways(reports: DataFrame, bunched_under_ms: int = MINUTE_MS, max_hea
         .agg(F.expr("count(*) - 1 AS ties"))
     )
     return (
-        with_neighbours(instants, previous=["lastupdate"], within_ms=max_headway_ms, keys=route_stop_day)
+        with_neighbours(instants, Neighbours(previous=["lastupdate"], within_ms=max_headway_ms), route_stop_day)
         .withColumn("headway", F.expr("lastupdate - previous_lastupdate"))
         .where("headway IS NOT NULL OR ties > 0")
         .groupBy(*route_stop_day)
@@ -145,9 +146,9 @@ def skipped_stops(reports: DataFrame, route_stops: DataFrame) -> DataFrame:
     """The entries of each route that vehicles passed between two reports without ever naming them."""
     entries = route_stops.withColumn("place", F.row_number().over(Window.partitionBy("routeid").orderBy("stop_seq")))
     places = entries.groupBy("routeid", "stopid").agg(F.min("place").alias("place"))
-    track = active_track(reports, ["routeid", "laststopid"])
+    whereabouts = ("routeid", "laststopid")
     moves = (
-        with_neighbours(track, previous=["routeid", "laststopid"], within_ms=ARRIVAL_MAX_GAP_MS)
+        active_track(reports, whereabouts, neighbours=Neighbours(previous=whereabouts, within_ms=ARRIVAL_MAX_GAP_MS))
         .where("routeid = previous_routeid AND laststopid != previous_laststopid")
         .groupBy("routeid", "previous_laststopid", "laststopid", "id")
         .count()

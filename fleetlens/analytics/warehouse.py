@@ -3,11 +3,12 @@
 Each takes deliveries in any order. Applying one again, also after a stop part-way, changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import utc_date
+from fleetlens.functions.clock import HOUR_MS, floor_to, utc_date
 from fleetlens.operators.filters import active_vehicles, with_known
+from fleetlens.operators.slices import crowded, shuffle_partitions
 from fleetlens.operators.timeline import newest_reports
 from fleetlens.schema import REPORT_FIELDS, STORED_REPORT_SCHEMA, TABLE_SCHEMAS
 from fleetlens.session import side_by_side
@@ -15,11 +16,6 @@ from fleetlens.sources import storage
 from fleetlens.sources.deliveries import DeliveryTable
 
 
-def _event_dates(rows: DataFrame) -> set[str | None]:
-    """The dates that a delivery touches: one value for each folder that it is about to write."""
-    return {date for (date,) in rows.select("event_date").distinct().selectExpr("string(event_date)").collect()}
-
-
 class VehicleState:
     """One row per vehicle: its newest report, active or not. A late old report never replaces a newer one."""
 
@@ -76,77 +72,69 @@ class ReportHistory:
     def _merge(self, delivery: str, reports: DataFrame) -> None:
         if delivery in self._table.deliveries():
             return
-        dated = with_known(reports, "id", "lastupdate").withColumn("event_date", utc_date("lastupdate"))
-        messages = dated.distinct().selectExpr(
+        messages = with_known(reports, "id", "lastupdate").select(
             *REPORT_FIELDS,
-            "event_date",
-            "received_at AS first_received_at",
-            "received_at AS last_received_at",
-            "1L AS messages",
+            utc_date("lastupdate").alias("event_date"),
+            F.col("received_at").alias("first_received_at"),
+            F.col("received_at").alias("last_received_at"),
+            F.lit(1).cast("bigint").alias("messages"),
         )
-        key = ("id", "lastupdate", "event_date")
-        content = F.struct(*(field for field in REPORT_FIELDS if field not in key))
-        merged = (
-            self._table.read(_event_dates(dated))
-            .unionByName(messages)
-            .groupBy(*key)
-            .agg(
-                F.max_by(content, "last_received_at").alias("latest"),
-                F.min("first_received_at").alias("first_received_at"),
-                F.max("last_received_at").alias("last_received_at"),
-                F.sum("messages").alias("messages"),
-            )
+        dates, in_crowd = side_by_side(
+            self._spark,
+            lambda: _event_dates(messages),
+            lambda: crowded(messages, "id", floor_to("lastupdate", HOUR_MS)),
         )
-        self._table.commit(delivery, merged.select("*", "latest.*").drop("latest"))
+        if in_crowd is not None:
+            salt = F.pmod(F.xxhash64("last_received_at"), F.lit(shuffle_partitions(messages)))
+            thinned = _merge_versions(messages.where(in_crowd).distinct(), salt)
+            messages = messages.where(~in_crowd).unionByName(thinned)
+        self._table.commit(delivery, _merge_versions(self._table.read(dates).unionByName(messages)))
+
+
+def _event_dates(rows: DataFrame) -> set[str | None]:
+    """The dates that a delivery touches: one value for each folder that it is about to write."""
+    return {date for (date,) in rows.select("event_date").distinct().selectExpr("string(event_date)").collect()}
+
+
+def _merge_versions(versions: DataFrame, *salt: Column) -> DataFrame:
+    """One history row per vehicle, instant and ``salt``. Rows received at the same time count as one message."""
+    by_receipt = Window.partitionBy("lastupdate", "id", *salt).orderBy("last_received_at")
+    so_far = by_receipt.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = {
+        "first_received_at": F.min("first_received_at").over(so_far),
+        "messages": F.dense_rank().over(by_receipt) + F.sum(F.col("messages") - 1).over(so_far),
+        "is_last": F.lead("lastupdate").over(by_receipt).isNull(),
+    }
+    return versions.withColumns(merged).where("is_last").drop("is_last")
 
 
 class LineDaySummary:
     """Delay figures per event date and line, revised when late reports reach a past date.
 
-    Distinct vehicles cannot be added up across deliveries, so a second table keeps additive totals
+    Distinct vehicles cannot be added up across deliveries, so each delivery also leaves its totals
     per vehicle. A date is summarised again from those, never from its reports.
     """
 
-    _TOTALS = {
-        "reports": ("bigint", "count(*)", F.sum),
-        "delayed_reports": ("bigint", "count_if(delay > 0)", F.sum),
-        "late_reports": ("bigint", "count_if(date(received_at) > event_date)", F.sum),
-        "min_delay": ("double", "min(delay)", F.min),
-        "max_delay": ("double", "max(delay)", F.max),
-        "total_delay": ("double", "sum(delay)", F.sum),
-    }
+    _TOTALS = (
+        "reports bigint, delayed_reports bigint, late_reports bigint, min_delay double, max_delay double, "
+        "total_delay double, event_date date"
+    )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        totals = ", ".join(f"{name} {kind}" for name, (kind, _, _) in self._TOTALS.items())
-        self._vehicles = DeliveryTable(
-            spark, f"{path}/vehicles", f"lineid bigint, id string, {totals}, event_date date", split_by="event_date"
-        )
-        self._lines = DeliveryTable(
-            spark, f"{path}/lines", f"lineid bigint, vehicles bigint, {totals}, event_date date", split_by="event_date"
-        )
-
-    @staticmethod
-    def usable(reports: DataFrame) -> DataFrame:
-        """The rows and columns that the summary draws on."""
-        columns = ("id", "lineid", "lastupdate", "delay", "isinactive", "received_at")
-        return active_vehicles(reports, "lastupdate", "delay").select(*columns)
+        per_vehicle, per_line = (f"lineid bigint, {own}, {self._TOTALS}" for own in ("id string", "vehicles bigint"))
+        self._vehicles = DeliveryTable(spark, f"{path}/vehicles", per_vehicle, split_by="event_date")
+        self._lines = DeliveryTable(spark, f"{path}/lines", per_line, split_by="event_date")
 
     def apply(self, delivery: str, reports: DataFrame) -> None:
-        """Revise the dates that a delivery touches."""
-        if delivery in self._lines.deliveries():
-            return
-        dated = self.usable(reports).withColumn("event_date", utc_date("lastupdate"))
-        dates = _event_dates(dated)
-        merges = [merge(name).alias(name) for name, (_, _, merge) in self._TOTALS.items()]
+        """Revise the dates that a delivery's active reports touch."""
         if delivery not in self._vehicles.deliveries():
-            key = ("event_date", "lineid", "id")
-            added = dated.groupBy(*key).agg(*(F.expr(sql).alias(name) for name, (_, sql, _) in self._TOTALS.items()))
-            self._vehicles.commit(delivery, self._vehicles.read(dates).unionByName(added).groupBy(*key).agg(*merges))
-        lines = self._vehicles.read(dates).groupBy("event_date", "lineid").agg(F.count("id").alias("vehicles"), *merges)
-        self._lines.commit(delivery, lines)
+            self._vehicles.commit(delivery, self._per_vehicle(reports))
+        if delivery not in self._lines.deliveries():
+            touched = self._vehicles.read_every_delivery(self._vehicles.partitions_of(delivery))
+            self._lines.commit(delivery, self._per_line(touched))
 
     def read(self) -> DataFrame:
-        """The current summary."""
+        """The current summary. ``late_reports`` counts those received on a later date than they were made."""
         return self._lines.read().selectExpr(
             "event_date",
             "lineid",
@@ -158,3 +146,28 @@ class LineDaySummary:
             "total_delay / reports AS mean_delay",
             "late_reports",
         )
+
+    @staticmethod
+    def _per_vehicle(reports: DataFrame) -> DataFrame:
+        return (
+            active_vehicles(reports, "lastupdate", "delay")
+            .withColumn("event_date", utc_date("lastupdate"))
+            .groupBy("event_date", "lineid", "id")
+            .agg(
+                F.count("*").alias("reports"),
+                F.expr("count_if(delay > 0) AS delayed_reports"),
+                F.expr("count_if(date(received_at) > event_date) AS late_reports"),
+                F.min("delay").alias("min_delay"),
+                F.max("delay").alias("max_delay"),
+                F.sum("delay").alias("total_delay"),
+            )
+        )
+
+    @staticmethod
+    def _per_line(per_vehicle: DataFrame) -> DataFrame:
+        return per_vehicle.groupBy("event_date", "lineid").agg(
+            F.count_distinct("id").alias("vehicles"),
+            F.min("min_delay").alias("min_delay"),
+            F.max("max_delay").alias("max_delay"),
+            *(F.sum(total).alias(total) for total in ("reports", "delayed_reports", "late_reports", "total_delay")),
+        )

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from fleetlens.jobs import ALL_TASKS, MODES, TASKS, run_task
+from fleetlens.jobs.tasks import ALL_TASKS, MODES, TASKS, run_task
 from fleetlens.plans.catalog import all_plans
 from fleetlens.session import build_session
 from fleetlens.sources import archive, storage

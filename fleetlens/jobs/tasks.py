@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions import rendering
+from fleetlens.jobs.ingest import keep_active_reports, read_active_reports
 from fleetlens.operators import cadence, delays
 from fleetlens.operators.filters import Box, active_vehicles, at_final_stop, vehicles_in_box
 from fleetlens.operators.timeline import BY_CONTENT
-from fleetlens.schema import REPORT_SCHEMA
+from fleetlens.schema import DELAY_RANGE_SCHEMA, GAP_EXTREMES_SCHEMA, RANKED_IMPROVEMENT_SCHEMA, REPORT_SCHEMA
 from fleetlens.session import side_by_side
 from fleetlens.sources import storage
 from fleetlens.sources.feed import ERROR_POLICIES, parse_feed, scan_feed, stream_feed
@@ -57,8 +58,7 @@ TASKS = {
     ),
     3: Task(
         summary="vehicles that cut their delay, best first every 10 s",
-        schema="window_start bigint, rank bigint, id string, improvement double, previous_delay double, "
-        "current_delay double, lastupdate bigint",
+        schema=RANKED_IMPROVEMENT_SCHEMA,
         batch=lambda reports, box: delays.rank_improvements(delays.delay_improvements(delays.delay_changes(reports))),
         stream=lambda reports, box, ticks: stream_ranked_improvements(reports, ticks),
         render=rendering.render_improvements,
@@ -67,7 +67,7 @@ TASKS = {
     ),
     4: Task(
         summary="least and greatest delay of the last 3 minutes, every 10 s",
-        schema="window_start string, window_end string, min_delay double, max_delay double, elements_len bigint",
+        schema=f"window_start string, window_end string, {DELAY_RANGE_SCHEMA}",
         batch=lambda reports, box: delays.with_text_bounds(delays.delay_extremes(reports)),
         stream=lambda reports, box, ticks: Flow(delays.with_text_bounds(stream_delay_extremes(reports, ticks).rows)),
         render=rendering.render_delay_extremes,
@@ -75,8 +75,7 @@ TASKS = {
     ),
     5: Task(
         summary="shortest and longest gap within each vehicle's last 10 reports",
-        schema="id string, span_start bigint, datetime_from bigint, datetime_to bigint, min_interval bigint, "
-        "max_interval bigint",
+        schema=GAP_EXTREMES_SCHEMA,
         batch=lambda reports, box: cadence.report_gap_extremes(reports),
         stream=lambda reports, box, ticks: stream_gap_extremes(reports),
         render=rendering.render_gap_extremes,
@@ -126,8 +125,13 @@ def run_task(
     return run.stream(until, max_files, state_on_disk)
 
 
-def run_all_tasks(spark: SparkSession, data_dir: str, output_dir: str, mode: str, box: Box, **options) -> Streams | None:
-    """All five tasks side by side. Takes the options of :func:`run_task`."""
+def run_all_tasks(
+    spark: SparkSession, data_dir: str, output_dir: str, mode: str, box: Box, **options
+) -> Streams | None:
+    """All five tasks side by side, on messages that are decoded once. Takes the options of :func:`run_task`.
+
+    As streams, the tasks follow the table ``<output_dir>/active_reports``, which a sixth stream keeps.
+    """
     return run_task(spark, ALL_TASKS, data_dir, output_dir, mode, box, **options)
 
 
@@ -179,12 +183,19 @@ class _Run:
             storage.publish(self.spark, _task_folder(self.output_dir, number), write)
 
     def stream(self, until: Until, max_files: int | None, state_on_disk: bool) -> Streams:
-        storage.make_folder(self.spark, self.data_dir)
-        reports = active_vehicles(parse_feed(stream_feed(self.spark, self.data_dir, max_files), self.on_error))
+        checkpoints = f"{self.output_dir}/_checkpoints"
         with ExitStack() as unless_all_start:
-            streams = unless_all_start.enter_context(Streams())
+            if len(self.numbers) == 1:
+                storage.make_folder(self.spark, self.data_dir)
+                streams = unless_all_start.enter_context(Streams())
+                reports = active_vehicles(parse_feed(stream_feed(self.spark, self.data_dir, max_files), self.on_error))
+            else:
+                streams = unless_all_start.enter_context(self._decode_for_all(until, max_files))
+                reports = read_active_reports(self.spark, self.output_dir, as_stream=True)
+                # Progress through that table must never be taken for progress through the message folder.
+                checkpoints += "/all"
             for number in self.numbers:
-                checkpoint = Checkpoint(self.spark, f"{self.output_dir}/_checkpoints/task{number}")
+                checkpoint = Checkpoint(self.spark, f"{checkpoints}/task{number}")
                 flow = TASKS[number].stream(reports, self.box, checkpoint.ticks())
                 sink = Sink(_task_folder(self.output_dir, number), self.fmt, after_batch=partial(self._print, number))
                 streams.start(flow, sink, checkpoint, until, state_on_disk=state_on_disk)
@@ -193,6 +204,11 @@ class _Run:
             streams.await_termination()
         return streams
 
+    def _decode_for_all(self, until: Until, max_files: int | None) -> Streams:
+        until = Until.CAUGHT_UP if until == Until.DRAINED else until
+        options = {"on_error": self.on_error, "until": until, "max_files": max_files}
+        return keep_active_reports(self.spark, self.data_dir, self.output_dir, **options)
+
     def _print(self, number: int, folder: str) -> None:
         rendered = _rendered(self.spark, number, folder, self.fmt)
         order = TASKS[number].print_order

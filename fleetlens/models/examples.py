@@ -1,17 +1,17 @@
 """Labelled examples for the predictive models: a report, and what became of its vehicle afterwards.
 
 The features of an example are fields of its own report, so a model can score live reports as they
-are. Labels come from as-of joins on the reports given, so examples made from the reports before
-some instant know nothing of what followed it.
+are. Labels come only from the reports given, so examples made from the reports before some instant
+know nothing of what followed it. Each kind of example takes one shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR_MS, MINUTE_MS
-from fleetlens.operators.filters import delayed_vehicles
-from fleetlens.operators.joins import as_of_join
-from fleetlens.operators.timeline import VEHICLE, active_track
+from fleetlens.operators.filters import is_active, known
+from fleetlens.operators.slices import slice_window
+from fleetlens.operators.timeline import VEHICLE, along_track
 
 # Where a vehicle is and where it is heading, which decides how much delay it can still gain or shed.
 STRETCH = ("laststopid", "finalstopid")
@@ -23,25 +23,44 @@ PLAUSIBLE_DELAYS = (-60, 120)
 _LEEWAY_MS = MINUTE_MS
 
 
-def _delay_track(reports: DataFrame) -> DataFrame:
-    return active_track(reports.where(F.col("delay").between(*PLAUSIBLE_DELAYS)), ["delay"], STRETCH)
+def has_plausible_delay() -> Column:
+    """Whether a report is of an active vehicle and states a delay that can be believed."""
+    return is_active() & F.col("delay").between(*PLAUSIBLE_DELAYS)
 
 
-def _with_later_delay(examples: DataFrame, track: DataFrame, ahead_ms: int) -> DataFrame:
-    """The examples whose vehicle reported again ``ahead_ms`` later, with that report's delay as ``actual_delay``."""
-    probes = examples.withColumn("lastupdate", F.col("lastupdate") + ahead_ms)
+def _with_later_delay(slices: DataFrame, ahead_ms: int) -> DataFrame:
+    """The rows whose vehicle reported again ``ahead_ms`` later, with that report's delay as ``actual_delay``.
+
+    Each row is sorted in twice: as itself, and ``ahead_ms`` later as a question to the next report.
+    A sliding frame would cost as much per row as there are reports in it, which a flood makes many.
+    """
+    at = F.expr(f"if(_asking, lastupdate + {ahead_ms}, lastupdate)")
+    from_then_on = slice_window(VEHICLE, [at.desc(), "_asking"]).rowsBetween(Window.unboundedPreceding, 0)
+    answer = {
+        name: F.last(F.expr(f"if(_asking, NULL, {column})"), ignorenulls=True).over(from_then_on)
+        for name, column in (("actual_delay", "delay"), ("_answered_ms", "lastupdate"))
+    }
     return (
-        as_of_join(probes, track, VEHICLE, _LEEWAY_MS, forward=True)
-        .withColumns({"lastupdate": F.col("lastupdate") - ahead_ms, "actual_delay": F.col("match.delay")})
-        .where("actual_delay IS NOT NULL")
-        .drop("match")
+        slices.withColumn("_asking", F.explode(F.lit([False, True])))
+        .withColumns(answer)
+        .where(f"_asking AND _answered_ms - lastupdate <= {ahead_ms + _LEEWAY_MS}")
+        .drop("_asking", "_answered_ms")
     )
 
 
+def _time_until(condition: Column, *same: str) -> Column:
+    """Milliseconds to the vehicle's next report that meets ``condition`` and agrees in the ``same`` columns."""
+    from_now_on = slice_window([*VEHICLE, *same], [F.desc("lastupdate")])
+    return F.min(F.when(condition, F.col("lastupdate"))).over(from_now_on) - F.col("lastupdate")
+
+
 def future_delay_examples(reports: DataFrame, horizon_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Reports with ``actual_delay``, their vehicle's delay ``horizon_ms`` later."""
-    track = _delay_track(reports)
-    return _with_later_delay(track, track, horizon_ms)
+
+    def label(slices: DataFrame) -> DataFrame:
+        return _with_later_delay(slices, horizon_ms)
+
+    return along_track(reports, has_plausible_delay(), ["delay", *STRETCH], label, after_ms=horizon_ms + _LEEWAY_MS)
 
 
 def recovery_examples(reports: DataFrame, horizon_ms: int = 10 * MINUTE_MS) -> DataFrame:
@@ -49,21 +68,21 @@ def recovery_examples(reports: DataFrame, horizon_ms: int = 10 * MINUTE_MS) -> D
 
     The vehicle must still be reporting at the end of that time, or a silence would pass for a failure.
     """
-    track = _delay_track(reports)
-    observed = delayed_vehicles(_with_later_delay(track, track, horizon_ms - _LEEWAY_MS)).drop("actual_delay")
-    punctual = track.where("delay <= 0")
-    outcomes = as_of_join(observed, punctual, VEHICLE, horizon_ms, forward=True)
-    return outcomes.withColumn("recovered", F.col("match").isNotNull()).drop("match")
+    recovered = F.coalesce(_time_until(F.col("delay") <= 0) <= horizon_ms, F.lit(False))
+
+    def label(slices: DataFrame) -> DataFrame:
+        observed = _with_later_delay(slices.withColumn("recovered", recovered), horizon_ms - _LEEWAY_MS)
+        return observed.where("delay > 0").drop("actual_delay")
+
+    return along_track(reports, has_plausible_delay(), ["delay", *STRETCH], label, after_ms=horizon_ms)
 
 
 def final_stop_examples(reports: DataFrame, max_trip_ms: int = HOUR_MS) -> DataFrame:
     """Reports of vehicles under way with ``actual_ms``, the time until they reached that final stop."""
-    track = active_track(reports, ["routeid", *STRETCH])
-    arrived = F.col("laststopid") == F.col("finalstopid")
-    trip = ["id", "routeid", "finalstopid"]
-    return (
-        as_of_join(track.where(~arrived), track.where(arrived), trip, max_trip_ms, forward=True)
-        .withColumn("actual_ms", F.expr("match.lastupdate - lastupdate"))
-        .where("actual_ms IS NOT NULL")
-        .drop("match")
-    )
+    whereabouts = ("routeid", *STRETCH)
+    remaining = _time_until(F.col("laststopid") == F.col("finalstopid"), "routeid", "finalstopid")
+
+    def label(slices: DataFrame) -> DataFrame:
+        return slices.withColumn("actual_ms", remaining).where(F.col("actual_ms").between(1, max_trip_ms))
+
+    return along_track(reports, is_active() & known(*whereabouts), whereabouts, label, after_ms=max_trip_ms)

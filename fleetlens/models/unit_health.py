@@ -10,7 +10,7 @@ from fleetlens.functions.clock import DAY_MS, MINUTE_MS, epoch_millis
 from fleetlens.functions.geo import valid_position
 from fleetlens.operators.filters import is_active, with_known
 from fleetlens.operators.slices import ranked
-from fleetlens.operators.timeline import last_received, with_neighbours
+from fleetlens.operators.timeline import Neighbours, last_received, with_neighbours
 from fleetlens.sources.storage import materialize
 
 # Shorter gaps are ordinary. Longer ones are breaks between duties.
@@ -68,7 +68,7 @@ def unit_profiles(reports: DataFrame) -> DataFrame:
         )
     )
     shortest, longest = DROPOUT_MS
-    steps = with_neighbours(instants, previous=["lastupdate", "lat", "lng", "active"], within_ms=longest)
+    steps = with_neighbours(instants, Neighbours(previous=["lastupdate", "lat", "lng", "active"], within_ms=longest))
     gap = F.col("lastupdate") - F.col("previous_lastupdate")
     lag = epoch_millis("first_received_at") - F.col("lastupdate")
     jumped = ~valid_position() | (valid_position("previous_lat", "previous_lng") & out_of_reach("previous"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MINUTE_MS
-from fleetlens.operators.timeline import active_track, with_neighbours
+from fleetlens.operators.timeline import Neighbours, active_track, with_neighbours
 
 # After a longer silence, a change of stop no longer tells when the vehicle got there.
 ARRIVAL_MAX_GAP_MS = MINUTE_MS
@@ -18,9 +18,9 @@ def stop_arrivals(reports: DataFrame, required: Sequence[str] = (), optional: Se
 
     Reports that lack a ``required`` field are left out before neighbours are compared.
     """
-    track = active_track(reports, ["laststopid", *required], optional)
+    stop_before = Neighbours(previous=["laststopid"], within_ms=ARRIVAL_MAX_GAP_MS)
     return (
-        with_neighbours(track, previous=["laststopid"], within_ms=ARRIVAL_MAX_GAP_MS)
+        active_track(reports, ["laststopid", *required], optional, stop_before)
         .where("laststopid != previous_laststopid")
         .selectExpr("id", "lastupdate", "laststopid AS stopid", *required, *optional)
     )
@@ -32,7 +32,8 @@ def traversals(arrivals: DataFrame, *carried: str) -> DataFrame:
     Gives ``from_stopid``, ``to_stopid``, ``departed_ms`` and ``travel_ms``, and each ``carried``
     column from both ends, the earlier as ``previous_<column>``.
     """
-    paired = with_neighbours(arrivals, previous=["stopid", "lastupdate", *carried], within_ms=TRAVERSAL_MAX_MS)
+    arrival_before = Neighbours(previous=["stopid", "lastupdate", *carried], within_ms=TRAVERSAL_MAX_MS)
+    paired = with_neighbours(arrivals, arrival_before)
     return paired.where("stopid != previous_stopid").select(
         F.col("previous_stopid").alias("from_stopid"),
         F.col("stopid").alias("to_stopid"),

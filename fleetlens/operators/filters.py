@@ -1,5 +1,6 @@
 """Row filters on position reports. All of them work on batches and streams and need no shuffle."""
 
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 TROLLEYBUS = 2
 
+# "true" in every mix of letter cases. A file scan can test for a list of values, but not for lower(isinactive).
+_INACTIVE = ["".join(letters) for letters in product(*zip("true", "TRUE"))]
+
 
 class Box(NamedTuple):
     """A rectangle in degrees. It does not wrap at the antimeridian; inverted bounds hold nothing."""
@@ -19,17 +23,22 @@ class Box(NamedTuple):
 
 def is_active() -> Column:
     """False if ``isinactive`` is ``true`` in any letter case, null if it is null, otherwise true."""
-    return F.expr("lower(isinactive) != 'true'")
+    return ~F.col("isinactive").isin(_INACTIVE)
+
+
+def known(*fields: str) -> Column:
+    """Whether none of ``fields`` is null, in a form that reaches the file scan."""
+    return F.expr(" AND ".join(f"{field} IS NOT NULL" for field in fields) or "true")
 
 
 def with_known(rows: DataFrame, *fields: str) -> DataFrame:
-    """The rows in which none of ``fields`` is null, as a filter that reaches the file scan."""
-    return rows.where(" AND ".join(f"{field} IS NOT NULL" for field in fields)) if fields else rows
+    """The rows in which none of ``fields`` is null."""
+    return rows.where(known(*fields))
 
 
 def active_vehicles(reports: DataFrame, *required: str) -> DataFrame:
     """The reports of vehicles in service in which none of the ``required`` fields is null."""
-    return with_known(reports, *required).where(is_active())
+    return reports.where(known(*required) & is_active())
 
 
 def vehicles_in_box(reports: DataFrame, lat_min: float, lat_max: float, lng_min: float, lng_max: float) -> DataFrame:

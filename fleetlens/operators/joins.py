@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.slices import SLICE, within_reach
+from fleetlens.operators.slices import SLICE, slice_window, within_reach
 
 # With a handful of numbers in each row, this many come to a few tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -32,11 +32,10 @@ def as_of_join(
     """
     payload = F.struct(*(column for column in events.columns if column not in keys))
     merged = probes.unionByName(events.select(*keys, "lastupdate", payload.alias("_event")), allowMissingColumns=True)
-
-    def nearest(window: WindowSpec) -> dict[str, Column]:
-        event = F.last("_event", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
-        return {"match": F.when(F.abs(event["lastupdate"] - F.col("lastupdate")) <= within_ms, event)}
-
     events_first = [F.desc("lastupdate") if forward else F.asc("lastupdate"), F.col("_event").isNull()]
+    so_far = slice_window(keys, events_first).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    event = F.last("_event", ignorenulls=True).over(so_far)
+    match = F.when(F.abs(event["lastupdate"] - F.col("lastupdate")) <= within_ms, event)
     reach = {"after_ms" if forward else "before_ms": within_ms}
-    return within_reach(merged, keys, nearest, order=events_first, **reach).where("_event IS NULL").drop("_event", SLICE)
+    matched = within_reach(merged, lambda slices: slices.withColumn("match", match), **reach)
+    return matched.where("_event IS NULL").drop("_event", SLICE)

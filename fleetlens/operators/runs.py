@@ -55,6 +55,11 @@ def distinct_values(value: str) -> Measure:
     return Measure(F.collect_set(value), lambda name: F.array_distinct(F.flatten(F.collect_list(name))))
 
 
+def count_by_place(place: str) -> Measure:
+    """The number of reports, from their consecutive numbers in the slice, so that inner ones can be left out."""
+    return Measure((F.max(place) - F.min(place) + 1).cast("bigint"), F.sum)
+
+
 def changed(*columns: str) -> Column:
     """Whether any of these non-null columns differs from its ``previous_<column>``, or has none."""
     return F.expr(" OR ".join(f"{column} IS DISTINCT FROM previous_{column}" for column in columns))
@@ -68,25 +73,18 @@ def collapse_runs(track: DataFrame, starts: Column, keys: Sequence[str] = VEHICL
     Only the first and the last piece of a slice can belong to a longer run, so only those meet the
     pieces of other slices.
     """
+    measures = {"end_ms": greatest("lastupdate"), "reports": Measure(F.count("*"), F.sum)} | measures
     opened_at = F.max(F.when(starts, F.col("lastupdate"))).over(slice_window(keys, ["lastupdate"]))
     pieces = (
         track.withColumn("start_ms", opened_at)
         .groupBy(*keys, SLICE, "start_ms")
-        .agg(
-            F.max("lastupdate").alias("end_ms"),
-            F.count("*").alias("reports"),
-            *(measure.of_reports.alias(name) for name, measure in measures.items()),
-        )
+        .agg(*(measure.of_reports.alias(name) for name, measure in measures.items()))
     )
     enclosed = F.col("start_ms") < F.max("start_ms").over(Window.partitionBy(*keys, SLICE))
     return (
         pieces.withColumn("_enclosing_slice", F.when(enclosed, F.col(SLICE)))
         .withColumn("start_ms", F.max("start_ms").over(Window.partitionBy(*keys, "_enclosing_slice").orderBy("end_ms")))
         .groupBy(*keys, "_enclosing_slice", "start_ms")
-        .agg(
-            F.max("end_ms").alias("end_ms"),
-            F.sum("reports").alias("reports"),
-            *(measure.of_pieces(name).alias(name) for name, measure in measures.items()),
-        )
+        .agg(*(measure.of_pieces(name).alias(name) for name, measure in measures.items()))
         .drop("_enclosing_slice")
     )

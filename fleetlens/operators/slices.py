@@ -36,75 +36,71 @@ def slice_window(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 
-def sliced(rows: DataFrame, keys: Sequence[str], order: Order, by: Column) -> DataFrame:
-    """Add ``SLICE``, such that no slice outweighs an average shuffle partition.
-
-    ``by`` proposes the slices: an integer that never falls along the order, such as the hour. It
-    cannot part rows that pile up on one value, from a stuck clock or a message sent in a loop, so
-    the proposed slices are counted first, which runs a job, and the crowded ones are split.
-    """
-    rows = rows.withColumn(SLICE, by.cast("bigint"))
-    crowded = _crowded_slices(rows, keys)
-    return rows if crowded is None else _split(rows, keys, order, crowded)
-
-
 def slice_limit(rows: int, partitions: int) -> int:
-    """The size above which a slice is crowded, in a table of ``rows`` that is shuffled into ``partitions``."""
+    """The size above which a group is crowded, in a table of ``rows`` that is shuffled into ``partitions``."""
     return max(HARMLESS_SLICE_ROWS, rows // partitions)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``rows`` starts with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _crowded_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The slices above an average partition in size, so fewer than there are partitions; or None."""
-    sizes = rows.groupBy(*keys, SLICE).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    limit = slice_limit(total or 0, _shuffle_partitions(rows))
-    return sizes.where(F.col("count") > limit).drop("count") if (largest or 0) > limit else None
+def crowded(rows: DataFrame, *group: Column | str) -> Column | None:
+    """A condition that is true in the groups that outweigh an average shuffle partition; None if none does.
+
+    This runs a job, which reads only the columns of ``group`` and counts before it shuffles. There
+    are fewer such groups than partitions, so that many counts are all that has to be fetched.
+    """
+    fingerprint, partitions = F.xxhash64(*group), shuffle_partitions(rows)
+    counts = rows.select(fingerprint.alias("group")).rollup("group").count()
+    largest = dict(counts.orderBy(F.desc("count"), "group").take(partitions + 1))
+    limit = slice_limit(largest.pop(None, 0), partitions)
+    over_limit = [found for found, size in largest.items() if size > limit]
+    return fingerprint.isin(over_limit) if over_limit else None
+
 
+def sliced(rows: DataFrame, keys: Sequence[str], order: Order, by: Column) -> DataFrame:
+    """Add ``SLICE``, such that no slice outweighs an average shuffle partition.
 
-def _split(rows: DataFrame, keys: Sequence[str], order: Order, crowded: DataFrame) -> DataFrame:
+    ``by`` proposes the slices: an integer that never falls along the order, such as the hour. It
+    cannot part rows that pile up on one value, from a stuck clock or a message sent in a loop, so
+    the proposed slices are counted first and the :func:`crowded` ones are split.
+    """
+    rows = rows.withColumn(SLICE, by.cast("bigint"))
+    in_crowd = crowded(rows, *keys, SLICE)
+    return rows if in_crowd is None else _split(rows, keys, order, in_crowd)
+
+
+def _split(rows: DataFrame, keys: Sequence[str], order: Order, in_crowd: Column) -> DataFrame:
     """Cut crowded slices into even ranges of their order. ``SLICE`` becomes a pair."""
-    identity = [*keys, SLICE]
-    crowded = F.broadcast(materialize(crowded))
-    # Range bounds are sampled and the tie-breaker is arbitrary, so the outcome is stored before use.
+    # Range bounds vary from run to run and the tie-breaker is arbitrary, so the outcome is stored before use.
     parts = materialize(
-        rows.join(crowded, identity, "left_semi")
+        rows.where(in_crowd)
         .withColumn("_copy", F.monotonically_increasing_id())
-        .repartitionByRange(_shuffle_partitions(rows), *identity, *order, "_copy")
+        .repartitionByRange(shuffle_partitions(rows), *keys, SLICE, *order, "_copy")
         .select(*rows.columns, F.spark_partition_id().alias("_part"))
     )
-    calm = rows.join(crowded, identity, "left_anti").select(*rows.columns, F.lit(0).alias("_part"))
+    calm = rows.where(~in_crowd).withColumn("_part", F.lit(0))
     return calm.unionByName(parts).withColumn(SLICE, F.struct(SLICE, "_part")).drop("_part")
 
 
 def within_reach(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: WindowColumns,
-    *,
-    before_ms: int = 0,
-    after_ms: int = 0,
-    time: str = "lastupdate",
-    order: Order | None = None,
+    rows: DataFrame, compute: Callable[[DataFrame], DataFrame], *, before_ms: int = 0, after_ms: int = 0
 ) -> DataFrame:
-    """Add window ``columns`` that look at most ``before_ms`` back and ``after_ms`` ahead.
+    """Apply ``compute``, whose slice windows look at most ``before_ms`` back and ``after_ms`` ahead.
 
-    The window is ordered by ``time`` unless ``order`` says otherwise. It may show rows beyond the
-    reach, so the expressions must test the distance themselves. Slices are stretches of time, so
-    a group must hold few rows per millisecond. The result keeps ``SLICE`` and is partitioned by it.
+    A window may show rows beyond the reach, so ``compute`` must test the distance itself. Slices are
+    stretches of ``lastupdate``, so a group must hold few rows per millisecond. The result keeps
+    ``SLICE`` and is partitioned by it.
     """
     slice_ms = max(HOUR_MS, 4 * (before_ms + after_ms))
-    seen_from = F.sequence(
-        floor_to(F.col(time) - after_ms, slice_ms), floor_to(F.col(time) + before_ms, slice_ms), F.lit(slice_ms)
-    )
-    return (
-        rows.withColumn(SLICE, F.explode(seen_from))
-        .withColumns(columns(slice_window(keys, order or [time])))
-        .where(F.col(SLICE) == floor_to(time, slice_ms))
-    )
+    own_slice = floor_to("lastupdate", slice_ms)
+    if before_ms == after_ms == 0:
+        return compute(rows.withColumn(SLICE, own_slice))
+    first, last = (floor_to(F.col("lastupdate") + shift_ms, slice_ms) for shift_ms in (-after_ms, before_ms))
+    overlapping = rows.withColumn(SLICE, F.explode(F.sequence(first, last, F.lit(slice_ms))))
+    return compute(overlapping).where(F.col(SLICE) == own_slice)
 
 
 def across_slices(
@@ -191,10 +187,10 @@ def _podium(rows: DataFrame, window: WindowSpec, value: str, seeds: dict[str, Co
 def ranked(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
     """Add ``name``, each row's position in its group by any order, from 1. Stores ``rows`` first."""
     rows = materialize(rows.withColumn(SLICE, F.lit(0)))
-    crowded = _crowded_slices(rows, keys)
-    if crowded is None:
+    in_crowd = crowded(rows, *keys, SLICE)
+    if in_crowd is None:
         return rows.withColumn(name, F.row_number().over(slice_window(keys, order)).cast("bigint")).drop(SLICE)
-    return numbered(_split(rows, keys, order, crowded), keys, order, name).drop(SLICE)
+    return numbered(_split(rows, keys, order, in_crowd), keys, order, name).drop(SLICE)
 
 
 def top(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "rank") -> DataFrame:

@@ -6,11 +6,9 @@ Plans that store something take a folder for it. Without one it lasts as long as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.analytics.warehouse import LineDaySummary, ReportHistory, VehicleState
 from fleetlens.functions.clock import epoch_micros
-from fleetlens.operators.filters import active_vehicles
+from fleetlens.jobs.ingest import apply_deliveries, keep_active_reports, read_active_reports
 from fleetlens.sources import archive, feed, storage
-from fleetlens.sources.deliveries import daily_deliveries
 from fleetlens.sources.tables import read_reports, read_table, stream_table
 from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Until, read_output, resumable_stream
 
@@ -33,7 +31,9 @@ def stream_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_output(spark, flow, table.path)
 
 
-def parse_feed(spark: SparkSession, tables_dir: str, output_dir: str | None = None, on_error: str = "drop") -> DataFrame:
+def parse_feed(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, on_error: str = "drop"
+) -> DataFrame:
     """Store the messages as typed reports, with the malformed ones in quarantine, and return the reports."""
     output_dir = output_dir or f"{storage.session_folder(spark, 'parsed-feed')}/output"
     feed.store_parsed_feed(read_table(spark, tables_dir, "feed_messages"), output_dir, on_error)
@@ -54,38 +54,31 @@ def archive_feed_stream(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def resume_active_reports_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table of active reports, built by a stream that stops after the earlier messages and resumes for the rest."""
+    """The table of active reports, kept by a stream that stops after the earlier messages and resumes for the rest."""
     messages = read_table(spark, tables_dir, "feed_messages").withColumn("at_us", epoch_micros("received_at"))
     earlier = F.col("at_us") <= messages.agg(F.percentile_approx("at_us", 0.5, 100)).first()[0]
     output_dir = storage.session_folder(spark, "active-reports")
-    table, checkpoint = Sink(f"{output_dir}/table"), Checkpoint(spark, f"{output_dir}/checkpoint")
-    with storage.scratch_folder(spark, "messages") as data_dir:
-        flow = Flow(active_vehicles(feed.parse_feed(feed.stream_feed(spark, data_dir), on_error="drop")))
+    with storage.own_folder(spark, "messages") as data_dir:
         for delivery in (earlier, ~earlier):
             archive.replay_messages(messages.where(delivery), data_dir)
-            resumable_stream(flow, table, checkpoint, Until.CAUGHT_UP)
-    return read_output(spark, flow, table.path)
+            keep_active_reports(spark, data_dir, output_dir, on_error="drop", until=Until.CAUGHT_UP)
+    return read_active_reports(spark, output_dir)
 
 
-def _after_daily_deliveries(table: VehicleState | ReportHistory | LineDaySummary, reports: DataFrame) -> DataFrame:
-    for name, delivery in daily_deliveries(reports):
-        table.apply(name, delivery)
-    return table.read()
+def _after_daily_deliveries(spark: SparkSession, tables_dir: str, kind: str, output_dir: str | None) -> DataFrame:
+    return apply_deliveries(kind, read_reports(spark, tables_dir), output_dir or storage.session_folder(spark, kind))
 
 
 def vehicle_state_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each vehicle's newest report, upserted into a stored table one receive date at a time."""
-    state = VehicleState(spark, output_dir or storage.session_folder(spark, "vehicle-state"))
-    return _after_daily_deliveries(state, read_reports(spark, tables_dir))
+    return _after_daily_deliveries(spark, tables_dir, "vehicle_state", output_dir)
 
 
 def report_history_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per vehicle and instant, merged into a stored history one receive date at a time."""
-    history = ReportHistory(spark, output_dir or storage.session_folder(spark, "report-history"))
-    return _after_daily_deliveries(history, read_reports(spark, tables_dir))
+    return _after_daily_deliveries(spark, tables_dir, "report_history", output_dir)
 
 
 def line_day_incremental_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily delay figures per line, refreshed in a stored table one receive date at a time."""
-    summary = LineDaySummary(spark, output_dir or storage.session_folder(spark, "line-days"))
-    return _after_daily_deliveries(summary, summary.usable(read_reports(spark, tables_dir)))
+    return _after_daily_deliveries(spark, tables_dir, "line_days", output_dir)

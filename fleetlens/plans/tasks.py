@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.jobs import ALL_TASKS, run_task, task_results
+from fleetlens.jobs.tasks import ALL_TASKS, run_task, task_results
 from fleetlens.plans.settings import CITY_CENTRE, needs_state_on_disk
 from fleetlens.sources import storage
 from fleetlens.sources.archive import replay_messages

@@ -1,4 +1,4 @@
-"""The declared shapes of messages, reports and input tables. Nothing is ever inferred."""
+"""The declared shapes of messages, reports, input tables and task results. Nothing is ever inferred."""
 
 from collections.abc import Mapping
 
@@ -36,6 +36,11 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
+def report_schema(*fields: str) -> str:
+    """A schema string for some of the report's fields."""
+    return ddl({field: REPORT_TYPES[field] for field in fields})
+
+
 REPORT_SCHEMA = ddl(REPORT_TYPES)
 STORED_REPORT_SCHEMA = ddl(STORED_REPORT_TYPES)
 
@@ -50,3 +55,9 @@ TABLE_SCHEMAS = {
     "route_stops": "routeid bigint, stop_seq int, stopid bigint, lineid bigint",
     "watch_areas": "area_id bigint, area_name string, lat_min double, lat_max double, lng_min double, lng_max double",
 }
+
+DELAY_CHANGE_SCHEMA = "id string, improvement double, previous_delay double, current_delay double, lastupdate bigint"
+RANKED_IMPROVEMENT_SCHEMA = f"window_start bigint, rank bigint, {DELAY_CHANGE_SCHEMA}"
+DELAY_RANGE_SCHEMA = "min_delay double, max_delay double, elements_len bigint"
+GAP_RANGE_SCHEMA = "datetime_from bigint, datetime_to bigint, min_interval bigint, max_interval bigint"
+GAP_EXTREMES_SCHEMA = f"id string, span_start bigint, {GAP_RANGE_SCHEMA}"

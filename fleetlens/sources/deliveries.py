@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources import storage
+from fleetlens.sources.tables import empty_table
+
+# Scanning a history this many times costs no more than rewriting it once.
+SHORT_HISTORY_DAYS = 7
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,16 +35,20 @@ class DeliveryTable:
         """The names of the applied deliveries, in the order in which they were applied."""
         return [folder.rpartition("/")[2].partition("_")[2] for folder in self._commits()]
 
+    def partitions_of(self, delivery: str) -> set[str | None]:
+        """The ``split_by`` values, as text, that an applied delivery wrote."""
+        folder = self._commits()[self.deliveries().index(delivery)]
+        return {_partition_value(found) for found in storage.glob(self._spark, folder, f"{self._split_by}=*")}
+
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
         """The current rows: all, or those whose ``split_by`` value, as text, is among ``partitions``."""
         if self._split_by is None:
-            folders = self._commits()[-1:]
-        else:
-            copies = storage.glob(self._spark, f"{self._path}/commit=*/{self._split_by}=*")
-            newest = {_partition_value(folder): folder for folder in copies}
-            folders = [folder for value, folder in newest.items() if partitions is None or value in partitions]
-        reader = self._spark.read.schema(self._schema)
-        return reader.option("basePath", self._path).parquet(*folders).drop("commit") if folders else reader.parquet()
+            return self._scan(self._commits()[-1:])
+        return self._scan({_partition_value(folder): folder for folder in self._copies(partitions)}.values())
+
+    def read_every_delivery(self, partitions: Collection[str | None]) -> DataFrame:
+        """What all deliveries wrote to these partitions, for a table whose deliveries add up instead of replacing."""
+        return self._scan(self._copies(partitions))
 
     def commit(self, delivery: str, rows: DataFrame) -> None:
         """Replace the table, or the partitions that occur in ``rows``, and record the delivery."""
@@ -50,7 +58,16 @@ class DeliveryTable:
         storage.publish(self._spark, f"{self._path}/commit={len(self._commits()):06d}_{delivery}", writer.parquet)
 
     def _commits(self) -> list[str]:
-        return storage.glob(self._spark, f"{self._path}/commit=*")
+        return storage.glob(self._spark, self._path, "commit=*")
+
+    def _copies(self, partitions: Collection[str | None] | None) -> list[str]:
+        folders = storage.glob(self._spark, self._path, f"commit=*/{self._split_by}=*")
+        return [folder for folder in folders if partitions is None or _partition_value(folder) in partitions]
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders).drop("commit")
 
 
 def _partition_value(folder: str) -> str | None:
@@ -61,12 +78,19 @@ def _partition_value(folder: str) -> str | None:
 def daily_deliveries(reports: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """Cut a history into one delivery per receive date, oldest first, each named by its date.
 
-    The history is split in one pass, so that no delivery has to scan the others. A delivery can be
-    read only until the iteration ends.
+    Of a short history, a delivery is a range filter that lets the scan skip the other dates' row
+    groups. A long one might be stored in any order, so it is split by date in one pass first. A
+    delivery can be read only until the iteration ends.
     """
     spark = reports.sparkSession
-    with storage.scratch_folder(spark, "deliveries") as scratch:
-        dated = reports.withColumn("received_date", F.col("received_at").cast("date"))
+    dated = reports.withColumn("received_date", F.col("received_at").cast("date"))
+    dates = dated.select("received_date").distinct().orderBy("received_date").take(SHORT_HISTORY_DAYS + 1)
+    if len(dates) <= SHORT_HISTORY_DAYS:
+        for (date,) in dates:
+            start, end = (F.date_add(F.lit(date), days).cast("timestamp_ntz") for days in (0, 1))
+            yield str(date), reports.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        return
+    with storage.own_folder(spark, "deliveries") as scratch:
         dated.write.partitionBy("received_date").parquet(f"{scratch}/days")
-        for folder in storage.glob(spark, f"{scratch}/days/received_date=*"):
+        for folder in storage.glob(spark, f"{scratch}/days", "received_date=*"):
             yield _partition_value(folder), spark.read.schema(reports.schema).parquet(folder)

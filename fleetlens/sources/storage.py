@@ -3,6 +3,7 @@
 Nothing here overwrites. The only folders ever removed are those that this process created.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -42,9 +43,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    files, location = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a pattern, sorted."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    files, location = _locate(spark, f"{literal}/{pattern}")
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
@@ -126,22 +128,31 @@ def session_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new, empty work folder that is removed when the ``with`` block ends.
-
-    Tables that :func:`materialize` stores during the block go with it, so the block must write out
-    whatever is to last. This keeps long-running jobs from piling up intermediate tables.
-    """
+def own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty work folder that is removed when the ``with`` block ends."""
     path = work_folder(spark, purpose)
     make_folder(spark, path)
-    outer = _current_scratch.set(path)
     try:
         yield path
     finally:
-        _current_scratch.reset(outer)
         _remove(spark, path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An :func:`own_folder` that also takes the tables that :func:`materialize` stores during the block.
+
+    The block must write out whatever is to last. This keeps long-running jobs from piling up
+    intermediate tables.
+    """
+    with own_folder(spark, purpose) as path:
+        outer = _current_scratch.set(path)
+        try:
+            yield path
+        finally:
+            _current_scratch.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage and return a scan of it.
 

@@ -1,6 +1,7 @@
 """The input tables: ``<name>.parquet``, a file or a folder of files, side by side in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.schema import TABLE_SCHEMAS
 
@@ -20,7 +21,18 @@ def read_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "position_reports")
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table as a stream: first the files it has, then each file that is added."""
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A table as a stream: first the files it has, then each file that is added.
+
+    ``max_files`` limits the files taken into one micro-batch, oldest first; the rest follow.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source takes a folder or a pattern. A pattern also matches a table of one file.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any union or join."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)

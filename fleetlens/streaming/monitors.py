@@ -4,18 +4,24 @@ Each takes a stream of unfiltered reports and tolerates ``lateness_ms`` of disor
 by time window as well as by vehicle, or merged before the shuffle, so a flooding unit is spread out.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MINUTE_MS, SECOND_MS
 from fleetlens.operators.filters import active_vehicles, is_active, with_known
 from fleetlens.operators.spatial import inside_area, join_areas
-from fleetlens.operators.timeline import last_received, newest_reports, with_neighbours
-from fleetlens.schema import REPORT_FIELDS, REPORT_TYPES
-from fleetlens.streaming.event_time import LATENESS_MS, event_window, window_bound, with_event_time
-from fleetlens.streaming.runtime import Flow
+from fleetlens.operators.timeline import Neighbours, last_received, newest_reports, with_neighbours
+from fleetlens.schema import REPORT_FIELDS, REPORT_TYPES, report_schema
+from fleetlens.session import send_with_tasks
+from fleetlens.streaming.event_time import END_OF_TIME_MS, LATENESS_MS, event_window, window_bound, with_event_time
+from fleetlens.streaming.runtime import Flow, Step
 from fleetlens.streaming.tasks import stream_delay_extremes
 
+send_with_tasks(__name__)
+
 PULSE_MS = 10 * SECOND_MS
 
 
@@ -48,18 +54,26 @@ def line_delay_extremes(reports: DataFrame, ticks: DataFrame | None = None, late
     return Flow(per_line.rows.drop("window_end"))
 
 
-def distinct_reports(reports: DataFrame, lateness_ms: int = LATENESS_MS) -> Flow:
-    """Each timed report once, when it is first seen.
+def distinct_reports(reports: DataFrame, ticks: DataFrame | None = None, lateness_ms: int = LATENESS_MS) -> Flow:
+    """Each timed report once, when it is first seen, so that copies neither inflate counts nor look like zero gaps.
 
     A copy has its original's ``lastupdate``, so it is either still remembered or behind the
     watermark. It is removed however late it comes, while state covers only the last seconds.
     """
     # State compares bytes. Adding zero turns -0.0 into the 0.0 that it equals.
     fields = [f"{field} + 0d AS {field}" if kind == "double" else field for field, kind in REPORT_TYPES.items()]
-    timed = with_event_time(reports.selectExpr(*fields), lateness_ms)
+    comparable = reports.selectExpr(*fields)
+    timed = with_event_time(comparable.mapInArrow(_thin_out_copies, comparable.schema), lateness_ms, ticks)
     return Flow(timed.select(*REPORT_FIELDS, event_window(PULSE_MS)).dropDuplicates().drop("window"))
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream, ``dropDuplicates`` shuffles every copy to one task. This removes a flood of them beforehand."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def area_crossings(
     reports: DataFrame, areas: DataFrame, ticks: DataFrame | None = None, lateness_ms: int = LATENESS_MS
 ) -> Flow:
@@ -76,14 +90,13 @@ def area_crossings(
         .drop("window")
     )
 
-    def compare(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        track = batch.withColumn("is_new", F.lit(True))
-        if carried is not None:
-            track = track.unionByName(carried, allowMissingColumns=True)
-        moves = with_neighbours(track, previous=["lat", "lng"]).where("is_new")
+    def compare(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        track = batch.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+        moves = with_neighbours(track, Neighbours(previous=["lat", "lng"])).where("is_new")
         return _crossings(moves, areas), newest_reports(track, 1, ["lastupdate"]).select(*batch.columns)
 
-    return Flow(released, compare)
+    crossings = "area_id bigint, id string, lastupdate bigint, crossing string, lat double, lng double"
+    return Flow(released, Step(compare, crossings, report_schema(*released.columns)))
 
 
 def _crossings(moves: DataFrame, areas: DataFrame) -> DataFrame:
@@ -108,8 +121,8 @@ def silent_vehicle_alerts(
     """An alert with a vehicle's last report whenever it is silent for over ``silence_ms`` while in service.
 
     A silence is the end of a session window, so the alert fires as other vehicles move the
-    watermark. To drain this flow, move event time to :func:`last_heard_ms` only: beyond that the
-    feed is silent, not the vehicles.
+    watermark. To drain this flow, move event time to :func:`end_of_silences_ms` only: beyond that
+    the feed is silent, not the vehicles.
     """
     details = ("lineid", "laststopid", "lat", "lng")
     signs_of_life = _signs_of_life(reports).select("id", "lastupdate", "received_at", is_active().alias("active"), *details)
@@ -124,9 +137,10 @@ def silent_vehicle_alerts(
     )
 
 
-def last_heard_ms(reports: DataFrame) -> int:
-    """The newest time in a finished feed that :func:`silent_vehicle_alerts` takes for a sign of life."""
-    return _signs_of_life(reports).agg(F.max("lastupdate")).first()[0] or 0
+def end_of_silences_ms(reports: DataFrame, lateness_ms: int = LATENESS_MS) -> int:
+    """The tick that brings the watermark of :func:`silent_vehicle_alerts` up to the last report of a finished feed."""
+    last_heard_ms = _signs_of_life(reports).agg(F.max("lastupdate")).first()[0] or 0
+    return min(last_heard_ms + lateness_ms, END_OF_TIME_MS)
 
 
 def _signs_of_life(reports: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetlens.session import side_by_side
 from fleetlens.sources import storage
-from fleetlens.sources.results import write_results
+from fleetlens.sources.results import read_results, write_results
+from fleetlens.sources.tables import empty_table
 from fleetlens.streaming.event_time import END_OF_TIME_MS
 
 POLL_INTERVAL = "10 seconds"
@@ -19,6 +21,7 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Session windows are keyed by vehicle alone. Merging them before the shuffle keeps a flood off one task.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -38,17 +41,23 @@ class Until(StrEnum):
     DRAINED = "drained"
 
 
-Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
+@dataclass(frozen=True)
+class Step:
+    """Batch work on each micro-batch, with a table carried over from one to the next.
+
+    ``run`` takes the micro-batch and the carried table, empty at first, and returns the results and
+    the table to carry on. It stands in for per-key Python state, which would hand a vehicle's whole
+    backlog to one task. It is not run for a micro-batch without rows.
+    """
+
+    run: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+    result_schema: str
+    carried_schema: str
 
 
 @dataclass(frozen=True)
 class Flow:
-    """A streaming computation: a streaming DataFrame, and optionally a step to run on each micro-batch.
-
-    The step takes the micro-batch and the table that the previous step left behind (None at first),
-    and returns the results and the table to leave behind. It stands in for per-key Python state,
-    which would hand a vehicle's whole backlog to one task.
-    """
+    """A streaming computation: a streaming DataFrame, and optionally a step that finishes the work."""
 
     rows: DataFrame
     step: Step | None = None
@@ -122,8 +131,9 @@ class Streams:
         spark = checkpoint.spark
         if checkpoint.is_drained():
             raise RuntimeError(f"the stream of {checkpoint.path} was drained; any further report would be late")
-        if not checkpoint.is_started() and storage.glob(spark, f"{sink.path}/*"):
+        if not checkpoint.is_started() and storage.glob(spark, sink.path, "*"):
             raise FileExistsError(f"{sink.path} holds output that does not belong to {checkpoint.path}")
+        storage.make_folder(spark, sink.path)
         if until == Until.DRAINED:
             checkpoint.tick(end_ms)
             self._draining.append(checkpoint)
@@ -167,7 +177,7 @@ def read_output(spark: SparkSession, flow: Flow, path: str) -> DataFrame:
     """Everything that a flow has written to a Parquet sink so far."""
     if flow.step is None:
         return spark.read.schema(flow.rows.schema).parquet(path).select(*flow.rows.columns)
-    return spark.read.option("recursiveFileLookup", True).parquet(path)
+    return read_results(spark, path, flow.step.result_schema, "parquet")
 
 
 @contextmanager
@@ -215,20 +225,34 @@ class _BatchWriter:
             batch.write.format("noop").mode("append").save()
 
     def _run_step(self, batch: DataFrame, number: int) -> None:
+        earlier = [done for done in self._carried_numbers() if done < number]
         with storage.scratch_folder(self._spark, "micro-batch") as scratch:
             # Steps read their input several times, and plan adaptively only outside the stream's own session.
             batch.write.parquet(f"{scratch}/input")
             rows = self._spark.read.schema(batch.schema.toDDL()).parquet(f"{scratch}/input")
-            carried = self._spark.read.parquet(self._carry_path(number - 1)) if number else None
-            results, left_behind = self._step(rows, carried)
-            self._publish(results, number)
-            if not storage.exists(self._spark, self._carry_path(number)):
-                self._carried.publish(self._carry_path(number), left_behind.write.parquet)
-        self._carried.discard(self._carry_path(number - 2))
+            if rows.isEmpty():
+                return
+            results, left_behind = self._step.run(rows, self._read_carried(earlier[-1] if earlier else None))
+            side_by_side(self._spark, lambda: self._publish(results, number), lambda: self._carry(left_behind, number))
+        for obsolete in earlier[:-1]:
+            self._carried.discard(self._carry_path(obsolete))
 
     def _carry_path(self, number: int) -> str:
         return f"{self._checkpoint.path}/carried/{number}"
 
+    def _carried_numbers(self) -> list[int]:
+        folders = storage.glob(self._spark, self._checkpoint.path, "carried/[0-9]*")
+        return sorted(int(folder.rpartition("/")[2]) for folder in folders)
+
+    def _read_carried(self, number: int | None) -> DataFrame:
+        if number is None:
+            return empty_table(self._spark, self._step.carried_schema)
+        return self._spark.read.schema(self._step.carried_schema).parquet(self._carry_path(number))
+
+    def _carry(self, rows: DataFrame, number: int) -> None:
+        if not storage.exists(self._spark, self._carry_path(number)):
+            self._carried.publish(self._carry_path(number), rows.write.parquet)
+
     def _publish(self, results: DataFrame, number: int) -> bool:
         folder = f"{self._sink.path}/batch-{number:09d}"
         if storage.exists(self._spark, folder):

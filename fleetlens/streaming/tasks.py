@@ -1,13 +1,13 @@
 """The streaming forms of the stateful tasks 3, 4 and 5."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetlens.operators import cadence, delays
 from fleetlens.operators.filters import delayed_vehicles, with_known
 from fleetlens.operators.timeline import BY_CONTENT, newest_reports
+from fleetlens.schema import DELAY_CHANGE_SCHEMA, GAP_EXTREMES_SCHEMA, RANKED_IMPROVEMENT_SCHEMA, report_schema
 from fleetlens.streaming.event_time import LATENESS_MS, event_window, window_bound, with_event_time
-from fleetlens.streaming.runtime import Flow
+from fleetlens.streaming.runtime import Flow, Step
 
 
 def stream_delay_changes(
@@ -30,11 +30,11 @@ def stream_delay_changes(
         .select("id", *BY_CONTENT)
     )
 
-    def pair_up(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        history = batch if carried is None else carried.unionByName(batch)
+    def pair_up(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        history = carried.unionByName(batch)
         return delays.delay_changes(history), newest_reports(history, 1, BY_CONTENT).drop("recency")
 
-    return Flow(released, pair_up)
+    return Flow(released, Step(pair_up, DELAY_CHANGE_SCHEMA, report_schema("id", *BY_CONTENT)))
 
 
 def stream_ranked_improvements(
@@ -46,11 +46,11 @@ def stream_ranked_improvements(
     """Cuts in delay, best first in each window. A window is released whole, so its ranks are final."""
     changes = stream_delay_changes(reports, ticks, lateness_ms, window_ms)
 
-    def rank(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        pairs, last_reports = changes.step(batch, carried)
+    def rank(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        pairs, last_reports = changes.step.run(batch, carried)
         return delays.rank_improvements(delays.delay_improvements(pairs), window_ms), last_reports
 
-    return Flow(changes.rows, rank)
+    return Flow(changes.rows, Step(rank, RANKED_IMPROVEMENT_SCHEMA, changes.step.carried_schema))
 
 
 def stream_delay_extremes(
@@ -82,8 +82,9 @@ def stream_gap_extremes(reports: DataFrame, n: int = cadence.HISTORY_LENGTH) ->
     Each vehicle's ``n - 1`` newest times are carried over and merged with the new ones.
     """
 
-    def slide(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        history = batch if carried is None else carried.unionByName(batch)
+    def slide(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        history = carried.unionByName(batch)
         return cadence.report_gap_extremes(history, n), newest_reports(history, n - 1, ["lastupdate"]).drop("recency")
 
-    return Flow(with_known(reports, "id", "lastupdate").select("id", "lastupdate"), slide)
+    times = with_known(reports, "id", "lastupdate").select("id", "lastupdate")
+    return Flow(times, Step(slide, GAP_EXTREMES_SCHEMA, report_schema(*times.columns)))

@@ -15,7 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)

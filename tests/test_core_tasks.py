@@ -6,7 +6,7 @@ import pytest
 
 from fleetlens import Box, Until, run_all_tasks, run_task
 from fleetlens.functions.rendering import render_improvements
-from fleetlens.jobs import task_results
+from fleetlens.jobs.tasks import task_results
 from fleetlens.operators import delays
 from fleetlens.schema import REPORT_FIELDS
 from fleetlens.sources.feed import parse_feed, scan_feed

@@ -35,6 +35,7 @@ def test_sliced_windows_scan_the_history_once(spark, small_tables, plan):
 def test_filters_and_columns_reach_the_scan(spark, small_tables):
     plan = executed_plan(history.delay_extremes(spark, small_tables))
     assert "GreaterThan(delay,0.0)" in plan
+    assert "Not(In(isinactive" in plan
     assert "ReadSchema: struct<delay:double,isinactive:string,lastupdate:bigint>" in plan
 
 

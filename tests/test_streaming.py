@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlens import Until, run_all_tasks, run_task
-from fleetlens.jobs import task_results
+from fleetlens.jobs.tasks import task_results
 from fleetlens.operators.filters import active_vehicles
 from fleetlens.plans import plain_sql
 from fleetlens.plans.settings import CITY_CENTRE
@@ -94,7 +94,7 @@ def test_disorder_and_restarts_change_nothing(spark, tmp_path, name):
     whole = write_tables(tmp_path, position_reports=sum(deliveries, []), watch_areas=CITY["watch_areas"])
     end_ms = END_OF_TIME_MS
     if name == "silent_vehicle_alerts":
-        end_ms = monitors.last_heard_ms(read_reports(spark, whole)) + LATENESS_MS
+        end_ms = monitors.end_of_silences_ms(read_reports(spark, whole))
     feed = Feed(spark, tmp_path / "live", FLOWS[name], state_on_disk=name == "service_sessions")
     assert 0 < feed.deliver(deliveries[0]).count() < feed.deliver(deliveries[1]).count()
     output = feed.deliver(deliveries[2], Until.DRAINED, end_ms=end_ms)
