@@ -1,9 +1,9 @@
 """Recovering the route that a vehicle really runs, and its progress along it, from its track.
 
 This is map matching with a hidden Markov model (Newson and Krumm, 2009), with routes as the hidden
-states. Spark weighs every report against the route stretches near it and sums the evidence minute
-by minute. The likeliest sequence of routes is then decoded from those sums, so a flood of reports
-adds nothing to the decoder's work.
+states. Spark averages each minute's reports stretch by stretch and weighs them against the routes
+nearby. The likeliest sequence of routes is then decoded from that evidence, so a flood of reports
+adds nothing to the spatial join or to the decoder's work.
 """
 
 from operator import itemgetter
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY_MS, MINUTE_MS, floor_to
 from fleetlens.functions.geo import METRES_PER_DEGREE, offset_m, project_on_segment, valid_position
+from fleetlens.operators.filters import is_active
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.slices import SLICE, shuffle_partitions
 from fleetlens.operators.spatial import join_areas, route_segments
-from fleetlens.operators.timeline import active_track
+from fleetlens.operators.timeline import vehicle_track
 from fleetlens.session import send_with_tasks
 from fleetlens.sources.storage import materialize
 
@@ -57,7 +59,8 @@ def match_tracks_to_routes(reports: DataFrame, route_stops: DataFrame, stops: Da
     # A minute in which the final stop changes, as at a turnaround, is judged in parts.
     step = {"minute": floor_to("lastupdate", MINUTE_MS), "part": F.pmod(F.hash("finalstopid"), F.lit(256))}
     track = materialize(
-        active_track(reports.where(valid_position()), ["lat", "lng"], clues)
+        vehicle_track(reports, is_active() & valid_position(), ["lat", "lng", *clues])
+        .drop(SLICE)
         .withColumnRenamed("routeid", "reported_routeid")
         .withColumns(step)
     )
@@ -71,8 +74,9 @@ def match_tracks_to_routes(reports: DataFrame, route_stops: DataFrame, stops: Da
 
 def _fit(distance_m: Column) -> Column:
     """How well a report fits the stretch that it is joined with. Unknown fields count neither way."""
+    opposed = F.expr("greatest(-cos(radians(bearing) - heading), 0)")
     clues = (
-        F.when(F.expr("bearing >= 0"), _AGAINST_THE_DIRECTION * F.expr("greatest(-cos(radians(bearing) - heading), 0)")),
+        F.when(F.expr("bearing >= 0"), _AGAINST_THE_DIRECTION * opposed),
         F.when(F.expr("laststopid = if(laststopid <=> finalstopid, to_stopid, from_stopid)"), _SAME_LAST_STOP),
         F.when(F.expr("finalstopid = route_end"), _SAME_FINAL_STOP),
         F.when(F.expr("finalstopid != route_end"), _OTHER_FINAL_STOP),
@@ -93,22 +97,23 @@ def _evidence_by_step(track: DataFrame, segments: DataFrame) -> DataFrame:
         }
     )
     _, distance_m = project_on_segment()
-    # Partitioned by step before the join multiplies the rows, neither aggregation needs a shuffle.
-    per_route = (
-        join_areas(track.repartition(*_STEP), surroundings, keep=segments.columns)
+    moves = _moves(track)
+    near = (
+        join_areas(moves, surroundings, keep=segments.columns)
         .withColumn("distance_m", distance_m)
-        .groupBy(*_STEP, "routeid", "lastupdate")
-        .agg(F.max(_fit(F.col("distance_m"))).alias("fit"))
+        .withColumn("fit", _fit(F.col("distance_m")) * F.col("reports"))
         .where("fit > 0")
+        .groupBy(*_STEP, "routeid", "start_ms")
+        .agg(F.max("fit").alias("fit"))
         .groupBy(*_STEP, "routeid")
         .agg(F.sum("fit").alias("fit"))
         .groupBy(*_STEP)
         .agg(F.sort_array(F.collect_list(F.struct("routeid", "fit"))).alias("near"))
     )
-    steps = track.groupBy(*_STEP).agg(
-        F.min("lastupdate").alias("start_ms"), F.max("reported_routeid").alias("named"), F.count("*").alias("reports")
+    steps = moves.groupBy(*_STEP).agg(
+        F.min("start_ms").alias("start_ms"), F.max("named").alias("named"), F.sum("reports").alias("reports")
     )
-    return steps.join(per_route, list(_STEP), "left").selectExpr(
+    return steps.join(near, list(_STEP), "left").selectExpr(
         *_STEP,
         "start_ms",
         "named",
@@ -117,6 +122,24 @@ def _evidence_by_step(track: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def _moves(track: DataFrame) -> DataFrame:
+    """The mean position and bearing of a step's ``reports`` from each stop, which lie on one stretch.
+
+    The result is partitioned by step before the join multiplies it, so nothing after it shuffles.
+    """
+    direction = F.radians(F.when(F.col("bearing") >= 0, F.col("bearing")))
+    mean_bearing = F.pmod(F.degrees(F.atan2(F.sum(F.sin(direction)), F.sum(F.cos(direction)))), F.lit(360))
+    moves = track.groupBy(*_STEP, "laststopid", "finalstopid").agg(
+        F.min("lastupdate").alias("start_ms"),
+        F.max("reported_routeid").alias("named"),
+        F.count("*").alias("reports"),
+        F.avg("lat").alias("lat"),
+        F.avg("lng").alias("lng"),
+        mean_bearing.alias("bearing"),
+    )
+    return materialize(moves).repartition(shuffle_partitions(track), *_STEP)
+
+
 def _likeliest_routes(steps: pd.DataFrame) -> pd.DataFrame:
     """Viterbi decoding of one vehicle's day. A path is its score and a linked list of its routes, newest first."""
     steps = steps.sort_values("start_ms")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import MINUTE_MS, SECOND_MS
 from fleetlens.operators.filters import active_vehicles, is_active, with_known
 from fleetlens.operators.spatial import inside_area, join_areas
-from fleetlens.operators.timeline import Neighbours, last_received, newest_reports, with_neighbours
+from fleetlens.operators.timeline import BY_ARRIVAL, Neighbours, last_received, newest_reports, with_neighbours
 from fleetlens.schema import REPORT_FIELDS, REPORT_TYPES, report_schema
 from fleetlens.session import send_with_tasks
 from fleetlens.streaming.event_time import END_OF_TIME_MS, LATENESS_MS, event_window, window_bound, with_event_time
@@ -24,6 +24,11 @@ send_with_tasks(__name__)
 
 PULSE_MS = 10 * SECOND_MS
 
+# Session windows are keyed by vehicle alone. Merging them before the shuffle keeps a flood off one task.
+_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# Where the watermark releases nothing, old state can wait for the next reports to be cleared.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def fleet_pulse(reports: DataFrame, ticks: DataFrame | None = None, lateness_ms: int = LATENESS_MS) -> Flow:
     """Every 10 s: the reports received, and the vehicles that reported, ran late or stood at their final stop.
@@ -36,7 +41,7 @@ def fleet_pulse(reports: DataFrame, ticks: DataFrame | None = None, lateness_ms:
     return Flow(
         with_event_time(flags, lateness_ms, ticks)
         .groupBy(event_window(PULSE_MS), "id")
-        .agg(F.count("*").alias("reports"), F.bool_or("delayed").alias("delayed"), F.bool_or("arrived").alias("arrived"))
+        .agg(F.count("*").alias("reports"), *(F.bool_or(flag).alias(flag) for flag in ("delayed", "arrived")))
         .groupBy("window")
         .agg(
             F.sum("reports").alias("reports"),
@@ -64,7 +69,8 @@ def distinct_reports(reports: DataFrame, ticks: DataFrame | None = None, latenes
     fields = [f"{field} + 0d AS {field}" if kind == "double" else field for field, kind in REPORT_TYPES.items()]
     comparable = reports.selectExpr(*fields)
     timed = with_event_time(comparable.mapInArrow(_thin_out_copies, comparable.schema), lateness_ms, ticks)
-    return Flow(timed.select(*REPORT_FIELDS, event_window(PULSE_MS)).dropDuplicates().drop("window"))
+    first_seen = timed.select(*REPORT_FIELDS, event_window(PULSE_MS)).dropDuplicates().drop("window")
+    return Flow(first_seen, settings=_NO_EMPTY_BATCHES)
 
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,15 +131,16 @@ def silent_vehicle_alerts(
     the feed is silent, not the vehicles.
     """
     details = ("lineid", "laststopid", "lat", "lng")
-    signs_of_life = _signs_of_life(reports).select("id", "lastupdate", "received_at", is_active().alias("active"), *details)
+    signs_of_life = _signs_of_life(reports).select("id", *BY_ARRIVAL, is_active().alias("active"), *details)
     # The extra microsecond keeps a silence of exactly silence_ms from counting.
     spell = F.session_window("event_time", f"{silence_ms * 1000 + 1} microseconds")
     return Flow(
         with_event_time(signs_of_life, lateness_ms, ticks)
         .groupBy("id", spell)
-        .agg(F.max(F.struct("lastupdate", "received_at", "active", *details)).alias("last"))
+        .agg(F.max(F.struct(*BY_ARRIVAL, "active", *details)).alias("last"))
         .where("last.active")
-        .selectExpr("id", "last.lastupdate AS last_seen_ms", *(f"last.{column}" for column in details))
+        .selectExpr("id", "last.lastupdate AS last_seen_ms", *(f"last.{column}" for column in details)),
+        settings=_MERGE_SESSIONS_EARLY,
     )
 
 
@@ -162,7 +169,8 @@ def service_sessions(
             F.size(F.collect_set("lineid")).cast("bigint").alias("lines_served"),
             F.max("delay").alias("max_delay"),
         )
-        .drop("session_window")
+        .drop("session_window"),
+        settings=_MERGE_SESSIONS_EARLY,
     )
 
 

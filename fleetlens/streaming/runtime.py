@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Session windows are keyed by vehicle alone. Merging them before the shuffle keeps a flood off one task.
-_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _settings_lock = threading.Lock()
 
 
@@ -57,10 +55,11 @@ class Step:
 
 @dataclass(frozen=True)
 class Flow:
-    """A streaming computation: a streaming DataFrame, and optionally a step that finishes the work."""
+    """A streaming DataFrame, optionally with a step that finishes the work and Spark settings that suit it."""
 
     rows: DataFrame
     step: Step | None = None
+    settings: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -139,7 +138,7 @@ class Streams:
             self._draining.append(checkpoint)
         trigger = {"processingTime": POLL_INTERVAL} if until == Until.STOPPED else {"availableNow": True}
         writer = _writer(flow, sink, checkpoint).option("checkpointLocation", f"{checkpoint.path}/progress")
-        with _defaults(spark, _MERGE_SESSIONS_EARLY | (_STATE_ON_DISK if state_on_disk else {})):
+        with _defaults(spark, flow.settings | (_STATE_ON_DISK if state_on_disk else {})):
             self.queries.append(writer.trigger(**trigger).start())
 
     def await_termination(self) -> None:
