@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.analytics.quality import MAX_SPEED_M_PER_S
+from fleetlens.analytics.quality import DROPOUT_MS, MAX_SPEED_M_PER_S
 from fleetlens.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, hour_of_day, utc_date
 from fleetlens.functions.geo import great_circle_m, project_on_segment, valid_position
 from fleetlens.operators import runs
-from fleetlens.operators.filters import active_vehicles, is_active, with_known
+from fleetlens.operators.filters import active_vehicles, is_active, known, with_known
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.slices import slice_window
 from fleetlens.operators.spatial import inside_area, join_areas, join_nearby, route_segments
@@ -87,6 +87,35 @@ def delay_heatmap(reports: DataFrame, cells_per_degree: int = 200) -> DataFrame:
     )
 
 
+def coverage_dead_zones(reports: DataFrame, cells_per_degree: int = 200) -> DataFrame:
+    """The map cells in which vehicles in service drop out of the feed, to tell radio holes from faulty units.
+
+    A dropout is a gap within :data:`DROPOUT_MS` after an active report, and belongs to that report's
+    cell. A radio hole shows as a high ``dropout_share`` that many ``vehicles`` contribute to.
+    """
+    shortest_ms, longest_ms = DROPOUT_MS
+    track = vehicle_track(
+        reports.withColumn("active", is_active()),
+        known("active"),
+        ["active", "lat", "lng"],
+        Neighbours(following=["lastupdate"], within_ms=longest_ms),
+    )
+    gap_ms = F.col("next_lastupdate") - F.col("lastupdate")
+    dropout = gap_ms > shortest_ms
+    return (
+        track.where(F.col("active") & valid_position())
+        .groupBy(*grid_cell(cells_per_degree))
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(dropout).alias("dropouts"),
+            F.count_distinct(F.when(dropout, F.col("id"))).alias("vehicles"),
+            F.sum(F.when(dropout, gap_ms)).alias("silent_ms"),
+        )
+        .where("dropouts > 0")
+        .withColumn("dropout_share", F.col("dropouts") / F.col("reports"))
+    )
+
+
 def fleet_snapshots(reports: DataFrame, every_ms: int = MINUTE_MS, fade_after: int = 3) -> DataFrame:
     """Each active vehicle's latest report as of every multiple of ``every_ms``.
 

@@ -107,6 +107,27 @@ def delay_episodes(reports: DataFrame, threshold: float = 0) -> DataFrame:
     )
 
 
+def stalled_vehicles(reports: DataFrame, min_stall_ms: int = 5 * MINUTE_MS) -> DataFrame:
+    """Each spell of at least ``min_stall_ms`` in which a vehicle under way kept reporting but reached no new stop.
+
+    These are the breakdowns and blocked streets behind sudden delays. ``stopid`` is the stop last
+    reached, and ``delay_gain`` the last minus the first delay that the spell states. A gap of over
+    five minutes ends a spell.
+    """
+    stretch = ("laststopid", "finalstopid")
+    stretch_before = Neighbours(previous=stretch, within_ms=EPISODE_MAX_GAP_MS)
+    spells = runs.collapse_runs(
+        active_track(reports, stretch, ["lineid", "delay"], stretch_before).where("laststopid != finalstopid"),
+        runs.changed(*stretch),
+        lineid=runs.first_known("lineid"),
+        stopid=runs.at_start("laststopid"),
+        delay_in=runs.first_known("delay"),
+        delay_out=runs.last_known("delay"),
+    )
+    stalls = spells.where(F.col("end_ms") - F.col("start_ms") >= min_stall_ms)
+    return stalls.withColumn("delay_gain", F.expr("delay_out - delay_in")).drop("delay_in", "delay_out")
+
+
 def knock_on_delay_chains(
     reports: DataFrame, threshold: float = SERIOUS_DELAY, max_lead_ms: int = 3 * MINUTE_MS
 ) -> DataFrame:
@@ -119,7 +140,9 @@ def knock_on_delay_chains(
     late = _late_reports(active_track(reports, ["laststopid", "delay"], neighbours=delay_before), threshold)
     late = materialize(late.select("id", "lastupdate", "laststopid", "is_onset", SLICE))
     sightings = running_max(late, VEHICLE, ["lastupdate"], F.expr("if(is_onset, lastupdate, NULL)"), "start_ms")
-    onsets = late.where("is_onset").selectExpr("id", "lastupdate AS start_ms", "laststopid", "lastupdate - 1 AS lastupdate")
+    onsets = late.where("is_onset").selectExpr(
+        "id", "lastupdate AS start_ms", "laststopid", "lastupdate - 1 AS lastupdate"
+    )
     ahead = as_of_join(
         onsets.select("laststopid", "lastupdate").distinct(),
         _last_two_vehicles(sightings, max_lead_ms),

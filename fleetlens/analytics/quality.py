@@ -16,6 +16,7 @@ from fleetlens.functions.clock import (
     utc_date,
 )
 from fleetlens.functions.geo import great_circle_m, valid_position
+from fleetlens.operators.delays import SLIDE_MS, SLIDING_WINDOW_MS
 from fleetlens.operators.filters import active_vehicles, with_known
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.quantiles import cumulative_histogram, quantile, wide_cumulative_histogram
@@ -23,10 +24,14 @@ from fleetlens.operators.slices import SLICE, across_slices
 from fleetlens.operators.timeline import Neighbours, active_track, vehicle_slices, with_neighbours, with_newest_seen
 from fleetlens.schema import REPORT_FIELDS, REPORT_TYPES
 from fleetlens.sources.storage import materialize
+from fleetlens.streaming.event_time import LATENESS_MS
 
 MAX_SPEED_M_PER_S = 40
 POSITION_TOLERANCE_M = 200
 
+# Shorter gaps between reports are ordinary. Longer ones are breaks between duties.
+DROPOUT_MS = (MINUTE_MS, 30 * MINUTE_MS)
+
 
 def field_completeness(reports: DataFrame) -> DataFrame:
     """For each receive date and report field: how often it is null or blank, and for how many vehicles.
@@ -65,7 +70,7 @@ def feed_latency_by_hour(reports: DataFrame) -> DataFrame:
             F.min("latency").alias("min_ms"),
             *(quantile("latency", percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)),
             F.max("latency").alias("max_ms"),
-            F.expr(f"sum(if(latency > {20 * SECOND_MS}, frequency, 0)) AS over_20s"),
+            F.expr(f"sum(if(latency > {LATENESS_MS}, frequency, 0)) AS over_20s"),
         )
     )
 
@@ -92,6 +97,23 @@ def lateness_allowance_audit(
     return per_date.select("received_date", F.inline("verdicts"))
 
 
+def late_reports(reports: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """The active reports that arrived too late for a live task, which drops them without a trace.
+
+    ``lag_ms`` is how far the report was behind the newest one received before it, and exceeds
+    ``lateness_ms``. ``missed_windows`` counts its sliding 3-minute windows that a watermark over
+    all active reports had closed by then, from 0 to 18. Repeats stay.
+    """
+    timed = active_vehicles(reports, "lastupdate").select("received_at", "id", "lastupdate")
+    closed_for_ms = F.col("newest_seen") - lateness_ms - floor_to("lastupdate", SLIDE_MS)
+    missed = F.least(F.floor(closed_for_ms / SLIDE_MS), F.lit(SLIDING_WINDOW_MS // SLIDE_MS))
+    return (
+        with_newest_seen(timed)
+        .select(*timed.columns, F.expr("newest_seen - lastupdate AS lag_ms"), missed.alias("missed_windows"))
+        .where(F.col("lag_ms") > lateness_ms)
+    )
+
+
 def feed_interruptions(
     receipts: DataFrame, min_silence_ms: int = MINUTE_MS, burst_ms: int = 10 * SECOND_MS
 ) -> DataFrame:

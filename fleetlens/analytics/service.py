@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR_MS, MINUTE_MS, floor_to, hour_of_day, utc_date
+from fleetlens.functions.geo import great_circle_m, valid_position
 from fleetlens.operators import runs
 from fleetlens.operators.arrivals import ARRIVAL_MAX_GAP_MS, stop_arrivals, traversals
 from fleetlens.operators.filters import TROLLEYBUS, active_vehicles, is_active, known
-from fleetlens.operators.joins import as_of_join
+from fleetlens.operators.joins import as_of_join, broadcast_if_small
 from fleetlens.operators.quantiles import cumulative_histogram, quantile
 from fleetlens.operators.slices import SLICE, numbered
 from fleetlens.operators.timeline import VEHICLE, Neighbours, active_track, vehicle_track, with_neighbours
@@ -102,10 +103,11 @@ def terminal_delay_recovery(reports: DataFrame, max_gap_ms: int = 30 * MINUTE_MS
 def segment_travel_times(reports: DataFrame) -> DataFrame:
     """Exact median and 90th-percentile running time, and the delay gained, per stop pair and hour of the day."""
     segment_hour = ("from_stopid", "to_stopid", "hour_of_day")
-    rides = traversals(stop_arrivals(reports, optional=["delay"]), "delay")
+    arrivals = stop_arrivals(reports, optional=["delay"])
+    rides = traversals(arrivals, "delay").withColumn("hour_of_day", hour_of_day("departed_ms"))
     gains = (F.expr("sum(delay - previous_delay) AS gain"), F.expr("count(delay - previous_delay) AS gains"))
     return (
-        cumulative_histogram(rides.withColumn("hour_of_day", hour_of_day("departed_ms")), segment_hour, "travel_ms", *gains)
+        cumulative_histogram(rides, segment_hour, "travel_ms", *gains)
         .groupBy(*segment_hour)
         .agg(
             F.sum("frequency").alias("traversals"),
@@ -116,6 +118,38 @@ def segment_travel_times(reports: DataFrame) -> DataFrame:
     )
 
 
+def stop_dwell_times(reports: DataFrame, stops: DataFrame, radius_m: float = 30) -> DataFrame:
+    """How long vehicles stand at each stop on their way, by hour of the day, to see where boarding holds them up.
+
+    A call is a run of reports, at most a minute apart, within ``radius_m`` of the stop that they name.
+    Its dwell runs from its first report to its last, so it falls short by up to two report intervals.
+    Layovers at the final stop are left out. The quantiles are exact, in whole seconds.
+    """
+    places = stops.where(valid_position()).selectExpr("stopid AS laststopid", "lat AS stop_lat", "lng AS stop_lng")
+    calling = (great_circle_m("lat", "lng", "stop_lat", "stop_lng") <= radius_m) & F.expr("laststopid != finalstopid")
+    placed = reports.join(broadcast_if_small(places), "laststopid", "left")
+    standing = vehicle_track(
+        placed.withColumn("stopid", F.when(calling, F.col("laststopid"))),
+        is_active() & valid_position() & known("laststopid", "finalstopid"),
+        ["stopid"],
+        Neighbours(previous=["stopid"], within_ms=ARRIVAL_MAX_GAP_MS),
+    ).where(known("stopid"))
+    calls = runs.collapse_runs(standing, runs.changed("stopid"), stopid=runs.at_start("stopid")).select(
+        "stopid", hour_of_day("start_ms").alias("hour_of_day"), F.expr("(end_ms - start_ms) div 1000 AS dwell_s")
+    )
+    stop_hour = ("stopid", "hour_of_day")
+    return (
+        cumulative_histogram(calls, stop_hour, "dwell_s")
+        .groupBy(*stop_hour)
+        .agg(
+            F.sum("frequency").alias("calls"),
+            quantile("dwell_s", 50).alias("median_s"),
+            quantile("dwell_s", 90).alias("p90_s"),
+            F.max("dwell_s").alias("max_s"),
+        )
+    )
+
+
 def stop_headways(reports: DataFrame, bunched_under_ms: int = MINUTE_MS, max_headway_ms: int = HOUR_MS) -> DataFrame:
     """How evenly a route's vehicles follow each other at each stop and date, and the wait that this means.
 
@@ -222,8 +256,9 @@ def peak_vehicles_in_service(reports: DataFrame, presence_ms: int = MINUTE_MS) -
         )
         .where("start_ms < end_ms")
     )
+    start_and_end = "stack(2, start_ms, 1, end_ms - start_ms, end_ms, -1, 0L) AS (ms, change, added_ms)"
     return (
-        intervals.selectExpr(*line_hour, "stack(2, start_ms, 1, end_ms - start_ms, end_ms, -1, 0L) AS (ms, change, added_ms)")
+        intervals.selectExpr(*line_hour, start_and_end)
         .groupBy(*line_hour, "ms")
         .agg(F.sum("change").alias("change"), F.sum("added_ms").alias("added_ms"))
         .withColumn("in_service", F.sum("change").over(Window.partitionBy(*line_hour).orderBy("ms")))

@@ -1,20 +1,32 @@
-"""The command line: run the core tasks, keep and replay the archive, or save a ready-made query's result."""
+"""The command line: one subcommand per job."""
 
 import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from fleetlens.jobs.tasks import ALL_TASKS, MODES, TASKS, run_task
+from pyspark.sql import functions as F
+
+from fleetlens.jobs import ingest, monitors, predictions, tasks
 from fleetlens.plans.catalog import all_plans
 from fleetlens.session import build_session
 from fleetlens.sources import archive, storage
-from fleetlens.sources.feed import ERROR_POLICIES
+from fleetlens.sources.feed import ERROR_POLICIES, feed_faults, scan_feed, store_parsed_feed
 from fleetlens.sources.results import CONSOLE_LINES, FORMATS, write_results
+from fleetlens.sources.tables import read_reports
 from fleetlens.streaming.runtime import Until
 
+_FOLDERS = {
+    "data": "the message folder",
+    "tables": "the folder of input tables",
+    "output": "the folder for the results",
+    "archive": "the message archive",
+    "checkpoint": "the folder for the job's progress",
+    "model": "the saved model",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own, ask for."""
@@ -29,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    streams = run_task(
+    """Answer one of the five core tasks, or all, over a message folder."""
+    streams = tasks.run_task(
         build_session(),
         options.task,
         options.data_dir,
@@ -46,16 +59,63 @@ def _run(options: argparse.Namespace) -> None:
         streams.await_termination()
 
 
+def _validate(options: argparse.Namespace) -> None:
+    """List the messages that are malformed or lack a required field."""
+    spark = build_session()
+    faults = feed_faults(scan_feed(spark, options.data_dir))
+    storage.publish(spark, options.output_dir, partial(write_results, faults, fmt=options.format))
+
+
+def _parse(options: argparse.Namespace) -> None:
+    """Turn a message folder into a table of reports, with the malformed messages in quarantine."""
+    store_parsed_feed(scan_feed(build_session(), options.data_dir), options.output_dir, options.on_error)
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Keep a table of the active reports current from a growing message folder."""
+    settings = {"on_error": options.on_error, "until": options.until, "max_files": options.max_files}
+    ingest.keep_active_reports(build_session(), options.data_dir, options.output_dir, **settings).await_termination()
+
+
 def _archive(options: argparse.Namespace) -> None:
+    """Keep every landed message, verbatim, in the archive."""
     messages = archive.stream_landed_messages(build_session(), options.data_dir)
     archive.archive_feed(messages, options.archive_dir, options.checkpoint_dir, options.until).await_termination()
 
 
 def _replay(options: argparse.Namespace) -> None:
+    """Land archived messages in a message folder again."""
     archive.replay_messages(archive.read_archive(build_session(), options.archive_dir, options.date), options.data_dir)
 
 
+def _deliver(options: argparse.Namespace) -> None:
+    """Apply position reports to a stored table."""
+    reports = read_reports(build_session(), options.tables_dir)
+    ingest.apply_deliveries(options.name, reports, options.output_dir, options.delivery)
+
+
+def _monitor(options: argparse.Namespace) -> None:
+    """Run a live monitor over the growing table of position reports."""
+    job = monitors.MonitorJob(build_session(), options.name, options.tables_dir, options.output_dir)
+    job.run(options.until, options.max_files).await_termination()
+
+
+def _train(options: argparse.Namespace) -> None:
+    """Train a model on the position reports and save it."""
+    reports = read_reports(build_session(), options.tables_dir)
+    if options.before_ms is not None:
+        reports = reports.where(F.col("lastupdate") < options.before_ms)
+    predictions.train_model(options.name, reports, options.model_dir)
+
+
+def _score(options: argparse.Namespace) -> None:
+    """Score the growing table of position reports with a saved model."""
+    folders = (options.tables_dir, options.model_dir, options.output_dir)
+    predictions.keep_predictions(build_session(), options.name, *folders, options.until).await_termination()
+
+
 def _query(options: argparse.Namespace) -> None:
+    """Save the result of a ready-made query."""
     spark = build_session()
     if storage.exists(spark, options.output_dir):
         raise FileExistsError(f"{options.output_dir} already exists; choose another output folder")
@@ -64,6 +124,7 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
+    """Name and describe the ready-made queries."""
     for name, plan in all_plans().items():
         print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
 
@@ -72,49 +133,78 @@ def _line_count(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _add_choice(command: argparse.ArgumentParser, flag: str, choices: Sequence, default: str, meaning: str) -> None:
+    command.add_argument(flag, choices=choices, default=default, help=f"{meaning} (default: {default})")
+
+
+def _add_until(command: argparse.ArgumentParser) -> None:
+    meaning = "run until stopped, until caught up with the input, or until drained for good"
+    _add_choice(command, "--until", [until.value for until in Until], Until.STOPPED.value, meaning)
+
+
+def _add_max_files(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--max-files", type=int, metavar="N", help="files per micro-batch (default: all there are)")
+
+
+def _add_task_options(run: argparse.ArgumentParser) -> None:
+    numbers = (tasks.ALL_TASKS, *tasks.TASKS)
+    summaries = "; ".join(f"{number}: {task.summary}" for number, task in tasks.TASKS.items())
+    run.add_argument("--task", type=int, choices=numbers, required=True, help=f"0: all; {summaries}")
+    _add_choice(run, "--mode", tasks.MODES, "stream", "read the folder once, or follow it")
+    bounds = ("LAT_MIN", "LAT_MAX", "LNG_MIN", "LNG_MAX")
+    run.add_argument("--bounding-box", nargs=4, type=float, metavar=bounds, help="for task 1")
+    _add_choice(run, "--on-error", ERROR_POLICIES, "fail", "for malformed messages")
+    _add_choice(run, "--format", FORMATS, "text", "of the result files")
+    meaning = f"console lines per task and micro-batch (default: {CONSOLE_LINES})"
+    run.add_argument("--print-limit", type=_line_count, default=CONSOLE_LINES, metavar="N|all", help=meaning)
+    _add_max_files(run)
+    _add_until(run)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetlens", description="Analytics for transit vehicle telemetry.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action, summary: str, **folders: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, action: Callable[[argparse.Namespace], None], *folders: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
-        for folder, meaning in folders.items():
-            added.add_argument(f"--{folder}-dir", f"--{folder}_dir", required=True, metavar="PATH", help=meaning)
+        for kind in folders:
+            added.add_argument(f"--{kind}-dir", f"--{kind}_dir", required=True, metavar="PATH", help=_FOLDERS[kind])
         return added
 
-    def add_until(streaming: argparse.ArgumentParser) -> None:
-        meaning = "run until stopped, until caught up with the folder, or until drained for good (default: stopped)"
-        streaming.add_argument("--until", type=Until, choices=list(Until), default=Until.STOPPED, help=meaning)
+    _add_task_options(command("run", _run, "data", "output"))
 
-    run = command("run", _run, "answer a task over a message folder", data="the messages", output="for the results")
-    summaries = "; ".join(f"{number}: {task.summary}" for number, task in TASKS.items())
-    run.add_argument("--task", type=int, choices=(ALL_TASKS, *TASKS), required=True, help=f"0: all; {summaries}")
-    run.add_argument("--mode", choices=MODES, default="stream", help="default: stream")
-    run.add_argument(
-        "--bounding-box", nargs=4, type=float, metavar=("LAT_MIN", "LAT_MAX", "LNG_MIN", "LNG_MAX"), help="for task 1"
-    )
-    run.add_argument("--on-error", choices=ERROR_POLICIES, default="fail", help="for malformed messages (default: fail)")
-    run.add_argument("--format", choices=FORMATS, default="text", help="of the result files (default: text)")
-    run.add_argument(
-        "--print-limit",
-        type=_line_count,
-        default=CONSOLE_LINES,
-        metavar="N|all",
-        help="console lines per task and micro-batch (default: %(default)s)",
-    )
-    run.add_argument("--max-files", type=int, metavar="N", help="files per micro-batch (default: all that are there)")
-    add_until(run)
+    _add_choice(command("validate", _validate, "data", "output"), "--format", FORMATS, "text", "of the result files")
+    parse = command("parse", _parse, "data", "output")
+    _add_choice(parse, "--on-error", ERROR_POLICIES, "drop", "fail, or drop malformed messages into quarantine")
 
-    folders = {"data": "the messages, one per file", "archive": "the archive", "checkpoint": "for the job's progress"}
-    add_until(command("archive", _archive, "keep every landed message in the archive", **folders))
+    keep = command("ingest", _ingest, "data", "output")
+    _add_choice(keep, "--on-error", ERROR_POLICIES, "fail", "for malformed messages")
+    _add_max_files(keep)
+    _add_until(keep)
 
-    replay = command("replay", _replay, "land archived messages again", archive="the archive", data="for the messages")
+    _add_until(command("archive", _archive, "data", "archive", "checkpoint"))
+    replay = command("replay", _replay, "archive", "data")
     replay.add_argument("--date", type=datetime.date.fromisoformat, help="one receive date (default: all)")
 
-    query = command("query", _query, "save a query's result", tables="the input tables", output="for the result")
-    query.add_argument("name", choices=all_plans(), metavar="NAME", help="see the command 'list'")
-    query.add_argument("--format", choices=FORMATS, default="parquet", help="of the result files (default: parquet)")
+    deliver = command("deliver", _deliver, "tables", "output")
+    deliver.add_argument("name", choices=ingest.STORED_TABLES)
+    deliver.add_argument("--delivery", help="apply all reports under this name (default: one delivery per date)")
 
-    command("list", _list, "name and describe the queries")
+    monitor = command("monitor", _monitor, "tables", "output")
+    monitor.add_argument("name", choices=monitors.MONITORS)
+    _add_max_files(monitor)
+    _add_until(monitor)
+
+    train = command("train", _train, "tables", "model")
+    train.add_argument("name", choices=predictions.PREDICTORS)
+    train.add_argument("--before-ms", type=int, metavar="EPOCH_MS", help="learn only from earlier reports")
+    score = command("score", _score, "tables", "model", "output")
+    score.add_argument("name", choices=predictions.PREDICTORS)
+    _add_until(score)
+
+    query = command("query", _query, "tables", "output")
+    query.add_argument("name", choices=all_plans(), metavar="NAME", help="see the command 'list'")
+    _add_choice(query, "--format", FORMATS, "parquet", "of the result files")
+    command("list", _list)
     return parser

@@ -113,6 +113,8 @@ def run_task(
     _require("on_error", on_error, ERROR_POLICIES)
     _require("fmt", fmt, FORMATS)
     _require("until", until, tuple(map(str, Until)))
+    if print_limit is not None and print_limit < 0:
+        raise ValueError("print_limit must not be negative")
     numbers = list(TASKS) if task == ALL_TASKS else [task]
     if 1 in numbers and box is None:
         raise ValueError("task 1 needs a box")
@@ -137,7 +139,7 @@ def run_all_tasks(
 
 def task_results(spark: SparkSession, task: int, output_dir: str, fmt: str = "text") -> DataFrame:
     """What a task has written so far, with each row's rendered ``line``."""
-    return _rendered(spark, task, _task_folder(output_dir, task), fmt)
+    return TASKS[task].render(read_results(spark, _task_folder(output_dir, task), TASKS[task].schema, fmt))
 
 
 def _require(name: str, value: object, choices: tuple) -> None:
@@ -149,10 +151,6 @@ def _task_folder(output_dir: str, task: int) -> str:
     return f"{output_dir}/task{task}"
 
 
-def _rendered(spark: SparkSession, task: int, folder: str, fmt: str) -> DataFrame:
-    return TASKS[task].render(read_results(spark, folder, TASKS[task].schema, fmt))
-
-
 @dataclass(frozen=True)
 class _Run:
     spark: SparkSession
@@ -210,6 +208,9 @@ class _Run:
         return keep_active_reports(self.spark, self.data_dir, self.output_dir, **options)
 
     def _print(self, number: int, folder: str) -> None:
-        rendered = _rendered(self.spark, number, folder, self.fmt)
-        order = TASKS[number].print_order
-        print_results(rendered.orderBy(*order) if order else rendered, self.print_limit)
+        task = TASKS[number]
+        rows = read_results(self.spark, folder, task.schema, self.fmt)
+        if task.print_order:
+            rows = rows.orderBy(*task.print_order)
+            rows = rows if self.print_limit is None else rows.limit(self.print_limit + 1)
+        print_results(task.render(rows), self.print_limit)

@@ -28,6 +28,16 @@ def has_plausible_delay() -> Column:
     return is_active() & F.col("delay").between(*PLAUSIBLE_DELAYS)
 
 
+def is_running_late() -> Column:
+    """Whether a report states a plausible delay above zero."""
+    return has_plausible_delay() & (F.col("delay") > 0)
+
+
+def is_under_way() -> Column:
+    """Whether a report is of an active vehicle that has yet to reach its final stop."""
+    return is_active() & (F.col("laststopid") != F.col("finalstopid"))
+
+
 def _with_later_delay(slices: DataFrame, ahead_ms: int) -> DataFrame:
     """The rows whose vehicle reported again ``ahead_ms`` later, with that report's delay as ``actual_delay``.
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.analytics.quality import out_of_reach
+from fleetlens.analytics.quality import DROPOUT_MS, out_of_reach
 from fleetlens.functions.clock import DAY_MS, MINUTE_MS, epoch_millis
 from fleetlens.functions.geo import valid_position
 from fleetlens.operators.filters import is_active, with_known
@@ -13,8 +13,6 @@ from fleetlens.operators.slices import ranked
 from fleetlens.operators.timeline import Neighbours, last_received, with_neighbours
 from fleetlens.sources.storage import materialize
 
-# Shorter gaps are ordinary. Longer ones are breaks between duties.
-DROPOUT_MS = (MINUTE_MS, 30 * MINUTE_MS)
 # No delivery takes this long, so a report that seems to comes from a clock that was reset.
 RESET_CLOCK_MS = 30 * DAY_MS
 # Units with fewer reports are ranked like any other, but do not shape what counts as normal.

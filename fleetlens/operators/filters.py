@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 TROLLEYBUS = 2
 
 # "true" in every mix of letter cases. A file scan can test for a list of values, but not for lower(isinactive).
-_INACTIVE = ["".join(letters) for letters in product(*zip("true", "TRUE"))]
+_INACTIVE = tuple("".join(letters) for letters in product(*zip("true", "TRUE")))
 
 
 class Box(NamedTuple):
@@ -23,7 +23,7 @@ class Box(NamedTuple):
 
 def is_active() -> Column:
     """False if ``isinactive`` is ``true`` in any letter case, null if it is null, otherwise true."""
-    return ~F.col("isinactive").isin(_INACTIVE)
+    return F.expr(f"isinactive NOT IN {_INACTIVE}")
 
 
 def known(*fields: str) -> Column:

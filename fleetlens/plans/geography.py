@@ -21,6 +21,11 @@ def delay_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geography.delay_heatmap(read_reports(spark, tables_dir))
 
 
+def coverage_dead_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map cells in which vehicles in service drop out of the feed, with how often and for how long."""
+    return geography.coverage_dead_zones(read_reports(spark, tables_dir))
+
+
 def fleet_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the active fleet was at every whole minute, for map playback."""
     return geography.fleet_snapshots(read_reports(spark, tables_dir))

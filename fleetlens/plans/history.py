@@ -44,10 +44,14 @@ def rank_improvements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.rank_improvements(delay_improvements(spark, tables_dir))
 
 
+def settled_delay_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changes of delay that two further reports of the vehicle have followed."""
+    return delays.settled_delay_changes(active_vehicles(spark, tables_dir), order=timeline.BY_ARRIVAL)
+
+
 def settled_delay_improvements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cuts in delay that two further reports of the vehicle have followed."""
-    settled = delays.settled_delay_changes(active_vehicles(spark, tables_dir), order=timeline.BY_ARRIVAL)
-    return delays.delay_improvements(settled)
+    return delays.delay_improvements(settled_delay_changes(spark, tables_dir))
 
 
 def latest_delay_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:

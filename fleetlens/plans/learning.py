@@ -5,46 +5,29 @@ examples from then on with the saved model. It goes to ``model_dir``, or else to
 ``spark.checkpoint.dir`` whose path is logged.
 """
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.models import examples, route_matching, route_shapes, stop_clusters, unit_health
-from fleetlens.models.delay_forecast import DelayForecast
-from fleetlens.models.delay_recovery import DelayRecovery
-from fleetlens.models.final_stop_eta import FinalStopEta
+from fleetlens.jobs import predictions
+from fleetlens.models import route_matching, route_shapes, stop_clusters, unit_health
 from fleetlens.sources import storage
 from fleetlens.sources.tables import read_reports, read_table
+from fleetlens.streaming.runtime import Until
 
 # 2025-03-13 04:00 UTC, the start of the last service day in the history.
 TRAIN_UNTIL_MS = 1_741_838_400_000
 
-_log = logging.getLogger(__name__)
-
 
-def _train_and_score(
-    reports: DataFrame,
-    kind: type[DelayForecast | FinalStopEta | DelayRecovery],
-    examples_of: Callable[[DataFrame], DataFrame],
-    model_dir: str | None,
-    train_until_ms: int,
-) -> DataFrame:
-    spark = reports.sparkSession
-    model_dir = model_dir or storage.work_folder(spark, kind.__name__)
-    in_training = F.col("lastupdate") < train_until_ms
-    kind.fit(examples_of(reports.where(in_training))).save(model_dir)
-    _log.info("saved %s to %s", kind.__name__, model_dir)
-    return kind.load(spark, model_dir).predict(examples_of(reports.where(~in_training)))
+def _backtest(spark: SparkSession, tables_dir: str, name: str, model_dir: str | None, until_ms: int) -> DataFrame:
+    model_dir = model_dir or storage.work_folder(spark, name)
+    return predictions.backtest(name, read_reports(spark, tables_dir), model_dir, until_ms)
 
 
 def delay_forecast(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None, train_until_ms: int = TRAIN_UNTIL_MS
 ) -> DataFrame:
     """Each vehicle's predicted delay five minutes ahead, beside the delay that it then had."""
-    reports = read_reports(spark, tables_dir)
-    scored = _train_and_score(reports, DelayForecast, examples.future_delay_examples, model_dir, train_until_ms)
+    scored = _backtest(spark, tables_dir, "delay_forecast", model_dir, train_until_ms)
     return scored.select("id", "lastupdate", "delay", "actual_delay", "predicted_delay")
 
 
@@ -52,17 +35,24 @@ def final_stop_eta(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None, train_until_ms: int = TRAIN_UNTIL_MS
 ) -> DataFrame:
     """The predicted time to the final stop of each vehicle under way, beside the time that it took."""
-    reports = read_reports(spark, tables_dir)
-    scored = _train_and_score(reports, FinalStopEta, examples.final_stop_examples, model_dir, train_until_ms)
+    scored = _backtest(spark, tables_dir, "final_stop_eta", model_dir, train_until_ms)
     return scored.select("id", "lastupdate", "actual_ms", "predicted_ms")
 
 
+def final_stop_eta_stream(spark: SparkSession, tables_dir: str, train_until_ms: int = TRAIN_UNTIL_MS) -> DataFrame:
+    """The time to the final stop for passenger displays: a saved model scores every report as it streams in."""
+    name, output_dir = "final_stop_eta", storage.session_folder(spark, "live-eta")
+    training = read_reports(spark, tables_dir).where(F.col("lastupdate") < train_until_ms)
+    predictions.train_model(name, training, f"{output_dir}/model")
+    predictions.keep_predictions(spark, name, tables_dir, f"{output_dir}/model", output_dir, Until.CAUGHT_UP)
+    return predictions.read_predictions(spark, name, output_dir)
+
+
 def delay_recovery_classifier(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None, train_until_ms: int = TRAIN_UNTIL_MS
 ) -> DataFrame:
     """The chance that each delayed vehicle is back on time within ten minutes, beside whether it was."""
-    reports = read_reports(spark, tables_dir)
-    scored = _train_and_score(reports, DelayRecovery, examples.recovery_examples, model_dir, train_until_ms)
+    scored = _backtest(spark, tables_dir, "delay_recovery", model_dir, train_until_ms)
     return scored.select("id", "lastupdate", "recovered", "probability")
 
 

@@ -21,6 +21,11 @@ def lateness_allowance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.lateness_allowance_audit(read_reports(spark, tables_dir))
 
 
+def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports that arrived over 20 s behind the feed, with the number of live windows that each missed."""
+    return quality.late_reports(read_reports(spark, tables_dir))
+
+
 def feed_interruptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The periods of over a minute in which nothing was received, across the history and the landing folder."""
     stored = read_reports(spark, tables_dir).select("received_at")

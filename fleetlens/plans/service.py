@@ -31,6 +31,11 @@ def segment_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.segment_travel_times(read_reports(spark, tables_dir))
 
 
+def stop_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long vehicles stand at each stop on their way, by time of day."""
+    return service.stop_dwell_times(read_reports(spark, tables_dir), read_table(spark, tables_dir, "stops"))
+
+
 def stop_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How evenly the vehicles of a route follow each other at each stop."""
     return service.stop_headways(read_reports(spark, tables_dir))
@@ -71,6 +76,11 @@ def delay_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punctuality.delay_episodes(read_reports(spark, tables_dir))
 
 
+def stalled_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spell of five minutes or more in which a vehicle under way reached no new stop."""
+    return punctuality.stalled_vehicles(read_reports(spark, tables_dir))
+
+
 def knock_on_delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each serious delay, traced back through the late vehicles ahead to the one that began the chain."""
     return punctuality.knock_on_delay_chains(read_reports(spark, tables_dir))

@@ -1,3 +1 @@
-SELECT id, seq, improvement, previous_delay, current_delay, lastupdate
-FROM {{delay_changes_by_arrival}}
-WHERE improvement > 0 AND seq + 2 <= reports
+SELECT * FROM {{settled_delay_changes}} WHERE improvement > 0

@@ -18,6 +18,7 @@ INEXACT = {
     "delay_recovery_classifier",
     "faulty_unit_detection",
     "final_stop_eta",
+    "final_stop_eta_stream",
     "learn_route_shapes",
     "match_tracks_to_routes",
     "simplify_tracks",
@@ -32,7 +33,9 @@ STATEMENTS = {
     "resume_active_reports_stream": "active_feed_reports",
     "scan_feed": "message_lines",
     "stream_delay_changes": "distinct_delay_changes",
+    "stream_delay_extremes": "fleet_delay_extremes",
     "stream_feed": "message_lines",
+    "stream_gap_extremes": "report_gap_extremes",
     "vehicle_state_upsert": "vehicle_state",
 }
 
