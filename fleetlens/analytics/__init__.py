@@ -1 +1,10 @@
-"""Reports over the position history, each a function from DataFrames to a DataFrame."""
+"""Reports over the position history, as functions from DataFrames to a DataFrame.
+
+They take unfiltered reports and share these rules unless they say otherwise:
+
+* only active reports count, and only those that state the fields which the job needs;
+* a job that follows a vehicle uses its *track*: of reports with the same ``id`` and ``lastupdate``,
+  the one received last;
+* ids and other text compare exactly; dates and hours are UTC; ``_ms`` columns are milliseconds, and
+  delays are minutes.
+"""

@@ -18,7 +18,10 @@ TRACKING_GAP_MS = 5 * MINUTE_MS
 
 
 def area_occupancy(reports: DataFrame, areas: DataFrame) -> DataFrame:
-    """Reports, vehicles and delay in every watched area, hour by hour."""
+    """Reports, vehicles and delay in every watched area, hour by hour: task 1 for any number of rectangles.
+
+    An active report counts in each area that holds it, edges included, and repeats count.
+    """
     positions = active_vehicles(reports, "lastupdate", "lat", "lng").select("id", "lastupdate", "lat", "lng", "delay")
     hourly = (
         join_areas(positions, areas)
@@ -68,11 +71,15 @@ def area_visits(reports: DataFrame, areas: DataFrame, max_gap_ms: int = TRACKING
 
 def grid_cell(cells_per_degree: int) -> list[Column]:
     """``cell_y`` and ``cell_x`` of a position on a regular grid."""
-    return [F.floor(F.col(axis) * cells_per_degree).alias(name) for axis, name in (("lat", "cell_y"), ("lng", "cell_x"))]
+    axes = {"cell_y": "lat", "cell_x": "lng"}
+    return [F.floor(F.col(degrees) * cells_per_degree).alias(name) for name, degrees in axes.items()]
 
 
 def delay_heatmap(reports: DataFrame, cells_per_degree: int = 200) -> DataFrame:
-    """Delay by map cell and hour of the day, all dates together."""
+    """Delay by map cell and hour of the day, all dates together, to draw where and when vehicles run late.
+
+    Covers the active reports with a valid position, repeats included.
+    """
     return (
         active_vehicles(reports, "lastupdate", "delay")
         .where(valid_position())
@@ -117,10 +124,10 @@ def coverage_dead_zones(reports: DataFrame, cells_per_degree: int = 200) -> Data
 
 
 def fleet_snapshots(reports: DataFrame, every_ms: int = MINUTE_MS, fade_after: int = 3) -> DataFrame:
-    """Each active vehicle's latest report as of every multiple of ``every_ms``.
+    """Each active vehicle's latest report as of every multiple of ``every_ms``: the frames of a map playback.
 
-    A report shows in up to ``fade_after`` snapshots, and an inactive one hides the vehicle. Only the
-    last report before each snapshot can ever show, so the others are dropped before any is copied.
+    A report shows in up to ``fade_after`` snapshots, and an inactive one hides the vehicle. Only the last
+    report before each snapshot can ever show, so the others are dropped before any is copied.
     """
     shown = ("lat", "lng", "lineid", "delay")
     report = F.struct("lastupdate", "received_at", is_active().alias("active"), *shown)
@@ -144,7 +151,11 @@ def _located_messages(reports: DataFrame, *columns: str) -> DataFrame:
 
 
 def nearest_stop_match(reports: DataFrame, stops: DataFrame, radius_m: float = 100) -> DataFrame:
-    """Each message with the nearest stop within ``radius_m``, if any, and whether that is the stop it names."""
+    """Each message with the nearest stop within ``radius_m``, as a check on the stop that the vehicle names.
+
+    A message is an active report with a valid position; rows loaded twice count once. Of equally near stops
+    the smallest id wins. ``agrees`` is null if no stop is near or none is named.
+    """
     places = (
         stops.where(valid_position())
         .groupBy(F.col("lat").alias("place_lat"), F.col("lng").alias("place_lng"))
@@ -169,10 +180,11 @@ def nearest_stop_match(reports: DataFrame, stops: DataFrame, radius_m: float = 1
 def off_route_reports(
     reports: DataFrame, route_stops: DataFrame, stops: DataFrame, tolerance_m: float = 100
 ) -> DataFrame:
-    """The messages sent from over ``tolerance_m`` off the path of the route they name, with that distance.
+    """The messages sent from over ``tolerance_m`` off the route they name: detours, wrong logins and bad fixes.
 
-    An anti join clears the great majority at the first stretch that is near enough, so only the
-    few strays are measured against their whole route and shuffled.
+    A route's path joins its located stops by straight lines; routes without one are passed over. An anti
+    join clears the great majority at the first stretch that is near enough, so only the few strays are
+    measured against their whole route and shuffled.
     """
     path = route_segments(route_stops, stops).selectExpr(
         "routeid AS path_routeid", "from_lat", "from_lng", "to_lat", "to_lng"
@@ -190,7 +202,11 @@ def off_route_reports(
 
 
 def vehicle_daily_distance(reports: DataFrame, max_gap_ms: int = TRACKING_GAP_MS) -> DataFrame:
-    """Distance and mean speed per vehicle and date, leaving out steps that span a silence or a jump."""
+    """Distance in service and mean speed per vehicle and date, for maintenance intervals and mileage accounts.
+
+    A step joins two consecutive valid positions and belongs to the date of the later. It is rejected if it
+    lasts over ``max_gap_ms`` or is faster than a vehicle can go, so silences and jumps add nothing.
+    """
     fix_before = Neighbours(previous=["lastupdate", "lat", "lng"])
     steps = vehicle_track(reports, is_active() & valid_position(), ["lat", "lng"], fix_before).select(
         "id",

@@ -16,7 +16,11 @@ from fleetlens.sources.storage import materialize
 
 
 def stop_network_components(reports: DataFrame, stops: DataFrame, max_gap_ms: int = TRACKING_GAP_MS) -> DataFrame:
-    """Each registered stop in use, with the group of stops that vehicle movements connect it to."""
+    """Each registered stop in use, with the group of stops that vehicles connect it to, which shows cut-off parts.
+
+    Two stops are linked if a vehicle ever named one after the other within ``max_gap_ms``. A ``component``
+    is named by its smallest stop, and ``neighbours`` counts a stop's direct links.
+    """
     registered = reports.join(stops.selectExpr("stopid AS laststopid"), "laststopid", "left_semi")
     # A report that follows no other stop links its stop to itself, which keeps isolated stops listed.
     links = materialize(
@@ -41,7 +45,11 @@ def stop_network_components(reports: DataFrame, stops: DataFrame, max_gap_ms: in
 
 
 def fastest_times_from_hub(reports: DataFrame) -> DataFrame:
-    """The shortest riding time, by median running times, from the busiest stop to every stop it reaches."""
+    """The shortest riding time from the busiest stop to every stop it reaches, as a map of accessibility.
+
+    Each observed ride between two stops costs its median time; waiting and changing are free. ``hops`` is
+    the fewest rides among the fastest ways. The busiest stop is the one with the most arrivals.
+    """
     arrivals = materialize(stop_arrivals(reports))
     hub = arrivals.groupBy(F.col("stopid").alias("node")).count().orderBy(F.desc("count"), "node").limit(1)
     rides = traversals(arrivals).selectExpr("from_stopid AS source", "to_stopid AS target", "travel_ms")
@@ -56,9 +64,11 @@ def fastest_times_from_hub(reports: DataFrame) -> DataFrame:
 def delay_hotspot_regions(
     reports: DataFrame, cells_per_degree: int = 500, min_reports: int = 3, threshold: float = SERIOUS_DELAY
 ) -> DataFrame:
-    """Each date's regions of touching map cells in which at least half of the reports are seriously late.
+    """Each date's congested corridors, which show where priority measures would pay.
 
-    A region is named by its southernmost, then westernmost cell.
+    A map cell is hot if it has ``min_reports`` and at least half of them are over ``threshold`` minutes
+    late. Hot cells that touch, by side or corner, form a region, named by its southernmost, then
+    westernmost cell.
     """
     cell = ["event_date", "cell_y", "cell_x"]
     # The node numbers are arbitrary, so they are stored before anything depends on them.

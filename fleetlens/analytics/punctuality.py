@@ -18,9 +18,10 @@ SERIOUS_DELAY = 3
 
 
 def line_punctuality_rollup(reports: DataFrame) -> DataFrame:
-    """Early, punctual and late arrivals at stops by date, vehicle type and line, with subtotals.
+    """Early, punctual and late arrivals at stops by date, vehicle type and line, for the punctuality report.
 
-    Arrivals are counted rather than reports, so a vehicle that reports often weighs no more.
+    ``grain`` tells the rows of a ``line`` from the subtotals per ``vtype`` and ``date`` and from the
+    ``total``. Arrivals are counted rather than reports, so a vehicle that reports often weighs no more.
     """
     levels = ("event_date", "vtype", "lineid")
     outcomes = {"early": "delay < 0", "on_time": "delay = 0", "delayed": "delay > 0"}
@@ -50,9 +51,10 @@ def line_punctuality_rollup(reports: DataFrame) -> DataFrame:
 def worst_delayed_per_window(
     reports: DataFrame, count: int = 3, size_ms: int = delays.SLIDING_WINDOW_MS, slide_ms: int = delays.SLIDE_MS
 ) -> DataFrame:
-    """The ``count`` most delayed vehicles of each sliding window.
+    """The ``count`` most delayed vehicles of each sliding window: the names behind task 4's maximum.
 
-    A vehicle among a window's worst is also among the worst of each pane in which it had that
+    ``lastupdate`` is the last time in the window at which the vehicle had its ``max_delay``. Ties go to the
+    smaller id. A vehicle among a window's worst is also among the worst of each pane in which it had that
     delay, so only the leaders of each pane are copied into the windows.
     """
 
@@ -67,7 +69,10 @@ def worst_delayed_per_window(
 
 
 def top_recovering_vehicles(reports: DataFrame, count: int = 3) -> DataFrame:
-    """The ``count`` vehicles on each line and date whose cuts in delay add up to the most."""
+    """The ``count`` vehicles on each line and date whose cuts in delay add up to the most: task 3 over a whole day.
+
+    A cut belongs to the line and date of the later of its two reports. Ties go to the smaller id.
+    """
     line_day = ("event_date", "lineid")
     cuts = delays.delay_improvements(delays.delay_changes(active_vehicles(reports), BY_ARRIVAL, keep=["lineid"]))
     totals = (
@@ -92,7 +97,12 @@ def _late_reports(track: DataFrame, threshold: float) -> DataFrame:
 
 
 def delay_episodes(reports: DataFrame, threshold: float = 0) -> DataFrame:
-    """Each spell of running late: where it began, its peak, and whether a punctual report ended it."""
+    """Each spell of running late, to count delays as incidents rather than as reports.
+
+    An episode is a run of reports above ``threshold`` minutes without a gap of over five minutes. It names
+    the line and stop where it began, and its peak with the first time of that. It is ``recovered`` if a
+    punctual report ended it rather than a silence.
+    """
     neighbours = Neighbours(previous=["delay"], following=["lastupdate"], within_ms=EPISODE_MAX_GAP_MS)
     episodes = runs.collapse_runs(
         _late_reports(active_track(reports, ["delay"], ["lineid", "laststopid"], neighbours), threshold),
@@ -131,10 +141,11 @@ def stalled_vehicles(reports: DataFrame, min_stall_ms: int = 5 * MINUTE_MS) -> D
 def knock_on_delay_chains(
     reports: DataFrame, threshold: float = SERIOUS_DELAY, max_lead_ms: int = 3 * MINUTE_MS
 ) -> DataFrame:
-    """Each episode of serious delay with its parent, and the episode that began its chain.
+    """Each episode of serious delay, traced back to the one that began its chain, to tell causes from victims.
 
-    The parent is the episode of the other vehicle that was last seen seriously late at the stop
-    where this one began, at most ``max_lead_ms`` earlier.
+    The parent is the episode of the other vehicle that was last seen above ``threshold`` minutes at the
+    stop where this one began, at most ``max_lead_ms`` earlier. ``depth`` counts the parents up to the root;
+    an episode without a parent is its own root.
     """
     delay_before = Neighbours(previous=["delay"], within_ms=EPISODE_MAX_GAP_MS)
     late = _late_reports(active_track(reports, ["laststopid", "delay"], neighbours=delay_before), threshold)

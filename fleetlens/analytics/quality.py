@@ -34,10 +34,11 @@ DROPOUT_MS = (MINUTE_MS, 30 * MINUTE_MS)
 
 
 def field_completeness(reports: DataFrame) -> DataFrame:
-    """For each receive date and report field: how often it is null or blank, and for how many vehicles.
+    """For each receive date and report field: how often it is null or blank, to notice when the feed changes.
 
-    All fields are counted side by side, per vehicle and then per date. Only the daily totals are
-    turned into one row per field.
+    All rows count, inactive and repeated ones too. Blank text is empty or all spaces. ``vehicles_affected``
+    tells a broken unit from a change at the source. All fields are counted side by side, and only the daily
+    totals are turned into one row per field.
     """
     blank = {
         field: f"trim({field}) = ''" if kind == "string" else "false" for field, kind in REPORT_TYPES.items()
@@ -57,7 +58,11 @@ def field_completeness(reports: DataFrame) -> DataFrame:
 
 
 def feed_latency_by_hour(reports: DataFrame) -> DataFrame:
-    """Exact quantiles of the time from vehicle to landing folder, for each hour of receipt."""
+    """Exact quantiles of the time from vehicle to landing folder, by hour of receipt, to show when the feed lags.
+
+    Latencies from wrong clocks, negative or huge, stay in. ``over_20s`` counts those beyond what live tasks
+    tolerate.
+    """
     received_ms = epoch_millis("received_at")
     latencies = with_known(reports, "lastupdate").select(
         floor_to(received_ms, HOUR_MS).alias("hour_start"), (received_ms - F.col("lastupdate")).alias("latency")
@@ -78,7 +83,11 @@ def feed_latency_by_hour(reports: DataFrame) -> DataFrame:
 def lateness_allowance_audit(
     reports: DataFrame, allowances_s: Sequence[int] = (0, 5, 10, 20, 40, 60, 300)
 ) -> DataFrame:
-    """For each receive date and allowance: the reports and vehicles that a watermark with it would find late."""
+    """For each receive date and allowance: the reports and vehicles that would be late, to help choose a watermark.
+
+    An active report is late if it is more than the allowance older than the newest report received before
+    it. A greater allowance loses fewer reports but holds every live result back for longer.
+    """
     timed = active_vehicles(reports, "lastupdate").select("id", "lastupdate", "received_at")
     per_vehicle = (
         with_newest_seen(timed)
@@ -117,9 +126,10 @@ def late_reports(reports: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFram
 def feed_interruptions(
     receipts: DataFrame, min_silence_ms: int = MINUTE_MS, burst_ms: int = 10 * SECOND_MS
 ) -> DataFrame:
-    """The silences of over ``min_silence_ms`` between ``received_at`` values, and the burst that follows each.
+    """The silences of over ``min_silence_ms`` between ``received_at`` values, as after a lost connection.
 
-    No such silence fits inside a stretch of that length, so only the first and last message of each
+    ``messages_after`` counts the messages of the next ``burst_ms``; a burst means that the source caught
+    up. No such silence fits inside a stretch of that length, so only the first and last message of each
     stretch are put in order.
     """
     burst_us = burst_ms * 1000
@@ -147,9 +157,11 @@ def feed_interruptions(
 
 
 def vehicle_cadence(reports: DataFrame, long_gap_ms: int = MINUTE_MS) -> DataFrame:
-    """For each vehicle and date: its reports, their distinct instants and the exact spread of the gaps between them.
+    """For each vehicle and date: how regularly it reported, which is task 5 over a whole day.
 
-    A date's gaps add up to less than a day, so they have at most some 13,000 distinct lengths.
+    ``reports`` beyond the distinct ``instants`` are repeats. The gaps between those instants give exact
+    quantiles, and ``long_gaps`` counts the ones above ``long_gap_ms``. A date's gaps add up to less than a
+    day, so they have at most some 13,000 distinct lengths.
     """
     vehicle_day = ("id", "event_date")
     times = vehicle_slices(active_vehicles(reports), ["lastupdate"]).withColumn("event_date", utc_date("lastupdate"))
@@ -175,9 +187,11 @@ def vehicle_cadence(reports: DataFrame, long_gap_ms: int = MINUTE_MS) -> DataFra
 
 
 def conflicting_reports(reports: DataFrame) -> DataFrame:
-    """The instants for which a vehicle sent differing reports, with the names of the fields that differ.
+    """The instants for which a vehicle sent differing reports, which make results depend on arrival order.
 
-    Few instants have a second row. A pass over two columns finds them, and only their rows are compared.
+    ``versions`` counts the different reports and ``differing_fields`` names what differs, null being a
+    value of its own. Few instants have a second row. A pass over two columns finds them, and only their
+    rows are compared.
     """
     timed = with_known(reports, "id", "lastupdate").withColumn("instant", F.xxhash64("id", "lastupdate"))
     repeated = materialize(timed.groupBy("instant").count().where("count > 1").select("instant"))
@@ -210,7 +224,11 @@ def out_of_reach(neighbour: str) -> Column:
 
 
 def position_spikes(reports: DataFrame) -> DataFrame:
-    """The positions that are ``invalid``, or a ``spike``: out of reach of both valid neighbours."""
+    """The positions that put a vehicle where it never was, each with its ``reason``.
+
+    A position off the globe or at (0, 0) is ``invalid``. A valid one is a ``spike`` if it is
+    :func:`out_of_reach` of both the valid position before it and the one after.
+    """
     fix = ("lastupdate", "lat", "lng")
     track = active_track(reports, ["lat", "lng"])
     valid = with_neighbours(track.where(valid_position()), Neighbours(previous=fix, following=fix))
@@ -219,7 +237,11 @@ def position_spikes(reports: DataFrame) -> DataFrame:
 
 
 def unknown_references(reports: DataFrame, stops: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """The stop and route ids that vehicles report but the registers lack, with how often and when."""
+    """The stop and route ids that vehicles report but the registers lack, to keep the registers up to date.
+
+    One row per ``field`` and id, with the rows and vehicles that name it and when it was first and last
+    received.
+    """
     registered = (
         stops.selectExpr("explode(array('laststopid', 'finalstopid')) AS field", "stopid AS value")
         .unionByName(route_stops.selectExpr("'routeid' AS field", "routeid AS value"))

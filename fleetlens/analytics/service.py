@@ -16,7 +16,12 @@ from fleetlens.sources.storage import materialize
 
 
 def vehicle_assignment_history(reports: DataFrame) -> DataFrame:
-    """The periods, end excluded, in which a vehicle kept its line, duty and in-service status, numbered from 1."""
+    """The periods in which a vehicle kept its line, duty and in-service status, to look up what it did at any time.
+
+    ``version`` numbers a vehicle's periods from 1. Each lasts from ``valid_from`` until the next begins,
+    however long the vehicle is silent, and the last has no ``valid_to``. Inactive reports count, since
+    going inactive starts a period.
+    """
     assignment = ("lineid", "course", "active")
     neighbours = Neighbours(previous=assignment, following=["lastupdate"])
     periods = runs.collapse_runs(
@@ -34,7 +39,12 @@ def vehicle_assignment_history(reports: DataFrame) -> DataFrame:
 def final_stop_arrivals(
     reports: DataFrame, stops: DataFrame, vtype: int = TROLLEYBUS, max_gap_ms: int = 5 * MINUTE_MS
 ) -> DataFrame:
-    """One row per stay of a vehicle of this type at its final stop, with the stop's name and the layover."""
+    """One row per stay of a vehicle of this type at its final stop, with the stop's name and the layover.
+
+    Task 2 lists every report from the final stop; a dispatcher wants each arrival once. A stay ends when
+    the vehicle names another stop or is silent for over ``max_gap_ms``. A stop that the register lacks has
+    no name.
+    """
     standing = vehicle_track(
         reports.withColumn("stopid", F.expr("if(laststopid = finalstopid, laststopid, NULL)")),
         is_active() & known("laststopid", "finalstopid") & (F.col("vtype") == vtype),
@@ -56,7 +66,12 @@ def final_stop_arrivals(
 
 
 def vehicle_trips(reports: DataFrame, max_gap_ms: int = 10 * MINUTE_MS) -> DataFrame:
-    """One row per run of reports on one route towards one final stop."""
+    """One row per trip, the unit in which operators plan and bill: its times, stops and delays.
+
+    A trip is a run of reports on one route towards one final stop, without a gap of over ``max_gap_ms``.
+    ``start_delay`` and ``end_delay`` are the first and last delay that it states. It is ``completed`` if
+    its last report is from the final stop.
+    """
     heading = ("routeid", "finalstopid")
     trips = runs.collapse_runs(
         active_track(reports, [*heading, "laststopid"], ["delay"], Neighbours(previous=heading, within_ms=max_gap_ms)),
@@ -84,7 +99,12 @@ def vehicle_trips(reports: DataFrame, max_gap_ms: int = 10 * MINUTE_MS) -> DataF
 
 
 def terminal_delay_recovery(reports: DataFrame, max_gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
-    """For each terminus and line: how much delay turnarounds absorb, and how often vehicles still leave late."""
+    """For each terminus and line: how much delay turnarounds absorb, which shows where layovers are too short.
+
+    A turnaround is a report from the final stop that is followed, within ``max_gap_ms``, by one under way.
+    ``late_arrivals`` were late in the first of the two, and ``still_late`` in both. The line is the
+    arriving one.
+    """
     flagged = reports.withColumn("at_terminus", F.expr("laststopid = finalstopid"))
     departure = Neighbours(following=["at_terminus", "delay"], within_ms=max_gap_ms)
     return (
@@ -101,7 +121,11 @@ def terminal_delay_recovery(reports: DataFrame, max_gap_ms: int = 30 * MINUTE_MS
 
 
 def segment_travel_times(reports: DataFrame) -> DataFrame:
-    """Exact median and 90th-percentile running time, and the delay gained, per stop pair and hour of the day."""
+    """Running times between two stops by hour of the day, for setting timetables that can be kept.
+
+    Gives the exact median and 90th percentile from one arrival to the next, all dates together, and the
+    mean delay gained on the way. The hour is that of the first arrival.
+    """
     segment_hour = ("from_stopid", "to_stopid", "hour_of_day")
     arrivals = stop_arrivals(reports, optional=["delay"])
     rides = traversals(arrivals, "delay").withColumn("hour_of_day", hour_of_day("departed_ms"))
@@ -153,7 +177,10 @@ def stop_dwell_times(reports: DataFrame, stops: DataFrame, radius_m: float = 30)
 def stop_headways(reports: DataFrame, bunched_under_ms: int = MINUTE_MS, max_headway_ms: int = HOUR_MS) -> DataFrame:
     """How evenly a route's vehicles follow each other at each stop and date, and the wait that this means.
 
-    Arrivals of one instant are counted together; all but one of them are headways of zero.
+    A headway is the time between two successive arrivals; one above ``max_headway_ms`` is a pause in
+    service and left out. ``expected_wait_ms`` is the mean wait of a passenger who turns up at random, which
+    grows as vehicles bunch. Arrivals of one instant are counted together; all but one of them are headways
+    of zero.
     """
     route_stop_day = ("routeid", "stopid", "event_date")
     instants = (
@@ -177,7 +204,11 @@ def stop_headways(reports: DataFrame, bunched_under_ms: int = MINUTE_MS, max_hea
 
 
 def skipped_stops(reports: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """The entries of each route that vehicles passed between two reports without ever naming them."""
+    """The entries of each route that vehicles passed without naming them: closed stops, or errors in the register.
+
+    Two reports at most a minute apart skip every entry between their stops. A stop that a route serves
+    twice counts at its first place. Equal moves are counted before they are spread over the entries.
+    """
     entries = route_stops.withColumn("place", F.row_number().over(Window.partitionBy("routeid").orderBy("stop_seq")))
     places = entries.groupBy("routeid", "stopid").agg(F.min("place").alias("place"))
     whereabouts = ("routeid", "laststopid")
@@ -200,10 +231,13 @@ def skipped_stops(reports: DataFrame, route_stops: DataFrame) -> DataFrame:
 
 
 def transfer_waits(reports: DataFrame, max_wait_ms: int = 15 * MINUTE_MS) -> DataFrame:
-    """For each stop and ordered pair of lines: the wait from an arrival of one to the next arrival of the other.
+    """For each stop and ordered pair of lines: how long a passenger who changes there really waits.
+
+    An arrival connects to the other line's next arrival at the stop, if that comes within ``max_wait_ms``.
+    ``connections`` out of ``arrivals`` tells how often the change works at all.
 
-    Arrivals are never paired with each other. Each asks, for every line that calls at its stop
-    around that time, for that line's next arrival, so the work follows the number of connections.
+    Arrivals are never paired with each other. Each asks, for every line that calls at its stop around that
+    time, for that line's next arrival, so the work follows the number of connections.
     """
     calls = materialize(
         stop_arrivals(reports, ["lineid"]).groupBy("stopid", "lineid", "lastupdate").agg(F.count("*").alias("vehicles"))
@@ -235,11 +269,14 @@ def transfer_waits(reports: DataFrame, max_wait_ms: int = 15 * MINUTE_MS) -> Dat
 
 
 def peak_vehicles_in_service(reports: DataFrame, presence_ms: int = MINUTE_MS) -> DataFrame:
-    """The most vehicles that each line had in service at once on each date, when, and their total time.
+    """The most vehicles that each line had in service at once on each date, which is the fleet that it needs.
+
+    ``peak_ms`` is when that number was first reached, and ``vehicle_ms`` the vehicles' total time in
+    service.
 
-    A report keeps its vehicle in service for ``presence_ms``, so all its reports within one such
-    stretch make a single interval. Intervals are cut at each full hour, which lets every hour of a
-    line be swept on its own.
+    A report keeps its vehicle in service for ``presence_ms``, so all its reports within one such stretch
+    make a single interval. Intervals are cut at each full hour, which lets every hour of a line be swept on
+    its own.
     """
     line_hour = ("lineid", "hour")
     covered_until = F.lag("end_ms").over(Window.partitionBy(*line_hour, "id").orderBy("start_ms"))

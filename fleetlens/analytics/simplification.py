@@ -19,7 +19,9 @@ POINTS_PER_PIECE = 100_000
 _CUT_EVERY_MS = 10 * MINUTE_MS
 
 
-def simplify_tracks(reports: DataFrame, tolerance_m: float = 100, points_per_piece: int = POINTS_PER_PIECE) -> DataFrame:
+def simplify_tracks(
+    reports: DataFrame, tolerance_m: float = 100, points_per_piece: int = POINTS_PER_PIECE
+) -> DataFrame:
     """The positions to keep of each vehicle and date: ``id``, ``lastupdate``, ``lat``, ``lng``.
 
     Moving evenly from one kept position to the next passes within ``tolerance_m`` of every dropped
@@ -38,7 +40,8 @@ def simplify_tracks(reports: DataFrame, tolerance_m: float = 100, points_per_pie
 
     def thin(piece: pd.DataFrame) -> pd.DataFrame:
         piece = piece.sort_values("lastupdate")[["id", "lastupdate", "lat", "lng"]]
-        return piece.iloc[retained_points(piece["lastupdate"].to_numpy(), piece[["lat", "lng"]].to_numpy(), tolerance_m)]
+        times, points = piece["lastupdate"].to_numpy(), piece[["lat", "lng"]].to_numpy()
+        return piece.iloc[retained_points(times, points, tolerance_m)]
 
     return (
         latest_versions(located, "lat", "lng")

@@ -37,13 +37,15 @@ class DelayRecovery:
         """Learn from ``recovery_examples``.
 
         Examples with equal features and outcome become one weighted row, so the optimiser's passes
-        run over a table that grows with the network and not with the history. One made-up example
+        run over a table that grows with the network and not with the history. A prior of one case
         of each outcome keeps the odds finite when the history has only one outcome, or none.
         """
         cases = examples.groupBy(*STRETCH, "delay", F.col("recovered").cast("double").alias("label")).count()
-        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("1d AS delay", "double(id) AS label", "1L AS count")
-        training = _with_features(storage.materialize(cases.unionByName(prior, allowMissingColumns=True)), HASHED_FEATURES)
-        return cls(LogisticRegression(weightCol="count", regParam=penalty, maxIter=max_iterations).fit(training))
+        outcomes = examples.sparkSession.range(2, numPartitions=1)
+        prior = outcomes.selectExpr("1d AS delay", "double(id) AS label", "1L AS count")
+        training = storage.materialize(cases.unionByName(prior, allowMissingColumns=True))
+        regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=max_iterations)
+        return cls(regression.fit(_with_features(training, HASHED_FEATURES)))
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""

@@ -29,10 +29,11 @@ class FinalStopEta(LookupModel):
             .agg((len(cls.KEYS) - F.bit_count(F.grouping_id())).alias("level"), F.count("*").alias("frequency"))
             .where("level >= 0")
         )
+        median = quantile("remaining_ms", 50).cast("double")
         medians = (
             accumulated(histogram, place, "remaining_ms")
             .groupBy(*place)
-            .agg(quantile("remaining_ms", 50).cast("double").alias("predicted_ms"), F.sum("frequency").alias("examples"))
+            .agg(median.alias("predicted_ms"), F.sum("frequency").alias("examples"))
         )
         return cls(medians.where(F.col("examples") >= min_examples))
 

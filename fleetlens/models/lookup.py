@@ -42,5 +42,8 @@ class LookupModel:
             rows = self.parameters.where(F.col("level") == level).select(*keys, F.struct(*self.DEFAULTS).alias(column))
             reports = reports.join(broadcast_if_small(rows, summary["rows"]), keys, "left")
         finest = F.coalesce(*levels.values())
-        values = {name: F.coalesce(finest[name], F.lit(summary[name]), F.lit(default)) for name, default in self.DEFAULTS.items()}
+        values = {
+            name: F.coalesce(finest[name], F.lit(summary[name]), F.lit(default))
+            for name, default in self.DEFAULTS.items()
+        }
         return reports.withColumns(values).drop(*levels.values())

@@ -18,11 +18,12 @@ from fleetlens.sources.storage import materialize
 
 def _consensus(positions: DataFrame, *place: str) -> DataFrame:
     """For each place: the median ``lat`` and ``lng`` of its passes, and the number of ``passes``."""
+    medians = (F.percentile_approx(axis, 0.5, 1000).alias(axis) for axis in ("lat", "lng"))
     return (
         positions.groupBy(*place, "id", floor_to("lastupdate", HOUR_MS))
         .agg(*(F.avg(axis).alias(axis) for axis in ("lat", "lng")))
         .groupBy(*place)
-        .agg(*(F.percentile_approx(axis, 0.5, 1000).alias(axis) for axis in ("lat", "lng")), F.count("*").alias("passes"))
+        .agg(*medians, F.count("*").alias("passes"))
     )
 
 
@@ -48,7 +49,8 @@ def learn_route_shapes(
         located.withColumnRenamed("laststopid", "from_stopid")
         .join(stretches, ["routeid", "from_stopid"])
         .withColumn("way_m", fraction * F.col("length_m"))
-        .where(F.col("way_m").between(spacing_m / 2, F.col("length_m") - spacing_m / 2) & (offset_m <= F.col("length_m")))
+        .where(F.col("way_m").between(spacing_m / 2, F.col("length_m") - spacing_m / 2))
+        .where(offset_m <= F.col("length_m"))
         .withColumn("part", F.floor(F.col("way_m") / spacing_m + 0.5))
     )
     points = _consensus(between_stops, "routeid", "stop_seq", "part").where(F.col("passes") >= min_passes)

@@ -1,5 +1,6 @@
 """Sorting stops into kinds by the mix of delays seen there."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -30,7 +31,11 @@ def stop_delay_profiles(reports: DataFrame) -> DataFrame:
 
 
 def stop_delay_clusters(reports: DataFrame, kinds: int = 4) -> DataFrame:
-    """Each stop's profile with its k-means ``cluster``, numbered from the most punctual kind to the least."""
+    """Each stop's profile with its k-means ``cluster``, to tell the chronically late stops from the rest.
+
+    Stops weigh the same however busy they are. Clusters are numbered from the most punctual kind to the
+    least.
+    """
     profiles = materialize(stop_delay_profiles(reports))
     scatter = sum(F.var_pop(share) for share in DELAY_BANDS) * F.count("*")
     different, total_scatter = profiles.agg(F.count_distinct(*DELAY_BANDS), scatter).first()
@@ -38,8 +43,8 @@ def stop_delay_clusters(reports: DataFrame, kinds: int = 4) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*DELAY_BANDS)))
     model = _best_start(points, min(kinds, different), good_enough=total_scatter / 2)
-    lateness = [(sum(band * share for band, share in enumerate(centre)), k) for k, centre in enumerate(model.clusterCenters())]
-    numbers = F.lit([sorted(lateness).index(kind) for kind in lateness])
+    mean_bands = np.array(model.clusterCenters()) @ np.arange(len(DELAY_BANDS))
+    numbers = F.lit(mean_bands.argsort().argsort().tolist())
     return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster"))
 
 

@@ -40,8 +40,8 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     while not nodes.where("NOT rooted").isEmpty():
         climbing = nodes.where("NOT rooted").selectExpr("node", "parent", "root AS via", "depth AS climbed")
         targets = nodes.selectExpr("node AS via", "root", "depth", "rooted")
-        skipped = climbing.join(targets, "via").selectExpr("node", "parent", "root", "climbed + depth AS depth", "rooted")
-        nodes = materialize(nodes.where("rooted").unionByName(skipped))
+        skipped = climbing.join(targets, "via").withColumn("depth", F.expr("climbed + depth"))
+        nodes = materialize(nodes.where("rooted").unionByName(skipped.select(*nodes.columns)))
     return nodes.drop("rooted")
 
 

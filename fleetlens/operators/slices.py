@@ -115,7 +115,8 @@ def across_slices(
     inside = slice_window(keys, order)
 
     def at_either_end(first: int, last: int) -> Column:
-        return (F.row_number().over(inside) <= first) | F.lead(SLICE, last).over(inside).isNull()
+        at_start = F.row_number().over(inside) <= first
+        return at_start | F.lead(SLICE, last).over(inside).isNull() if last else at_start
 
     marks = {
         "_place": F.row_number().over(inside),

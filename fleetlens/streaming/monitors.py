@@ -54,7 +54,7 @@ def fleet_pulse(reports: DataFrame, ticks: DataFrame | None = None, lateness_ms:
 
 
 def line_delay_extremes(reports: DataFrame, ticks: DataFrame | None = None, lateness_ms: int = LATENESS_MS) -> Flow:
-    """The delay range of the last 3 minutes on each line, every 10 s."""
+    """The delay range of the last 3 minutes on each line, every 10 s: task 4 for that line's dispatcher."""
     per_line = stream_delay_extremes(active_vehicles(reports), ticks, lateness_ms=lateness_ms, by=("lineid",))
     return Flow(per_line.rows.drop("window_end"))
 
@@ -157,7 +157,10 @@ def _signs_of_life(reports: DataFrame) -> DataFrame:
 def service_sessions(
     reports: DataFrame, ticks: DataFrame | None = None, lateness_ms: int = LATENESS_MS, max_gap_ms: int = 5 * MINUTE_MS
 ) -> Flow:
-    """Each spell of service, once it has ended with a gap of over ``max_gap_ms``."""
+    """Each spell of service with its lines and worst delay, once a gap of over ``max_gap_ms`` has ended it.
+
+    Only active reports count, so a short stretch of inactive ones does not split a spell.
+    """
     in_service = active_vehicles(reports, "id").select("id", "lastupdate", "lineid", "delay")
     return Flow(
         with_event_time(in_service, lateness_ms, ticks)
@@ -175,7 +178,11 @@ def service_sessions(
 
 
 def bunching_alerts(reports: DataFrame, ticks: DataFrame | None = None, lateness_ms: int = LATENESS_MS) -> Flow:
-    """An alert for each 10 s in which several vehicles of a route are under way from the same stop."""
+    """An alert for each 10 s in which several vehicles of a route are under way from the same stop.
+
+    It names the most delayed one, so that the others can be held back. Vehicles that wait together at their
+    final stop raise none.
+    """
     stretch = ("routeid", "laststopid")
     under_way = active_vehicles(reports, "id", "routeid").where("laststopid != finalstopid")
     return Flow(

@@ -138,7 +138,7 @@ class Streams:
             self._draining.append(checkpoint)
         trigger = {"processingTime": POLL_INTERVAL} if until == Until.STOPPED else {"availableNow": True}
         writer = _writer(flow, sink, checkpoint).option("checkpointLocation", f"{checkpoint.path}/progress")
-        with _defaults(spark, flow.settings | (_STATE_ON_DISK if state_on_disk else {})):
+        with _defaults(spark, flow.settings | _state_settings(spark, state_on_disk)):
             self.queries.append(writer.trigger(**trigger).start())
 
     def await_termination(self) -> None:
@@ -163,7 +163,9 @@ class Streams:
         self.stop()
 
 
-def resumable_stream(flow: Flow, sink: Sink, checkpoint: Checkpoint, until: Until = Until.STOPPED, **options) -> Streams:
+def resumable_stream(
+    flow: Flow, sink: Sink, checkpoint: Checkpoint, until: Until = Until.STOPPED, **options
+) -> Streams:
     """Run one stream. Returns at once with ``Until.STOPPED``, and otherwise when the stream has ended."""
     streams = Streams()
     streams.start(flow, sink, checkpoint, until, **options)
@@ -179,6 +181,11 @@ def read_output(spark: SparkSession, flow: Flow, path: str) -> DataFrame:
     return read_results(spark, path, flow.step.result_schema, "parquet")
 
 
+def _state_settings(spark: SparkSession, on_disk: bool) -> dict[str, str]:
+    """Every state partition writes files in every micro-batch, so small state gets just one per core."""
+    return _STATE_ON_DISK if on_disk else {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, just while a starting stream copies the session."""

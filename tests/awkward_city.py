@@ -22,7 +22,15 @@ _ROUTES = {
     31: [10, 11],
     41: [12],
 }
-_ODD_POSITIONS = [(0.0, 0.0), (91.0, 181.0), (42.5, -36.2), (89.9999, 10.0), (-12.0, 179.9999), (0.0, 5.0), (300.0, 0.5)]
+_ODD_POSITIONS = [
+    (0.0, 0.0),
+    (91.0, 181.0),
+    (42.5, -36.2),
+    (89.9999, 10.0),
+    (-12.0, 179.9999),
+    (0.0, 5.0),
+    (300.0, 0.5),
+]
 
 
 def _stop_position(stop: int) -> tuple[float, float]:
@@ -84,7 +92,8 @@ def _reports(rng: random.Random) -> list[dict]:
 def _messages(rng: random.Random, reports: list[dict]) -> list[dict]:
     texts = [message(row) for row in reports]
     texts += ["", "  ", "no fix", "[]", "7", "null", "{}", '{"keepalive": 1}', texts[0][:50], f"[{texts[1]}]"]
-    texts += [texts[2] + " and more", '{"geometry": "no fix"}', '{"geometry": null, "attributes": {"isinactive": true}}']
+    texts += [texts[2] + " and more", '{"geometry": "no fix"}']
+    texts += ['{"geometry": null, "attributes": {"isinactive": true}}']
     texts += [message(reports[3] | wrong) for wrong in ({"vtype": "2"}, {"lineid": 1.5}, {"routeid": 2**31}, {"id": 7})]
     rng.shuffle(texts)
     times = [instant(MIDNIGHT + 2 * HOUR + 60 * SECOND * position, position % 2) for position in range(len(texts))]

@@ -3,7 +3,8 @@
 import pytest
 
 from fleetlens import cli
-from tests.builders import T0, message, report
+from fleetlens.analytics.warehouse import VehicleState
+from tests.builders import MINUTE, T0, land, message, received, report, values, write_tables
 
 
 @pytest.fixture
@@ -29,6 +30,28 @@ def test_archive_replay_and_run(run, tmp_path):
     )
 
 
+def test_validate_parse_and_ingest(run, spark, tmp_path):
+    # The last message is made up and cut short on purpose.
+    land(tmp_path / "in", [report("1", T0), report("2", T0, isinactive="true"), '{"attributes": {'])
+    for command in ("validate", "parse", "ingest --on-error drop --until caught-up"):
+        run(f"{command} --data-dir {tmp_path}/in --output-dir {tmp_path}/{command.split()[0]}")
+    assert values(spark.read.json(f"{tmp_path}/validate"), "reason") == ["not_object"]
+    assert values(spark.read.parquet(f"{tmp_path}/parse"), "kind") == ["quarantine", "reports", "reports"]
+    assert values(spark.read.parquet(f"{tmp_path}/ingest/active_reports"), "id") == ["1"]
+
+
+def test_deliver_monitor_train_and_score(run, spark, tmp_path):
+    trip = received(report("1", T0 + MINUTE * stop, laststopid=stop) for stop in range(10))
+    tables = f"--tables-dir {write_tables(tmp_path, position_reports=trip)}"
+    run(f"deliver vehicle_state {tables} --output-dir {tmp_path}/state --delivery first")
+    assert values(VehicleState(spark, f"{tmp_path}/state").read(), "laststopid") == [9]
+    run(f"monitor service_sessions {tables} --output-dir {tmp_path}/live --until drained --max-files 1")
+    assert values(spark.read.parquet(f"{tmp_path}/live/service_sessions"), "reports") == [10]
+    run(f"train final_stop_eta {tables} --model-dir {tmp_path}/model --before-ms {T0 + 10 * MINUTE}")
+    run(f"score final_stop_eta {tables} --model-dir {tmp_path}/model --output-dir {tmp_path}/live --until caught-up")
+    assert values(spark.read.parquet(f"{tmp_path}/live/final_stop_eta"), "predicted_ms") == [5 * MINUTE] * 9
+
+
 def test_a_listed_query_is_saved(run, spark, small_tables, tmp_path):
     assert "unknown_references" in run("list")
     run(f"query unknown_references --tables-dir {small_tables} --output-dir {tmp_path}/out")

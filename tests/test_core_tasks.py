@@ -124,7 +124,8 @@ def test_the_console_limit_leaves_the_files_whole(spark, tmp_path, capsys, limit
     "wrong", [{"task": 6}, {"mode": "live"}, {"box": None}, {"on_error": "ignore"}, {"fmt": "csv"}, {"until": "noon"}]
 )
 def test_wrong_arguments_are_rejected_before_anything_is_written(spark, tmp_path, wrong):
-    arguments = {"task": 0, "data_dir": f"{tmp_path}/in", "output_dir": f"{tmp_path}/out", "mode": "stream", "box": WORLD}
+    folders = {"data_dir": f"{tmp_path}/in", "output_dir": f"{tmp_path}/out"}
+    arguments = {"task": 0, "mode": "stream", "box": WORLD} | folders
     with pytest.raises(ValueError):
         run_task(spark, **arguments | wrong)
     assert not list(tmp_path.iterdir())

@@ -88,8 +88,8 @@ def test_strict_storing_writes_nothing(spark, tmp_path):
 def test_the_archive_resumes_and_replays_one_date(spark, tmp_path):
     landing, stored = tmp_path / "in", f"{tmp_path}/archive"
     landing.mkdir()
-    deliveries = [{"20250309023000000001.json": GOOD, "20250309235959999999.json": " {"}, {"20250310000000000000.json": "x"}, {}]
-    for delivery in deliveries:
+    sunday = {"20250309023000000001.json": GOOD, "20250309235959999999.json": " {"}
+    for delivery in (sunday, {"20250310000000000000.json": "x"}, {}):
         for name, text in delivery.items():
             (landing / name).write_text(text)
         landed = archive.stream_landed_messages(spark, str(landing))

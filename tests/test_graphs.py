@@ -36,8 +36,7 @@ def test_shortest_paths_take_the_fewest_hops_among_the_cheapest(spark, edges_per
             if source in best:
                 onward = (best[source][0] + cost, best[source][1] + 1)
                 best[target] = min(best.get(target, onward), onward)
-    found = graphs.shortest_paths(
-        spark.createDataFrame(edges, "source long, target long, cost long"), spark.range(1).toDF("node"), edges_per_block
-    )
+    network = spark.createDataFrame(edges, "source long, target long, cost long")
+    found = graphs.shortest_paths(network, spark.range(1).toDF("node"), edges_per_block)
     assert 20 < len(best) < 31
     assert values(found, "node", "cost", "hops") == sorted((node, *path) for node, path in best.items())

@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens import Until
+from fleetlens.jobs import predictions
 from fleetlens.models import examples, route_matching, route_shapes, stop_clusters, unit_health
 from fleetlens.models.delay_forecast import DelayForecast
 from fleetlens.models.delay_recovery import DelayRecovery
@@ -35,7 +37,8 @@ def strangers(spark):
 
 def test_delay_forecast_beats_assuming_no_change(spark, medium_tables, tmp_path):
     scored = learning.delay_forecast(spark, medium_tables, f"{tmp_path}/model").toPandas()
-    model, no_change = (np.linalg.norm(scored[guess] - scored["actual_delay"]) for guess in ("predicted_delay", "delay"))
+    actual = scored["actual_delay"]
+    model, no_change = (np.linalg.norm(scored[guess] - actual) for guess in ("predicted_delay", "delay"))
     assert model < 0.7 * no_change
     saved = DelayForecast.load(spark, f"{tmp_path}/model")
     assert values(saved.predict(strangers(spark)), "predicted_delay") == pytest.approx([1.5, 1.5], abs=1)
@@ -58,6 +61,26 @@ def test_recovery_chances_separate_the_outcomes(spark, medium_tables, tmp_path):
     assert all(0 < chance < 1 for chance in values(saved.predict(strangers(spark)), "probability"))
 
 
+@pytest.mark.parametrize("name", predictions.PREDICTORS)
+def test_a_saved_model_scores_a_stream_like_a_batch(spark, awkward_tables, tmp_path, name):
+    reports, model_dir = read_reports(spark, awkward_tables), f"{tmp_path}/model"
+    predictions.train_model(name, reports, model_dir)
+    for _ in range(2):
+        predictions.keep_predictions(spark, name, awkward_tables, model_dir, str(tmp_path), Until.CAUGHT_UP)
+    expected = predictions.score_reports(name, reports, model_dir).toArrow()
+    assert expected.num_rows > 0 and np.isfinite(expected[2].to_numpy()).all()
+    assert_same_table(predictions.read_predictions(spark, name, str(tmp_path)).toArrow(), expected)
+
+
+def test_live_arrival_times_beat_any_constant_on_the_held_out_day(spark, medium_tables):
+    held_out = examples.final_stop_examples(read_reports(spark, medium_tables)).where(
+        F.col("lastupdate") >= learning.TRAIN_UNTIL_MS
+    )
+    scored = learning.final_stop_eta_stream(spark, medium_tables).join(held_out, ["id", "lastupdate"]).toPandas()
+    actual = scored["actual_ms"].to_numpy()
+    assert np.abs(scored["predicted_ms"].to_numpy() - actual).mean() < 0.35 * np.abs(np.median(actual) - actual).mean()
+
+
 def test_predictions_do_not_draw_on_later_reports(spark, medium_tables, tmp_path):
     noon = learning.TRAIN_UNTIL_MS + 8 * HOUR
     altered = read_reports(spark, medium_tables).withColumn("delay", F.expr(f"if(lastupdate > {noon}, 50, delay)"))
@@ -103,7 +126,8 @@ def unit(rng, name):
 def test_planted_faults_rank_first_under_their_own_names(spark):
     rng, faults = random.Random(1), sorted(unit_health.SYMPTOMS)
     rows = [row for name in [*faults, *map(str, range(30))] for row in unit(rng, name)]
-    ranking = unit_health.faulty_units(frame(spark, [*rows, report("seen once", T0, lat=0.0, lng=0.0), report(None, T0)]))
+    rows += [report("seen once", T0, lat=0.0, lng=0.0), report(None, T0)]
+    ranking = unit_health.faulty_units(frame(spark, rows))
     assert values(ranking, "rank") == list(range(1, 38))
     assert values(ranking.where("needs_repair"), "id", "main_fault") == list(zip(faults, faults))
     assert values(ranking.where("needs_repair"), "rank") == list(range(1, 7))
@@ -129,7 +153,8 @@ def test_withheld_routes_are_recovered(spark, medium_tables, spoiled, accuracy):
 def street(spark):
     """A made-up street due north, 1,112 m long, with a route in each direction."""
     stops = [{"stopid": stop, "lat": 41.7 + 0.005 * stop, "lng": -36.2} for stop in range(3)]
-    entries = [{"routeid": route, "stop_seq": n, "stopid": n if route == 1 else 2 - n} for route in (1, 2) for n in range(3)]
+    routes = {1: (0, 1, 2), 2: (2, 1, 0)}
+    entries = [{"routeid": route, "stop_seq": n, "stopid": routes[route][n]} for route in routes for n in range(3)]
     return frame(spark, entries, "route_stops"), frame(spark, stops, "stops")
 
 

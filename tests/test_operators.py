@@ -36,7 +36,8 @@ def test_delayed_means_strictly_late(spark):
 @pytest.mark.parametrize("step", [SECOND, HOUR, 400 * DAY])
 def test_improvements_pair_reports_however_far_apart(spark, step):
     changes = delays.delay_changes(series(spark, "delay", [5, 5, 7, None, 0, -2], step))
-    assert values(delays.delay_improvements(changes), "lastupdate", "improvement") == [(T0 + 4 * step, 7), (T0 + 5 * step, 2)]
+    improvements = values(delays.delay_improvements(changes), "lastupdate", "improvement")
+    assert improvements == [(T0 + 4 * step, 7), (T0 + 5 * step, 2)]
 
 
 def test_only_the_very_last_change_is_the_latest_improvement(spark):
@@ -76,6 +77,7 @@ def test_a_long_gap_slides_out_and_a_repeat_slides_in(spark):
 def test_the_version_received_last_wins_with_its_nulls(spark):
     versions = frame(spark, [report("1", T0, delay=9.0), report("1", T0, delay=None, lat=1.0)])
     assert values(timeline.latest_versions(versions, "delay", "lat"), "delay", "lat") == [(None, 1.0)]
+    assert values(timeline.active_track(versions, ["lat"], ["delay"]), "delay", "lat") == [(None, 1.0)]
 
 
 def test_lines_round_halves_away_from_zero_and_never_truncate(spark):

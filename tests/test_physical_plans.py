@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from fleetlens.models import examples
+from fleetlens.operators.arrivals import stop_arrivals
 from fleetlens.plans import geography, history, quality, service
 from fleetlens.sources.feed import parse_feed
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_reports, read_table
 
 
 def executed_plan(rows):
@@ -32,6 +34,11 @@ def test_sliced_windows_scan_the_history_once(spark, small_tables, plan):
     assert executed_plan(plan(spark, small_tables)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("along_track", [stop_arrivals, examples.recovery_examples, examples.final_stop_examples])
+def test_a_track_is_cleared_of_repeats_and_ordered_in_one_shuffle(spark, small_tables, along_track):
+    assert executed_plan(along_track(read_reports(spark, small_tables))).count("Exchange") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_tables):
     plan = executed_plan(history.delay_extremes(spark, small_tables))
     assert "GreaterThan(delay,0.0)" in plan

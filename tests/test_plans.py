@@ -65,12 +65,17 @@ def test_on_edge_cases(spark, awkward_tables, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "area_visits",
         "late_gap_extremes_stream",
         "lateness_allowance_audit",
+        "position_spikes",
         "rank_improvements",
         "report_deltas",
         "report_gap_extremes",
+        "report_history_merge",
         "settled_delay_improvements",
+        "vehicle_cadence",
+        "vehicle_trips",
     ],
 )
 def test_with_crowded_slices_split(spark, awkward_tables, monkeypatch, name):
@@ -79,7 +84,16 @@ def test_with_crowded_slices_split(spark, awkward_tables, monkeypatch, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["area_visits", "feed_interruptions", "nearest_stop_match", "off_route_reports", "unknown_references"]
+    "name",
+    [
+        "area_visits",
+        "conflicting_reports",
+        "feed_interruptions",
+        "nearest_stop_match",
+        "off_route_reports",
+        "stop_dwell_times",
+        "unknown_references",
+    ],
 )
 def test_with_registers_too_large_to_broadcast(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)

@@ -51,17 +51,21 @@ def test_a_vehicle_at_the_threshold_floods_and_one_well_below_does_not(busy_days
 
 def test_small_groups_with_odd_rows_come_out_exact(spark, awkward_tables, tmp_path):
     active = "(SELECT *, epoch_ms(lastupdate)::DATE AS day FROM position_reports WHERE lower(isinactive) != 'true')"
-    statements = {
-        f"""SELECT lineid, day, count(*), quantile_disc(delay, 0.5), quantile_disc(delay, 0.9), quantile_disc(delay, 0.99)
-            FROM {active} WHERE COLUMNS(['lineid', 'day', 'delay']) IS NOT NULL
-            GROUP BY lineid, ROLLUP (day)""": plans.approx_delay_quantiles(spark, awkward_tables),
-        f"""SELECT laststopid, day, count(*), count(DISTINCT id)
-            FROM {active} WHERE COLUMNS(['laststopid', 'day', 'id']) IS NOT NULL
-            GROUP BY laststopid, ROLLUP (day)""": plans.approx_vehicles_per_stop(spark, awkward_tables, f"{tmp_path}/daily"),
-        """SELECT epoch_ms(date_trunc('hour', received_at)) AS hour, id, sum(count(*)) OVER (PARTITION BY hour) AS total,
-                  count(*) AS own
-           FROM position_reports WHERE id IS NOT NULL
-           GROUP BY 1, 2 QUALIFY 20 * own >= total""": plans.approx_flooding_vehicles(spark, awkward_tables),
+    quantiles = f"""SELECT lineid, day, count(*),
+                           quantile_disc(delay, 0.5), quantile_disc(delay, 0.9), quantile_disc(delay, 0.99)
+                    FROM {active} WHERE COLUMNS(['lineid', 'day', 'delay']) IS NOT NULL
+                    GROUP BY lineid, ROLLUP (day)"""
+    vehicles = f"""SELECT laststopid, day, count(*), count(DISTINCT id)
+                   FROM {active} WHERE COLUMNS(['laststopid', 'day', 'id']) IS NOT NULL
+                   GROUP BY laststopid, ROLLUP (day)"""
+    floods = """SELECT epoch_ms(date_trunc('hour', received_at)) AS hour, id,
+                       sum(count(*)) OVER (PARTITION BY hour) AS total, count(*) AS own
+                FROM position_reports WHERE id IS NOT NULL
+                GROUP BY 1, 2 QUALIFY 20 * own >= total"""
+    results = {
+        quantiles: plans.approx_delay_quantiles(spark, awkward_tables),
+        vehicles: plans.approx_vehicles_per_stop(spark, awkward_tables, f"{tmp_path}/daily"),
+        floods: plans.approx_flooding_vehicles(spark, awkward_tables),
     }
-    for statement, result in statements.items():
+    for statement, result in results.items():
         assert set(map(tuple, result.collect())) == set(duckdb_over(awkward_tables).sql(statement).fetchall())

@@ -39,6 +39,13 @@ def same_rows(actual, expected):
     assert values(actual, *expected.columns) == values(expected, *expected.columns)
 
 
+def test_only_groups_above_an_average_partition_are_crowded(rows, monkeypatch):
+    assert slices.crowded(rows, "key", "time") is None
+    monkeypatch.setattr(slices, "HARMLESS_SLICE_ROWS", 0)
+    crowds = rows.where(slices.crowded(rows, "key", "time")).select("key", "time").distinct()
+    assert values(crowds, "key", "time") == [("a", 77), ("b", 500)]
+
+
 def test_a_stuck_clock_and_a_pile_of_copies_are_split(rows, monkeypatch):
     monkeypatch.setattr(slices, "HARMLESS_SLICE_ROWS", 0)
     sizes = values(slices.sliced(rows, ["key"], ORDER, by=F.col("time")).groupBy("key", SLICE).count(), "count")
@@ -63,7 +70,8 @@ def test_running_aggregates(rows, cut, running, aggregate):
 
 def test_largest_before(rows, cut):
     names = ["gold", "silver", "bronze"]
-    earlier = F.sort_array(F.collect_list("value").over(whole_group().rowsBetween(Window.unboundedPreceding, -1)), asc=False)
+    predecessors = whole_group().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.sort_array(F.collect_list("value").over(predecessors), asc=False)
     expected = rows.withColumns({name: F.get(earlier, place) for place, name in enumerate(names)})
     same_rows(slices.largest_before(cut, ["key"], ORDER, "value", names), expected)
 

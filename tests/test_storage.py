@@ -40,6 +40,13 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_pattern_characters_in_a_folder_name_are_taken_literally(spark, tmp_path):
+    for folder in ("line[7]", "line7"):
+        (tmp_path / folder / "commit=0").mkdir(parents=True)
+    (found,) = storage.glob(spark, f"{tmp_path}/line[7]", "commit=*")
+    assert found.endswith("line[7]/commit=0")
+
+
 def test_existing_folders_are_neither_replaced_nor_removed(spark, tmp_path):
     own = storage.OwnFolders(spark)
     with pytest.raises(FileExistsError):

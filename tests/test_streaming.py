@@ -8,8 +8,7 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from fleetlens import Until, run_all_tasks, run_task
-from fleetlens.jobs.tasks import task_results
+from fleetlens import MonitorJob, Until, run_all_tasks, run_task, task_results
 from fleetlens.operators.filters import active_vehicles
 from fleetlens.plans import plain_sql
 from fleetlens.plans.settings import CITY_CENTRE
@@ -151,6 +150,22 @@ def test_gap_extremes_answer_a_report_that_is_a_day_late(spark, tmp_path):
     assert values(feed.deliver([report("1", T0 - DAY)]), "max_interval") == [SECOND, DAY + SECOND]
 
 
+def test_histories_outlast_a_micro_batch_without_usable_reports(spark, tmp_path):
+    feed = Feed(spark, tmp_path, lambda reports, ticks: tasks.stream_gap_extremes(reports))
+    assert feed.deliver([report(None, T0)]).isEmpty()
+    feed.deliver([report("1", T0 + SECOND * i) for i in range(9)])
+    feed.deliver([report(None, T0)])
+    assert values(feed.deliver([report("1", T0 + MINUTE)]), "span_start", "max_interval") == [(T0, 52 * SECOND)]
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    tables_dir = write_tables(tmp_path, position_reports=received([report("1", T0, delay=None)] * 5000))
+    job = MonitorJob(spark, "distinct_reports", tables_dir, f"{tmp_path}/out")
+    (query,) = job.run(Until.CAUGHT_UP).queries
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert job.results().count() == 1
+
+
 def test_a_silence_is_raised_only_after_a_full_minute_and_ticks_keep_time(spark, tmp_path):
     feed = Feed(spark, tmp_path, monitors.silent_vehicle_alerts)
     others = [report("off duty", T0, isinactive="true"), report("2", T0 + MINUTE + LATENESS_MS)]
@@ -196,6 +211,19 @@ def test_a_live_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, monke
     assert sorted(path.name for path in tmp_path.glob("out/_checkpoints/task5/carried/*")) == ["1", "2"]
 
 
+def test_all_five_tasks_follow_a_live_folder_and_stop_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "POLL_INTERVAL", "100 milliseconds")
+    folders = (f"{tmp_path}/in", f"{tmp_path}/out")
+    with run_all_tasks(spark, *folders, "stream", CITY_CENTRE, print_limit=0) as streams:
+        land(tmp_path / "in", [report("1", T0 + MINUTE * i, vtype=2, laststopid=i, delay=10.0 - i) for i in range(10)])
+        for query in streams.queries:
+            query.processAllAvailable()
+    assert not spark.streams.active
+    assert [task_results(spark, task, folders[1]).count() for task in range(1, 6)] == [10, 1, 8, 52, 1]
+    with pytest.raises(FileExistsError):
+        run_task(spark, 2, *folders, "stream")
+
+
 def test_a_drained_stream_and_foreign_output_are_refused(spark, tmp_path):
     land(tmp_path / "in", [report("1", T0)])
     run_task(spark, 2, f"{tmp_path}/in", f"{tmp_path}/drained", "stream", until=Until.DRAINED, max_files=1)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.analytics.warehouse import LineDaySummary, ReportHistory, VehicleState
-from fleetlens.sources.deliveries import DeliveryTable
-from tests.builders import DAY, T0, frame, received, report, values
+from fleetlens.sources.deliveries import SHORT_HISTORY_DAYS, DeliveryTable, daily_deliveries
+from tests.awkward_city import MIDNIGHT
+from tests.builders import DAY, T0, frame, instant, received, report, values
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +66,23 @@ def test_a_stop_between_the_two_summary_tables_is_mended_by_applying_again(spark
     assert values(summary.read(), "reports", "vehicles") == [(2, 1), (6, 2)]
 
 
+@pytest.mark.parametrize("days", [2, SHORT_HISTORY_DAYS + 1])
+def test_a_history_is_cut_at_midnight_into_daily_deliveries(spark, days):
+    midnights = [MIDNIGHT + day * DAY for day in reversed(range(days))]
+    ends = [instant(midnight + ms, micros) for midnight in midnights for ms, micros in ((0, 0), (DAY, -1))]
+    history = frame(spark, [report("1", T0, received_at=time) for time in ends])
+    found = [(name, rows.count()) for name, rows in daily_deliveries(history)]
+    assert found == [(f"2025-03-{9 + day:02d}", 2) for day in range(days)]
+
+
+def test_a_delivery_without_usable_reports_revises_nothing(spark, tmp_path, deliveries):
+    summary = LineDaySummary(spark, str(tmp_path))
+    summary.apply("monday", deliveries["monday"])
+    before = content(summary)
+    summary.apply("holiday", frame(spark, [report("1", T0, isinactive="true")]))
+    assert content(summary) == before
+
+
 def test_a_delivery_name_cannot_point_elsewhere(spark, tmp_path, deliveries):
     with pytest.raises(ValueError):
         VehicleState(spark, str(tmp_path)).apply("../monday", deliveries["monday"])
