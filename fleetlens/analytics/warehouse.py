@@ -13,7 +13,7 @@ from fleetlens.operators.timeline import newest_reports
 from fleetlens.schema import REPORT_FIELDS, STORED_REPORT_SCHEMA, TABLE_SCHEMAS
 from fleetlens.session import side_by_side
 from fleetlens.sources import storage
-from fleetlens.sources.deliveries import DeliveryTable
+from fleetlens.sources.deliveries import DeliveryTable, require_plain_name
 
 
 class VehicleState:
@@ -51,6 +51,7 @@ class ReportHistory:
 
     def apply(self, delivery: str, reports: DataFrame) -> None:
         """Merge a delivery into the dates it touches, and set its rows without ``id`` or ``lastupdate`` aside."""
+        require_plain_name(delivery)
         side_by_side(self._spark, lambda: self._merge(delivery, reports), lambda: self._set_aside(delivery, reports))
 
     def read(self) -> DataFrame:

@@ -1,7 +1,6 @@
 """The five core tasks, from a message folder to result files and the console, as a batch or a stream."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -119,12 +118,7 @@ def run_task(
     if 1 in numbers and box is None:
         raise ValueError("task 1 needs a box")
     run = _Run(spark, numbers, data_dir, output_dir, box and Box(*box), on_error, fmt, print_limit)
-    if mode == "batch":
-        return run.batch()
-    if until == Until.DRAINED and max_files is not None:
-        run.stream(Until.CAUGHT_UP, max_files, state_on_disk)
-        max_files = None
-    return run.stream(until, max_files, state_on_disk)
+    return run.batch() if mode == "batch" else run.stream(until, max_files, state_on_disk)
 
 
 def run_all_tasks(
@@ -181,31 +175,41 @@ class _Run:
             storage.publish(self.spark, _task_folder(self.output_dir, number), write)
 
     def stream(self, until: Until, max_files: int | None, state_on_disk: bool) -> Streams:
-        checkpoints = f"{self.output_dir}/_checkpoints"
-        with ExitStack() as unless_all_start:
-            if len(self.numbers) == 1:
-                storage.make_folder(self.spark, self.data_dir)
-                streams = unless_all_start.enter_context(Streams())
-                reports = active_vehicles(parse_feed(stream_feed(self.spark, self.data_dir, max_files), self.on_error))
-            else:
-                streams = unless_all_start.enter_context(self._decode_for_all(until, max_files))
-                reports = read_active_reports(self.spark, self.output_dir, as_stream=True)
-                # Progress through that table must never be taken for progress through the message folder.
-                checkpoints += "/all"
-            for number in self.numbers:
-                checkpoint = Checkpoint(self.spark, f"{checkpoints}/task{number}")
+        outlets = {number: self._outlet(number) for number in self.numbers}
+        for sink, checkpoint in outlets.values():
+            checkpoint.require_usable(sink, until)
+        if until == Until.DRAINED and max_files is not None:
+            if not any(checkpoint.is_draining() for _, checkpoint in outlets.values()):
+                self.stream(Until.CAUGHT_UP, max_files, state_on_disk)
+            max_files = None
+        reports, streams = self._follow_feed(until, max_files)
+        try:
+            for number, (sink, checkpoint) in outlets.items():
                 flow = TASKS[number].stream(reports, self.box, checkpoint.ticks())
-                sink = Sink(_task_folder(self.output_dir, number), self.fmt, after_batch=partial(self._print, number))
                 streams.start(flow, sink, checkpoint, until, state_on_disk=state_on_disk)
-            unless_all_start.pop_all()
+        except BaseException:
+            streams.stop()
+            raise
         if until != Until.STOPPED:
             streams.await_termination()
         return streams
 
-    def _decode_for_all(self, until: Until, max_files: int | None) -> Streams:
+    def _outlet(self, number: int) -> tuple[Sink, Checkpoint]:
+        # On its own a task reads other files than together with the rest, so the two never share progress.
+        name = f"task{number}" if len(self.numbers) == 1 else f"all/task{number}"
+        sink = Sink(_task_folder(self.output_dir, number), self.fmt, after_batch=partial(self._print, number))
+        return sink, Checkpoint(self.spark, f"{self.output_dir}/_checkpoints/{name}")
+
+    def _follow_feed(self, until: Until, max_files: int | None) -> tuple[DataFrame, Streams]:
+        """The stream of active reports, and the job that decodes them if several tasks share the work."""
+        if len(self.numbers) == 1:
+            storage.make_folder(self.spark, self.data_dir)
+            messages = stream_feed(self.spark, self.data_dir, max_files)
+            return active_vehicles(parse_feed(messages, self.on_error)), Streams()
         until = Until.CAUGHT_UP if until == Until.DRAINED else until
         options = {"on_error": self.on_error, "until": until, "max_files": max_files}
-        return keep_active_reports(self.spark, self.data_dir, self.output_dir, **options)
+        decoding = keep_active_reports(self.spark, self.data_dir, self.output_dir, **options)
+        return read_active_reports(self.spark, self.output_dir, as_stream=True), decoding
 
     def _print(self, number: int, folder: str) -> None:
         task = TASKS[number]

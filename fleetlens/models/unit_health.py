@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.analytics.quality import DROPOUT_MS, out_of_reach
-from fleetlens.functions.clock import DAY_MS, MINUTE_MS, epoch_millis
+from fleetlens.functions.clock import DAY_MS, MINUTE_MS, epoch_millis, floor_to
 from fleetlens.functions.geo import valid_position
 from fleetlens.operators.filters import is_active, with_known
+from fleetlens.operators.quantiles import cumulative_histogram, quantile
 from fleetlens.operators.slices import ranked
 from fleetlens.operators.timeline import Neighbours, last_received, with_neighbours
 from fleetlens.sources.storage import materialize
@@ -55,33 +56,55 @@ def unit_profiles(reports: DataFrame) -> DataFrame:
     ``clock_lag_ms`` is the median time from a report's stamp to its first receipt. Transmission takes
     about as long for every unit, so a difference from the fleet is the clock's error.
     """
+    tallies = {
+        "reports": F.count("*"),
+        "messages": F.sum("messages"),
+        "dropouts": F.count_if("dropped_out"),
+        "resets": F.count_if(F.col("lag_ms").isNull()),
+        "jumps": F.count_if("jumped"),
+        "ordinary_gaps": F.count("ordinary_gap_ms"),
+        "ordinary_ms": F.sum("ordinary_gap_ms"),
+    }
+    by_lag = cumulative_histogram(_signs(reports), ["id"], "lag_ms", *(tally.alias(n) for n, tally in tallies.items()))
+    totals = by_lag.groupBy("id").agg(
+        quantile("lag_ms", 50).alias("clock_lag_ms"), *(F.sum(name).alias(name) for name in tallies)
+    )
+    return totals.selectExpr(
+        "id",
+        "reports",
+        "dropouts / reports AS gap_share",
+        "clock_lag_ms",
+        "resets / reports AS reset_share",
+        "1 - reports / messages AS repeat_share",
+        "jumps / reports AS jump_share",
+        f"{MINUTE_MS} * ordinary_gaps / ordinary_ms AS reports_per_minute",
+    )
+
+
+def _signs(reports: DataFrame) -> DataFrame:
+    """What each distinct report betrays. ``lag_ms`` is rounded, which bounds its histogram, and null after a reset."""
     instants = (
         with_known(reports, "id", "lastupdate")
         .withColumn("active", is_active())
         .groupBy("id", "lastupdate")
         .agg(
             F.count("*").alias("messages"),
-            F.min("received_at").alias("first_received_at"),
+            F.min(epoch_millis("received_at") - F.col("lastupdate")).alias("lag"),
             *last_received("lat", "lng", "active"),
         )
     )
     shortest, longest = DROPOUT_MS
-    steps = with_neighbours(instants, Neighbours(previous=["lastupdate", "lat", "lng", "active"], within_ms=longest))
-    gap = F.col("lastupdate") - F.col("previous_lastupdate")
-    lag = epoch_millis("first_received_at") - F.col("lastupdate")
+    gap, lag = F.col("lastupdate") - F.col("previous_lastupdate"), F.col("lag")
+    rounded_lag = F.when(F.abs(lag) < MINUTE_MS, floor_to(lag, 50)).otherwise(floor_to(lag, MINUTE_MS))
     jumped = ~valid_position() | (valid_position("previous_lat", "previous_lng") & out_of_reach("previous"))
-
-    def share(condition: Column) -> Column:
-        return F.count_if(condition) / F.count("*")
-
-    return steps.groupBy("id").agg(
-        F.count("*").alias("reports"),
-        share((gap > shortest) & F.col("previous_active")).alias("gap_share"),
-        F.percentile_approx(F.when(F.abs(lag) < RESET_CLOCK_MS, lag), 0.5, 1000).alias("clock_lag_ms"),
-        share(F.abs(lag) >= RESET_CLOCK_MS).alias("reset_share"),
-        (1 - F.count("*") / F.sum("messages")).alias("repeat_share"),
-        share(jumped).alias("jump_share"),
-        (MINUTE_MS / F.avg(F.when(gap <= shortest, gap))).alias("reports_per_minute"),
+    report_before = Neighbours(previous=["lastupdate", "lat", "lng", "active"], within_ms=longest)
+    return with_neighbours(instants, report_before).select(
+        "id",
+        "messages",
+        F.when(F.abs(lag) < RESET_CLOCK_MS, rounded_lag).alias("lag_ms"),
+        F.when(gap <= shortest, gap).alias("ordinary_gap_ms"),
+        ((gap > shortest) & F.col("previous_active")).alias("dropped_out"),
+        jumped.alias("jumped"),
     )
 
 
@@ -102,11 +125,11 @@ def learn_norms(profiles: DataFrame) -> dict[str, Norm]:
 
 
 def _severity(symptom: Symptom, norm: Norm) -> Column:
-    """Standard deviations on the wrong side of normal, allowing for the chance in a short history."""
+    """Standard deviations on the wrong side of normal, allowing for chance in a short history; 0 if unknown."""
     excess = F.col(symptom.column) - norm.median
     variance_of_one = (F.col(symptom.column) + norm.median) / 2 if symptom.is_share else excess**2
     deviation = F.sqrt(norm.spread**2 + variance_of_one / F.col("reports"))
-    return F.greatest(F.abs(excess) if symptom.either_way else excess, F.lit(0.0)) / deviation
+    return F.greatest((F.abs(excess) if symptom.either_way else excess) / deviation, F.lit(0.0))
 
 
 def rank_units(profiles: DataFrame, norms: dict[str, Norm]) -> DataFrame:

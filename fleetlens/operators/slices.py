@@ -142,7 +142,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Order, value: Col
     sums = rows.groupBy(*keys, SLICE).agg(F.sum(value).alias("_before"))
     starts = sums.withColumn("_before", F.coalesce(F.sum("_before").over(_earlier_slices(keys)), F.lit(0)))
     total = F.col("_before") + F.sum(value).over(_slice_so_far(keys, order))
-    return rows.join(starts, [*keys, SLICE]).withColumn(name, total).drop("_before")
+    # Every row has a partner. As an outer join, the optimizer can drop it where the total goes unused.
+    return rows.join(starts, [*keys, SLICE], "left").withColumn(name, total).drop("_before")
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

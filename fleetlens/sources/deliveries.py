@@ -52,8 +52,7 @@ class DeliveryTable:
 
     def commit(self, delivery: str, rows: DataFrame) -> None:
         """Replace the table, or the partitions that occur in ``rows``, and record the delivery."""
-        if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
-            raise ValueError(f"a delivery's name may hold letters, digits, '_', '.' and '-', unlike {delivery!r}")
+        require_plain_name(delivery)
         writer = rows.write if self._split_by is None else rows.write.partitionBy(self._split_by)
         storage.publish(self._spark, f"{self._path}/commit={len(self._commits()):06d}_{delivery}", writer.parquet)
 
@@ -70,6 +69,12 @@ class DeliveryTable:
         return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders).drop("commit")
 
 
+def require_plain_name(delivery: str) -> None:
+    """Refuse a delivery's name if it cannot be part of a folder's name."""
+    if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
+        raise ValueError(f"a delivery's name may hold letters, digits, '_', '.' and '-', unlike {delivery!r}")
+
+
 def _partition_value(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value

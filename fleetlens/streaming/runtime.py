@@ -91,13 +91,23 @@ class Checkpoint:
         if not storage.exists(self.spark, folder):
             storage.publish(self.spark, folder, lambda path: storage.write_text(self.spark, f"{path}/tick", str(at_ms)))
 
-    def is_started(self) -> bool:
-        """Whether a stream has run from this folder before."""
-        return storage.exists(self.spark, f"{self.path}/progress")
-
-    def is_drained(self) -> bool:
-        """Whether the stream has ended for good."""
-        return storage.exists(self.spark, f"{self.path}/drained")
+    def is_draining(self) -> bool:
+        """Whether the stream has been told that the feed is over."""
+        return storage.exists(self.spark, f"{self.path}/draining")
+
+    def require_usable(self, sink: Sink, until: Until) -> None:
+        """Refuse a run that would drop its reports as late or mix its rows with another job's."""
+        if storage.exists(self.spark, f"{self.path}/drained"):
+            raise RuntimeError(f"the stream of {self.path} was drained; any further report would be late")
+        if until != Until.DRAINED and self.is_draining():
+            raise RuntimeError(f"the stream of {self.path} is being drained; it can only be drained again")
+        if not storage.exists(self.spark, f"{self.path}/progress") and storage.glob(self.spark, sink.path, "*"):
+            raise FileExistsError(f"{sink.path} holds output that does not belong to {self.path}")
+
+    def start_draining(self, end_ms: int) -> None:
+        """Tell the stream that the feed ends at ``end_ms``."""
+        storage.make_folder(self.spark, f"{self.path}/draining")
+        self.tick(end_ms)
 
     def mark_drained(self) -> None:
         """Record that the stream has ended for good."""
@@ -128,13 +138,10 @@ class Streams:
         or the caller knows it to be small.
         """
         spark = checkpoint.spark
-        if checkpoint.is_drained():
-            raise RuntimeError(f"the stream of {checkpoint.path} was drained; any further report would be late")
-        if not checkpoint.is_started() and storage.glob(spark, sink.path, "*"):
-            raise FileExistsError(f"{sink.path} holds output that does not belong to {checkpoint.path}")
+        checkpoint.require_usable(sink, until)
         storage.make_folder(spark, sink.path)
         if until == Until.DRAINED:
-            checkpoint.tick(end_ms)
+            checkpoint.start_draining(end_ms)
             self._draining.append(checkpoint)
         trigger = {"processingTime": POLL_INTERVAL} if until == Until.STOPPED else {"availableNow": True}
         writer = _writer(flow, sink, checkpoint).option("checkpointLocation", f"{checkpoint.path}/progress")

@@ -133,6 +133,15 @@ def test_planted_faults_rank_first_under_their_own_names(spark):
     assert values(ranking.where("needs_repair"), "rank") == list(range(1, 7))
 
 
+def test_a_unit_is_scored_even_if_its_lag_or_rate_cannot_be_measured(spark):
+    rng = random.Random(2)
+    rows = [row for name in "abcde" for row in unit(rng, name)]
+    rows += [report("always reset", 10 * SECOND * n) for n in range(200)] + [report("seen once", T0)]
+    ranking = unit_health.faulty_units(frame(spark, rows))
+    assert ranking.where("score IS NULL").isEmpty()
+    assert values(ranking.where("needs_repair"), "rank", "id", "main_fault") == [(1, "always reset", "clock_resets")]
+
+
 @pytest.mark.parametrize(
     ("spoiled", "accuracy"),
     [

@@ -224,6 +224,18 @@ def test_all_five_tasks_follow_a_live_folder_and_stop_together(spark, tmp_path,
         run_task(spark, 2, *folders, "stream")
 
 
+def test_a_drain_that_failed_can_be_finished_but_not_turned_into_a_live_stream(spark, tmp_path):
+    # The second message is made up and cut short on purpose.
+    land(tmp_path / "in", [report("1", T0), '{"attributes'])
+    arguments = (spark, 4, f"{tmp_path}/in", f"{tmp_path}/out", "stream")
+    with pytest.raises(Exception, match="malformed message"):
+        run_task(*arguments, until=Until.DRAINED)
+    with pytest.raises(RuntimeError, match="being drained"):
+        run_task(*arguments, until=Until.CAUGHT_UP, on_error="drop")
+    run_task(*arguments, until=Until.DRAINED, on_error="drop", max_files=1)
+    assert task_results(spark, 4, f"{tmp_path}/out").count() == 18
+
+
 def test_a_drained_stream_and_foreign_output_are_refused(spark, tmp_path):
     land(tmp_path / "in", [report("1", T0)])
     run_task(spark, 2, f"{tmp_path}/in", f"{tmp_path}/drained", "stream", until=Until.DRAINED, max_files=1)
@@ -233,3 +245,4 @@ def test_a_drained_stream_and_foreign_output_are_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         run_all_tasks(spark, f"{tmp_path}/in", f"{tmp_path}/batch", "stream", CITY_CENTRE)
     assert not spark.streams.active
+    assert [path.name for path in (tmp_path / "batch").iterdir()] == ["task2"]

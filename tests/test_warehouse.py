@@ -83,6 +83,8 @@ def test_a_delivery_without_usable_reports_revises_nothing(spark, tmp_path, deli
     assert content(summary) == before
 
 
-def test_a_delivery_name_cannot_point_elsewhere(spark, tmp_path, deliveries):
+@pytest.mark.parametrize("kind", [VehicleState, ReportHistory, LineDaySummary])
+def test_a_delivery_name_cannot_point_elsewhere(spark, tmp_path, deliveries, kind):
     with pytest.raises(ValueError):
-        VehicleState(spark, str(tmp_path)).apply("../monday", deliveries["monday"])
+        kind(spark, str(tmp_path)).apply("../monday", deliveries["monday"])
+    assert not list(tmp_path.iterdir())
