@@ -65,6 +65,10 @@ class ReportHistory:
         reader = self._spark.read.schema(TABLE_SCHEMAS["position_reports"])
         return reader.option("recursiveFileLookup", True).parquet(self._quarantine)
 
+    def superseded_folders(self) -> list[str]:
+        """Earlier copies of revised dates. An operator may remove them once no running query reads them."""
+        return self._table.superseded_folders()
+
     def _set_aside(self, delivery: str, reports: DataFrame) -> None:
         folder = f"{self._quarantine}/delivery-{delivery}"
         if not storage.exists(self._spark, folder):

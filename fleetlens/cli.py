@@ -16,6 +16,7 @@ from fleetlens.sources import archive, storage
 from fleetlens.sources.feed import ERROR_POLICIES, feed_faults, scan_feed, store_parsed_feed
 from fleetlens.sources.results import CONSOLE_LINES, FORMATS, write_results
 from fleetlens.sources.tables import read_reports
+from fleetlens.streaming.event_time import LATENESS_MS
 from fleetlens.streaming.runtime import Until
 
 _FOLDERS = {
@@ -54,6 +55,7 @@ def _run(options: argparse.Namespace) -> None:
         print_limit=options.print_limit,
         until=options.until,
         max_files=options.max_files,
+        lateness_ms=options.lateness_ms,
     )
     if streams is not None:
         streams.await_termination()
@@ -96,7 +98,8 @@ def _deliver(options: argparse.Namespace) -> None:
 
 def _monitor(options: argparse.Namespace) -> None:
     """Run a live monitor over the growing table of position reports."""
-    job = monitors.MonitorJob(build_session(), options.name, options.tables_dir, options.output_dir)
+    folders = (options.tables_dir, options.output_dir)
+    job = monitors.MonitorJob(build_session(), options.name, *folders, lateness_ms=options.lateness_ms)
     job.run(options.until, options.max_files).await_termination()
 
 
@@ -146,6 +149,11 @@ def _add_max_files(command: argparse.ArgumentParser) -> None:
     command.add_argument("--max-files", type=int, metavar="N", help="files per micro-batch (default: all there are)")
 
 
+def _add_lateness(command: argparse.ArgumentParser) -> None:
+    meaning = f"how long windows wait for reports that are out of order (default: {LATENESS_MS})"
+    command.add_argument("--lateness-ms", type=int, default=LATENESS_MS, metavar="MS", help=meaning)
+
+
 def _add_task_options(run: argparse.ArgumentParser) -> None:
     numbers = (tasks.ALL_TASKS, *tasks.TASKS)
     summaries = "; ".join(f"{number}: {task.summary}" for number, task in tasks.TASKS.items())
@@ -158,6 +166,7 @@ def _add_task_options(run: argparse.ArgumentParser) -> None:
     meaning = f"console lines per task and micro-batch (default: {CONSOLE_LINES})"
     run.add_argument("--print-limit", type=_line_count, default=CONSOLE_LINES, metavar="N|all", help=meaning)
     _add_max_files(run)
+    _add_lateness(run)
     _add_until(run)
 
 
@@ -194,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor = command("monitor", _monitor, "tables", "output")
     monitor.add_argument("name", choices=monitors.MONITORS)
     _add_max_files(monitor)
+    _add_lateness(monitor)
     _add_until(monitor)
 
     train = command("train", _train, "tables", "model")

@@ -16,6 +16,7 @@ from fleetlens.session import side_by_side
 from fleetlens.sources import storage
 from fleetlens.sources.feed import ERROR_POLICIES, parse_feed, scan_feed, stream_feed
 from fleetlens.sources.results import CONSOLE_LINES, FORMATS, print_results, read_results, write_results
+from fleetlens.streaming.event_time import LATENESS_MS
 from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Streams, Until
 from fleetlens.streaming.tasks import stream_delay_extremes, stream_gap_extremes, stream_ranked_improvements
 
@@ -27,15 +28,16 @@ MODES = ("batch", "stream")
 class Task:
     """One question about the active fleet.
 
-    ``batch`` takes the reports and the box, ``stream`` also the ticks. ``rereads`` names the columns
-    that the batch form passes over more than once; they are stored so that JSON is decoded once.
+    ``batch`` takes the reports and the box. A task that needs state has its own ``stream`` form, which
+    takes the reports, ``ticks`` and ``lateness_ms``. ``rereads`` names the columns that the batch form
+    passes over more than once; they are stored so that JSON is decoded once.
     """
 
     summary: str
     schema: str
     batch: Callable[[DataFrame, Box | None], DataFrame]
-    stream: Callable[[DataFrame, Box | None, DataFrame], Flow]
     render: Callable[[DataFrame], DataFrame]
+    stream: Callable[..., Flow] | None = None
     print_order: tuple[str, ...] = ()
     rereads: tuple[str, ...] = ()
 
@@ -45,21 +47,19 @@ TASKS = {
         summary="reports inside a rectangle",
         schema=REPORT_SCHEMA,
         batch=lambda reports, box: vehicles_in_box(reports, *box),
-        stream=lambda reports, box, ticks: Flow(vehicles_in_box(reports, *box)),
         render=rendering.render_positions,
     ),
     2: Task(
         summary="trolleybuses at their final stop",
         schema=REPORT_SCHEMA,
         batch=lambda reports, box: at_final_stop(reports),
-        stream=lambda reports, box, ticks: Flow(at_final_stop(reports)),
         render=rendering.render_final_stops,
     ),
     3: Task(
         summary="vehicles that cut their delay, best first every 10 s",
         schema=RANKED_IMPROVEMENT_SCHEMA,
         batch=lambda reports, box: delays.rank_improvements(delays.delay_improvements(delays.delay_changes(reports))),
-        stream=lambda reports, box, ticks: stream_ranked_improvements(reports, ticks),
+        stream=stream_ranked_improvements,
         render=rendering.render_improvements,
         print_order=("window_start", "rank"),
         rereads=("id", *BY_CONTENT),
@@ -68,7 +68,7 @@ TASKS = {
         summary="least and greatest delay of the last 3 minutes, every 10 s",
         schema=f"window_start string, window_end string, {DELAY_RANGE_SCHEMA}",
         batch=lambda reports, box: delays.with_text_bounds(delays.delay_extremes(reports)),
-        stream=lambda reports, box, ticks: Flow(delays.with_text_bounds(stream_delay_extremes(reports, ticks).rows)),
+        stream=lambda reports, **timing: Flow(delays.with_text_bounds(stream_delay_extremes(reports, **timing).rows)),
         render=rendering.render_delay_extremes,
         print_order=("window_start",),
     ),
@@ -76,7 +76,7 @@ TASKS = {
         summary="shortest and longest gap within each vehicle's last 10 reports",
         schema=GAP_EXTREMES_SCHEMA,
         batch=lambda reports, box: cadence.report_gap_extremes(reports),
-        stream=lambda reports, box, ticks: stream_gap_extremes(reports),
+        stream=lambda reports, **timing: stream_gap_extremes(reports),
         render=rendering.render_gap_extremes,
         rereads=("id", "lastupdate"),
     ),
@@ -96,6 +96,7 @@ def run_task(
     print_limit: int | None = CONSOLE_LINES,
     until: Until = Until.STOPPED,
     max_files: int | None = None,
+    lateness_ms: int = LATENESS_MS,
     state_on_disk: bool = True,
 ) -> Streams | None:
     """Answer one task, or all five with task 0, over the active reports in a message folder.
@@ -105,20 +106,21 @@ def run_task(
 
     A batch reads the folder once and refuses to replace earlier results. A stream runs as long as
     ``until`` says and returns its handle. It keeps its progress under ``<output_dir>/_checkpoints``,
-    so the same call resumes it. ``max_files`` spreads a backlog over several micro-batches.
+    so the same call resumes it. ``max_files`` spreads a backlog over several micro-batches. Tasks 3
+    and 4 hold each window open for ``lateness_ms``, for reports that arrive out of order.
     """
     _require("task", task, (ALL_TASKS, *TASKS))
     _require("mode", mode, MODES)
     _require("on_error", on_error, ERROR_POLICIES)
     _require("fmt", fmt, FORMATS)
     _require("until", until, tuple(map(str, Until)))
-    if print_limit is not None and print_limit < 0:
-        raise ValueError("print_limit must not be negative")
+    if min(print_limit or 0, lateness_ms) < 0:
+        raise ValueError("print_limit and lateness_ms must not be negative")
     numbers = list(TASKS) if task == ALL_TASKS else [task]
     if 1 in numbers and box is None:
         raise ValueError("task 1 needs a box")
     run = _Run(spark, numbers, data_dir, output_dir, box and Box(*box), on_error, fmt, print_limit)
-    return run.batch() if mode == "batch" else run.stream(until, max_files, state_on_disk)
+    return run.batch() if mode == "batch" else run.stream(until, max_files, lateness_ms, state_on_disk)
 
 
 def run_all_tasks(
@@ -174,18 +176,18 @@ class _Run:
             write = partial(write_results, TASKS[number].batch(reports, self.box), fmt=self.fmt)
             storage.publish(self.spark, _task_folder(self.output_dir, number), write)
 
-    def stream(self, until: Until, max_files: int | None, state_on_disk: bool) -> Streams:
+    def stream(self, until: Until, max_files: int | None, lateness_ms: int, state_on_disk: bool) -> Streams:
         outlets = {number: self._outlet(number) for number in self.numbers}
         for sink, checkpoint in outlets.values():
             checkpoint.require_usable(sink, until)
         if until == Until.DRAINED and max_files is not None:
             if not any(checkpoint.is_draining() for _, checkpoint in outlets.values()):
-                self.stream(Until.CAUGHT_UP, max_files, state_on_disk)
+                self.stream(Until.CAUGHT_UP, max_files, lateness_ms, state_on_disk)
             max_files = None
         reports, streams = self._follow_feed(until, max_files)
         try:
             for number, (sink, checkpoint) in outlets.items():
-                flow = TASKS[number].stream(reports, self.box, checkpoint.ticks())
+                flow = self._flow(TASKS[number], reports, checkpoint, lateness_ms)
                 streams.start(flow, sink, checkpoint, until, state_on_disk=state_on_disk)
         except BaseException:
             streams.stop()
@@ -194,6 +196,11 @@ class _Run:
             streams.await_termination()
         return streams
 
+    def _flow(self, task: Task, reports: DataFrame, checkpoint: Checkpoint, lateness_ms: int) -> Flow:
+        if task.stream is None:
+            return Flow(task.batch(reports, self.box))
+        return task.stream(reports, ticks=checkpoint.ticks(), lateness_ms=lateness_ms)
+
     def _outlet(self, number: int) -> tuple[Sink, Checkpoint]:
         # On its own a task reads other files than together with the rest, so the two never share progress.
         name = f"task{number}" if len(self.numbers) == 1 else f"all/task{number}"

@@ -44,7 +44,12 @@ class DeliveryTable:
         """The current rows: all, or those whose ``split_by`` value, as text, is among ``partitions``."""
         if self._split_by is None:
             return self._scan(self._commits()[-1:])
-        return self._scan({_partition_value(folder): folder for folder in self._copies(partitions)}.values())
+        return self._scan(_newest(self._copies(partitions)))
+
+    def superseded_folders(self) -> list[str]:
+        """The copies of partitions that a later delivery has replaced, and that :meth:`read` no longer uses."""
+        copies = self._copies(None)
+        return sorted(set(copies) - set(_newest(copies)))
 
     def read_every_delivery(self, partitions: Collection[str | None]) -> DataFrame:
         """What all deliveries wrote to these partitions, for a table whose deliveries add up instead of replacing."""
@@ -75,6 +80,10 @@ def require_plain_name(delivery: str) -> None:
         raise ValueError(f"a delivery's name may hold letters, digits, '_', '.' and '-', unlike {delivery!r}")
 
 
+def _newest(copies: list[str]) -> list[str]:
+    return list({_partition_value(folder): folder for folder in copies}.values())
+
+
 def _partition_value(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value

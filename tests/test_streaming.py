@@ -136,6 +136,14 @@ def test_a_late_report_counts_only_in_its_open_windows(spark, tmp_path):
     assert values(windows.where("max_delay >= 50"), "max_delay") == [50] * 7
 
 
+@pytest.mark.parametrize(("lateness_ms", "counted"), [(LATENESS_MS, 18), (10 * MINUTE, 36)])
+def test_a_greater_lateness_waits_for_a_straggler(spark, tmp_path, lateness_ms, counted):
+    for time, until in ((T0 + 5 * MINUTE, Until.CAUGHT_UP), (T0, Until.DRAINED)):
+        land(tmp_path / "in", [report("1", time)])
+        run_task(spark, 4, f"{tmp_path}/in", f"{tmp_path}/out", "stream", until=until, lateness_ms=lateness_ms)
+    assert sum(values(task_results(spark, 4, f"{tmp_path}/out"), "elements_len")) == counted
+
+
 def test_a_silent_vehicle_is_released_by_others_and_a_closed_window_stays_closed(spark, tmp_path):
     feed = Feed(spark, tmp_path, tasks.stream_ranked_improvements)
     assert feed.deliver([report("1", T0, delay=5), report("1", T0 + SECOND, delay=3)]).isEmpty()

@@ -49,6 +49,8 @@ def test_history_rewrites_only_touched_dates_and_quarantines_the_rest(spark, tmp
     assert values(corrected, "delay", "messages") == [(5.0, 2)]
     rewritten = sorted(folder.name for folder in tmp_path.glob("history/*tuesday/event_date=*"))
     assert rewritten == ["event_date=2024-12-12", "event_date=2024-12-13"]
+    (superseded,) = history.superseded_folders()
+    assert superseded.endswith("monday/event_date=2024-12-12")
     assert values(history.read_quarantine(), "id", "lastupdate") == [(None, T0), (None, T0), ("3", None)]
 
 
