@@ -11,7 +11,8 @@ from fleetlens.operators.filters import active_vehicles, is_active, known, with_
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.slices import slice_window
 from fleetlens.operators.spatial import inside_area, join_areas, join_nearby, route_segments
-from fleetlens.operators.timeline import VEHICLE, Neighbours, active_track, vehicle_track
+from fleetlens.operators.timeline import VEHICLE
+from fleetlens.operators.tracks import Neighbours, active_track, vehicle_track
 
 # Nothing is known about where a vehicle was during a longer silence.
 TRACKING_GAP_MS = 5 * MINUTE_MS

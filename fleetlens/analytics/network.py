@@ -11,7 +11,7 @@ from fleetlens.operators.arrivals import stop_arrivals, traversals
 from fleetlens.operators.filters import active_vehicles
 from fleetlens.operators.graphs import connected_components, shortest_paths
 from fleetlens.operators.quantiles import cumulative_histogram, quantile
-from fleetlens.operators.timeline import Neighbours, active_track
+from fleetlens.operators.tracks import Neighbours, active_track
 from fleetlens.sources.storage import materialize
 
 
@@ -71,7 +71,7 @@ def delay_hotspot_regions(
     westernmost cell.
     """
     cell = ["event_date", "cell_y", "cell_x"]
-    # The node numbers are arbitrary, so they are stored before anything depends on them.
+    # Numbering in map order keeps a region in one block. The numbers vary between runs, so they are stored.
     hot = materialize(
         active_vehicles(reports, "lastupdate", "delay")
         .where(valid_position())
@@ -82,6 +82,7 @@ def delay_hotspot_regions(
             F.sum("delay").alias("total_delay"),
         )
         .where(f"reports >= {min_reports} AND 2 * late >= reports")
+        .orderBy(*cell)
         .withColumn("node", F.monotonically_increasing_id())
     )
     # The cell itself and half of its neighbours; the other half look back at it.

@@ -10,7 +10,8 @@ from fleetlens.operators.filters import active_vehicles, delayed_vehicles, with_
 from fleetlens.operators.graphs import follow_to_roots
 from fleetlens.operators.joins import as_of_join
 from fleetlens.operators.slices import SLICE, running_max, slice_window, top, within_reach
-from fleetlens.operators.timeline import BY_ARRIVAL, VEHICLE, Neighbours, active_track
+from fleetlens.operators.timeline import BY_ARRIVAL, VEHICLE
+from fleetlens.operators.tracks import Neighbours, active_track
 from fleetlens.sources.storage import materialize
 
 EPISODE_MAX_GAP_MS = 5 * MINUTE_MS

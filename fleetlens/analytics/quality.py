@@ -21,7 +21,8 @@ from fleetlens.operators.filters import active_vehicles, with_known
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.quantiles import cumulative_histogram, quantile, wide_cumulative_histogram
 from fleetlens.operators.slices import SLICE, across_slices
-from fleetlens.operators.timeline import Neighbours, active_track, vehicle_slices, with_neighbours, with_newest_seen
+from fleetlens.operators.timeline import vehicle_slices, with_newest_seen
+from fleetlens.operators.tracks import Neighbours, active_track, with_neighbours
 from fleetlens.schema import REPORT_FIELDS, REPORT_TYPES
 from fleetlens.sources.storage import materialize
 from fleetlens.streaming.event_time import LATENESS_MS

@@ -11,7 +11,8 @@ from fleetlens.operators.filters import TROLLEYBUS, active_vehicles, is_active,
 from fleetlens.operators.joins import as_of_join, broadcast_if_small
 from fleetlens.operators.quantiles import cumulative_histogram, quantile
 from fleetlens.operators.slices import SLICE, numbered
-from fleetlens.operators.timeline import VEHICLE, Neighbours, active_track, vehicle_track, with_neighbours
+from fleetlens.operators.timeline import VEHICLE
+from fleetlens.operators.tracks import Neighbours, active_track, vehicle_track, with_neighbours
 from fleetlens.sources.storage import materialize
 
 

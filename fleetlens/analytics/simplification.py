@@ -9,7 +9,7 @@ from fleetlens.functions.clock import DAY_MS, MINUTE_MS, floor_to
 from fleetlens.functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE, valid_position
 from fleetlens.operators.filters import active_vehicles
 from fleetlens.operators.joins import broadcast_if_small
-from fleetlens.operators.timeline import latest_versions
+from fleetlens.operators.tracks import latest_versions
 from fleetlens.session import send_with_tasks
 from fleetlens.sources.storage import materialize
 
@@ -59,25 +59,26 @@ def retained_points(times: np.ndarray, points: np.ndarray, tolerance_m: float) -
     slack = np.column_stack([np.full(len(points), degrees), degrees / np.cos(np.radians(points[:, 0]))])
     kept = [0]
     while (anchor := kept[-1]) < len(times) - 1:
-        ahead = times[anchor:], points[anchor:]
-        kept.append(anchor + _farthest_valid(*ahead, _plausible_jumps(*ahead, slack[anchor:]), tolerance_m))
+        kept.append(anchor + _next_jump(times[anchor:], points[anchor:], slack[anchor:], tolerance_m))
     return kept
 
 
-def _plausible_jumps(times: np.ndarray, points: np.ndarray, slack: np.ndarray) -> np.ndarray:
-    """The points that a jump from the first might reach, in ascending order.
+def _next_jump(times: np.ndarray, points: np.ndarray, slack: np.ndarray, tolerance_m: float) -> int:
+    """How far to jump from the first point.
 
-    Every point passed confines the jump's velocity to a box. The search widens until no velocity is
-    left, since nothing beyond can then be reached.
+    Every point passed confines the jump's velocity to a box, which rules out most jumps cheaply. The
+    search widens while some velocity is left and the jump found is a fair share of the way searched,
+    so the work stays proportional to the length of the track.
     """
-    horizon = 32
+    horizon = 64
     while True:
         elapsed = (times[1:horizon] - times[0])[:, None]
-        velocity = (points[1:horizon] - points[0]) / elapsed
-        slowest = np.maximum.accumulate(velocity - slack[1:horizon] / elapsed)
-        fastest = np.minimum.accumulate(velocity + slack[1:horizon] / elapsed)
-        if horizon >= len(times) or (slowest[-1] > fastest[-1]).any():
-            return 1 + np.flatnonzero(((slowest <= velocity) & (velocity <= fastest)).all(axis=1))
+        velocity, leeway = (points[1:horizon] - points[0]) / elapsed, slack[1:horizon] / elapsed
+        slowest, fastest = np.maximum.accumulate(velocity - leeway), np.minimum.accumulate(velocity + leeway)
+        plausible = 1 + np.flatnonzero(((slowest <= velocity) & (velocity <= fastest)).all(axis=1))
+        jump = _farthest_valid(times, points, plausible, tolerance_m)
+        if horizon >= len(times) or jump < horizon // 8 or (slowest[-1] > fastest[-1]).any():
+            return jump
         horizon *= 4
 
 

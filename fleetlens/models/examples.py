@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import HOUR_MS, MINUTE_MS
 from fleetlens.operators.filters import is_active, known
 from fleetlens.operators.slices import slice_window
-from fleetlens.operators.timeline import VEHICLE, along_track
+from fleetlens.operators.timeline import VEHICLE
+from fleetlens.operators.tracks import along_track
 
 # Where a vehicle is and where it is heading, which decides how much delay it can still gain or shed.
 STRETCH = ("laststopid", "finalstopid")

@@ -18,7 +18,7 @@ from fleetlens.operators.filters import is_active
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.slices import SLICE, shuffle_partitions
 from fleetlens.operators.spatial import join_areas, route_segments
-from fleetlens.operators.timeline import vehicle_track
+from fleetlens.operators.tracks import vehicle_track
 from fleetlens.session import send_with_tasks
 from fleetlens.sources.storage import materialize
 

@@ -11,7 +11,7 @@ from fleetlens.functions.geo import valid_position
 from fleetlens.operators.filters import is_active, with_known
 from fleetlens.operators.quantiles import cumulative_histogram, quantile
 from fleetlens.operators.slices import ranked
-from fleetlens.operators.timeline import Neighbours, last_received, with_neighbours
+from fleetlens.operators.tracks import Neighbours, last_received, with_neighbours
 from fleetlens.sources.storage import materialize
 
 # No delivery takes this long, so a report that seems to comes from a clock that was reset.

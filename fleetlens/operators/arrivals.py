@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MINUTE_MS
-from fleetlens.operators.timeline import Neighbours, active_track, with_neighbours
+from fleetlens.operators.tracks import Neighbours, active_track, with_neighbours
 
 # After a longer silence, a change of stop no longer tells when the vehicle got there.
 ARRIVAL_MAX_GAP_MS = MINUTE_MS

@@ -45,9 +45,18 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     return nodes.drop("rooted")
 
 
-def _in_blocks(edges: DataFrame, blocks: int) -> DataFrame:
-    """Blocks go by both ends of an edge, so the edges of a hub are spread like any others."""
-    return edges.withColumn("block", F.pmod(F.xxhash64("source", "target"), F.lit(blocks)))
+def _in_blocks(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, int]:
+    """The edges, stored, each with its ``block``, and the number of blocks.
+
+    A block is a range of the edges in the order of their ends. Nodes that are numbered alike thus
+    share a block, while the edges of a hub are spread over as many as they fill.
+    """
+    edges = materialize(edges)
+    blocks = math.ceil(edges.count() / edges_per_block)
+    if blocks <= 1:
+        return edges.withColumn("block", F.lit(0)), 1
+    ranges = edges.repartitionByRange(blocks, "source", "target").withColumn("block", F.spark_partition_id())
+    return materialize(ranges), blocks
 
 
 def _stars(block: pd.DataFrame) -> pd.DataFrame:
@@ -73,9 +82,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     around its smallest nodes. Nodes that stars share are merged, and the search goes on with the
     edges that still join different groups.
     """
-    edges = materialize(edges.select("source", "target"))
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
-    local = _in_blocks(edges, blocks).groupBy("block").applyInPandas(_stars, "node bigint, component bigint")
+    edges, blocks = _in_blocks(edges.select("source", "target"), edges_per_block)
+    local = edges.groupBy("block").applyInPandas(_stars, "node bigint, component bigint")
     if blocks == 1:
         return local
     forest = local.groupBy("node").agg(F.expr("nullif(min(component), node) AS parent"))
@@ -112,15 +120,17 @@ def shortest_paths(edges: DataFrame, origins: DataFrame, edges_per_block: int =
     """``node``, least ``cost`` and fewest ``hops`` at that cost, for every node reachable from an origin.
 
     ``edges`` are directed, with integer ``source``, ``target`` and non-negative ``cost``; ``origins``
-    has ``node``. Each block is searched from the nodes that improved in the last pass.
+    has ``node``. Each pass searches the blocks that hold a node which improved in the pass before.
     """
-    edges = materialize(edges.select("source", "target", "cost"))
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
+    edges, blocks = _in_blocks(edges.select("source", "target", "cost"), edges_per_block)
     reached = origins.selectExpr("node", "0L AS cost", "0L AS hops", "true AS improved")
     while True:
         frontier = reached.where("improved").selectExpr("node AS source", "cost AS start_cost", "hops AS start_hops")
+        touched = edges.join(frontier, "source", "left_semi").select("block").distinct()
         found = (
-            _in_blocks(edges.join(frontier, "source", "left").fillna(-1), blocks)
+            (edges if blocks == 1 else edges.join(touched, "block", "left_semi"))
+            .join(frontier, "source", "left")
+            .fillna(-1)
             .groupBy("block")
             .applyInPandas(_search, "node bigint, cost bigint, hops bigint")
         )

@@ -1,24 +1,13 @@
-"""Each vehicle's reports in event-time order, and the whole feed in arrival order."""
+"""Each vehicle's reports in event-time order, repeats included, and the whole feed in arrival order."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR_MS, MINUTE_MS, epoch_micros, floor_to
-from fleetlens.operators.filters import is_active, known, with_known
-from fleetlens.operators.slices import (
-    SLICE,
-    across_slices,
-    crowded,
-    running_max,
-    slice_window,
-    sliced,
-    top,
-    within_reach,
-)
+from fleetlens.operators.filters import with_known
+from fleetlens.operators.slices import SLICE, running_max, sliced, top
 
 VEHICLE = ("id",)
 
@@ -27,14 +16,15 @@ BY_ARRIVAL = ("lastupdate", "received_at")
 BY_CONTENT = ("lastupdate", "globalid", "delay")
 
 
-def _hour() -> Column:
+def event_hour() -> Column:
+    """The start of the hour of ``lastupdate``, by which a vehicle's reports are cut into slices."""
     return floor_to("lastupdate", HOUR_MS)
 
 
 def vehicle_slices(reports: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
     """The ``id``, ``order`` and ``columns`` of all timed reports, repeats included, cut into slices."""
     needed = with_known(reports, "id", "lastupdate").select(*dict.fromkeys(["id", *order, *columns]))
-    return sliced(needed, VEHICLE, order, by=_hour())
+    return sliced(needed, VEHICLE, order, by=event_hour())
 
 
 def arrival_slices(reports: DataFrame, keys: Sequence[str], slice_ms: int) -> DataFrame:
@@ -59,97 +49,3 @@ def vehicle_timeline(reports: DataFrame, last_n: int = 10) -> DataFrame:
     totals = timed.groupBy("id").agg(F.count("*").alias("_reports"))
     positions = {"seq": F.expr("_reports - recency + 1"), "recency": F.col("recency").cast("int")}
     return newest_reports(timed, last_n).join(totals, "id").withColumns(positions).drop("_reports")
-
-
-def last_received(*columns: str) -> list[Column]:
-    """Aggregates that pick ``columns`` from the row received last.
-
-    Rows equal in ``received_at`` are copies, so all picks come from one row. Picking column by
-    column keeps numeric columns in Spark's hash aggregation, which a struct would not.
-    """
-    return [F.expr(f"max_by({column}, received_at) AS {column}") for column in columns]
-
-
-def latest_versions(reports: DataFrame, *columns: str) -> DataFrame:
-    """A *track*: one row per ``id`` and ``lastupdate``, with the ``columns`` that were received last.
-
-    Copies collapse before the shuffle. Afterwards a vehicle has at most one row per millisecond,
-    which bounds every time slice of the track.
-    """
-    return with_known(reports, "id", "lastupdate").groupBy("id", "lastupdate").agg(*last_received(*columns))
-
-
-class Neighbours(NamedTuple):
-    """The columns to fetch from a row's neighbours in time, as ``previous_<column>`` and ``next_<column>``.
-
-    They are null where there is no neighbour, or none at most ``within_ms`` away.
-    """
-
-    previous: Sequence[str] = ()
-    following: Sequence[str] = ()
-    within_ms: int | None = None
-
-    def columns(self, window: WindowSpec) -> dict[str, Column]:
-        """The new columns, over a window ordered by ``lastupdate``."""
-        added = {}
-        for prefix, shift, columns in (("previous", F.lag, self.previous), ("next", F.lead, self.following)):
-            if columns:
-                distance = F.abs(shift("lastupdate").over(window) - F.col("lastupdate"))
-                near = F.lit(True) if self.within_ms is None else distance <= self.within_ms
-                added |= {f"{prefix}_{column}": F.when(near, shift(column).over(window)) for column in columns}
-        return added
-
-    def added_in_slices(self, slices: DataFrame, keys: Sequence[str] = VEHICLE) -> DataFrame:
-        """Add the new columns from within each slice."""
-        return slices.withColumns(self.columns(slice_window(keys, ["lastupdate"])))
-
-    def reach(self) -> dict[str, int]:
-        """How far back and ahead they lie at most, for :func:`within_reach`."""
-        return {"before_ms": self.within_ms * bool(self.previous), "after_ms": self.within_ms * bool(self.following)}
-
-
-def with_neighbours(track: DataFrame, neighbours: Neighbours, keys: Sequence[str] = VEHICLE) -> DataFrame:
-    """Add columns from the adjacent rows of each group, in which ``lastupdate`` must be unique. Keeps ``SLICE``."""
-    if neighbours.within_ms is not None:
-        return within_reach(track, partial(neighbours.added_in_slices, keys=keys), **neighbours.reach())
-    hourly = track if SLICE in track.columns else track.withColumn(SLICE, _hour())
-    before, after = int(bool(neighbours.previous)), int(bool(neighbours.following))
-    return across_slices(hourly, keys, ["lastupdate"], neighbours.columns, before=before, after=after)
-
-
-def along_track(
-    reports: DataFrame, usable: Column, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame], **reach: int
-) -> DataFrame:
-    """Apply ``compute`` to the track of the ``usable`` reports, as :func:`within_reach` does.
-
-    The sort that puts a vehicle's reports in order also brings the versions of each together, so one
-    shuffle serves both. Only where a vehicle's hour is crowded are versions collapsed beforehand.
-    """
-    versions = reports.where(known("id", "lastupdate") & usable).select("id", *BY_ARRIVAL, *columns)
-    in_crowd = crowded(with_known(reports, "id", "lastupdate"), "id", _hour())
-    if in_crowd is not None:
-        collapsed = latest_versions(versions.where(in_crowd), *columns)
-        versions = versions.where(~in_crowd).unionByName(collapsed, allowMissingColumns=True)
-    is_final = ~F.lead("lastupdate").over(slice_window(VEHICLE, BY_ARRIVAL)).eqNullSafe(F.col("lastupdate"))
-
-    def on_final_versions(slices: DataFrame) -> DataFrame:
-        return compute(slices.withColumn("_final", is_final).where("_final").drop("_final", "received_at"))
-
-    return within_reach(versions, on_final_versions, **reach)
-
-
-def vehicle_track(
-    reports: DataFrame, usable: Column, columns: Sequence[str], neighbours: Neighbours | None = None
-) -> DataFrame:
-    """The track of the ``usable`` reports, each row with its ``neighbours``, partitioned by vehicle and ``SLICE``."""
-    if neighbours is not None and neighbours.within_ms is not None:
-        return along_track(reports, usable, columns, neighbours.added_in_slices, **neighbours.reach())
-    track = along_track(reports, usable, columns, lambda slices: slices)
-    return track if neighbours is None else with_neighbours(track, neighbours)
-
-
-def active_track(
-    reports: DataFrame, required: Sequence[str], optional: Sequence[str] = (), neighbours: Neighbours | None = None
-) -> DataFrame:
-    """The track of the active reports that have all ``required`` fields, with these and the ``optional`` ones."""
-    return vehicle_track(reports, known(*required) & is_active(), [*required, *optional], neighbours)

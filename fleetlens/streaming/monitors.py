@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import MINUTE_MS, SECOND_MS
 from fleetlens.operators.filters import active_vehicles, is_active, with_known
 from fleetlens.operators.spatial import inside_area, join_areas
-from fleetlens.operators.timeline import BY_ARRIVAL, Neighbours, last_received, newest_reports, with_neighbours
+from fleetlens.operators.timeline import BY_ARRIVAL, newest_reports
+from fleetlens.operators.tracks import Neighbours, last_received, with_neighbours
 from fleetlens.schema import REPORT_FIELDS, REPORT_TYPES, report_schema
 from fleetlens.session import send_with_tasks
 from fleetlens.streaming.event_time import END_OF_TIME_MS, LATENESS_MS, event_window, window_bound, with_event_time

@@ -3,7 +3,7 @@
 import pytest
 
 from fleetlens.functions import rendering
-from fleetlens.operators import cadence, delays, filters, timeline
+from fleetlens.operators import cadence, delays, filters, tracks
 from tests.builders import DAY, HOUR, SECOND, T0, frame, report, values
 
 
@@ -76,8 +76,8 @@ def test_a_long_gap_slides_out_and_a_repeat_slides_in(spark):
 
 def test_the_version_received_last_wins_with_its_nulls(spark):
     versions = frame(spark, [report("1", T0, delay=9.0), report("1", T0, delay=None, lat=1.0)])
-    assert values(timeline.latest_versions(versions, "delay", "lat"), "delay", "lat") == [(None, 1.0)]
-    assert values(timeline.active_track(versions, ["lat"], ["delay"]), "delay", "lat") == [(None, 1.0)]
+    assert values(tracks.latest_versions(versions, "delay", "lat"), "delay", "lat") == [(None, 1.0)]
+    assert values(tracks.active_track(versions, ["lat"], ["delay"]), "delay", "lat") == [(None, 1.0)]
 
 
 def test_lines_round_halves_away_from_zero_and_never_truncate(spark):

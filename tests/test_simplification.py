@@ -5,6 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from fleetlens.analytics import simplification
 from fleetlens.analytics.simplification import simplify_tracks
 from fleetlens.plans import plain_sql
 from fleetlens.sources.tables import read_reports
@@ -59,6 +60,21 @@ def test_tracks_cut_into_pieces_stay_within_bounds(spark, small_tables):
     assert sum(kept for _, kept in checked_tracks(small_tables, in_pieces)) > simplify_tracks(reports).count()
 
 
+def test_work_stays_linear_for_a_unit_that_flips_between_two_spots(monkeypatch):
+    measured, distance = [], simplification._great_circle_m
+
+    def counting_distance(a, b):
+        measured.append(len(b))
+        return distance(a, b)
+
+    monkeypatch.setattr(simplification, "_great_circle_m", counting_distance)
+    times = np.arange(3000)
+    track = np.column_stack([times, 41.7 + 0.00077 * (times % 2), -36.2 + 0.00102 * (times % 2)])
+    kept = simplification.retained_points(times, track[:, 1:], 100)
+    assert all(may_jump(track, start, end) for start, end in pairwise(kept))
+    assert sum(measured) < 100 * len(track)
+
+
 def test_a_parked_vehicle_keeps_two_points_a_day(spark):
     parked = frame(spark, [report("1", time) for time in range(0, 2 * DAY, MINUTE)])
     assert values(simplify_tracks(parked), "lastupdate") == [0, DAY - MINUTE, DAY, 2 * DAY - MINUTE]
