@@ -81,7 +81,7 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _archive(options: argparse.Namespace) -> None:
     """Keep every landed message, verbatim, in the archive."""
-    messages = archive.stream_landed_messages(build_session(), options.data_dir)
+    messages = archive.stream_landed_messages(build_session(), options.data_dir, options.max_files)
     archive.archive_feed(messages, options.archive_dir, options.checkpoint_dir, options.until).await_termination()
 
 
@@ -92,8 +92,7 @@ def _replay(options: argparse.Namespace) -> None:
 
 def _deliver(options: argparse.Namespace) -> None:
     """Apply position reports to a stored table."""
-    reports = read_reports(build_session(), options.tables_dir)
-    ingest.apply_deliveries(options.name, reports, options.output_dir, options.delivery)
+    ingest.apply_deliveries(build_session(), options.name, options.tables_dir, options.output_dir, options.delivery)
 
 
 def _monitor(options: argparse.Namespace) -> None:
@@ -192,7 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_max_files(keep)
     _add_until(keep)
 
-    _add_until(command("archive", _archive, "data", "archive", "checkpoint"))
+    store = command("archive", _archive, "data", "archive", "checkpoint")
+    _add_max_files(store)
+    _add_until(store)
     replay = command("replay", _replay, "archive", "data")
     replay.add_argument("--date", type=datetime.date.fromisoformat, help="one receive date (default: all)")
 

@@ -8,6 +8,7 @@ from fleetlens.schema import REPORT_SCHEMA
 from fleetlens.sources import storage
 from fleetlens.sources.deliveries import daily_deliveries
 from fleetlens.sources.feed import parse_feed, stream_feed
+from fleetlens.sources.tables import read_reports
 from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Streams, Until, resumable_stream
 
 STORED_TABLES = {"vehicle_state": VehicleState, "report_history": ReportHistory, "line_days": LineDaySummary}
@@ -39,13 +40,18 @@ def read_active_reports(spark: SparkSession, output_dir: str, *, as_stream: bool
     return reader.schema(REPORT_SCHEMA).parquet(f"{output_dir}/active_reports")
 
 
-def apply_deliveries(kind: str, reports: DataFrame, table_dir: str, delivery: str | None = None) -> DataFrame:
-    """Bring one of the :data:`STORED_TABLES` up to date with ``reports`` and return its content.
+def apply_deliveries(
+    spark: SparkSession, kind: str, tables_dir: str, output_dir: str, delivery: str | None = None
+) -> DataFrame:
+    """Bring one of the :data:`STORED_TABLES` up to date with a folder's position reports and return its content.
 
     The reports are one delivery of the given name, or else one delivery per receive date, for which
     those dates must be complete. A delivery whose name the table has seen is passed over.
     """
-    table = STORED_TABLES[kind](reports.sparkSession, table_dir)
-    for name, rows in daily_deliveries(reports) if delivery is None else [(delivery, reports)]:
-        table.apply(name, rows)
+    table = STORED_TABLES[kind](spark, output_dir)
+    if delivery is None:
+        for name, reports in daily_deliveries(spark, tables_dir):
+            table.apply(name, reports)
+    else:
+        table.apply(delivery, read_reports(spark, tables_dir))
     return table.read()

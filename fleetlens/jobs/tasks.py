@@ -129,6 +129,7 @@ def run_all_tasks(
     """All five tasks side by side, on messages that are decoded once. Takes the options of :func:`run_task`.
 
     As streams, the tasks follow the table ``<output_dir>/active_reports``, which a sixth stream keeps.
+    ``max_files`` paces that stream; the tasks take all that it has written since their last micro-batch.
     """
     return run_task(spark, ALL_TASKS, data_dir, output_dir, mode, box, **options)
 

@@ -26,6 +26,8 @@ SLICE = "_slice"
 
 # One task sorts this many rows in a moment, so a slice no larger is never worth splitting.
 HARMLESS_SLICE_ROWS = 100_000
+# The parts of a split slice are dealt to partitions by hash, which comes out even only if each gets several.
+_PARTS_PER_PARTITION = 4
 
 Order = Sequence[Column | str]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
@@ -78,7 +80,7 @@ def _split(rows: DataFrame, keys: Sequence[str], order: Order, in_crowd: Column)
     parts = materialize(
         rows.where(in_crowd)
         .withColumn("_copy", F.monotonically_increasing_id())
-        .repartitionByRange(shuffle_partitions(rows), *keys, SLICE, *order, "_copy")
+        .repartitionByRange(_PARTS_PER_PARTITION * shuffle_partitions(rows), *keys, SLICE, *order, "_copy")
         .select(*rows.columns, F.spark_partition_id().alias("_part"))
     )
     calm = rows.where(~in_crowd).withColumn("_part", F.lit(0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import epoch_micros
 from fleetlens.jobs.ingest import apply_deliveries, keep_active_reports, read_active_reports
 from fleetlens.sources import archive, feed, storage
-from fleetlens.sources.tables import read_reports, read_table, stream_table
+from fleetlens.sources.tables import read_table, stream_table
 from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Until, read_output, resumable_stream
 
 
@@ -66,7 +66,7 @@ def resume_active_reports_stream(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _after_daily_deliveries(spark: SparkSession, tables_dir: str, kind: str, output_dir: str | None) -> DataFrame:
-    return apply_deliveries(kind, read_reports(spark, tables_dir), output_dir or storage.session_folder(spark, kind))
+    return apply_deliveries(spark, kind, tables_dir, output_dir or storage.session_folder(spark, kind))
 
 
 def vehicle_state_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

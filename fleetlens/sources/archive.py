@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources import storage
+from fleetlens.sources.tables import file_stream
 from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Streams, Until, resumable_stream
 
 ARCHIVE_COLUMNS = ("file_name", "received_at", "received_date", "message")
@@ -20,13 +21,13 @@ _ARCHIVE_SCHEMA = "file_name string, received_at timestamp_ntz, message string,
 _RECEIVE_TIME_NAME = r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)(\d{6})\.json$"
 
 
-def stream_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landed_messages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """One row per file as it lands: ``file_name``, ``received_at`` and its whole text as ``message``.
 
     The receive time is read from the file's name, or else is its modification time. Spark's file
     sources pass over files of zero bytes.
     """
-    files = spark.readStream.option("recursiveFileLookup", True).text(data_dir, wholetext=True)
+    files = file_stream(spark, max_files).option("recursiveFileLookup", True).text(data_dir, wholetext=True)
     name = F.col("_metadata.file_name")
     named = F.when(name.rlike(_RECEIVE_TIME_NAME), F.regexp_replace(name, _RECEIVE_TIME_NAME, "$1-$2-$3 $4:$5:$6.$7"))
     modified = "timestamp_ntz'1970-01-01' + unix_micros(_metadata.file_modification_time) * interval '0.000001' second"

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources import storage
-from fleetlens.sources.tables import empty_table
+from fleetlens.sources.tables import empty_table, read_reports
 
-# Scanning a history this many times costs no more than rewriting it once.
+# Even if no file can be skipped, scanning a history this many times costs about as much as rewriting it.
 SHORT_HISTORY_DAYS = 7
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -89,22 +89,24 @@ def _partition_value(folder: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
-def daily_deliveries(reports: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a history into one delivery per receive date, oldest first, each named by its date.
+def daily_deliveries(spark: SparkSession, tables_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Cut the stored reports into one delivery per receive date, oldest first, each named by its date.
 
-    Of a short history, a delivery is a range filter that lets the scan skip the other dates' row
-    groups. A long one might be stored in any order, so it is split by date in one pass first. A
-    delivery can be read only until the iteration ends.
+    A delivery of a short history is read in place. Spark cannot skip Parquet data by a zoneless
+    timestamp, so it is confined to the range of file names and ages in which its date was found. A
+    long history might be stored in any order, so it is split by date in one pass first. A delivery
+    can be read only until the iteration ends.
     """
-    spark = reports.sparkSession
-    dated = reports.withColumn("received_date", F.col("received_at").cast("date"))
-    dates = dated.select("received_date").distinct().orderBy("received_date").take(SHORT_HISTORY_DAYS + 1)
-    if len(dates) <= SHORT_HISTORY_DAYS:
-        for (date,) in dates:
-            start, end = (F.date_add(F.lit(date), days).cast("timestamp_ntz") for days in (0, 1))
-            yield str(date), reports.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    reports = read_reports(spark, tables_dir)
+    date = F.col("received_at").cast("date")
+    path, age = F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
+    file_ranges = reports.groupBy(date.alias("date")).agg(F.min(path), F.max(path), F.min(age), F.max(age))
+    days = file_ranges.orderBy("date").take(SHORT_HISTORY_DAYS + 1)
+    if len(days) <= SHORT_HISTORY_DAYS:
+        for day, first, last, oldest, newest in days:
+            yield str(day), reports.where(path.between(first, last) & age.between(oldest, newest) & (date == day))
         return
     with storage.own_folder(spark, "deliveries") as scratch:
-        dated.write.partitionBy("received_date").parquet(f"{scratch}/days")
+        reports.withColumn("received_date", date).write.partitionBy("received_date").parquet(f"{scratch}/days")
         for folder in storage.glob(spark, f"{scratch}/days", "received_date=*"):
             yield _partition_value(folder), spark.read.schema(reports.schema).parquet(folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.filters import is_active
 from fleetlens.schema import GEOMETRY_KEYS, REPORT_FIELDS, REPORT_SCHEMA, WIRE_SCHEMA
 from fleetlens.sources import storage
+from fleetlens.sources.tables import file_stream
 
 ERROR_POLICIES = ("fail", "drop")
 
@@ -23,14 +24,8 @@ def scan_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Like :func:`scan_feed`, and then the lines of each file that lands later.
-
-    ``max_files`` limits the files taken into one micro-batch, oldest first; the rest follow.
-    """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _named_lines(reader.text(data_dir))
+    """Like :func:`scan_feed`, and then the lines of each file that lands later, ``max_files`` at a time."""
+    return _named_lines(file_stream(spark, max_files).option("recursiveFileLookup", True).text(data_dir))
 
 
 def _named_lines(lines: DataFrame) -> DataFrame:

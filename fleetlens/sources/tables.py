@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetlens.schema import TABLE_SCHEMAS
 
@@ -21,14 +22,14 @@ def read_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "position_reports")
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table as a stream: first the files it has, then each file that is added.
+def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader that takes at most ``max_files`` into one micro-batch, oldest first; the rest follow."""
+    return spark.readStream if max_files is None else spark.readStream.option("maxFilesPerTrigger", max_files)
+
 
-    ``max_files`` limits the files taken into one micro-batch, oldest first; the rest follow.
-    """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A table as a stream: first the files it has, then each file that is added."""
+    reader = file_stream(spark, max_files).schema(TABLE_SCHEMAS[name])
     # The file source takes a folder or a pattern. A pattern also matches a table of one file.
     return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
 

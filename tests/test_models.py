@@ -16,7 +16,7 @@ from fleetlens.models.final_stop_eta import FinalStopEta
 from fleetlens.operators.spatial import route_segments
 from fleetlens.plans import learning, plain_sql
 from fleetlens.sources.tables import read_reports, read_table
-from tests.builders import HOUR, MINUTE, SECOND, T0, frame, instant, report, values
+from tests.builders import DAY, HOUR, MINUTE, SECOND, T0, frame, instant, received, report, values, write_tables
 from tests.comparison import assert_same_table, duckdb_over
 
 
@@ -30,6 +30,58 @@ def test_labels_equal_a_search_of_all_later_reports(spark, request, tables, name
     assert_same_table(found.toArrow(), expected)
 
 
+@pytest.fixture(scope="module")
+def shuttle_tables(tmp_path_factory):
+    """A made-up shuttle that loses a minute at each of 8 stops and makes it all up at the terminus.
+
+    Among its reports are copies, corrections, nulls, delays of a day and a reset clock.
+    """
+    rng, rows = random.Random(3), []
+    for vehicle, start in (("a", -DAY), ("b", -DAY + 7 * SECOND), ("c", HOUR)):
+        for n in range(720):
+            trip, place = divmod(n // 4, 9)
+            stop, final = (place, 8) if trip % 2 else (8 - place, 0)
+            time = learning.TRAIN_UNTIL_MS + start + 30 * SECOND * n
+            rows.append(report(vehicle, time, routeid=final, laststopid=stop, finalstopid=final, delay=float(place)))
+    oddities = [{}, {"delay": None}, {"delay": 1440.0}, {"laststopid": None}, {"id": None}, {"lastupdate": 5}]
+    rows += [row | rng.choice(oddities) for row in rng.sample(rows, 150)]
+    return write_tables(tmp_path_factory.mktemp("shuttle"), position_reports=received(rows))
+
+
+def test_the_shuttles_delay_is_forecast_to_within_a_minute(spark, shuttle_tables):
+    scored = learning.delay_forecast(spark, shuttle_tables).toPandas()
+    assert len(scored) == 710
+    assert (scored["predicted_delay"] - scored["actual_delay"]).abs().mean() < 1
+    assert (scored["delay"] - scored["actual_delay"]).abs().mean() > 3
+
+
+def test_the_shuttles_arrival_is_predicted_to_within_the_time_between_two_stops(spark, shuttle_tables):
+    scored = learning.final_stop_eta(spark, shuttle_tables).toPandas()
+    assert len(scored) == 640
+    assert (scored["predicted_ms"] - scored["actual_ms"]).abs().max() < 2 * MINUTE
+
+
+def test_the_shuttles_recovery_is_foreseen_near_the_terminus(spark, shuttle_tables):
+    scored = learning.delay_recovery_classifier(spark, shuttle_tables).toPandas()
+    assert 0.3 < scored["recovered"].mean() < 0.7
+    assert ((scored["probability"] > 0.5) == scored["recovered"]).mean() > 0.95
+
+
+@pytest.mark.parametrize(
+    ("plan", "key", "figure"),
+    [
+        (learning.stop_delay_clusters, ["stopid"], "cluster"),
+        (learning.faulty_unit_detection, ["id"], "score"),
+        (learning.match_tracks_to_routes, ["id", "lastupdate"], "if(routeid IS NULL, 0, progress_m)"),
+        (learning.learn_route_shapes, ["routeid", "point_no"], "along_m"),
+    ],
+)
+def test_edge_cases_give_one_finite_figure_per_key(spark, awkward_tables, plan, key, figure):
+    rows = plan(spark, awkward_tables).selectExpr(*key, f"double({figure}) AS figure").toPandas()
+    assert len(rows) > 0 and not rows.duplicated(key).any()
+    assert np.isfinite(rows["figure"]).all()
+
+
 def strangers(spark):
     """Reports from stops that no model has seen."""
     return frame(spark, [report("new", T0, laststopid=-1, finalstopid=-2), report("new", T0, finalstopid=None)])

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from fleetlens.sources import storage
+from fleetlens.sources.results import read_results, write_results
 
 
 def session_like(master, settings):
@@ -40,6 +41,12 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_readers_pass_over_what_a_killed_process_left_half_written(spark, tmp_path):
+    for folder in ("batch-000000000", "_attempt-0123"):
+        write_results(spark.range(3), f"{tmp_path}/{folder}")
+    assert read_results(spark, str(tmp_path), "id bigint").count() == 3
+
+
 def test_pattern_characters_in_a_folder_name_are_taken_literally(spark, tmp_path):
     for folder in ("line[7]", "line7"):
         (tmp_path / folder / "commit=0").mkdir(parents=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.analytics.warehouse import LineDaySummary, ReportHistory, VehicleState
 from fleetlens.sources.deliveries import SHORT_HISTORY_DAYS, DeliveryTable, daily_deliveries
 from tests.awkward_city import MIDNIGHT
-from tests.builders import DAY, T0, frame, instant, received, report, values
+from tests.builders import DAY, T0, frame, instant, received, report, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -69,14 +69,26 @@ def test_a_stop_between_the_two_summary_tables_is_mended_by_applying_again(spark
 
 
 @pytest.mark.parametrize("days", [2, SHORT_HISTORY_DAYS + 1])
-def test_a_history_is_cut_at_midnight_into_daily_deliveries(spark, days):
+def test_a_history_is_cut_at_midnight_into_daily_deliveries(spark, tmp_path, days):
     midnights = [MIDNIGHT + day * DAY for day in reversed(range(days))]
     ends = [instant(midnight + ms, micros) for midnight in midnights for ms, micros in ((0, 0), (DAY, -1))]
-    history = frame(spark, [report("1", T0, received_at=time) for time in ends])
-    found = [(name, rows.count()) for name, rows in daily_deliveries(history)]
+    tables_dir = write_tables(tmp_path, position_reports=[report("1", T0, received_at=time) for time in ends])
+    found = [(name, rows.count()) for name, rows in daily_deliveries(spark, tables_dir)]
     assert found == [(f"2025-03-{9 + day:02d}", 2) for day in range(days)]
 
 
+def test_a_delivery_opens_only_the_files_of_its_date(spark, tmp_path):
+    for day in range(3):
+        reports = frame(spark, received([report("1", T0)], MIDNIGHT + day * DAY))
+        reports.coalesce(1).write.mode("append").parquet(f"{tmp_path}/odd name/position_reports.parquet")
+    opened = []
+    for _, rows in daily_deliveries(spark, f"{tmp_path}/odd name"):
+        assert len(rows.collect()) == 1
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        opened.append(scan.metrics().apply("numFiles").value())
+    assert opened == [1, 1, 1]
+
+
 def test_a_delivery_without_usable_reports_revises_nothing(spark, tmp_path, deliveries):
     summary = LineDaySummary(spark, str(tmp_path))
     summary.apply("monday", deliveries["monday"])
