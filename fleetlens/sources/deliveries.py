@@ -103,8 +103,10 @@ def daily_deliveries(spark: SparkSession, tables_dir: str) -> Iterator[tuple[str
     file_ranges = reports.groupBy(date.alias("date")).agg(F.min(path), F.max(path), F.min(age), F.max(age))
     days = file_ranges.orderBy("date").take(SHORT_HISTORY_DAYS + 1)
     if len(days) <= SHORT_HISTORY_DAYS:
+        can_skip_files = len({tuple(file_range) for _, *file_range in days}) > 1
         for day, first, last, oldest, newest in days:
-            yield str(day), reports.where(path.between(first, last) & age.between(oldest, newest) & (date == day))
+            in_range = path.between(first, last) & age.between(oldest, newest) if can_skip_files else F.lit(True)
+            yield str(day), reports.where(in_range & (date == day))
         return
     with storage.own_folder(spark, "deliveries") as scratch:
         reports.withColumn("received_date", date).write.partitionBy("received_date").parquet(f"{scratch}/days")
