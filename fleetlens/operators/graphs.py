@@ -9,17 +9,20 @@ shared storage, and every search runs until nothing changes.
 import heapq
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import salted_join
 from fleetlens.session import send_with_tasks
 from fleetlens.sources.storage import materialize
 
 send_with_tasks(__name__)
 
 EDGES_PER_BLOCK = 200_000
+LEAST_BLOCKS = 4
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -45,21 +48,17 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     return nodes.drop("rooted")
 
 
-def _in_blocks(edges: DataFrame, edges_per_block: int) -> tuple[DataFrame, int]:
-    """The edges, stored, each with its ``block``, and the number of blocks.
+def _in_blocks(edges: DataFrame, count: int, edges_per_block: int, least_blocks: int) -> DataFrame:
+    """The ``count`` edges, each with its ``block``.
 
-    A block is a range of the edges in the order of their ends. Nodes that are numbered alike thus
-    share a block, while the edges of a hub are spread over as many as they fill.
+    A block is a range of the edges in the order of all their columns. Leading columns such as a date
+    or a map tile thus keep neighbours together, while the edges of a hub fill as many blocks as they need.
     """
-    edges = materialize(edges)
-    blocks = math.ceil(edges.count() / edges_per_block)
-    if blocks <= 1:
-        return edges.withColumn("block", F.lit(0)), 1
-    ranges = edges.repartitionByRange(blocks, "source", "target").withColumn("block", F.spark_partition_id())
-    return materialize(ranges), blocks
+    blocks = max(least_blocks, math.ceil(count / edges_per_block))
+    return edges.repartitionByRange(blocks, *edges.columns).withColumn("block", F.spark_partition_id())
 
 
-def _stars(block: pd.DataFrame) -> pd.DataFrame:
+def _stars(block: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Union-find: each node of a block with the smallest node that the block's edges connect it to."""
     leader: dict[int, int] = {}
 
@@ -69,34 +68,40 @@ def _stars(block: pd.DataFrame) -> pd.DataFrame:
             node = up
         return node
 
-    for source, target in zip(block["source"].tolist(), block["target"].tolist()):
-        smaller, larger = sorted((find(source), find(target)))
-        leader[larger] = smaller
-    return pd.DataFrame([(node, find(node)) for node in leader], columns=["node", "component"])
+    for edges in block:
+        for source, target in zip(edges["source"].tolist(), edges["target"].tolist()):
+            smaller, larger = sorted((find(source), find(target)))
+            leader[larger] = smaller
+    yield pd.DataFrame([(node, find(node)) for node in leader], columns=["node", "component"], dtype="int64")
 
 
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK, least_blocks: int = LEAST_BLOCKS
+) -> DataFrame:
     """``node`` and ``component``, its smallest connected node, for undirected integer ``source``, ``target`` edges.
 
-    A node without neighbours needs an edge to itself to be listed. Each block is reduced to stars
-    around its smallest nodes. Nodes that stars share are merged, and the search goes on with the
-    edges that still join different groups.
+    Any columns before those two say where an edge lies. A node without neighbours needs an edge to
+    itself to be listed. Each block is reduced to stars around its smallest nodes. Stars that share a
+    node are merged, and the search goes on with just the borders that still join different groups.
     """
-    edges, blocks = _in_blocks(edges.select("source", "target"), edges_per_block)
-    local = edges.groupBy("block").applyInPandas(_stars, "node bigint, component bigint")
-    if blocks == 1:
-        return local
-    forest = local.groupBy("node").agg(F.expr("nullif(min(component), node) AS parent"))
+    edges = materialize(edges)
+    if not (count := edges.count()):
+        return edges.selectExpr("source AS node", "target AS component")
+    blocks = _in_blocks(edges, count, edges_per_block, least_blocks)
+    stars = materialize(blocks.select("source", "target").mapInPandas(_stars, "node bigint, component bigint"))
+    forest = stars.groupBy("node").agg(F.expr("nullif(min(component), node) AS parent"))
     groups = follow_to_roots(forest).select("node", "root")
-    between_groups = (
-        edges.join(groups.toDF("source", "source_root"), "source")
-        .join(groups.toDF("target", "target_root"), "target")
-        .where("source_root != target_root")
-        .selectExpr("least(source_root, target_root) AS source", "greatest(source_root, target_root) AS target")
+    borders = (
+        stars.join(groups, "node")
+        .select("component", "root")
+        .distinct()
+        .join(groups.toDF("component", "other_root"), "component")
+        .where("root != other_root")
+        .selectExpr("least(root, other_root) AS source", "greatest(root, other_root) AS target")
         .distinct()
     )
-    merged = connected_components(between_groups, edges_per_block).toDF("root", "component")
-    return groups.join(merged, "root", "left").selectExpr("node", "coalesce(component, root) AS component")
+    merged = connected_components(borders, edges_per_block, least_blocks=1).toDF("root", "component")
+    return salted_join(groups, merged, ["root"], "left").selectExpr("node", "coalesce(component, root) AS component")
 
 
 def _search(block: pd.DataFrame) -> pd.DataFrame:
@@ -116,31 +121,32 @@ def _search(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(best.values(), columns=["node", "cost", "hops"], dtype="int64")
 
 
-def shortest_paths(edges: DataFrame, origins: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def shortest_paths(
+    edges: DataFrame, origins: DataFrame, edges_per_block: int = EDGES_PER_BLOCK, least_blocks: int = LEAST_BLOCKS
+) -> DataFrame:
     """``node``, least ``cost`` and fewest ``hops`` at that cost, for every node reachable from an origin.
 
-    ``edges`` are directed, with integer ``source``, ``target`` and non-negative ``cost``; ``origins``
-    has ``node``. Each pass searches the blocks that hold a node which improved in the pass before.
+    ``edges`` are directed, with integer ``source``, ``target`` and non-negative ``cost``, after any columns
+    that say where an edge lies; ``origins`` has ``node``. Each pass searches the blocks that hold a node
+    which improved in the pass before, and stores only the nodes that it improves.
     """
-    edges, blocks = _in_blocks(edges.select("source", "target", "cost"), edges_per_block)
-    reached = origins.selectExpr("node", "0L AS cost", "0L AS hops", "true AS improved")
-    while True:
-        frontier = reached.where("improved").selectExpr("node AS source", "cost AS start_cost", "hops AS start_hops")
+    edges = materialize(edges)
+    edges = materialize(_in_blocks(edges, edges.count(), edges_per_block, least_blocks))
+    edges = edges.select("block", "source", "target", "cost")
+    reached = improved = materialize(origins.selectExpr("node", "struct(0L AS cost, 0L AS hops) AS path"))
+    while not improved.isEmpty():
+        frontier = improved.selectExpr("node AS source", "path.cost AS start_cost", "path.hops AS start_hops")
         touched = edges.join(frontier, "source", "left_semi").select("block").distinct()
         found = (
-            (edges if blocks == 1 else edges.join(touched, "block", "left_semi"))
+            edges.join(touched, "block", "left_semi")
             .join(frontier, "source", "left")
             .fillna(-1)
             .groupBy("block")
             .applyInPandas(_search, "node bigint, cost bigint, hops bigint")
-        )
-        # Of two equally good entries the known one sorts first, so only a better path counts as improved.
-        reached = materialize(
-            reached.withColumn("improved", F.lit(False))
-            .unionByName(found.withColumn("improved", F.lit(True)))
             .groupBy("node")
-            .agg(F.min(F.struct("cost", "hops", "improved")).alias("best"))
-            .select("node", "best.*")
+            .agg(F.min(F.struct("cost", "hops")).alias("path"))
         )
-        if blocks == 1 or reached.where("improved").isEmpty():
-            return reached.drop("improved")
+        no_better = F.expr("node = known_node AND path >= known_path")
+        improved = materialize(found.join(reached.toDF("known_node", "known_path"), no_better, "left_anti"))
+        reached = reached.union(improved)
+    return reached.groupBy("node").agg(F.min("path").alias("path")).select("node", "path.*")

@@ -1,8 +1,8 @@
-"""Joins that Spark does not offer as such: a broadcast behind a size check, and the as-of join."""
+"""Joins that Spark does not offer as such: a broadcast behind a size check, a salted join, and the as-of join."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.slices import SLICE, slice_window, within_reach
@@ -10,6 +10,9 @@ from fleetlens.operators.slices import SLICE, slice_window, within_reach
 # With a handful of numbers in each row, this many come to a few tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# Salts meet partitions by hash, so it takes several to a partition for them to even out.
+SALTS_PER_PARTITION = 16
+
 
 def broadcast_if_small(side: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a join side of narrow rows for broadcast if it is small, and for a shuffle join if not.
@@ -21,6 +24,45 @@ def broadcast_if_small(side: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(side) if rows <= BROADCAST_ROWS else side.hint("merge")
 
 
+def lookup_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", side_rows: int | None = None
+) -> DataFrame:
+    """Join a ``side`` of narrow rows by broadcast if it is small, and by :func:`salted_join` if not.
+
+    Its rows are counted unless the caller knows a bound. Spark's own estimate will not do for
+    these sides, because it overlooks the rows that ``explode`` adds.
+    """
+    if (side.count() if side_rows is None else side_rows) <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(side), list(keys), how)
+    return salted_join(rows, side, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", spread_like: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join by shuffle that spreads the crowded keys of ``rows`` over many tasks.
+
+    A crowded key's rows are dealt to salts by their content, in proportion to their number, and its rows of
+    ``side`` are copied to each salt. Crowded keys are counted in ``rows``, or in the cheaper ``spread_like``.
+    Each holds a fixed share of one partition, which bounds how many of them are broadcast.
+    """
+    keys = list(keys)
+    counted = rows if spread_like is None else spread_like
+    parts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_rows = counted.count() // parts + 1
+    salts = counted.groupBy(keys).agg(F.ceil(F.count("*") / part_rows).alias("_salts"))
+    crowded = F.broadcast(salts.where("_salts > 1").select(F.struct(*keys).alias("_crowded"), "_salts"))
+
+    def salted(frame: DataFrame, salt_of: Callable[[Column], Column]) -> DataFrame:
+        marked = frame.join(crowded, F.struct(*keys) == F.col("_crowded"), "left")
+        return marked.withColumn("_salt", salt_of(F.coalesce("_salts", F.lit(1)))).drop("_crowded", "_salts")
+
+    content = F.xxhash64(F.to_json(F.struct("*")))
+    dealt = salted(rows, lambda count: F.when(count > 1, F.pmod(content, count)).otherwise(0))
+    copied = salted(side, lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def as_of_join(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], within_ms: int, *, forward: bool = False
 ) -> DataFrame:

@@ -153,6 +153,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
             _current_scratch.reset(outer)
 
 
+@contextmanager
+def without_lasting_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not at some later garbage collection.
+
+    For jobs of many steps that store their results: their shuffles would otherwise fill the disks together.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage and return a scan of it.
 
