@@ -1,12 +1,13 @@
-"""A second-order factorization machine (Rendle, 2010) for two classes, on sets of present features.
+"""A second-order factorization machine (Rendle, 2010) for two classes, on sparse vectors.
 
-    margin = bias + sum of w[i] + mean-scaled sum over pairs of <v[i], v[j]>
+    margin = bias + sum of w[i] x[i] + sum over pairs of <v[i], v[j]> x[i] x[j]
 
 The sum over pairs takes linear time, as half the difference between the square of a sum and the sum of squares.
-It is divided by the number of features present, so that both parts grow alike with the length of a text.
+It is divided by the squared length of x, so that it does not outgrow the linear part in long texts.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,27 +18,32 @@ from fleetlens.session import send_with_tasks
 send_with_tasks(__name__)
 
 
-class FeatureSets(NamedTuple):
-    """The distinct features of some examples, laid end to end, and how many each example has."""
+class SparseRows(NamedTuple):
+    """The distinct ``features`` of some examples and their ``values``, end to end, and how many each example has."""
 
     features: np.ndarray
+    values: np.ndarray
     sizes: np.ndarray
 
-    def take(self, examples: np.ndarray) -> "FeatureSets":
+    def take(self, examples: np.ndarray) -> "SparseRows":
         """Some of the examples."""
-        sizes = self.sizes[examples]
-        return FeatureSets(self.features[ranges(offsets_of(self.sizes)[examples], sizes)], sizes)
+        entries = ranges(offsets_of(self.sizes)[examples], self.sizes[examples])
+        return SparseRows(self.features[entries], self.values[entries], self.sizes[examples])
+
+    def owners(self) -> np.ndarray:
+        """The index of each entry's example."""
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. ``sparsity`` is the L1 penalty that silences the many features that say nothing."""
+    """How to fit. An L1 penalty of ``sparsity / sqrt(examples)`` silences the many features that say nothing."""
 
     factors: int = 4
     steps: int = 400
     batch_size: int = 256
     learning_rate: float = 0.2
-    sparsity: float = 1.0
+    sparsity: float = 0.01
     seed: int = 0
 
 
@@ -49,40 +55,39 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, examples: FeatureSets) -> np.ndarray:
+    def probabilities(self, examples: SparseRows) -> np.ndarray:
         """How likely the label of each example is 1."""
         return self._forward(examples)[0]
 
-    def _forward(self, examples: FeatureSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        features, sizes = examples
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-        linear, squares, *sums = (
-            np.bincount(owners, values[features], len(sizes))
-            for values in (self.weights, np.square(self.factors).sum(axis=0), *self.factors)
-        )
+    def _forward(self, examples: SparseRows) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """The probabilities, each factor's sum over each example, and the scale of the pairs."""
+        features, values, sizes = examples
+        by_example = partial(np.bincount, examples.owners(), minlength=len(sizes))
+        sums = [by_example(factor[features] * values) for factor in self.factors]
+        squares = by_example(np.square(self.factors).sum(axis=0)[features] * values**2)
+        scale = 1 / np.maximum(by_example(values**2), 1)
         pairs = (np.square(sums).sum(axis=0) - squares) / 2
-        margins = self.bias + linear + pairs / np.maximum(sizes, 1)
-        return np.exp(-np.logaddexp(0, -margins)), sums, owners
+        margins = self.bias + by_example(self.weights[features] * values) + scale * pairs
+        return np.exp(-np.logaddexp(0, -margins)), sums, scale
 
-    def gradient(self, examples: FeatureSets, labels: np.ndarray) -> np.ndarray:
+    def gradient(self, examples: SparseRows, labels: np.ndarray) -> np.ndarray:
         """The slope of the mean log loss by the bias, the weights and the factors, as one vector."""
-        (probabilities, sums, owners), (features, sizes) = self._forward(examples), examples
-        errors = (probabilities - labels) / len(labels)
-        pair_errors = errors / np.maximum(sizes, 1)
-        by_weight, by_own_factor, *by_sums = (
-            np.bincount(features, values[owners], len(self.weights))
-            for values in (errors, pair_errors, *(pair_errors * total for total in sums))
-        )
-        by_factors = [by_sum - by_own_factor * factor for by_sum, factor in zip(by_sums, self.factors)]
-        return np.concatenate([[errors.sum()], by_weight, *by_factors])
-
-
-def fit_machine(examples: FeatureSets, labels: np.ndarray, features: int, training: Training) -> FactorizationMachine:
-    """Fit by Adam on shuffled batches, with a proximal step for the penalty. Without examples all margins are 0."""
+        probabilities, sums, scale = self._forward(examples)
+        errors, owners = (probabilities - labels) / len(labels), examples.owners()
+        by_feature = partial(np.bincount, examples.features, minlength=len(self.weights))
+        pair_errors = (errors * scale)[owners] * examples.values
+        with_itself = by_feature(pair_errors * examples.values)
+        with_all = (by_feature(pair_errors * total[owners]) for total in sums)
+        by_factors = [slope - with_itself * factor for slope, factor in zip(with_all, self.factors)]
+        return np.concatenate([[errors.sum()], by_feature(errors[owners] * examples.values), *by_factors])
+
+
+def fit_machine(examples: SparseRows, labels: np.ndarray, features: int, training: Training) -> FactorizationMachine:
+    """Fit by Adam on shuffled batches, with a proximal step for the penalty. In doubt, the label is 0."""
     rng = np.random.default_rng(training.seed)
-    prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
+    prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
     values = np.concatenate([[prior], np.zeros(features), rng.normal(0, 0.5, training.factors * features)])
-    penalty = np.append(0, np.full(len(values) - 1, training.sparsity / max(len(labels), 1)))
+    penalty = np.append(0, np.full(len(values) - 1, training.sparsity / max(len(labels), 1) ** 0.5))
     mean, square = np.zeros_like(values), np.zeros_like(values)
 
     def machine() -> FactorizationMachine:

@@ -2,8 +2,8 @@
 
 Besides a weight for each term, the machine learns what pairs of terms mean together, such as an insult and the
 name of a group, where each alone is harmless. A text's terms are its runs of letters and digits in lower case,
-and their beginnings, which stand in for stems in any language. Only presence counts, so a long text cannot
-dilute an insult.
+and their beginnings, which stand in for stems in any language. A term's value is the logarithm of one plus
+its occurrences per hundred words, so that neither length nor a single repeated word decides a score.
 
 The machine has a fixed number of terms and is fitted on a bounded sample. It is then broadcast, and scoring is
 one pass without a shuffle.
@@ -25,16 +25,18 @@ from fleetlens.llm.arrays import (
     run_starts,
     slice_by_slice,
     split_words,
+    struct_array,
     text_slices,
 )
 from fleetlens.llm.corpus import text_or_empty
-from fleetlens.llm.factorization_machine import FactorizationMachine, FeatureSets, Training, fit_machine
+from fleetlens.llm.factorization_machine import FactorizationMachine, SparseRows, Training, fit_machine
 from fleetlens.session import send_with_tasks
 from fleetlens.sources.storage import materialize, scratch_folder
 
 send_with_tasks(__name__)
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6)
+PASSAGE_WORDS = 100
 
 _HASH_BITS = 36
 
@@ -51,8 +53,8 @@ def _terms_of_words(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, n
         yield hashes.astype(np.int64), encoded.indices.to_numpy(), parents[long_enough]
 
 
-def term_sets(texts: pa.Array, known: np.ndarray | None = None) -> FeatureSets:
-    """The distinct hashed terms of each text; with ``known``, only those among it, as their indexes there."""
+def term_vectors(texts: pa.Array, known: np.ndarray | None = None) -> SparseRows:
+    """The hashed terms of each text and their values; with ``known``, only those among it, as their indexes there."""
     words = split_words(texts)
     terms, parents = [], []
     for hashes, occurring, in_word in _terms_of_words(words.distinct):
@@ -65,8 +67,10 @@ def term_sets(texts: pa.Array, known: np.ndarray | None = None) -> FeatureSets:
     found = list_array(by_word, np.bincount(parents, minlength=len(words.distinct))).take(words.ids)
     owners = np.repeat(words.owners(), found.value_lengths().to_numpy())
     pairs = np.sort(owners << _HASH_BITS | found.flatten().to_numpy())
-    pairs = pairs[run_starts(pairs)]
-    return FeatureSets(pairs & 2**_HASH_BITS - 1, np.bincount(pairs >> _HASH_BITS, minlength=len(texts)))
+    starts = run_starts(pairs)
+    owners, terms = np.divmod(pairs[starts], 2**_HASH_BITS)
+    per_passage = np.diff(starts, append=len(pairs)) / np.maximum(words.per_text / PASSAGE_WORDS, 1)[owners]
+    return SparseRows(terms, np.log1p(per_passage), np.bincount(owners, minlength=len(texts)))
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """How likely each text is toxic."""
-        return pa.array(self.machine.probabilities(term_sets(texts, self.terms)))
+        return pa.array(self.machine.probabilities(term_vectors(texts, self.terms)))
 
 
 def _valid_text() -> Column:
@@ -88,7 +92,7 @@ def _valid_text() -> Column:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
-            terms, sizes = term_sets(batch["text"][part])
+            terms, _, sizes = term_vectors(batch["text"][part])
             pairs = np.sort(terms << 1 | np.repeat(batch["label"][part].to_numpy(), sizes))
             starts = run_starts(pairs >> 1)
             texts, toxic = np.diff(starts, append=len(pairs)), np.add.reduceat(pairs & 1, starts)
@@ -110,6 +114,16 @@ def _choose_terms(examples: DataFrame, telling: int, common: int) -> np.ndarray:
     return np.unique(np.array([row.term for row in chosen.collect()], np.int64))
 
 
+def _as_lists(rows: SparseRows) -> pa.ListArray:
+    entries = {"feature": rows.features.astype(np.int32), "value": rows.values.astype(np.float32)}
+    return list_array(struct_array(entries), rows.sizes)
+
+
+def _from_lists(lists: pa.ListArray) -> SparseRows:
+    features, values = lists.flatten().flatten()
+    return SparseRows(features.to_numpy(), values.to_numpy(), lists.value_lengths().to_numpy())
+
+
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -122,8 +136,8 @@ def train_toxicity_model(
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     At most ``max_examples`` distinct labelled texts are used, chosen by hash. Spark counts their terms, and
-    only the indexes of the ``telling_terms`` and ``common_terms`` that each has are gathered for the fit.
-    Null ids and labels are ignored, and an id labelled both ways is toxic. Without labels every score is 0.5.
+    only their values for the ``telling_terms`` and ``common_terms`` are gathered for the fit.
+    Null ids and labels are ignored, and an id labelled both ways is toxic. Without labels nothing is toxic.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     sampled = known.agg(F.max(F.col("toxic").cast("boolean")).cast("bigint").alias("label"))
@@ -133,16 +147,15 @@ def train_toxicity_model(
         examples = materialize(labelled.select("text", "label").distinct())
         terms = _choose_terms(examples, telling_terms, common_terms)
 
-        @F.arrow_udf("array<bigint>")
-        def features(texts: pa.Array) -> pa.Array:
-            return slice_by_slice(lambda some: list_array(*term_sets(some, terms)), texts)
+        @F.arrow_udf("array<struct<feature:int,value:float>>")
+        def vectors(texts: pa.Array) -> pa.Array:
+            return slice_by_slice(lambda some: _as_lists(term_vectors(some, terms)), texts)
 
         lot = F.xxhash64("text", "label").alias("lot")
-        featured = materialize(examples.select(lot, "label", features("text").alias("features")))
+        featured = materialize(examples.select(lot, "label", vectors("text").alias("vector")))
         table = featured.orderBy("lot").limit(max_examples).toArrow()
-    lists = table["features"].combine_chunks()
-    sets = FeatureSets(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-    return ToxicityModel(terms, fit_machine(sets, table["label"].to_numpy(), len(terms), training))
+    rows = _from_lists(table["vector"].combine_chunks())
+    return ToxicityModel(terms, fit_machine(rows, table["label"].to_numpy(), len(terms), training))
 
 
 def toxicity_score(documents: DataFrame, model: ToxicityModel) -> Column:
