@@ -34,9 +34,26 @@ class PerWorker:
         return slot["built"]
 
 
+class Memo(dict):
+    """The results of a function by its argument. Long arguments are not kept, and a full memo starts afresh."""
+
+    def __init__(self, compute: Callable, entries: int = 2**19, longest: int = 64) -> None:
+        self._compute, self._entries, self._longest = compute, entries, longest
+
+    def __missing__(self, argument: Sequence):
+        result = self._compute(argument)
+        if len(self) >= self._entries:
+            self.clear()
+        if len(argument) <= self._longest:
+            self[argument] = result
+        return result
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several items starts when they are laid end to end, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -132,19 +149,31 @@ class Groups(NamedTuple):
 
 
 def group_rows(columns: Iterable[np.ndarray]) -> Groups:
-    """Group rows of non-negative integers exactly, in lexicographic order.
+    """Group rows of integers exactly, in the lexicographic order of their unsigned values.
 
-    Columns are folded into one integer for as long as it fits 63 bits, and replaced by their rank
-    where it would not. That takes far fewer passes than sorting column by column.
+    This is a radix sort with very wide digits. Each digit shares a word with its row's position, so
+    that a plain sort can stand in for an indirect one, which is several times slower.
     """
-    key, *others = columns
-    for values in others:
-        base = int(values.max(initial=0)) + 1
-        if (int(key.max(initial=0)) + 1) * base >= 2**63:
-            key = group_rows([key]).of_rows()
-        key = key.astype(np.int64, copy=False) * base + values
-    order = np.argsort(key)
-    return Groups(order, run_starts(key[order]))
+    columns = list(columns)
+    positions = np.arange(len(columns[0]), dtype=np.uint64)
+    position_bits = len(positions).bit_length()
+    digits, filled = [np.zeros_like(positions)], position_bits
+    for values in reversed(columns):
+        values = values.astype(np.int64, copy=False).view(np.uint64)
+        bits = int(values.max(initial=0)).bit_length()
+        while bits > 64 - filled:
+            digits[-1] |= values << filled
+            values, bits, filled = values >> 64 - filled, bits - (64 - filled), position_bits
+            digits.append(np.zeros_like(positions))
+        digits[-1] |= values << filled
+        filled += bits
+    order = slice(None)
+    for digit in digits:
+        words = digit[order] | positions
+        words.sort()
+        moves = (words & 2**position_bits - 1).view(np.int64)
+        order = moves if digit is digits[0] else order[moves]
+    return Groups(order, run_starts(words >> position_bits, *(digit[order] for digit in digits[:-1])))
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

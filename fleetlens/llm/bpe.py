@@ -9,8 +9,8 @@ has once led nowhere is never entered again, which makes the search linear.
 Neither direction shuffles. Only the vocabulary is broadcast.
 """
 
+import math
 from array import array
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -21,17 +21,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import PerWorker, list_array, slice_by_slice
+from fleetlens.llm.arrays import Memo, PerWorker, list_array, slice_by_slice
 from fleetlens.llm.corpus import text_or_empty
 from fleetlens.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
 from fleetlens.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# Each worker remembers this many pieces and token pairs. Longer pieces rarely come twice.
-_MEMO_ENTRIES = 2**18
-_MEMO_PIECE_CHARS = 64
-
 
 class BacktrackingEncoder:
     """Encodes texts by a table of merge ranks. Bytes are held as Latin-1 strings, which the automaton needs."""
@@ -44,13 +40,12 @@ class BacktrackingEncoder:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
         self._next_shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
-        self._compatible = lru_cache(_MEMO_ENTRIES)(self._survive_merging)
-        self._remembered_piece = lru_cache(_MEMO_ENTRIES)(self._encode_piece)
+        self._compatible = Memo(self._survive_merging)
+        self._pieces = Memo(self._encode_piece)
 
     def encode(self, text: str) -> bytes:
         """The token ids of a text, as packed 32-bit integers."""
-        short, long = self._remembered_piece, self._encode_piece
-        return b"".join([(short if len(piece) <= _MEMO_PIECE_CHARS else long)(piece) for piece in self._split(text)])
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode(errors="surrogateescape").decode("latin-1")
@@ -66,7 +61,7 @@ class BacktrackingEncoder:
                 dead_ends.add(position)
                 withdrawn = tokens.pop()
                 position, candidate = position - len(withdrawn), self._next_shorter[withdrawn]
-            elif position + len(candidate) in dead_ends or (tokens and not self._compatible(tokens[-1], candidate)):
+            elif position + len(candidate) in dead_ends or (tokens and not self._compatible[tokens[-1], candidate]):
                 candidate = self._next_shorter[candidate]
             else:
                 tokens.append(candidate)
@@ -77,17 +72,18 @@ class BacktrackingEncoder:
     def _longest_proper_prefix(self, token: str) -> str | None:
         return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), None)
 
-    def _survive_merging(self, left: str, right: str) -> bool:
+    def _survive_merging(self, tokens: tuple[str, str]) -> bool:
         """Whether merging the bytes of two tokens, lowest rank and then leftmost first, gives these two."""
-        rank_of, never = self._ranks.get, float("inf")
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [rank_of(first + second, never) for first, second in pairwise(parts)]
-            if (best := min(ranks)) == never:
-                break
+        rank_of, never = self._ranks.get, math.inf
+        parts = list("".join(tokens))
+        ranks = [rank_of(first + second, never) for first, second in pairwise(parts)]
+        while (best := min(ranks, default=never)) != never:
             at = ranks.index(best)
             parts[at] += parts.pop(at + 1)
-        return parts == [left, right]
+            del ranks[at]
+            for pair in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[pair] = rank_of(parts[pair] + parts[pair + 1], never)
+        return tuple(parts) == tokens
 
 
 def _read_ranks(path: str) -> dict[bytes, int]:

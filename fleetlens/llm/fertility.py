@@ -15,7 +15,6 @@ script. Bands are set around the medians of the whole corpus, which come exactly
 from array import array
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import (
+    Memo,
     PerWorker,
     Words,
     list_array,
@@ -47,8 +47,6 @@ send_with_tasks(__name__)
 
 ENTROPY_TOKENS = 128
 
-_MEMO_WORDS = 2**18
-_MEMO_WORD_CHARS = 64
 _HISTOGRAM_DECIMALS = 3
 
 _MEASURES = ("chars_per_token", "fallback_share", "entropy")
@@ -76,14 +74,14 @@ class _Tokeniser:
 
     def __init__(self, path: str, content: bytes) -> None:
         self._ids_of, self._is_fallback = (_byte_level if path.endswith(".tiktoken") else _sentencepiece)(content)
-        self._remembered = lru_cache(_MEMO_WORDS)(self._encode)
+        self._remembered = Memo(self._encode)
 
     def _encode(self, word: str) -> bytes:
         return array("i", self._ids_of(word)).tobytes()
 
     def measure(self, words: Words, distinct: list[str], chars: np.ndarray) -> dict[str, np.ndarray]:
         """``n_tokens`` and the three measures of each text, which are all 0 for a text without words."""
-        encoded = [(self._remembered if len(word) <= _MEMO_WORD_CHARS else self._encode)(word) for word in distinct]
+        encoded = list(map(self._remembered.__getitem__, distinct))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         tokens = list_array(np.frombuffer(b"".join(encoded), np.int32), lengths).take(words.ids).flatten().to_numpy()
         n_tokens = sums_by_length(lengths[words.ids], words.per_text)
