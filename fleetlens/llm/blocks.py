@@ -2,7 +2,7 @@
 
 A Spark row per n-gram would make each shuffle many times larger than the corpus. Here records travel in
 compressed parcels instead, a few bytes each. Spark still does all the grouping and joining; this module only packs
-and unpacks, and offers the two steps that such jobs are made of: summing by key, and looking keys up.
+and unpacks, and offers the two steps that such jobs are made of: reducing by key, and looking keys up.
 
 Both steps first reduce each block to its distinct keys, so a key that fills a third of the corpus weighs one
 record per block. Blocks are bounded in size, and their number grows with the input.
@@ -53,12 +53,12 @@ def pack(arrays: Arrays) -> bytes:
             layout[name] = (values.dtype.str, len(values), 1, 0, False)
             planes.append(values.view(np.uint8))
             continue
-        wide = values.view(np.int64) if values.itemsize == 8 else values.astype(np.int64)
-        base, rising = int(wide.min()) if len(wide) else 0, bool((wide[1:] >= wide[:-1]).all())
-        small = (np.diff(wide, prepend=base) if rising else wide - base).view(np.uint64)
+        wide = (values if values.itemsize == 8 else values.astype(np.int64)).view("<u8")
+        base, rising = wide.min(initial=2**64 - 1), bool((wide[1:] >= wide[:-1]).all())
+        small = np.diff(wide, prepend=base) if rising else wide - base
         width = (int(small.max(initial=0)).bit_length() + 7) // 8
-        layout[name] = (values.dtype.str, len(values), width, base, rising)
-        planes += [(small >> 8 * byte).astype(np.uint8) for byte in range(width)]
+        layout[name] = (values.dtype.str, len(values), width, int(base), rising)
+        planes += [small.view(np.uint8)[byte::8].copy() for byte in range(width)]
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, planes)))
     parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([json.dumps(layout).encode(), b"\n", *parts, stream.flush()])
@@ -73,11 +73,12 @@ def unpack(packed: bytes) -> Arrays:
         if kind.itemsize == 1:
             arrays[name] = planes[0].view(kind)
             continue
-        wide = np.zeros(length, np.int64)
-        for plane in planes[::-1]:
-            wide <<= 8
-            wide |= plane
-        wide = (wide.cumsum() if rising and width else wide) + base
+        wide = np.zeros(length, "<u8")
+        for byte, plane in enumerate(planes):
+            wide.view(np.uint8)[byte::8] = plane
+        if rising and width:
+            np.cumsum(wide, out=wide)
+        wide += np.uint64(base)
         arrays[name] = wide.view(kind) if kind.itemsize == 8 else wide.astype(kind)
     return arrays
 
@@ -233,11 +234,11 @@ def by_first_key(keys: Keys, shards: int) -> np.ndarray:
     return scramble(keys[0]) % shards
 
 
-def _sum_by_key(records: Arrays, keys: Sequence[str], summed: Sequence[str]) -> Arrays:
+def _reduce_by_key(records: Arrays, keys: Sequence[str], reducers: dict[str, np.ufunc]) -> Arrays:
     groups = group_rows(records[name] for name in keys)
-    fixed = {name: values for name, values in records.items() if name not in (*summed, "origin", "to")}
-    sums = {name: np.add.reduceat(records[name][groups.order], groups.starts) for name in summed}
-    return take(fixed, groups.representatives()) | sums
+    fixed = {name: values for name, values in records.items() if name not in (*reducers, "origin", "to")}
+    reduced = {name: how.reduceat(records[name][groups.order], groups.starts) for name, how in reducers.items()}
+    return take(fixed, groups.representatives()) | reduced
 
 
 def _answer(questions: Arrays, shard: Arrays | None, keys: Sequence[str], fields: dict[str, type]) -> Arrays:
@@ -261,12 +262,12 @@ class KeyedTable:
     shard_of: ShardOf = by_first_key
 
     @classmethod
-    def of_sums(
-        cls, records: Blocks, keys: Sequence[str], summed: Sequence[str], shards: int, shard_of: ShardOf = by_first_key
+    def reduce(
+        cls, records: Blocks, keys: Sequence[str], shards: int, shard_of: ShardOf = by_first_key, **reducers: np.ufunc
     ) -> "KeyedTable":
-        """Sum some arrays by key, first within each block. Any other arrays must depend on the key alone."""
-        reduce = partial(_sum_by_key, keys=keys, summed=summed)
-        dealt = records.map(reduce).send(lambda sums: shard_of([sums[name] for name in keys], shards), shards)
+        """Reduce the named arrays by key, first within each block. Any others must depend on the key alone."""
+        reduce = partial(_reduce_by_key, keys=keys, reducers=reducers)
+        dealt = records.map(reduce).send(lambda block: shard_of([block[name] for name in keys], shards), shards)
         return cls(dealt.map(reduce), keys, shard_of)
 
     def map(self, change: Callable[[Arrays], Arrays]) -> "KeyedTable":

@@ -150,7 +150,7 @@ def _learn_vocabulary(texts: Blocks, path: str) -> tuple[KeyedTable, TrainingSiz
         rank = np.argsort(np.argsort(-shard["count"], kind="stable"))
         return shard | {"id": END + 1 + rank * shards + (scramble(shard["hash"]) % shards).astype(np.int64)}
 
-    words = KeyedTable.of_sums(texts.map(count), ["hash"], ["count"], shards).map(number)
+    words = KeyedTable.reduce(texts.map(count), ["hash"], shards, count=np.add).map(number)
     vocabulary = words.store(path, lambda shard: [shard["count"].sum(), len(shard["count"])])
     return vocabulary, TrainingSize(documents, *vocabulary.shards.totals(2))
 
@@ -196,7 +196,7 @@ def _count_ngrams(training: Blocks, order: int, shorter: KeyedTable | None, shar
         return take(records, within_a_text)
 
     def store(records: Blocks) -> KeyedTable:
-        sums = KeyedTable.of_sums(records, _key_names(order), ["count"], shards, _shard_of_ngrams)
+        sums = KeyedTable.reduce(records, _key_names(order), shards, _shard_of_ngrams, count=np.add)
         return sums.store(path, _counts_of_counts)
 
     if shorter is None:
@@ -227,7 +227,7 @@ def _with_backoff_weights(contexts: KeyedTable, successors: KeyedTable, discount
         return {name: shard[name] for name in (*keys, "count", "context_count")} | {"backoff": backoff}
 
     records = successors.shards.map(masses)
-    sums = KeyedTable.of_sums(records, keys, ["freed", "covered"], contexts.shards.count, contexts.shard_of)
+    sums = KeyedTable.reduce(records, keys, contexts.shards.count, contexts.shard_of, freed=np.add, covered=np.add)
     return replace(contexts, shards=contexts.shards.combine(sums.shards, weigh))
 
 

@@ -13,35 +13,39 @@ from fleetlens.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# Two ranks and a position must fit one 64-bit sort key.
-MAX_SYMBOLS = 2**21 - 256
-
 _COMPARED_AT_ONCE = 16
 
 
+def _sorted_with_order(keys: np.ndarray, spare_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and where each came from. A plain sort does that faster, if the positions fit the keys."""
+    position_bits = len(keys).bit_length()
+    if position_bits > spare_bits:
+        order = np.argsort(keys)
+        return keys[order], order
+    keys <<= position_bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    return keys >> position_bits, keys & (2**position_bits - 1)
+
+
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The start of each suffix in sorted order, by prefix doubling. The last symbol must occur only there."""
     count = len(symbols)
-    if count > MAX_SYMBOLS:
-        raise ValueError(f"one index holds at most {MAX_SYMBOLS} symbols")
-    positions, position_bits = np.arange(count), count.bit_length()
-    ranks, top, depth = symbols.astype(np.int64), int(symbols.max()), 1
+    ranks, top, depth = symbols.astype(np.int32), int(symbols.max()), 1
+    in_order = np.zeros(count, np.int32)
     while True:
         rank_bits = max(top, 1).bit_length()
-        ranks_per_key = (63 - position_bits) // rank_bits
-        keys = ranks.copy()
+        ranks_per_key = max(2, (63 - count.bit_length()) // rank_bits)
+        keys = ranks.astype(np.int64)
         for ahead in range(depth, ranks_per_key * depth, depth):
             keys <<= rank_bits
             keys[: max(count - ahead, 0)] |= ranks[ahead:]
-        keys <<= position_bits
-        keys |= positions
-        keys.sort()
-        order = keys & (2**position_bits - 1)
-        keys >>= position_bits
-        in_order = offsets_of(keys[1:] != keys[:-1])
-        if in_order[-1] == count - 1:
+        keys, order = _sorted_with_order(keys, 63 - ranks_per_key * rank_bits)
+        in_order[1:] = keys[1:] != keys[:-1]
+        top = int(np.cumsum(in_order, dtype=np.int32, out=in_order)[-1])
+        if top == count - 1:
             return order
-        ranks[order], top, depth = in_order, int(in_order[-1]), ranks_per_key * depth
+        ranks[order], depth = in_order, ranks_per_key * depth
 
 
 def _common_prefixes(symbols: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -104,9 +108,9 @@ class RunLengthIndex:
         is the sampled end of the nearest run with that symbol.
         """
         all_pointers, all_lengths = np.zeros(self.size, np.int64), np.zeros(self.size, np.int64)
+        # The terminators take the first rows, in the order of their strings. The longest strings go in front.
         rows = np.argsort(-self.lengths)
-        positions = (self.starts + self.lengths)[rows]
-        pointers = lengths = np.zeros(len(rows), np.int64)
+        positions, pointers, lengths = (self.starts + self.lengths)[rows], self.starts[rows] - 1, np.zeros_like(rows)
         still_streaming = len(rows) - np.cumsum(np.bincount(self.lengths))[:-1]
         for active in still_streaming.tolist():
             runs = self._runs_of(rows[:active])

@@ -3,12 +3,14 @@
 A byte goes if a *window* of ``length`` bytes covers it that also starts earlier in the corpus. No single index
 could hold a corpus, so windows are dealt out by content:
 
-1. A window's *anchor* is the least hash among its substrings of a third of its length. Consecutive windows with
+1. A window's *anchor* is one of its substrings, a third as long, chosen by least hash. Consecutive windows with
    the same anchor form a *passage*. Equal windows have equal anchors.
 2. Anchors are counted. A passage whose anchor occurs nowhere else cannot match, and stays where it is.
-3. The other passages are shuffled by anchor. Each task indexes them a bounded batch at a time, and the matching
-   statistics of a :class:`RunLengthIndex` decide, on the bytes themselves, which windows repeat.
-4. A crowded anchor is split into parts. The windows that are first within their part meet again, dealt by
+3. Each recurring anchor takes one of its occurrences as its *home*, and passages are shuffled by that. Anchors
+   with neighbouring homes share a key, so a copied stretch travels in long pieces that hardly overlap.
+4. Each task indexes its pieces a bounded batch at a time, and the matching statistics of a
+   :class:`RunLengthIndex` decide, on the bytes themselves, which windows repeat.
+5. A crowded anchor is split into parts. The windows that are first within their part meet again, dealt by
    their own hash, in further rounds until one part is left.
 
 Hashes only route. A collision costs time and never changes the result.
@@ -16,15 +18,19 @@ Hashes only route. A collision costs time and never changes the result.
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlens.llm.arrays import (
+    hash_strings,
     list_array,
     merge_spans,
     offsets_of,
@@ -46,20 +52,28 @@ from fleetlens.llm.blocks import (
     take,
 )
 from fleetlens.llm.corpus import text_or_empty
-from fleetlens.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
+from fleetlens.llm.run_length_index import RunLengthIndex
 from fleetlens.session import send_with_tasks
 from fleetlens.sources.storage import materialize, session_folder, without_lasting_shuffles
 
 send_with_tasks(__name__)
 
+MAX_LENGTH = 10_000
+
+_MULTIPLIERS = scramble(np.arange(1, MAX_LENGTH)) | 1
+
 # These sizes keep the working arrays of hashing and of one index in the processor's cache.
 _STRIP_WINDOWS = 2**15
-_INDEX_BYTES = 2**17
+_INDEX_BYTES = 2**18
+
+_PART_BYTES = 2**20
 
 # Periodic text keeps one anchor for ever, so its passages are also cut after this many windows.
 _PERIODIC_WINDOWS = 128
 
-_POSITION_MASK = np.uint64(2**20 - 1)
+# A key covers a stretch of homes this long, or a shorter one if its copies would add up to more windows than that.
+_STRETCH_WINDOWS = 512
+_KEY_WINDOWS = 2**15
 
 # A passage to compare has ``text``; a row without it says that the bytes from ``start`` to ``end`` go.
 _NUMBERS = ("key", "parts", "part", "doc_id", "block", "start", "end")
@@ -78,30 +92,28 @@ def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Ar
     return pa.array([raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
-def _hash_substrings(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each position, built up from those of half the length."""
-    hashes, covered = data.astype(np.uint64), 1
-    for multiplier in scramble(np.arange(1, 65)) | 1:
-        if covered == length:
-            return hashes * multiplier
-        step = min(covered, length - covered)
-        hashes, covered = hashes[:-step] * multiplier + hashes[step:], covered + step
-    raise ValueError("the length must be positive")
+def _anchor_places(strip: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
+    """Where each window's anchor starts: at the leftmost least hash of its first few bytes."""
+    hashes, covered = strip.astype(np.uint32), 1
+    while step := min(covered, min(8, anchor_length) - covered):
+        hashes, covered = (hashes[:-step] * _MULTIPLIERS[covered].astype(np.uint32)) ^ hashes[step:], covered + step
+    hashes = hashes[: len(strip) - anchor_length + 1] * _MULTIPLIERS[0].astype(np.uint32)
+    least, covered = hashes & 0xFFFF0000 | np.arange(len(hashes), dtype=np.uint32), 1
+    while step := min(covered, length - anchor_length + 1 - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least.astype(np.uint16)
 
 
 def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the anchor moves to a new place, and the anchor from there on."""
+    """The windows at which the anchor moves to a new place, and the hash of the anchor from there on."""
     anchor_length = -(-length // 3)
-    choices = length - anchor_length + 1
     changes, anchors = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)]
     for first in range(0, len(data) - length + 1, _STRIP_WINDOWS):
-        hashes = _hash_substrings(data[first : first + _STRIP_WINDOWS + length - 1], anchor_length)
-        least, covered = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), 1
-        while step := min(covered, choices - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        moves = run_starts(least)
+        strip = data[first : first + _STRIP_WINDOWS + length - 1]
+        places = _anchor_places(strip, length, anchor_length)
+        moves = run_starts(places)
         changes.append(first + moves)
-        anchors.append(hashes[least[moves] & _POSITION_MASK])
+        anchors.append(sliding_window_view(strip, anchor_length)[places[moves]] @ _MULTIPLIERS[:anchor_length])
     return np.concatenate(changes), np.concatenate(anchors).view(np.int64)
 
 
@@ -135,21 +147,39 @@ def _rows(**columns) -> pa.RecordBatch:
     return pa.record_batch(nulls | columns, schema=_PASSAGE)
 
 
-def _shared_passages(number: int, block: Arrays, part_size: int) -> Iterator[pa.RecordBatch]:
-    """The passages of a block whose anchor occurs again, each in one of that anchor's parts."""
-    shared = take({name: block[name] for name in ("start", "end", "owner", "anchor", "total")}, block["total"] > 1)
-    for some in slices_by_size(shared["end"] - shared["start"], BLOCK_TEXT_BYTES):
-        passages = take(shared, some)
-        parts = -(-passages["total"] // part_size)
-        part = (scramble(scramble(passages["start"]) + np.uint64(number)) >> 1).astype(np.int64) % parts
+def _occurrences(block: Arrays) -> Arrays:
+    """Each anchor with its weight and a candidate for its ``home``: a place in the block's own range of numbers."""
+    first_place = xxhash.xxh3_64_intdigest(block["data"]) >> 2
+    return {"anchor": block["anchor"], "total": block["weight"], "home": first_place + block["start"]}
+
+
+def _routes(anchors: Arrays, part_size: int) -> Arrays:
+    """The ``key`` and the number of ``parts`` of each anchor that recurs."""
+    recurring = take(anchors, anchors["total"] > 1)
+    stretch = 2 ** np.log2(np.clip(_KEY_WINDOWS / recurring["total"], 1, _STRETCH_WINDOWS)).astype(np.int64)
+    key = scramble(recurring["home"] // stretch * _STRETCH_WINDOWS + stretch).view(np.int64)
+    return {"anchor": recurring["anchor"], "key": key, "parts": -(-recurring["total"] // part_size)}
+
+
+def _shared_pieces(number: int, block: Arrays) -> Iterator[pa.RecordBatch]:
+    """The passages of a block whose anchor recurs, with neighbours that go to the same place joined."""
+    shared = take({name: block[name] for name in ("start", "end", "owner", "key", "parts")}, block["parts"] > 0)
+    shared["part"] = (scramble(scramble(shared["start"]) + np.uint64(number)) >> 1).astype(np.int64) % shared["parts"]
+    passed_over = np.flatnonzero(block["parts"]) - np.arange(len(shared["part"]))
+    runs = run_starts(passed_over, *(shared[name] for name in ("owner", "key", "parts", "part")))
+    run_start = np.repeat(shared["start"][runs], np.diff(runs, append=len(passed_over)))
+    firsts = run_starts(run_start, (shared["start"] - run_start) // _STRETCH_WINDOWS)
+    joined = take(shared, firsts) | {"end": np.maximum.reduceat(shared["end"], firsts)}
+    for some in slices_by_size(joined["end"] - joined["start"], BLOCK_TEXT_BYTES):
+        pieces = take(joined, some)
         yield _rows(
-            key=passages["anchor"] + part,
-            parts=parts,
-            part=part,
-            doc_id=id_column(block).take(passages["owner"]),
-            block=np.full(len(part), number),
-            start=passages["start"],
-            text=_substrings(block["data"], passages["start"], passages["end"]),
+            key=pieces["key"] + pieces["part"],
+            parts=pieces["parts"],
+            part=pieces["part"],
+            doc_id=id_column(block).take(pieces["owner"]),
+            block=np.full(len(pieces["key"]), number),
+            start=pieces["start"],
+            text=_substrings(block["data"], pieces["start"], pieces["end"]),
         )
 
 
@@ -167,7 +197,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _compare(batches: Iterator[pa.RecordBatch], length: int, part_size: int) -> Iterator[pa.RecordBatch]:
     for rows in _whole_groups(batches):
         sizes = np.diff(run_starts(rows["key"].to_numpy()), append=len(rows))
-        rows = rows.filter(np.repeat(sizes > 1, sizes) | (rows["parts"].to_numpy() > 1))
+        lone_window = np.repeat(sizes == 1, sizes) & (pc.binary_length(rows["text"]).to_numpy() == length)
+        rows = rows.filter(~lone_window | (rows["parts"].to_numpy() > 1))
         bounds = np.append(run_starts(rows["key"].to_numpy()), len(rows))
         group_bytes = sums_by_length(pc.binary_length(rows["text"]).to_numpy() + 1, np.diff(bounds))
         found = []
@@ -196,14 +227,15 @@ def _index(passages: pa.RecordBatch, length: int, part_size: int) -> Iterator[pa
         onward = ~repeated & (parts > 1)[owners] & (positions + length <= (index.starts + lengths)[owners])
         owners, positions = owners[onward], positions[onward]
         part, in_data = passages["part"].to_numpy()[owners] // part_size, positions - owners
+        windows = _substrings(data, in_data, in_data + length)
         yield _rows(
-            key=_hash_substrings(data, length).view(np.int64)[in_data] + part,
+            key=hash_strings(windows).view(np.int64) + part,
             parts=-(-parts[owners] // part_size),
             part=part,
             doc_id=passages["doc_id"].take(owners),
             block=passages["block"].take(owners),
             start=positions + to_block[owners],
-            text=_substrings(data, in_data, in_data + length),
+            text=windows,
         )
 
 
@@ -217,11 +249,11 @@ def _repeated_spans(texts: Blocks, length: int, part_size: int, folder: str) ->
 
     schema = from_arrow_schema(_PASSAGE)
     blocks = texts.map(partial(_with_passages, length=length))
-    weights = blocks.map(lambda block: {"anchor": block["anchor"], "total": block["weight"]})
-    totals = KeyedTable.of_sums(weights, ["anchor"], ["total"], shards_for(3 * texts.totals(1)[0] // length))
-    recurring = totals.map(lambda shard: take(shard, shard["total"] > 1)).store(f"{folder}/anchors")
-    with recurring.look_up(blocks, lambda block: [block["anchor"]], {"total": int}, dict.__or__) as counted:
-        rounds = [play_round(counted.to_frame(partial(_shared_passages, part_size=part_size), schema))]
+    shards = shards_for(3 * texts.totals(1)[0] // length)
+    anchors = KeyedTable.reduce(blocks.map(_occurrences), ["anchor"], shards, total=np.add, home=np.minimum)
+    routes = anchors.map(partial(_routes, part_size=part_size)).store(f"{folder}/routes")
+    with routes.look_up(blocks, lambda block: [block["anchor"]], {"key": int, "parts": int}, or_) as routed:
+        rounds = [play_round(routed.to_frame(_shared_pieces, schema))]
     while not (undecided := rounds[-1].where("key IS NOT NULL")).isEmpty():
         rounds.append(play_round(undecided))
     return reduce(DataFrame.union, rounds).where("key IS NULL").select("block", "start", "end")
@@ -272,12 +304,12 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, part_size:
     on the input and never cross documents. A null id comes after all others, and rows that share an id count
     in the order in which they are read. Texts shorter than ``length`` stay whole.
 
-    ``part_size`` is the number of passages per part of a crowded anchor, by default as many as fill half an
-    index. It has no effect on the result.
+    ``part_size`` is the number of passages per part of a crowded anchor, by default a megabyte of them.
+    It has no effect on the result.
     """
-    if not 1 <= length <= 10_000:
-        raise ValueError("the length must be between 1 and 10,000 bytes")
-    part_size = max(2, part_size or MAX_SYMBOLS // 2 // (2 * length + _PERIODIC_WINDOWS))
+    if not 1 <= length <= MAX_LENGTH:
+        raise ValueError(f"the length must be between 1 and {MAX_LENGTH} bytes")
+    part_size = max(2, part_size or _PART_BYTES // (2 * length + _PERIODIC_WINDOWS))
     folder = session_folder(documents.sparkSession, "substrings")
     rows = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary")).toDF("doc_id", "text")
     texts = Blocks.of(rows, _text_blocks, f"{folder}/texts", lambda block: [len(block["data"])])
