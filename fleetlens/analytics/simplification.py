@@ -1,102 +1,175 @@
-"""Thinning daily tracks for storage and playback, within a stated error at every report time."""
+"""Thinning daily tracks for storage and playback, within a stated error at every report time.
+
+The fewest positions are the shortest path over all valid jumps, which can take quadratic time to find. So a
+quick greedy path is tried first, and stands if a lower bound proves it at most twice as long as the shortest.
+"""
+
+import math
+from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fleetlens.functions.clock import DAY_MS, MINUTE_MS, floor_to
+from fleetlens.functions.clock import DAY_MS, floor_to
 from fleetlens.functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE, valid_position
 from fleetlens.operators.filters import active_vehicles
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.tracks import latest_versions
 from fleetlens.session import send_with_tasks
-from fleetlens.sources.storage import materialize
 
 send_with_tasks(__name__)
 
-POINTS_PER_PIECE = 100_000
-_CUT_EVERY_MS = 10 * MINUTE_MS
+_DIRECTIONS = np.radians([0, 45, 90, 135])
 
 
-def simplify_tracks(
-    reports: DataFrame, tolerance_m: float = 100, points_per_piece: int = POINTS_PER_PIECE
-) -> DataFrame:
+def simplify_tracks(reports: DataFrame, tolerance_m: float = 100) -> DataFrame:
     """The positions to keep of each vehicle and date: ``id``, ``lastupdate``, ``lat``, ``lng``.
 
     Moving evenly from one kept position to the next passes within ``tolerance_m`` of every dropped
-    one at its own time. The ends of a track are always kept. A track too long for one task is cut
-    into pieces, which costs at most two more positions per cut.
+    one at its own time. The ends of a track are always kept, and at most twice the fewest positions that
+    would do. Repeats are merged first, so a task holds at most one position per millisecond of a day.
     """
-    located = active_vehicles(reports, "id", "lastupdate").where(valid_position())
-    period, day = floor_to("lastupdate", _CUT_EVERY_MS), floor_to("period", DAY_MS)
-    earlier = F.sum("count").over(Window.partitionBy("id", day).orderBy("period")) - F.col("count")
-    later_pieces = materialize(
-        located.groupBy("id", period.alias("period"))
-        .count()
-        .select("id", "period", F.floor(earlier / points_per_piece).alias("piece"))
-        .where("piece > 0")
-    )
 
-    def thin(piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values("lastupdate")[["id", "lastupdate", "lat", "lng"]]
-        times, points = piece["lastupdate"].to_numpy(), piece[["lat", "lng"]].to_numpy()
-        return piece.iloc[retained_points(times, points, tolerance_m)]
+    def thin(track: pd.DataFrame) -> pd.DataFrame:
+        track = track.sort_values("lastupdate")[["id", "lastupdate", "lat", "lng"]]
+        times, points = track["lastupdate"].to_numpy(), track[["lat", "lng"]].to_numpy()
+        return track.iloc[retained_points(times, points, tolerance_m)]
 
+    located = active_vehicles(reports, "id", "lastupdate").where(valid_position())
     return (
         latest_versions(located, "lat", "lng")
-        .withColumn("period", period)
-        .join(broadcast_if_small(later_pieces), ["id", "period"], "left")
-        .select("id", "lastupdate", "lat", "lng", day.alias("day"), "piece")
-        .groupBy("id", "day", "piece")
+        .select("id", "lastupdate", "lat", "lng", floor_to("lastupdate", DAY_MS).alias("day"))
+        .groupBy("id", "day")
         .applyInPandas(thin, "id string, lastupdate bigint, lat double, lng double")
     )
 
 
 def retained_points(times: np.ndarray, points: np.ndarray, tolerance_m: float) -> list[int]:
-    """Indexes into ``points`` (rows of lat, lng): from each, jump to the farthest that keeps the error in bounds."""
-    degrees = tolerance_m / METRES_PER_DEGREE
-    slack = np.column_stack([np.full(len(points), degrees), degrees / np.cos(np.radians(points[:, 0]))])
-    kept = [0]
-    while (anchor := kept[-1]) < len(times) - 1:
-        kept.append(anchor + _next_jump(times[anchor:], points[anchor:], slack[anchor:], tolerance_m))
-    return kept
+    """Indexes into ``points`` (rows of lat, lng) that keep the error in bounds; at most twice the fewest."""
+    track = _Track(times, points, tolerance_m)
+    greedy = track.greedy_path()
+    return greedy if track.needs_at_least(len(greedy) / 2) else track.shortest_path()
 
 
-def _next_jump(times: np.ndarray, points: np.ndarray, slack: np.ndarray, tolerance_m: float) -> int:
-    """How far to jump from the first point.
+class _Track:
+    """One track, and its shadows on four compass directions, in units of the tolerance.
 
-    Every point passed confines the jump's velocity to a box, which rules out most jumps cheaply. The
-    search widens while some velocity is left and the jump found is a fair share of the way searched,
-    so the work stays proportional to the length of the track.
+    No shadow of an error is longer than the error, so a jump whose shadow fails is certainly invalid.
     """
-    horizon = 64
-    while True:
-        elapsed = (times[1:horizon] - times[0])[:, None]
-        velocity, leeway = (points[1:horizon] - points[0]) / elapsed, slack[1:horizon] / elapsed
+
+    def __init__(self, times: np.ndarray, points: np.ndarray, tolerance_m: float) -> None:
+        self._times, self._points, self._limit_m = times - times[0], points, tolerance_m * (1 - 1e-9)
+        self._last = len(times) - 1
+        reach = tolerance_m / METRES_PER_DEGREE
+        east_scale = np.cos(np.radians(min(np.abs(points[:, 0]).max() + reach, 90)))
+        # Round a pole or across the antimeridian, close positions can differ widely in longitude.
+        if reach > 5 * east_scale or np.ptp(points[:, 1]) > 350:
+            east_scale = 0
+        axes = np.array([np.cos(_DIRECTIONS), east_scale * np.sin(_DIRECTIONS)])
+        self._shadows = (points - points[0]) @ axes / (1.001 * reach + 1e-12)
+
+    def greedy_path(self) -> list[int]:
+        """Always take the longest valid jump in sight, looking further for as long as that pays."""
+        kept = [0]
+        while (start := kept[-1]) < self._last:
+            horizon = 64
+            while True:
+                targets, more = self._plausible_targets(start, horizon)
+                end = next(self._valid_targets(start, targets))
+                if not more or end - start < horizon // 8:
+                    break
+                horizon *= 4
+            kept.append(end)
+        return kept
+
+    def shortest_path(self) -> list[int]:
+        """A breadth-first search over all valid jumps."""
+        came_from, waiting = np.full(self._last + 1, -1), deque([0])
+        while came_from[self._last] < 0:
+            start, horizon, more = waiting.popleft(), 16, True
+            while more:
+                horizon *= 4
+                targets, more = self._plausible_targets(start, horizon)
+            for end in self._valid_targets(start, targets[came_from[targets] < 0]):
+                came_from[end] = start
+                waiting.append(end)
+                if end == self._last:
+                    break
+        kept = [self._last]
+        while kept[-1]:
+            kept.append(int(came_from[kept[-1]]))
+        return kept[::-1]
+
+    def needs_at_least(self, points: float) -> bool:
+        """Whether that many are certainly needed: a stretch that no even motion can follow has one inside."""
+        proven, times, corridors = 2, self._times.tolist(), [_Corridor() for _ in _DIRECTIONS]
+        for at, time in enumerate(times):
+            if proven >= points:
+                break
+            if not all(corridor.admits(time, value) for corridor, value in zip(corridors, self._shadows[at].tolist())):
+                proven, corridors = proven + 1, [_Corridor() for _ in _DIRECTIONS]
+                for corridor, values in zip(corridors, self._shadows[at - 1 : at + 1].T.tolist()):
+                    corridor.admits(times[at - 1], values[0])
+                    corridor.admits(time, values[1])
+        return proven >= points
+
+    def _plausible_targets(self, start: int, horizon: int) -> tuple[np.ndarray, bool]:
+        """Where a jump may end, and whether one may go beyond the horizon. Each point passed confines its velocity."""
+        ahead = slice(start + 1, start + horizon)
+        elapsed = (self._times[ahead] - self._times[start])[:, None]
+        velocity, leeway = (self._shadows[ahead] - self._shadows[start]) / elapsed, 1 / elapsed
         slowest, fastest = np.maximum.accumulate(velocity - leeway), np.minimum.accumulate(velocity + leeway)
-        plausible = 1 + np.flatnonzero(((slowest <= velocity) & (velocity <= fastest)).all(axis=1))
-        jump = _farthest_valid(times, points, plausible, tolerance_m)
-        if horizon >= len(times) or jump < horizon // 8 or (slowest[-1] > fastest[-1]).any():
-            return jump
-        horizon *= 4
-
-
-def _farthest_valid(times: np.ndarray, points: np.ndarray, jumps: np.ndarray, tolerance_m: float) -> int:
-    """The last of ``jumps`` that is exactly within bounds. A point that defeats one jump is tried against all."""
-    limit_m = tolerance_m * (1 - 1e-9)
-
-    def error_m(passed: np.ndarray, target: np.ndarray) -> np.ndarray:
-        share = (times[passed] - times[0]) / (times[target] - times[0])
-        return _great_circle_m(points[passed], points[0] + share[:, None] * (points[target] - points[0]))
-
-    while jumps[-1] > 1:
-        errors = error_m(np.arange(1, jumps[-1]), jumps[-1:])
-        if errors.max() <= limit_m:
-            break
-        worst, jumps = 1 + errors.argmax(keepdims=True), jumps[:-1]
-        jumps = jumps[(jumps <= worst) | (error_m(worst, jumps) <= limit_m)]
-    return int(jumps[-1])
+        targets = start + 1 + np.flatnonzero(((slowest <= velocity) & (velocity <= fastest)).all(axis=1))
+        return targets, start + horizon <= self._last and (slowest[-1] <= fastest[-1]).all()
+
+    def _valid_targets(self, start: int, targets: np.ndarray) -> Iterator[int]:
+        """Those exactly within bounds, farthest first. A point that defeats one jump is tried against all."""
+        while len(targets):
+            passed, end, targets = np.arange(start + 1, targets[-1]), targets[-1:], targets[:-1]
+            errors = self._errors_m(start, passed, end)
+            if errors.max(initial=0) <= self._limit_m:
+                yield int(end[0])
+            else:
+                worst = passed[errors.argmax(keepdims=True)]
+                targets = targets[(targets <= worst) | (self._errors_m(start, worst, targets) <= self._limit_m)]
+
+    def _errors_m(self, start: int, passed: np.ndarray, end: np.ndarray) -> np.ndarray:
+        share = (self._times[passed] - self._times[start]) / (self._times[end] - self._times[start])
+        played = self._points[start] + share[:, None] * (self._points[end] - self._points[start])
+        return _great_circle_m(self._points[passed], played)
+
+
+class _Corridor:
+    """Tells, point by point, whether some straight line still passes within 1 of them all (O'Rourke, 1981)."""
+
+    def __init__(self) -> None:
+        self._from_below, self._from_above = _SteepestLine(), _SteepestLine()
+
+    def admits(self, time: float, value: float) -> bool:
+        return self._from_below.add(time, value) >= -self._from_above.add(time, -value)
+
+
+class _SteepestLine:
+    """The greatest slope that can pass above each point's value minus 1, and below each later value plus 1."""
+
+    def __init__(self) -> None:
+        self._slope, self._hull = math.inf, deque()
+
+    def add(self, time: float, value: float) -> float:
+        hull, floor, ceiling = self._hull, (time, value - 1), (time, value + 1)
+        if hull and _slope(hull[0], ceiling) < self._slope:
+            while len(hull) > 1 and _slope(hull[1], ceiling) <= _slope(hull[0], ceiling):
+                hull.popleft()
+            self._slope = _slope(hull[0], ceiling)
+        while len(hull) > 1 and _slope(hull[-2], hull[-1]) <= _slope(hull[-2], floor):
+            hull.pop()
+        hull.append(floor)
+        return self._slope
+
+
+def _slope(earlier: tuple[float, float], later: tuple[float, float]) -> float:
+    return (later[1] - earlier[1]) / (later[0] - earlier[0])
 
 
 def _great_circle_m(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -54,10 +54,37 @@ def test_within_bounds_and_close_to_the_fewest_points(spark, request, tables):
     assert sum(kept for _, kept in tracks) <= 1.25 * sum(fewest_points(track) for track, _ in tracks)
 
 
-def test_tracks_cut_into_pieces_stay_within_bounds(spark, small_tables):
-    reports = read_reports(spark, small_tables)
-    in_pieces = simplify_tracks(reports, points_per_piece=50).toPandas()
-    assert sum(kept for _, kept in checked_tracks(small_tables, in_pieces)) > simplify_tracks(reports).count()
+def thinned(north_m, east_m):
+    """A track with these offsets, a report every 10 s, and its kept points, after checking their error bound."""
+    times = 10_000 * np.arange(len(north_m))
+    track = np.column_stack([times, 41.7 + north_m / 111_195, -36.2 + east_m / 83_020])
+    kept = simplification.retained_points(times, track[:, 1:], 100)
+    assert (kept[0], kept[-1]) == (0, len(track) - 1)
+    assert all(may_jump(track, start, end) for start, end in pairwise(kept))
+    return track, kept
+
+
+def test_a_zigzag_between_calm_ends_keeps_only_those():
+    north_m = np.array([0, *[80, -80] * 499, 0])
+    assert thinned(north_m, 0 * north_m)[1] == [0, 999]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_jittered_tracks_keep_at_most_twice_the_fewest_points(seed):
+    rng = np.random.default_rng(seed)
+    drift = rng.normal(0, rng.choice([0, 10, 60]), (2, 70)).cumsum(axis=1)
+    jitter = rng.choice([-1, 0, 1], (2, 70), p=[0.47, 0.06, 0.47]) * rng.uniform(20, 95, (2, 1))
+    track, kept = thinned(*(drift + jitter))
+    fewest, searched = fewest_points(track), simplification._Track(track[:, 0], track[:, 1:], 100)
+    assert len(kept) <= 2 * fewest
+    assert len(searched.shortest_path()) == fewest and not searched.needs_at_least(fewest + 1)
+
+
+def test_a_parked_flood_keeps_two_points(spark):
+    flood = spark.range(0, DAY, 200).selectExpr(
+        "'1' AS id", "id AS lastupdate", "41.7d AS lat", "-36.2d AS lng", "'false' AS isinactive"
+    )
+    assert simplify_tracks(flood.selectExpr("*", "timestamp_ntz'2025-03-09' AS received_at")).count() == 2
 
 
 def test_work_stays_linear_for_a_unit_that_flips_between_two_spots(monkeypatch):
