@@ -8,7 +8,7 @@ from fleetlens.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, h
 from fleetlens.functions.geo import great_circle_m, project_on_segment, valid_position
 from fleetlens.operators import runs
 from fleetlens.operators.filters import active_vehicles, is_active, known, with_known
-from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.joins import lookup_join
 from fleetlens.operators.slices import slice_window
 from fleetlens.operators.spatial import inside_area, join_areas, join_nearby, route_segments
 from fleetlens.operators.timeline import VEHICLE
@@ -187,16 +187,13 @@ def off_route_reports(
     join clears the great majority at the first stretch that is near enough, so only the few strays are
     measured against their whole route and shuffled.
     """
-    path = route_segments(route_stops, stops).selectExpr(
-        "routeid AS path_routeid", "from_lat", "from_lng", "to_lat", "to_lng"
-    )
-    path = broadcast_if_small(path, route_stops.count())
-    own_route = F.col("routeid") == F.col("path_routeid")
+    path = route_segments(route_stops, stops).select("routeid", "from_lat", "from_lng", "to_lat", "to_lng")
+    stretches = route_stops.count()
     _, distance = project_on_segment()
+    located = _located_messages(reports, "routeid")
+    strays = lookup_join(located, path, ["routeid"], "left_anti", stretches, distance <= tolerance_m)
     return (
-        _located_messages(reports, "routeid")
-        .join(path, own_route & (distance <= tolerance_m), "left_anti")
-        .join(path, own_route)
+        lookup_join(strays, path, ["routeid"], "inner", stretches)
         .groupBy("received_at", "id", "lastupdate", "routeid")
         .agg(F.min(distance).alias("distance_m"))
     )

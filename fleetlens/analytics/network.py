@@ -6,14 +6,25 @@ from pyspark.sql import functions as F
 from fleetlens.analytics.geography import TRACKING_GAP_MS, grid_cell
 from fleetlens.analytics.punctuality import SERIOUS_DELAY
 from fleetlens.functions.clock import utc_date
-from fleetlens.functions.geo import valid_position
+from fleetlens.functions.geo import map_tile, valid_position
 from fleetlens.operators.arrivals import stop_arrivals, traversals
 from fleetlens.operators.filters import active_vehicles
 from fleetlens.operators.graphs import connected_components, shortest_paths
+from fleetlens.operators.joins import lookup_join
 from fleetlens.operators.quantiles import cumulative_histogram, quantile
 from fleetlens.operators.tracks import Neighbours, active_track
 from fleetlens.sources.storage import materialize
 
+_TILES_PER_DEGREE = 100
+
+
+def _by_tile(links: DataFrame, positions: DataFrame, stop: str) -> DataFrame:
+    """Put in front of each link the map ``tile`` of its source stop, so that the graph is cut into compact blocks."""
+    tile = map_tile(F.col("lat") * _TILES_PER_DEGREE, F.col("lng") * _TILES_PER_DEGREE).alias("tile")
+    means = positions.where(valid_position()).groupBy(stop).agg(*(F.avg(axis).alias(axis) for axis in ("lat", "lng")))
+    tiles = materialize(means.select(F.col(stop).alias("source"), tile))
+    return lookup_join(links, tiles, ["source"], "left").select("tile", *links.columns)
+
 
 def stop_network_components(reports: DataFrame, stops: DataFrame, max_gap_ms: int = TRACKING_GAP_MS) -> DataFrame:
     """Each registered stop in use, with the group of stops that vehicles connect it to, which shows cut-off parts.
@@ -35,7 +46,7 @@ def stop_network_components(reports: DataFrame, stops: DataFrame, max_gap_ms: in
         .groupBy("node")
         .agg(F.count_if("leads_away").alias("neighbours"))
     )
-    members = materialize(connected_components(links))
+    members = materialize(connected_components(_by_tile(links, stops, "stopid")))
     sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
     return (
         members.join(sizes, "component")
@@ -58,7 +69,8 @@ def fastest_times_from_hub(reports: DataFrame) -> DataFrame:
         .groupBy("source", "target")
         .agg(quantile("travel_ms", 50).alias("cost"))
     )
-    return shortest_paths(links, hub).selectExpr("node AS stopid", "cost AS travel_ms", "hops")
+    paths = shortest_paths(_by_tile(links, reports, "laststopid"), hub)
+    return paths.selectExpr("node AS stopid", "cost AS travel_ms", "hops")
 
 
 def delay_hotspot_regions(
@@ -71,7 +83,7 @@ def delay_hotspot_regions(
     westernmost cell.
     """
     cell = ["event_date", "cell_y", "cell_x"]
-    # Numbering in map order keeps a region in one block. The numbers vary between runs, so they are stored.
+    # The numbers of the nodes vary between runs, so they are stored.
     hot = materialize(
         active_vehicles(reports, "lastupdate", "delay")
         .where(valid_position())
@@ -82,7 +94,6 @@ def delay_hotspot_regions(
             F.sum("delay").alias("total_delay"),
         )
         .where(f"reports >= {min_reports} AND 2 * late >= reports")
-        .orderBy(*cell)
         .withColumn("node", F.monotonically_increasing_id())
     )
     # The cell itself and half of its neighbours; the other half look back at it.
@@ -91,6 +102,7 @@ def delay_hotspot_regions(
         hot.selectExpr("*", offsets)
         .selectExpr("node AS source", "event_date", "cell_y + north AS cell_y", "cell_x + east AS cell_x")
         .join(hot.selectExpr("node AS target", *cell), cell)
+        .select("event_date", map_tile(F.col("cell_y"), F.col("cell_x")).alias("tile"), "source", "target")
     )
     return (
         hot.join(connected_components(touching), "node")

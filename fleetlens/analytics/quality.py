@@ -18,7 +18,7 @@ from fleetlens.functions.clock import (
 from fleetlens.functions.geo import great_circle_m, valid_position
 from fleetlens.operators.delays import SLIDE_MS, SLIDING_WINDOW_MS
 from fleetlens.operators.filters import active_vehicles, with_known
-from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.joins import lookup_join
 from fleetlens.operators.quantiles import cumulative_histogram, quantile, wide_cumulative_histogram
 from fleetlens.operators.slices import SLICE, across_slices
 from fleetlens.operators.timeline import vehicle_slices, with_newest_seen
@@ -111,15 +111,17 @@ def late_reports(reports: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFram
     """The active reports that arrived too late for a live task, which drops them without a trace.
 
     ``lag_ms`` is how far the report was behind the newest one received before it, and exceeds
-    ``lateness_ms``. ``missed_windows`` counts its sliding 3-minute windows that a watermark over
-    all active reports had closed by then, from 0 to 18. Repeats stay.
+    ``lateness_ms``. ``missed_windows`` counts the sliding 3-minute windows, from 0 to 18, that task 4
+    had closed without it. That task sees delayed reports alone, and keeps time by them. Repeats stay.
     """
-    timed = active_vehicles(reports, "lastupdate").select("received_at", "id", "lastupdate")
-    closed_for_ms = F.col("newest_seen") - lateness_ms - floor_to("lastupdate", SLIDE_MS)
-    missed = F.least(F.floor(closed_for_ms / SLIDE_MS), F.lit(SLIDING_WINDOW_MS // SLIDE_MS))
+    timed = active_vehicles(reports, "lastupdate").select("received_at", "id", "lastupdate", "delay")
+    is_delayed = F.col("delay") > 0
+    closed_for_ms = F.col("newest_delayed") - lateness_ms - floor_to("lastupdate", SLIDE_MS)
+    closed = F.least(F.floor(closed_for_ms / SLIDE_MS), F.lit(SLIDING_WINDOW_MS // SLIDE_MS))
+    missed = F.when(is_delayed & (closed > 0), closed).otherwise(0).alias("missed_windows")
     return (
-        with_newest_seen(timed)
-        .select(*timed.columns, F.expr("newest_seen - lastupdate AS lag_ms"), missed.alias("missed_windows"))
+        with_newest_seen(timed, newest_delayed=F.when(is_delayed, F.col("lastupdate")))
+        .select("received_at", "id", "lastupdate", F.expr("newest_seen - lastupdate AS lag_ms"), missed)
         .where(F.col("lag_ms") > lateness_ms)
     )
 
@@ -149,8 +151,7 @@ def feed_interruptions(
     first_bucket = floor_to("until_us", burst_us)
     bursts = silences.withColumn("bucket", F.explode(F.array(first_bucket, first_bucket + burst_us)))
     return (
-        times.withColumn("bucket", floor_to("at_us", burst_us))
-        .join(broadcast_if_small(bursts), "bucket")
+        lookup_join(times.withColumn("bucket", floor_to("at_us", burst_us)), bursts, ["bucket"])
         .where(f"at_us >= until_us AND at_us < until_us + {burst_us}")
         .groupBy("silent_from", "silent_until", "silence_us")
         .agg(F.count_distinct("at_us").alias("messages_after"))
@@ -191,18 +192,16 @@ def conflicting_reports(reports: DataFrame) -> DataFrame:
     """The instants for which a vehicle sent differing reports, which make results depend on arrival order.
 
     ``versions`` counts the different reports and ``differing_fields`` names what differs, null being a
-    value of its own. Few instants have a second row. A pass over two columns finds them, and only their
-    rows are compared.
+    value of its own. Both aggregations combine before they shuffle, so a message sent in a loop or a
+    stuck clock leaves each task as one row.
     """
-    timed = with_known(reports, "id", "lastupdate").withColumn("instant", F.xxhash64("id", "lastupdate"))
-    repeated = materialize(timed.groupBy("instant").count().where("count > 1").select("instant"))
     compared = sorted(set(REPORT_FIELDS) - {"id", "lastupdate"})
     differing = ", ".join(
         f"if(min({field}) != max({field}) OR count({field}) NOT IN (0, count(*)), '{field}', NULL)"
         for field in compared
     )
     return (
-        timed.join(broadcast_if_small(repeated), "instant", "left_semi")
+        with_known(reports, "id", "lastupdate")
         .groupBy(*REPORT_FIELDS)
         .count()
         .groupBy("id", "lastupdate")
@@ -249,8 +248,7 @@ def unknown_references(reports: DataFrame, stops: DataFrame, route_stops: DataFr
     )
     mentions = reports.unpivot(["id", "received_at"], ["laststopid", "finalstopid", "routeid"], "field", "value")
     return (
-        with_known(mentions, "value")
-        .join(broadcast_if_small(registered), ["field", "value"], "left_anti")
+        lookup_join(with_known(mentions, "value"), registered, ["field", "value"], "left_anti")
         .groupBy("field", F.col("value").alias("unknown_id"))
         .agg(
             F.count("*").alias("reports"),

@@ -8,7 +8,7 @@ from fleetlens.functions.geo import great_circle_m, valid_position
 from fleetlens.operators import runs
 from fleetlens.operators.arrivals import ARRIVAL_MAX_GAP_MS, stop_arrivals, traversals
 from fleetlens.operators.filters import TROLLEYBUS, active_vehicles, is_active, known
-from fleetlens.operators.joins import as_of_join, broadcast_if_small
+from fleetlens.operators.joins import as_of_join, lookup_join
 from fleetlens.operators.quantiles import cumulative_histogram, quantile
 from fleetlens.operators.slices import SLICE, numbered
 from fleetlens.operators.timeline import VEHICLE
@@ -152,7 +152,7 @@ def stop_dwell_times(reports: DataFrame, stops: DataFrame, radius_m: float = 30)
     """
     places = stops.where(valid_position()).selectExpr("stopid AS laststopid", "lat AS stop_lat", "lng AS stop_lng")
     calling = (great_circle_m("lat", "lng", "stop_lat", "stop_lng") <= radius_m) & F.expr("laststopid != finalstopid")
-    placed = reports.join(broadcast_if_small(places), "laststopid", "left")
+    placed = lookup_join(reports, places, ["laststopid"], "left")
     standing = vehicle_track(
         placed.withColumn("stopid", F.when(calling, F.col("laststopid"))),
         is_active() & valid_position() & known("laststopid", "finalstopid"),

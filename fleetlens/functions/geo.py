@@ -41,3 +41,14 @@ def project_on_segment() -> tuple[Column, Column]:
     along = F.try_divide(east * span_east + north * span_north, span_east * span_east + span_north * span_north)
     fraction = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
     return fraction, F.sqrt((east - fraction * span_east) ** 2 + (north - fraction * span_north) ** 2)
+
+
+def map_tile(row: Column, column: Column) -> Column:
+    """The place of a grid cell along a Z-order curve, on which a range of numbers is a compact area."""
+    row, column = (F.floor(index).bitwiseAND(2**32 - 1) for index in (row, column))
+    return F.shiftleft(_spread_bits(row), 1).bitwiseOR(_spread_bits(column))
+
+
+def _spread_bits(value: Column) -> Column:
+    """Reading binary digits in base four puts a zero bit before each."""
+    return F.conv(F.bin(value), 4, -10).cast("bigint")

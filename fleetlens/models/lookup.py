@@ -6,7 +6,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.joins import lookup_join
 from fleetlens.sources import storage
 
 
@@ -40,7 +40,7 @@ class LookupModel:
         for level, column in levels.items():
             keys = list(self.KEYS[:level])
             rows = self.parameters.where(F.col("level") == level).select(*keys, F.struct(*self.DEFAULTS).alias(column))
-            reports = reports.join(broadcast_if_small(rows, summary["rows"]), keys, "left")
+            reports = lookup_join(reports, rows, keys, "left", summary["rows"])
         finest = F.coalesce(*levels.values())
         values = {
             name: F.coalesce(finest[name], F.lit(summary[name]), F.lit(default))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import DAY_MS, MINUTE_MS, floor_to
 from fleetlens.functions.geo import METRES_PER_DEGREE, offset_m, project_on_segment, valid_position
 from fleetlens.operators.filters import is_active
-from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.joins import lookup_join
 from fleetlens.operators.slices import SLICE, shuffle_partitions
 from fleetlens.operators.spatial import join_areas, route_segments
 from fleetlens.operators.tracks import vehicle_track
@@ -48,7 +48,8 @@ def match_tracks_to_routes(reports: DataFrame, route_stops: DataFrame, stops: Da
 
     ``stop_seq`` names the stretch, ``progress_m`` is the distance along the route and ``offset_m``
     the distance from it. ``verdict`` tells whether the reported route was ``confirmed``,
-    ``corrected`` or, being absent, ``recovered``; it is ``unmatched`` if no listed route fits.
+    ``corrected`` or, being absent, ``recovered``; it is ``unmatched`` if no listed route fits. The verdict
+    is about the run as a whole, and ``off_route`` flags the single positions that lie far from its route.
     """
     final_stops = route_stops.groupBy("routeid").agg(F.max_by("stopid", "stop_seq").alias("route_end"))
     east, north = offset_m("from_lat", "from_lng", "to_lat", "to_lng", at_lat="from_lat")
@@ -174,11 +175,11 @@ def _place_on_route(matched: DataFrame, segments: DataFrame) -> DataFrame:
     )
     place = ("stop_seq", "progress_m", "offset_m")
     return (
-        matched.join(broadcast_if_small(segments), "routeid", "left")
+        lookup_join(matched, segments, ["routeid"], "left")
         .withColumns({"progress_m": F.col("start_m") + fraction * F.col("length_m"), "offset_m": distance_m})
         # Of two stretches that fit alike, as at the stop between them, the earlier wins.
         .withColumn("fit", _fit(F.col("offset_m")) - 1e-6 * F.col("stop_seq"))
         .groupBy(*position, "minute", "part")
         .agg(*(F.max_by(column, "fit").alias(column) for column in place))
-        .select(*position, verdict.alias("verdict"), *place)
+        .select(*position, verdict.alias("verdict"), *place, (F.col("offset_m") > SEARCH_RADIUS_M).alias("off_route"))
     )

@@ -11,7 +11,7 @@ from fleetlens.functions.clock import HOUR_MS, floor_to
 from fleetlens.functions.geo import great_circle_m, project_on_segment, valid_position
 from fleetlens.operators.arrivals import stop_arrivals
 from fleetlens.operators.filters import active_vehicles
-from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.joins import lookup_join
 from fleetlens.operators.spatial import route_segments
 from fleetlens.sources.storage import materialize
 
@@ -43,11 +43,10 @@ def learn_route_shapes(
     located = active_vehicles(reports, "id", "lastupdate", "routeid").where(valid_position())
     stops = materialize(learn_stop_positions(reports))
     served = materialize(route_stops.join(located.select("routeid").distinct(), "routeid", "left_semi"))
-    stretches = broadcast_if_small(route_segments(served, stops), served.count())
+    under_way, stretches = located.withColumnRenamed("laststopid", "from_stopid"), route_segments(served, stops)
     fraction, offset_m = project_on_segment()
     between_stops = (
-        located.withColumnRenamed("laststopid", "from_stopid")
-        .join(stretches, ["routeid", "from_stopid"])
+        lookup_join(under_way, stretches, ["routeid", "from_stopid"], side_rows=served.count())
         .withColumn("way_m", fraction * F.col("length_m"))
         .where(F.col("way_m").between(spacing_m / 2, F.col("length_m") - spacing_m / 2))
         .where(offset_m <= F.col("length_m"))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.slices import SLICE, slice_window, within_reach
+from fleetlens.operators.slices import SLICE, shuffle_partitions, slice_window, within_reach
 
 # With a handful of numbers in each row, this many come to a few tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -14,31 +14,34 @@ BROADCAST_ROWS = 500_000
 SALTS_PER_PARTITION = 16
 
 
-def broadcast_if_small(side: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a join side of narrow rows for broadcast if it is small, and for a shuffle join if not.
-
-    The rows are counted unless the caller knows their number. Spark's own estimate will not do
-    for these sides, because it overlooks the rows that ``explode`` adds.
-    """
-    rows = side.count() if rows is None else rows
-    return F.broadcast(side) if rows <= BROADCAST_ROWS else side.hint("merge")
-
-
 def lookup_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", side_rows: int | None = None
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    side_rows: int | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join a ``side`` of narrow rows by broadcast if it is small, and by :func:`salted_join` if not.
 
     Its rows are counted unless the caller knows a bound. Spark's own estimate will not do for
-    these sides, because it overlooks the rows that ``explode`` adds.
+    these sides, because it overlooks the rows that ``explode`` adds. A stream cannot be counted for
+    salts, so each of its micro-batches is shuffled as it is.
     """
     if (side.count() if side_rows is None else side_rows) <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(side), list(keys), how)
-    return salted_join(rows, side, keys, how)
+        return _join(rows, F.broadcast(side), keys, how, condition)
+    if rows.isStreaming:
+        return _join(rows, side.hint("merge"), keys, how, condition)
+    return salted_join(rows, side, keys, how, condition)
 
 
 def salted_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", spread_like: DataFrame | None = None
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join by shuffle that spreads the crowded keys of ``rows`` over many tasks.
 
@@ -46,21 +49,28 @@ def salted_join(
     ``side`` are copied to each salt. Crowded keys are counted in ``rows``, or in the cheaper ``spread_like``.
     Each holds a fixed share of one partition, which bounds how many of them are broadcast.
     """
-    keys = list(keys)
     counted = rows if spread_like is None else spread_like
-    parts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_rows = counted.count() // parts + 1
-    salts = counted.groupBy(keys).agg(F.ceil(F.count("*") / part_rows).alias("_salts"))
+    salt_rows = counted.count() // (SALTS_PER_PARTITION * shuffle_partitions(rows)) + 1
+    salts = counted.groupBy(*keys).agg(F.ceil(F.count("*") / salt_rows).alias("_salts"))
     crowded = F.broadcast(salts.where("_salts > 1").select(F.struct(*keys).alias("_crowded"), "_salts"))
 
     def salted(frame: DataFrame, salt_of: Callable[[Column], Column]) -> DataFrame:
         marked = frame.join(crowded, F.struct(*keys) == F.col("_crowded"), "left")
         return marked.withColumn("_salt", salt_of(F.coalesce("_salts", F.lit(1)))).drop("_crowded", "_salts")
 
-    content = F.xxhash64(F.to_json(F.struct("*")))
+    content = F.xxhash64(F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
     dealt = salted(rows, lambda count: F.when(count > 1, F.pmod(content, count)).otherwise(0))
     copied = salted(side, lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _join(dealt, copied.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    """Join on equal ``keys``, which the result has once, and on any further ``condition``."""
+    renamed = {key: f"_side_{key}" for key in keys}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(side.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def as_of_join(

@@ -48,14 +48,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def crowded(rows: DataFrame, *group: Column | str) -> Column | None:
+def crowded(rows: DataFrame, *group: Column | str, weight: Column | int = 1) -> Column | None:
     """A condition that is true in the groups that outweigh an average shuffle partition; None if none does.
 
     This runs a job, which reads only the columns of ``group`` and counts before it shuffles. There
-    are fewer such groups than partitions, so that many counts are all that has to be fetched.
+    are fewer such groups than partitions, so that many counts are all that has to be fetched. A row
+    that stands for several has their number as its ``weight``.
     """
     fingerprint, partitions = F.xxhash64(*group), shuffle_partitions(rows)
-    counts = rows.select(fingerprint.alias("group")).rollup("group").count()
+    weighed = rows.select(fingerprint.alias("group"), F.lit(weight).alias("weight"))
+    counts = weighed.rollup("group").agg(F.sum("weight").alias("count"))
     largest = dict(counts.orderBy(F.desc("count"), "group").take(partitions + 1))
     limit = slice_limit(largest.pop(None, 0), partitions)
     over_limit = [found for found, size in largest.items() if size > limit]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import EARTH_RADIUS_M, great_circle_m, valid_position
-from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.joins import lookup_join
 
 AREA_BOUNDS = ("lat_min", "lat_max", "lng_min", "lng_max")
 
@@ -52,7 +52,7 @@ def join_areas(positions: DataFrame, areas: DataFrame, keep: Sequence[str] = ("a
         "*", f"{_cell('lat')} AS _row", f"{_cell('lng')} AS _column"
     )
     cell = ["_cell_degrees", "_row", "_column"]
-    return lookups.join(broadcast_if_small(index, sum(entries.values())), cell).where(inside_area()).drop(*cell)
+    return lookup_join(lookups, index, cell, "inner", sum(entries.values())).where(inside_area()).drop(*cell)
 
 
 def _cartesian_m(lat: str, lng: str) -> dict[str, str]:
@@ -75,7 +75,7 @@ def join_nearby(positions: DataFrame, places: DataFrame, radius_m: float, how: s
         touched = f"sequence(floor(({metres} - {radius_m}) / {edge_m}), floor(({metres} + {radius_m}) / {edge_m}))"
         places = places.selectExpr("*", f"explode({touched}) AS {axis}")
     cube = {axis: F.expr(f"floor({metres} / {edge_m})") for axis, metres in _cartesian_m("lat", "lng").items()}
-    return positions.withColumns(cube).join(broadcast_if_small(places), list(cube), how).drop(*cube)
+    return lookup_join(positions.withColumns(cube), places, list(cube), how).drop(*cube)
 
 
 def route_segments(route_stops: DataFrame, stops: DataFrame) -> DataFrame:

@@ -32,10 +32,15 @@ def arrival_slices(reports: DataFrame, keys: Sequence[str], slice_ms: int) -> Da
     return sliced(reports, keys, ["received_at"], by=floor_to(epoch_micros("received_at"), slice_ms * 1000))
 
 
-def with_newest_seen(reports: DataFrame) -> DataFrame:
-    """Add ``newest_seen``: the greatest ``lastupdate`` of any report received up to and with this one."""
+def with_newest_seen(reports: DataFrame, **clocks: Column | str) -> DataFrame:
+    """Add ``newest_seen``: the greatest ``lastupdate`` of any report received up to and with this one.
+
+    Each of the ``clocks`` adds, or replaces, such a column for another time.
+    """
     arrivals = arrival_slices(reports, (), MINUTE_MS)
-    return running_max(arrivals, (), ["received_at"], "lastupdate", "newest_seen").drop(SLICE)
+    for name, time in ({"newest_seen": "lastupdate"} | clocks).items():
+        arrivals = running_max(arrivals, (), ["received_at"], time, name)
+    return arrivals.drop(SLICE)
 
 
 def newest_reports(reports: DataFrame, count: int, order: Sequence[str] = BY_ARRIVAL) -> DataFrame:

@@ -40,12 +40,16 @@ def final_stop_eta(
 
 
 def final_stop_eta_stream(spark: SparkSession, tables_dir: str, train_until_ms: int = TRAIN_UNTIL_MS) -> DataFrame:
-    """The time to the final stop for passenger displays: a saved model scores every report as it streams in."""
+    """The time to the final stop for passenger displays: a saved model scores every report as it streams in.
+
+    ``in_training`` marks the reports that the model has learned from, whose predictions flatter it.
+    """
     name, output_dir = "final_stop_eta", storage.session_folder(spark, "live-eta")
     training = read_reports(spark, tables_dir).where(F.col("lastupdate") < train_until_ms)
     predictions.train_model(name, training, f"{output_dir}/model")
     predictions.keep_predictions(spark, name, tables_dir, f"{output_dir}/model", output_dir, Until.CAUGHT_UP)
-    return predictions.read_predictions(spark, name, output_dir)
+    scored = predictions.read_predictions(spark, name, output_dir)
+    return scored.withColumn("in_training", F.col("lastupdate") < train_until_ms)
 
 
 def delay_recovery_classifier(
