@@ -3,19 +3,28 @@
 Each takes deliveries in any order. Applying one again, also after a stop part-way, changes nothing.
 """
 
+from collections import Counter
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import HOUR_MS, floor_to, utc_date
+from fleetlens.functions.clock import utc_date
 from fleetlens.operators.filters import active_vehicles, with_known
+from fleetlens.operators.joins import lookup_join
 from fleetlens.operators.slices import crowded, shuffle_partitions
-from fleetlens.operators.timeline import newest_reports
+from fleetlens.operators.timeline import event_hour, newest_reports
 from fleetlens.schema import REPORT_FIELDS, STORED_REPORT_SCHEMA, TABLE_SCHEMAS
 from fleetlens.session import side_by_side
 from fleetlens.sources import storage
 from fleetlens.sources.deliveries import DeliveryTable, require_plain_name
 
 
+def _progress(*steps: list[str]) -> dict[str, bool]:
+    """For each delivery that some step has seen, whether all steps have."""
+    return {name: seen == len(steps) for name, seen in Counter(chain(*steps)).items()}
+
+
 class VehicleState:
     """One row per vehicle: its newest report, active or not. A late old report never replaces a newer one."""
 
@@ -28,6 +37,10 @@ class VehicleState:
             candidates = self._table.read().unionByName(with_known(reports, "id", "lastupdate"))
             self._table.commit(delivery, newest_reports(candidates, 1).drop("recency"))
 
+    def deliveries(self) -> dict[str, bool]:
+        """The deliveries that were begun, and whether each was finished."""
+        return _progress(self._table.deliveries())
+
     def read(self) -> DataFrame:
         """The current state."""
         return self._table.read()
@@ -54,6 +67,11 @@ class ReportHistory:
         require_plain_name(delivery)
         side_by_side(self._spark, lambda: self._merge(delivery, reports), lambda: self._set_aside(delivery, reports))
 
+    def deliveries(self) -> dict[str, bool]:
+        """The deliveries that were begun, and whether each was finished."""
+        set_aside = storage.glob(self._spark, self._quarantine, "delivery-*")
+        return _progress(self._table.deliveries(), [folder.rpartition("/delivery-")[2] for folder in set_aside])
+
     def read(self) -> DataFrame:
         """The current history."""
         return self._table.read().select(
@@ -84,21 +102,27 @@ class ReportHistory:
             F.col("received_at").alias("last_received_at"),
             F.lit(1).cast("bigint").alias("messages"),
         )
-        dates, in_crowd = side_by_side(
+        with storage.scratch_folder(self._spark, "merge"):
+            self._table.commit(delivery, self._revised_dates(messages.withColumn("hour", event_hour())).drop("hour"))
+
+    def _revised_dates(self, messages: DataFrame) -> DataFrame:
+        """All rows of the dates that the messages touch. Only the vehicle-hours that they touch are shuffled."""
+        touched = storage.materialize(messages.groupBy("event_date", "id", "hour").count())
+        by_date, in_crowd = side_by_side(
             self._spark,
-            lambda: _event_dates(messages),
-            lambda: crowded(messages, "id", floor_to("lastupdate", HOUR_MS)),
+            lambda: dict(touched.groupBy(F.col("event_date").cast("string")).count().collect()),
+            lambda: crowded(touched, "id", "hour", weight=F.col("count")),
         )
         if in_crowd is not None:
             salt = F.pmod(F.xxhash64("last_received_at"), F.lit(shuffle_partitions(messages)))
             thinned = _merge_versions(messages.where(in_crowd).distinct(), salt)
             messages = messages.where(~in_crowd).unionByName(thinned)
-        self._table.commit(delivery, _merge_versions(self._table.read(dates).unionByName(messages)))
-
-
-def _event_dates(rows: DataFrame) -> set[str | None]:
-    """The dates that a delivery touches: one value for each folder that it is about to write."""
-    return {date for (date,) in rows.select("event_date").distinct().selectExpr("string(event_date)").collect()}
+        stored = self._table.read(by_date).withColumn("hour", event_hour())
+        affected, untouched = (
+            lookup_join(stored, touched.select("id", "hour"), ["id", "hour"], how, sum(by_date.values()))
+            for how in ("left_semi", "left_anti")
+        )
+        return _merge_versions(affected.unionByName(messages)).unionByName(untouched)
 
 
 def _merge_versions(versions: DataFrame, *salt: Column) -> DataFrame:
@@ -138,6 +162,10 @@ class LineDaySummary:
             touched = self._vehicles.read_every_delivery(self._vehicles.partitions_of(delivery))
             self._lines.commit(delivery, self._per_line(touched))
 
+    def deliveries(self) -> dict[str, bool]:
+        """The deliveries that were begun, and whether each was finished."""
+        return _progress(self._vehicles.deliveries(), self._lines.deliveries())
+
     def read(self) -> DataFrame:
         """The current summary. ``late_reports`` counts those received on a later date than they were made."""
         return self._lines.read().selectExpr(

@@ -45,13 +45,10 @@ def apply_deliveries(
 ) -> DataFrame:
     """Bring one of the :data:`STORED_TABLES` up to date with a folder's position reports and return its content.
 
-    The reports are one delivery of the given name, or else one delivery per receive date, for which
-    those dates must be complete. A delivery whose name the table has seen is passed over.
+    The reports are one delivery of the given name, which is passed over if the table has seen that name.
+    Without a name they are delivered by receive date, and a date that has grown adds just its new rows.
     """
-    table = STORED_TABLES[kind](spark, output_dir)
-    if delivery is None:
-        for name, reports in daily_deliveries(spark, tables_dir):
-            table.apply(name, reports)
-    else:
-        table.apply(delivery, read_reports(spark, tables_dir))
+    table, reports = STORED_TABLES[kind](spark, output_dir), read_reports(spark, tables_dir)
+    for name, rows in daily_deliveries(reports, table.deliveries()) if delivery is None else [(delivery, reports)]:
+        table.apply(name, rows)
     return table.read()

@@ -1,17 +1,16 @@
 """Stored tables that change one delivery at a time."""
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.clock import epoch_micros
 from fleetlens.sources import storage
-from fleetlens.sources.tables import empty_table, read_reports
-
-# Even if no file can be skipped, scanning a history this many times costs about as much as rewriting it.
-SHORT_HISTORY_DAYS = 7
+from fleetlens.sources.tables import empty_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -89,26 +88,42 @@ def _partition_value(folder: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
-def daily_deliveries(spark: SparkSession, tables_dir: str) -> Iterator[tuple[str, DataFrame]]:
-    """Cut the stored reports into one delivery per receive date, oldest first, each named by its date.
+class _DayExtent(NamedTuple):
+    """How much of a receive date there was at some time. As text, it names the delivery that reaches that far."""
+
+    date: str
+    newest_us: int
+    rows: int
+
+    def __str__(self) -> str:
+        return f"{self.date}.{self.newest_us}.{self.rows}"
+
+
+def daily_deliveries(reports: DataFrame, begun: Mapping[str, bool] | None = None) -> Iterator[tuple[str, DataFrame]]:
+    """Cut reports into the named deliveries that a table still needs, one per receive date, oldest first.
 
-    A delivery of a short history is read in place. Spark cannot skip Parquet data by a zoneless
-    timestamp, so it is confined to the range of file names and ages in which its date was found. A
-    long history might be stored in any order, so it is split by date in one pass first. A delivery
-    can be read only until the iteration ends.
+    ``begun`` tells for each delivery that the table has seen whether it was finished. A name records its date's
+    newest receive time and row count, so a date that has grown since gives one more delivery, of just the new
+    rows. A date whose applied part has changed raises ``ValueError``. The dates are split in one pass, and a
+    delivery can be read only until the iteration ends.
     """
-    reports = read_reports(spark, tables_dir)
-    date = F.col("received_at").cast("date")
-    path, age = F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
-    file_ranges = reports.groupBy(date.alias("date")).agg(F.min(path), F.max(path), F.min(age), F.max(age))
-    days = file_ranges.orderBy("date").take(SHORT_HISTORY_DAYS + 1)
-    if len(days) <= SHORT_HISTORY_DAYS:
-        can_skip_files = len({tuple(file_range) for _, *file_range in days}) > 1
-        for day, first, last, oldest, newest in days:
-            in_range = path.between(first, last) & age.between(oldest, newest) if can_skip_files else F.lit(True)
-            yield str(day), reports.where(in_range & (date == day))
-        return
+    spark, begun = reports.sparkSession, begun or {}
+    date, at_us = F.col("received_at").cast("date").cast("string"), epoch_micros("received_at")
+    names = filter(None, (re.fullmatch(r"([\d-]+)\.(-?\d+)\.(\d+)", name) for name in begun))
+    earlier = {_DayExtent(name[1], int(name[2]), int(name[3])) for name in names}
+    current = {_DayExtent(*day) for day in reports.groupBy(date).agg(F.max(at_us), F.count("*")).collect()}
+    unfinished = {extent for extent in earlier | current if not begun.get(str(extent))}
+    due = sorted({extent.date for extent in unfinished} & {extent.date for extent in current})
     with storage.own_folder(spark, "deliveries") as scratch:
-        reports.withColumn("received_date", date).write.partitionBy("received_date").parquet(f"{scratch}/days")
-        for folder in storage.glob(spark, f"{scratch}/days", "received_date=*"):
-            yield _partition_value(folder), spark.read.schema(reports.schema).parquet(folder)
+        dated = reports.where(date.isin(due)).withColumn("received_date", date)
+        dated.write.partitionBy("received_date").parquet(f"{scratch}/days")
+        for day in due:
+            rows = spark.read.schema(reports.schema).parquet(f"{scratch}/days/received_date={day}")
+            known = max((extent for extent in earlier if extent.date == day), default=None)
+            if day in begun or (known and rows.where(at_us <= known.newest_us).count() != known.rows):
+                raise ValueError(f"the reports of {day} are not those applied before; deliver the new ones by name")
+            applied = F.lit(False)
+            for extent in sorted(extent for extent in earlier | current if extent.date == day):
+                if extent in unfinished:
+                    yield str(extent), rows.where((at_us <= extent.newest_us) & ~applied)
+                applied = at_us <= extent.newest_us

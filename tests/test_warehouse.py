@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.analytics.warehouse import LineDaySummary, ReportHistory, VehicleState
-from fleetlens.sources.deliveries import SHORT_HISTORY_DAYS, DeliveryTable, daily_deliveries
+from fleetlens.jobs.ingest import STORED_TABLES, apply_deliveries
+from fleetlens.sources.deliveries import DeliveryTable, daily_deliveries
 from tests.awkward_city import MIDNIGHT
 from tests.builders import DAY, T0, frame, instant, received, report, values, write_tables
 
@@ -68,25 +69,35 @@ def test_a_stop_between_the_two_summary_tables_is_mended_by_applying_again(spark
     assert values(summary.read(), "reports", "vehicles") == [(2, 1), (6, 2)]
 
 
-@pytest.mark.parametrize("days", [2, SHORT_HISTORY_DAYS + 1])
-def test_a_history_is_cut_at_midnight_into_daily_deliveries(spark, tmp_path, days):
+@pytest.mark.parametrize("days", [2, 8])
+def test_a_history_is_cut_at_midnight_into_daily_deliveries(spark, days):
     midnights = [MIDNIGHT + day * DAY for day in reversed(range(days))]
     ends = [instant(midnight + ms, micros) for midnight in midnights for ms, micros in ((0, 0), (DAY, -1))]
-    tables_dir = write_tables(tmp_path, position_reports=[report("1", T0, received_at=time) for time in ends])
-    found = [(name, rows.count()) for name, rows in daily_deliveries(spark, tables_dir)]
+    found = []
+    for name, rows in daily_deliveries(frame(spark, [report("1", T0, received_at=time) for time in ends])):
+        assert all(f"received_date={name[:10]}" in path for path in rows.inputFiles())
+        found.append((name[:10], rows.count()))
     assert found == [(f"2025-03-{9 + day:02d}", 2) for day in range(days)]
 
 
-def test_a_delivery_opens_only_the_files_of_its_date(spark, tmp_path):
-    for day in range(3):
-        reports = frame(spark, received([report("1", T0)], MIDNIGHT + day * DAY))
-        reports.coalesce(1).write.mode("append").parquet(f"{tmp_path}/odd name/position_reports.parquet")
-    opened = []
-    for _, rows in daily_deliveries(spark, f"{tmp_path}/odd name"):
-        assert len(rows.collect()) == 1
-        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-        opened.append(scan.metrics().apply("numFiles").value())
-    assert opened == [1, 1, 1]
+@pytest.mark.parametrize("kind", STORED_TABLES)
+def test_a_day_that_has_grown_adds_just_its_new_rows(spark, tmp_path, kind):
+    def deliver(reports, folder):
+        table = apply_deliveries(spark, kind, write_tables(tmp_path, position_reports=reports), f"{tmp_path}/{folder}")
+        return values(table, *table.columns)
+
+    dawn, noon, night = received([report(vehicle, MIDNIGHT) for vehicle in "123"], MIDNIGHT)
+    deliver([noon], "twice")
+    assert deliver([noon, night], "twice") == deliver([noon, night], "once") == deliver([noon, night], "twice")
+    with pytest.raises(ValueError, match="not those applied before"):
+        deliver([dawn, noon, night], "twice")
+
+
+def test_an_unfinished_delivery_is_offered_again_before_the_rest_of_its_day(spark):
+    noon, night = received([report(vehicle, MIDNIGHT) for vehicle in "12"], MIDNIGHT)
+    ((name, _),) = daily_deliveries(frame(spark, [noon]))
+    offered = daily_deliveries(frame(spark, [noon, night]), {name: False})
+    assert [(again == name, values(rows, "id")) for again, rows in offered] == [(True, ["1"]), (False, ["2"])]
 
 
 def test_a_delivery_without_usable_reports_revises_nothing(spark, tmp_path, deliveries):
