@@ -13,8 +13,8 @@ from fleetlens.jobs import ingest, monitors, predictions, tasks
 from fleetlens.plans.catalog import all_plans
 from fleetlens.session import build_session
 from fleetlens.sources import archive, storage
-from fleetlens.sources.feed import ERROR_POLICIES, feed_faults, scan_feed, store_parsed_feed
-from fleetlens.sources.results import CONSOLE_LINES, FORMATS, write_results
+from fleetlens.sources.feed import ERROR_POLICIES, feed_faults, scan_messages, store_parsed_feed
+from fleetlens.sources.results import FORMATS, write_results
 from fleetlens.sources.tables import read_reports
 from fleetlens.streaming.event_time import LATENESS_MS
 from fleetlens.streaming.runtime import Until
@@ -56,6 +56,8 @@ def _run(options: argparse.Namespace) -> None:
         until=options.until,
         max_files=options.max_files,
         lateness_ms=options.lateness_ms,
+        max_ahead_ms=options.max_ahead_ms,
+        buffer_size=options.buffer_size,
     )
     if streams is not None:
         streams.await_termination()
@@ -64,13 +66,13 @@ def _run(options: argparse.Namespace) -> None:
 def _validate(options: argparse.Namespace) -> None:
     """List the messages that are malformed or lack a required field."""
     spark = build_session()
-    faults = feed_faults(scan_feed(spark, options.data_dir))
+    faults = feed_faults(scan_messages(spark, options.data_dir))
     storage.publish(spark, options.output_dir, partial(write_results, faults, fmt=options.format))
 
 
 def _parse(options: argparse.Namespace) -> None:
     """Turn a message folder into a table of reports, with the malformed messages in quarantine."""
-    store_parsed_feed(scan_feed(build_session(), options.data_dir), options.output_dir, options.on_error)
+    store_parsed_feed(scan_messages(build_session(), options.data_dir), options.output_dir, options.on_error)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -81,8 +83,8 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _archive(options: argparse.Namespace) -> None:
     """Keep every landed message, verbatim, in the archive."""
-    messages = archive.stream_landed_messages(build_session(), options.data_dir, options.max_files)
-    archive.archive_feed(messages, options.archive_dir, options.checkpoint_dir, options.until).await_termination()
+    folders = (options.data_dir, options.archive_dir, options.checkpoint_dir)
+    archive.archive_folder(build_session(), *folders, options.until, options.max_files).await_termination()
 
 
 def _replay(options: argparse.Namespace) -> None:
@@ -98,7 +100,8 @@ def _deliver(options: argparse.Namespace) -> None:
 def _monitor(options: argparse.Namespace) -> None:
     """Run a live monitor over the growing table of position reports."""
     folders = (options.tables_dir, options.output_dir)
-    job = monitors.MonitorJob(build_session(), options.name, *folders, lateness_ms=options.lateness_ms)
+    timing = {"lateness_ms": options.lateness_ms, "max_ahead_ms": options.max_ahead_ms}
+    job = monitors.MonitorJob(build_session(), options.name, *folders, **timing)
     job.run(options.until, options.max_files).await_termination()
 
 
@@ -151,6 +154,8 @@ def _add_max_files(command: argparse.ArgumentParser) -> None:
 def _add_lateness(command: argparse.ArgumentParser) -> None:
     meaning = f"how long windows wait for reports that are out of order (default: {LATENESS_MS})"
     command.add_argument("--lateness-ms", type=int, default=LATENESS_MS, metavar="MS", help=meaning)
+    meaning = "let no report close windows that is dated further than this after its arrival (default: trust all)"
+    command.add_argument("--max-ahead-ms", type=int, metavar="MS", help=meaning)
 
 
 def _add_task_options(run: argparse.ArgumentParser) -> None:
@@ -162,8 +167,10 @@ def _add_task_options(run: argparse.ArgumentParser) -> None:
     run.add_argument("--bounding-box", nargs=4, type=float, metavar=bounds, help="for task 1")
     _add_choice(run, "--on-error", ERROR_POLICIES, "fail", "for malformed messages")
     _add_choice(run, "--format", FORMATS, "text", "of the result files")
-    meaning = f"console lines per task and micro-batch (default: {CONSOLE_LINES})"
-    run.add_argument("--print-limit", type=_line_count, default=CONSOLE_LINES, metavar="N|all", help=meaning)
+    meaning = "console lines per task and micro-batch (default: all)"
+    run.add_argument("--print-limit", type=_line_count, metavar="N|all", help=meaning)
+    meaning = "for task 3: report a change only once it is the oldest pair among N reports (default: at once)"
+    run.add_argument("--buffer-size", type=int, metavar="N", help=meaning)
     _add_max_files(run)
     _add_lateness(run)
     _add_until(run)

@@ -1,10 +1,11 @@
 """The five core tasks, from a message folder to result files and the console, as a batch or a stream."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.functions import rendering
 from fleetlens.jobs.ingest import keep_active_reports, read_active_reports
@@ -15,10 +16,15 @@ from fleetlens.schema import DELAY_RANGE_SCHEMA, GAP_EXTREMES_SCHEMA, RANKED_IMP
 from fleetlens.session import side_by_side
 from fleetlens.sources import storage
 from fleetlens.sources.feed import ERROR_POLICIES, parse_feed, scan_feed, stream_feed
-from fleetlens.sources.results import CONSOLE_LINES, FORMATS, print_results, read_results, write_results
-from fleetlens.streaming.event_time import LATENESS_MS
+from fleetlens.sources.results import FORMATS, print_results, read_results, write_results
+from fleetlens.streaming.event_time import LATENESS_MS, distrust_clocks_ahead
 from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Streams, Until
-from fleetlens.streaming.tasks import stream_delay_extremes, stream_gap_extremes, stream_ranked_improvements
+from fleetlens.streaming.tasks import (
+    stream_delay_extremes,
+    stream_gap_extremes,
+    stream_ranked_improvements,
+    stream_settled_improvements,
+)
 
 ALL_TASKS = 0
 MODES = ("batch", "stream")
@@ -83,6 +89,17 @@ TASKS = {
 }
 
 
+def _buffered_improvements(buffer_size: int) -> Task:
+    """Task 3 for those who would rather wait than see a change that a straggler may still undo."""
+    delays.require_buffer(buffer_size)
+
+    def batch(reports: DataFrame, _: Box | None) -> DataFrame:
+        settled = delays.settled_delay_changes(reports, buffer_size).drop("seq")
+        return delays.rank_improvements(delays.delay_improvements(settled))
+
+    return replace(TASKS[3], batch=batch, stream=partial(stream_settled_improvements, buffer_size=buffer_size))
+
+
 def run_task(
     spark: SparkSession,
     task: int,
@@ -93,34 +110,39 @@ def run_task(
     *,
     on_error: str = "fail",
     fmt: str = "text",
-    print_limit: int | None = CONSOLE_LINES,
+    print_limit: int | None = None,
     until: Until = Until.STOPPED,
     max_files: int | None = None,
     lateness_ms: int = LATENESS_MS,
-    state_on_disk: bool = True,
+    max_ahead_ms: int | None = None,
+    buffer_size: int | None = None,
 ) -> Streams | None:
     """Answer one task, or all five with task 0, over the active reports in a message folder.
 
-    Results go to ``<output_dir>/task<N>`` and their rendered lines to the console, up to
-    ``print_limit`` per task and micro-batch. All arguments are checked before anything is written.
+    Results go to ``<output_dir>/task<N>`` and all their rendered lines to the console, unless a
+    ``print_limit`` per task and micro-batch is set. All arguments are checked before anything is written.
+    With a ``buffer_size``, task 3 reports a change only once it is the oldest pair among that many reports.
 
     A batch reads the folder once and refuses to replace earlier results. A stream runs as long as
     ``until`` says and returns its handle. It keeps its progress under ``<output_dir>/_checkpoints``,
     so the same call resumes it. ``max_files`` spreads a backlog over several micro-batches. Tasks 3
-    and 4 hold each window open for ``lateness_ms``, for reports that arrive out of order.
+    and 4 hold each window open for ``lateness_ms``, for reports that arrive out of order. With
+    ``max_ahead_ms``, a report dated further than that into the future closes no window.
     """
     _require("task", task, (ALL_TASKS, *TASKS))
     _require("mode", mode, MODES)
     _require("on_error", on_error, ERROR_POLICIES)
     _require("fmt", fmt, FORMATS)
     _require("until", until, tuple(map(str, Until)))
-    if min(print_limit or 0, lateness_ms) < 0:
-        raise ValueError("print_limit and lateness_ms must not be negative")
+    if min(print_limit or 0, lateness_ms, max_ahead_ms or 0) < 0:
+        raise ValueError("print_limit, lateness_ms and max_ahead_ms must not be negative")
+    tasks = TASKS if buffer_size is None else TASKS | {3: _buffered_improvements(buffer_size)}
     numbers = list(TASKS) if task == ALL_TASKS else [task]
     if 1 in numbers and box is None:
         raise ValueError("task 1 needs a box")
-    run = _Run(spark, numbers, data_dir, output_dir, box and Box(*box), on_error, fmt, print_limit)
-    return run.batch() if mode == "batch" else run.stream(until, max_files, lateness_ms, state_on_disk)
+    chosen = {number: tasks[number] for number in numbers}
+    run = _Run(spark, chosen, data_dir, output_dir, box and Box(*box), on_error, fmt, print_limit)
+    return run.batch() if mode == "batch" else run.stream(until, max_files, lateness_ms, max_ahead_ms)
 
 
 def run_all_tasks(
@@ -151,7 +173,7 @@ def _task_folder(output_dir: str, task: int) -> str:
 @dataclass(frozen=True)
 class _Run:
     spark: SparkSession
-    numbers: list[int]
+    tasks: dict[int, Task]
     data_dir: str
     output_dir: str
     box: Box | None
@@ -160,36 +182,38 @@ class _Run:
     print_limit: int | None
 
     def batch(self) -> None:
-        for folder in (_task_folder(self.output_dir, number) for number in self.numbers):
+        for folder in (_task_folder(self.output_dir, number) for number in self.tasks):
             if storage.exists(self.spark, folder):
                 raise FileExistsError(f"{folder} already holds results; choose another output folder")
         reports = active_vehicles(parse_feed(scan_feed(self.spark, self.data_dir), self.on_error))
-        rereads = reports.columns if len(self.numbers) > 1 else TASKS[self.numbers[0]].rereads
+        rereads = reports.columns if len(self.tasks) > 1 else self.tasks[min(self.tasks)].rereads
         with storage.scratch_folder(self.spark, "reports"):
             if rereads:
                 reports = storage.materialize(reports.select(*rereads))
-            side_by_side(self.spark, *(partial(self._answer, number, reports) for number in self.numbers))
-        for number in self.numbers:
+            side_by_side(self.spark, *(partial(self._answer, number, reports) for number in self.tasks))
+        for number in self.tasks:
             self._print(number, _task_folder(self.output_dir, number))
 
     def _answer(self, number: int, reports: DataFrame) -> None:
         with storage.scratch_folder(self.spark, f"task{number}"):
-            write = partial(write_results, TASKS[number].batch(reports, self.box), fmt=self.fmt)
+            write = partial(write_results, self.tasks[number].batch(reports, self.box), fmt=self.fmt)
             storage.publish(self.spark, _task_folder(self.output_dir, number), write)
 
-    def stream(self, until: Until, max_files: int | None, lateness_ms: int, state_on_disk: bool) -> Streams:
-        outlets = {number: self._outlet(number) for number in self.numbers}
+    def stream(self, until: Until, max_files: int | None, lateness_ms: int, max_ahead_ms: int | None) -> Streams:
+        outlets = {number: self._outlet(number) for number in self.tasks}
         for sink, checkpoint in outlets.values():
             checkpoint.require_usable(sink, until)
         if until == Until.DRAINED and max_files is not None:
             if not any(checkpoint.is_draining() for _, checkpoint in outlets.values()):
-                self.stream(Until.CAUGHT_UP, max_files, lateness_ms, state_on_disk)
+                self.stream(Until.CAUGHT_UP, max_files, lateness_ms, max_ahead_ms)
             max_files = None
         reports, streams = self._follow_feed(until, max_files)
+        if max_ahead_ms is not None:
+            reports = distrust_clocks_ahead(reports, max_ahead_ms, F.unix_millis(F.current_timestamp()))
         try:
             for number, (sink, checkpoint) in outlets.items():
-                flow = self._flow(TASKS[number], reports, checkpoint, lateness_ms)
-                streams.start(flow, sink, checkpoint, until, state_on_disk=state_on_disk)
+                flow = self._flow(self.tasks[number], reports, checkpoint, lateness_ms)
+                streams.start(flow, sink, checkpoint, until)
         except BaseException:
             streams.stop()
             raise
@@ -204,13 +228,13 @@ class _Run:
 
     def _outlet(self, number: int) -> tuple[Sink, Checkpoint]:
         # On its own a task reads other files than together with the rest, so the two never share progress.
-        name = f"task{number}" if len(self.numbers) == 1 else f"all/task{number}"
+        name = f"task{number}" if len(self.tasks) == 1 else f"all/task{number}"
         sink = Sink(_task_folder(self.output_dir, number), self.fmt, after_batch=partial(self._print, number))
         return sink, Checkpoint(self.spark, f"{self.output_dir}/_checkpoints/{name}")
 
     def _follow_feed(self, until: Until, max_files: int | None) -> tuple[DataFrame, Streams]:
         """The stream of active reports, and the job that decodes them if several tasks share the work."""
-        if len(self.numbers) == 1:
+        if len(self.tasks) == 1:
             storage.make_folder(self.spark, self.data_dir)
             messages = stream_feed(self.spark, self.data_dir, max_files)
             return active_vehicles(parse_feed(messages, self.on_error)), Streams()
@@ -220,7 +244,7 @@ class _Run:
         return read_active_reports(self.spark, self.output_dir, as_stream=True), decoding
 
     def _print(self, number: int, folder: str) -> None:
-        task = TASKS[number]
+        task = self.tasks[number]
         rows = read_results(self.spark, folder, task.schema, self.fmt)
         if task.print_order:
             rows = rows.orderBy(*task.print_order)

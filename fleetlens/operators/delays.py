@@ -32,14 +32,19 @@ def delay_changes(reports: DataFrame, order: Sequence[str] = BY_CONTENT, keep: S
     return with_known(pairs, "previous_delay").selectExpr("id", *_CHANGE, *keep)
 
 
+def require_buffer(buffer_size: int) -> None:
+    """Refuse a buffer in which no change could ever settle."""
+    if buffer_size < 2:
+        raise ValueError("a buffer must hold at least the two reports of a pair")
+
+
 def settled_delay_changes(reports: DataFrame, buffer_size: int = 4, order: Sequence[str] = BY_CONTENT) -> DataFrame:
     """The delay changes that are the oldest pair of ``buffer_size`` consecutive reports.
 
     A vehicle's newest changes are held back because a straggler may still land between them.
     ``seq`` is the newer report's position in the vehicle's history.
     """
-    if buffer_size < 2:
-        raise ValueError("a buffer must hold at least the two reports of a pair")
+    require_buffer(buffer_size)
     later = buffer_size - 2
 
     def pair_and_outlook(window: WindowSpec) -> dict[str, Column]:

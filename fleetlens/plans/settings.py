@@ -1,17 +1,5 @@
 """Defaults that several plans share."""
 
-from pyspark.sql import SparkSession
-
 from fleetlens.operators.filters import Box
-from fleetlens.sources import storage
-from fleetlens.sources.tables import table_path
 
 CITY_CENTRE = Box(lat_min=41.68, lat_max=41.72, lng_min=-36.23, lng_max=-36.17)
-
-# Streaming a table up to this size on disk leaves state that fits the heap, where it is quickest.
-_HEAP_STATE_TABLE_BYTES = 16 * 2**20
-
-
-def needs_state_on_disk(spark: SparkSession, tables_dir: str, table: str) -> bool:
-    """Whether streaming this table in one go calls for the RocksDB state store."""
-    return storage.size_in_bytes(spark, table_path(tables_dir, table)) > _HEAP_STATE_TABLE_BYTES

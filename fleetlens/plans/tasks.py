@@ -4,15 +4,17 @@ Each plan replays ``feed_messages`` into a message folder, runs the task through
 :func:`fleetlens.jobs.run_task`, skipping malformed messages, and returns what the task wrote.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.jobs.tasks import ALL_TASKS, run_task, task_results
-from fleetlens.plans.settings import CITY_CENTRE, needs_state_on_disk
+from fleetlens.plans.settings import CITY_CENTRE
 from fleetlens.sources import storage
 from fleetlens.sources.archive import replay_messages
+from fleetlens.sources.feed import message_time
 from fleetlens.sources.tables import read_table
+from fleetlens.streaming.backlog import land_day_by_day
 from fleetlens.streaming.runtime import Until
 
 # For each task: the vehicle, the time and the two values that sum up one of its results.
@@ -27,10 +29,16 @@ _DIGESTS = {
 
 def _run(spark: SparkSession, tables_dir: str, task: int, mode: str) -> DataFrame:
     output_dir = storage.session_folder(spark, f"task{task}-{mode}")
+    messages = read_table(spark, tables_dir, "feed_messages").select("message")
     with storage.scratch_folder(spark, "messages") as data_dir:
-        replay_messages(read_table(spark, tables_dir, "feed_messages"), data_dir)
-        options = {"until": Until.DRAINED, "state_on_disk": needs_state_on_disk(spark, tables_dir, "feed_messages")}
-        run_task(spark, task, data_dir, output_dir, mode, CITY_CENTRE, on_error="drop", **options)
+        run = partial(run_task, spark, task, data_dir, output_dir, mode, CITY_CENTRE, on_error="drop")
+        # Live, task 3 holds every report until its window closes: all at once, that would be the whole backlog.
+        if mode == "stream" and task in (3, ALL_TASKS):
+            for until in land_day_by_day(messages, message_time(), data_dir, "text"):
+                run(until=until)
+        else:
+            replay_messages(messages, data_dir)
+            run(until=Until.DRAINED)
     return _digest(spark, output_dir) if task == ALL_TASKS else task_results(spark, task, output_dir)
 
 

@@ -7,32 +7,64 @@ archive holds the same messages in a few large files.
 import datetime
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources import storage
+from fleetlens.sources.feed import empty_files
 from fleetlens.sources.tables import file_stream
 from fleetlens.streaming.runtime import Checkpoint, Flow, Sink, Streams, Until, resumable_stream
 
 ARCHIVE_COLUMNS = ("file_name", "received_at", "received_date", "message")
 _ARCHIVE_SCHEMA = "file_name string, received_at timestamp_ntz, message string, received_date date"
+_NOTE_SCHEMA = "path string, file_name string, received_at timestamp_ntz, message string"
 
 # A landed file is named after its receive time, as yyyyMMddHHmmssSSSSSS.json.
 _RECEIVE_TIME_NAME = r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)(\d{6})\.json$"
 
 
-def stream_landed_messages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """One row per file as it lands: ``file_name``, ``received_at`` and its whole text as ``message``.
-
-    The receive time is read from the file's name, or else is its modification time. Spark's file
-    sources pass over files of zero bytes.
+def _received_at(name: str, otherwise: str) -> Column:
+    """The time in a file's name or, if it has none, the timestamp ``otherwise``, on the UTC clock."""
+    as_text = F.regexp_replace(name, _RECEIVE_TIME_NAME, "$1-$2-$3 $4:$5:$6.$7")
+    named = F.when(F.col(name).rlike(_RECEIVE_TIME_NAME), as_text).try_cast("timestamp_ntz")
+    fallback = F.expr(f"timestamp_ntz'1970-01-01' + unix_micros({otherwise}) * interval '0.000001' second")
+    return F.coalesce(named, fallback).alias("received_at")
+
+
+def _note_empty_files(spark: SparkSession, data_dir: str, notes_dir: str) -> None:
+    """Add the files of zero bytes that have landed since the last call to the table in ``notes_dir``."""
+    noted = spark.read.schema(_NOTE_SCHEMA).option("recursiveFileLookup", True).parquet(notes_dir)
+    new = empty_files(spark, data_dir).join(noted, "path", "left_anti")
+    if not new.isEmpty():
+        notes = new.select("*", _received_at("file_name", "current_timestamp()"))
+        storage.publish(spark, f"{notes_dir}/{uuid.uuid4().hex}", notes.write.parquet)
+
+
+def archive_folder(
+    spark: SparkSession,
+    data_dir: str,
+    archive_dir: str,
+    checkpoint_dir: str,
+    until: Until = Until.STOPPED,
+    max_files: int | None = None,
+) -> Streams:
+    """Archive each file of a message folder as it lands, with its whole text as ``message``.
+
+    The receive time is read from the file's name, or else is its modification time. Spark's file sources
+    pass over files of zero bytes, so those are looked for separately, and enter through a table of notes.
+    If their name has no time, they get that of the search.
     """
+    notes_dir = f"{checkpoint_dir}/empty-files"
+    storage.make_folder(spark, notes_dir)
+    _note_empty_files(spark, data_dir, notes_dir)
+    notes = spark.readStream.schema(_NOTE_SCHEMA).option("recursiveFileLookup", True).parquet(notes_dir)
     files = file_stream(spark, max_files).option("recursiveFileLookup", True).text(data_dir, wholetext=True)
-    name = F.col("_metadata.file_name")
-    named = F.when(name.rlike(_RECEIVE_TIME_NAME), F.regexp_replace(name, _RECEIVE_TIME_NAME, "$1-$2-$3 $4:$5:$6.$7"))
-    modified = "timestamp_ntz'1970-01-01' + unix_micros(_metadata.file_modification_time) * interval '0.000001' second"
-    received_at = F.coalesce(named.try_cast("timestamp_ntz"), F.expr(modified))
-    return files.select(name, received_at.alias("received_at"), F.col("value").alias("message"))
+    received_at = _received_at("_metadata.file_name", "_metadata.file_modification_time")
+    messages = files.select("_metadata.file_name", received_at, F.col("value").alias("message"))
+    streams = archive_feed(messages.unionByName(notes.drop("path")), archive_dir, checkpoint_dir, until)
+    if until == Until.STOPPED:
+        streams.repeat(spark, lambda: _note_empty_files(spark, data_dir, notes_dir))
+    return streams
 
 
 def archive_feed(messages: DataFrame, archive_dir: str, checkpoint_dir: str, until: Until = Until.STOPPED) -> Streams:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,24 @@ def stream_feed(spark: SparkSession, data_dir: str, max_files: int | None = None
     return _named_lines(file_stream(spark, max_files).option("recursiveFileLookup", True).text(data_dir))
 
 
+def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path``, ``file_name`` and an empty ``message`` for each file of zero bytes under a folder.
+
+    Spark lists such files but never reads them, so they are what a scan of the names leaves over.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    # The listing and the scan spell the scheme differently.
+    bare_path = F.regexp_replace("path", r"^\w+:/+", "").alias("path")
+    unread = listed.select(bare_path).subtract(files.selectExpr("_metadata.file_path AS path").select(bare_path))
+    return unread.selectExpr("path", "substring_index(path, '/', -1) AS file_name", "'' AS message")
+
+
+def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`scan_feed`, but a file without any line counts as one empty message."""
+    return scan_feed(spark, data_dir).unionByName(empty_files(spark, data_dir).drop("path"))
+
+
 def _named_lines(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("_metadata.file_name AS file_name", "value AS message")
 
@@ -47,6 +66,11 @@ def _sole_object(envelope: Column) -> Column:
     return F.when(intact & (F.size(envelope["body"]) == 1), envelope["body"][0])
 
 
+def message_time() -> Column:
+    """The ``lastupdate`` that ``message`` states, if any."""
+    return _sole_object(_enveloped("attributes struct<lastupdate bigint>"))["attributes"]["lastupdate"]
+
+
 def _computed_once(value: Column) -> Column:
     """Keep later filters from being pushed into ``value``, where each would evaluate it anew."""
     return F.explode(F.array(value))

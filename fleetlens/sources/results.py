@@ -1,11 +1,18 @@
 """Task results as part files and on the console."""
 
+import codecs
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.sources import storage
+
 FORMATS = ("text", "parquet")
 ROWS_PER_FILE = 1_000_000
-CONSOLE_LINES = 100
+
+# Streams that run side by side take turns, so that their lines do not run into each other.
+_console = threading.Lock()
 
 
 def write_results(rows: DataFrame, path: str, fmt: str = "text") -> None:
@@ -23,16 +30,21 @@ def read_results(spark: SparkSession, path: str, schema: str, fmt: str = "text")
     return reader.json(path, mode="FAILFAST") if fmt == "text" else reader.parquet(path)
 
 
-def print_results(rendered: DataFrame, limit: int | None = CONSOLE_LINES) -> None:
-    """Print the non-null values of the ``line`` column, in the order of the rows.
+def print_results(rendered: DataFrame, limit: int | None = None) -> None:
+    """Print every non-null value of the ``line`` column, in the order of the rows.
 
-    A console is one process, so by default it gets the first ``limit`` lines and a note if there
-    are more. ``limit=None`` prints every line, fetching one partition at a time.
+    The executors join the lines into text files, which are copied to the console a block at a time,
+    so any number of lines takes constant memory. A ``limit`` prints only the first lines, and a note
+    if there are more.
     """
-    lines = rendered.select("line").where("line IS NOT NULL")
+    lines, spark = rendered.select("line").where("line IS NOT NULL"), rendered.sparkSession
     if limit is None:
-        for row in lines.toLocalIterator():
-            print(row.line + "\n", end="")
+        with storage.own_folder(spark, "console") as folder:
+            lines.write.text(f"{folder}/lines", compression="none")
+            with _console:
+                for part in sorted(storage.glob(spark, f"{folder}/lines", "part-*"), key=len):
+                    for text in codecs.iterdecode(storage.read_blocks(spark, part), "utf-8", "replace"):
+                        print(text, end="", flush=True)
     elif limit > 0:
         shown = [row.line for row in lines.take(limit + 1)]
         if len(shown) > limit:

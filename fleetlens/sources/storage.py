@@ -43,6 +43,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_blocks(spark: SparkSession, path: str, block_bytes: int = 2**20) -> Iterator[bytes]:
+    """The content of a file, one block at a time."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        while block := stream.readNBytes(block_bytes):
+            yield block
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, all at once."""
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a pattern, sorted."""
     literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
@@ -87,8 +105,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     attempt = f"{files.makeQualified(target).getParent().toString()}/_attempt-{uuid.uuid4().hex}"
     try:
         write(attempt)
-        if not files.rename(_locate(spark, attempt)[1], target):
-            raise OSError(f"could not rename {attempt} to {path}")
+        move(spark, attempt, path)
     except Exception:
         _remove(spark, attempt)
         raise
@@ -110,6 +127,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_root() -> str:
+    """Stands in for the checkpoint folder in local mode. Saved models stay in it after the application."""
     return tempfile.mkdtemp(prefix="fleetlens-")
 
 

@@ -29,7 +29,7 @@ def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table as a stream: first the files it has, then each file that is added."""
-    reader = file_stream(spark, max_files).schema(TABLE_SCHEMAS[name])
+    reader = file_stream(spark, max_files).schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
     # The file source takes a folder or a pattern. A pattern also matches a table of one file.
     return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import DAY_MS, SECOND_MS
+from fleetlens.functions.clock import DAY_MS, SECOND_MS, floor_to
 
 LATENESS_MS = 20 * SECOND_MS
 
@@ -14,25 +14,54 @@ END_OF_TIME_MS = 9_000_000_000_000_000
 # anything has arrived. Event time therefore runs 2,000 years ahead; day and time of day are unchanged.
 _HEAD_START_MS = 5 * 146_097 * DAY_MS
 
+# The days that event time can hold, with room for windows on either side.
+_FIRST_DAY_MS = DAY_MS - _HEAD_START_MS
+_LAST_DAY_MS = (END_OF_TIME_MS // DAY_MS - 2) * DAY_MS
+
+MOVED = "moved_ms"
+_CLOCK_AHEAD = "clock_ahead"
+
+
+def distrust_clocks_ahead(reports: DataFrame, max_ahead_ms: int, arrival_ms: Column) -> DataFrame:
+    """Mark the reports dated over ``max_ahead_ms`` after their arrival, so that they cannot make others late.
+
+    They are not dropped. Each waits in its own windows until the feed gets there or is drained.
+    """
+    return reports.withColumn(_CLOCK_AHEAD, F.col("lastupdate") > arrival_ms + max_ahead_ms)
+
+
+def trusted_time(reports: DataFrame) -> Column:
+    """``lastupdate`` as evidence of how far the feed has come: null for a distrusted clock."""
+    return F.when(~F.col(_CLOCK_AHEAD), F.col("lastupdate")) if _CLOCK_AHEAD in reports.columns else F.col("lastupdate")
+
 
 def with_event_time(reports: DataFrame, lateness_ms: int = LATENESS_MS, ticks: DataFrame | None = None) -> DataFrame:
     """Add ``event_time``, from ``lastupdate``, with a watermark that tolerates ``lateness_ms`` of disorder.
 
     ``ticks`` is a stream of ``tick_ms``. A tick moves the watermark as a report of that time would,
-    but is not passed on. Reports without a time, or with one that no timestamp holds, are left out.
+    but is not passed on. Reports without a time are left out.
+
+    A time that no timestamp holds, such as one in nanoseconds, is moved by whole days to the nearest day
+    that fits, and does not move the watermark. Group by :data:`MOVED` as well as by window to undo that.
     """
-    timed = reports.where(F.col("lastupdate").between(-_HEAD_START_MS, END_OF_TIME_MS - DAY_MS))
+    day = floor_to("lastupdate", DAY_MS)
+    fitting_day = F.least(F.greatest(day, F.lit(_FIRST_DAY_MS)), F.lit(_LAST_DAY_MS))
+    timed = reports.where("lastupdate IS NOT NULL").withColumn(MOVED, day - fitting_day)
     if ticks is None:
         timed = timed.withColumn("tick_ms", F.lit(None).cast("bigint"))
     else:
         timed = timed.unionByName(ticks, allowMissingColumns=True)
-    # The last condition is never true. Naming event_time stops Spark from dropping ticks before the watermark.
-    return (
-        timed.withColumn("event_time", F.timestamp_millis(F.coalesce("lastupdate", "tick_ms") + _HEAD_START_MS))
+    clock = F.coalesce("tick_ms", F.when(F.col(MOVED) == 0, trusted_time(reports)), F.lit(-_HEAD_START_MS))
+    # Below, event_time is twice named to no effect but to stop Spark from dropping ticks before the watermark.
+    watermarked = (
+        timed.withColumn("event_time", F.timestamp_millis(clock + _HEAD_START_MS))
         .withWatermark("event_time", f"{lateness_ms} milliseconds")
         .where("tick_ms IS NULL OR unix_millis(event_time) < 0")
-        .drop("tick_ms")
     )
+    # Spark knows the watermark's column by its metadata, which the report's own time now takes over.
+    own_time = F.coalesce(F.timestamp_millis(F.col("lastupdate") - F.col(MOVED) + _HEAD_START_MS), "event_time")
+    metadata = watermarked.schema["event_time"].metadata
+    return watermarked.select(*reports.columns, MOVED, own_time.alias("event_time", metadata=metadata))
 
 
 def event_window(size_ms: int, slide_ms: int | None = None, of: str = "event_time") -> Column:
@@ -44,4 +73,4 @@ def event_window(size_ms: int, slide_ms: int | None = None, of: str = "event_tim
 
 def window_bound(bound: str) -> Column:
     """``window_start`` or ``window_end``, in epoch milliseconds, for ``"start"`` or ``"end"``."""
-    return (F.unix_millis(f"window.{bound}") - _HEAD_START_MS).alias(f"window_{bound}")
+    return (F.unix_millis(f"window.{bound}") - _HEAD_START_MS + F.col(MOVED)).alias(f"window_{bound}")

@@ -17,7 +17,14 @@ from fleetlens.operators.timeline import BY_ARRIVAL, newest_reports
 from fleetlens.operators.tracks import Neighbours, last_received, with_neighbours
 from fleetlens.schema import REPORT_FIELDS, REPORT_TYPES, report_schema
 from fleetlens.session import send_with_tasks
-from fleetlens.streaming.event_time import END_OF_TIME_MS, LATENESS_MS, event_window, window_bound, with_event_time
+from fleetlens.streaming.event_time import (
+    END_OF_TIME_MS,
+    LATENESS_MS,
+    MOVED,
+    event_window,
+    window_bound,
+    with_event_time,
+)
 from fleetlens.streaming.runtime import Flow, Step
 from fleetlens.streaming.tasks import stream_delay_extremes
 
@@ -36,14 +43,12 @@ def fleet_pulse(reports: DataFrame, ticks: DataFrame | None = None, lateness_ms:
 
     Streams cannot count distinct values, so one aggregation per vehicle feeds a second per window.
     """
-    flags = active_vehicles(reports).selectExpr(
-        "id", "lastupdate", "delay > 0 AS delayed", "laststopid = finalstopid AS arrived"
-    )
+    flags = active_vehicles(reports).selectExpr("*", "delay > 0 AS delayed", "laststopid = finalstopid AS arrived")
     return Flow(
         with_event_time(flags, lateness_ms, ticks)
-        .groupBy(event_window(PULSE_MS), "id")
+        .groupBy(event_window(PULSE_MS), MOVED, "id")
         .agg(F.count("*").alias("reports"), *(F.bool_or(flag).alias(flag) for flag in ("delayed", "arrived")))
-        .groupBy("window")
+        .groupBy("window", MOVED)
         .agg(
             F.sum("reports").alias("reports"),
             F.count("id").alias("vehicles"),
@@ -67,8 +72,8 @@ def distinct_reports(reports: DataFrame, ticks: DataFrame | None = None, latenes
     watermark. It is removed however late it comes, while state covers only the last seconds.
     """
     # State compares bytes. Adding zero turns -0.0 into the 0.0 that it equals.
-    fields = [f"{field} + 0d AS {field}" if kind == "double" else field for field, kind in REPORT_TYPES.items()]
-    comparable = reports.selectExpr(*fields)
+    reals = {field: F.col(field) + 0.0 for field, kind in REPORT_TYPES.items() if kind == "double"}
+    comparable = reports.drop("received_at").withColumns(reals)
     timed = with_event_time(comparable.mapInArrow(_thin_out_copies, comparable.schema), lateness_ms, ticks)
     first_seen = timed.select(*REPORT_FIELDS, event_window(PULSE_MS)).dropDuplicates().drop("window")
     return Flow(first_seen, settings=_NO_EMPTY_BATCHES)
@@ -89,9 +94,8 @@ def area_crossings(
     Positions wait for their window to close, which puts them in order and lets corrections replace
     them. Each vehicle's last position is carried over; before its first it is outside every area.
     """
-    positions = active_vehicles(reports, "id", "lat", "lng").select("id", "lastupdate", "lat", "lng", "received_at")
     released = (
-        with_event_time(positions, lateness_ms, ticks)
+        with_event_time(active_vehicles(reports, "id", "lat", "lng"), lateness_ms, ticks)
         .groupBy(event_window(PULSE_MS), "id", "lastupdate")
         .agg(*last_received("lat", "lng"))
         .drop("window")
@@ -132,12 +136,12 @@ def silent_vehicle_alerts(
     the feed is silent, not the vehicles.
     """
     details = ("lineid", "laststopid", "lat", "lng")
-    signs_of_life = _signs_of_life(reports).select("id", *BY_ARRIVAL, is_active().alias("active"), *details)
+    signs_of_life = _signs_of_life(reports).withColumn("active", is_active())
     # The extra microsecond keeps a silence of exactly silence_ms from counting.
     spell = F.session_window("event_time", f"{silence_ms * 1000 + 1} microseconds")
     return Flow(
         with_event_time(signs_of_life, lateness_ms, ticks)
-        .groupBy("id", spell)
+        .groupBy("id", MOVED, spell)
         .agg(F.max(F.struct(*BY_ARRIVAL, "active", *details)).alias("last"))
         .where("last.active")
         .selectExpr("id", "last.lastupdate AS last_seen_ms", *(f"last.{column}" for column in details)),
@@ -162,10 +166,9 @@ def service_sessions(
 
     Only active reports count, so a short stretch of inactive ones does not split a spell.
     """
-    in_service = active_vehicles(reports, "id").select("id", "lastupdate", "lineid", "delay")
     return Flow(
-        with_event_time(in_service, lateness_ms, ticks)
-        .groupBy("id", F.session_window("event_time", f"{max_gap_ms * 1000 + 1} microseconds"))
+        with_event_time(active_vehicles(reports, "id"), lateness_ms, ticks)
+        .groupBy("id", MOVED, F.session_window("event_time", f"{max_gap_ms * 1000 + 1} microseconds"))
         .agg(
             F.min("lastupdate").alias("start_ms"),
             F.max("lastupdate").alias("end_ms"),
@@ -173,7 +176,7 @@ def service_sessions(
             F.size(F.collect_set("lineid")).cast("bigint").alias("lines_served"),
             F.max("delay").alias("max_delay"),
         )
-        .drop("session_window"),
+        .drop("session_window", MOVED),
         settings=_MERGE_SESSIONS_EARLY,
     )
 
@@ -187,10 +190,10 @@ def bunching_alerts(reports: DataFrame, ticks: DataFrame | None = None, lateness
     stretch = ("routeid", "laststopid")
     under_way = active_vehicles(reports, "id", "routeid").where("laststopid != finalstopid")
     return Flow(
-        with_event_time(under_way.select(*stretch, "id", "lastupdate", "delay"), lateness_ms, ticks)
-        .groupBy(event_window(PULSE_MS), *stretch, "id")
+        with_event_time(under_way, lateness_ms, ticks)
+        .groupBy(event_window(PULSE_MS), MOVED, *stretch, "id")
         .agg(F.max("delay").alias("delay"))
-        .groupBy("window", *stretch)
+        .groupBy("window", MOVED, *stretch)
         .agg(
             F.count("*").alias("vehicles"),
             F.max("delay").alias("max_delay"),

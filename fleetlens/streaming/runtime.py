@@ -122,20 +122,12 @@ class Streams:
         self._draining: list[Checkpoint] = []
 
     def start(
-        self,
-        flow: Flow,
-        sink: Sink,
-        checkpoint: Checkpoint,
-        until: Until = Until.STOPPED,
-        *,
-        end_ms: int = END_OF_TIME_MS,
-        state_on_disk: bool = True,
+        self, flow: Flow, sink: Sink, checkpoint: Checkpoint, until: Until = Until.STOPPED, end_ms: int = END_OF_TIME_MS
     ) -> None:
         """Start one more stream, or resume it if the checkpoint has been used.
 
         Draining moves event time to ``end_ms`` along with the files that are there, so the source
-        must not limit its micro-batches. State goes to RocksDB unless the session names a provider
-        or the caller knows it to be small.
+        must not limit its micro-batches. State goes to RocksDB unless the session names a provider.
         """
         spark = checkpoint.spark
         checkpoint.require_usable(sink, until)
@@ -145,9 +137,15 @@ class Streams:
             self._draining.append(checkpoint)
         trigger = {"processingTime": POLL_INTERVAL} if until == Until.STOPPED else {"availableNow": True}
         writer = _writer(flow, sink, checkpoint).option("checkpointLocation", f"{checkpoint.path}/progress")
-        with _defaults(spark, flow.settings | _state_settings(spark, state_on_disk)):
+        with _defaults(spark, flow.settings | _STATE_ON_DISK):
             self.queries.append(writer.trigger(**trigger).start())
 
+    def repeat(self, spark: SparkSession, action: Callable[[], None]) -> None:
+        """Also run ``action`` at every poll, until the streams are stopped. If it fails, they all do."""
+        polls = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = polls.writeStream.foreachBatch(lambda *_: action()).trigger(processingTime=POLL_INTERVAL)
+        self.queries.append(writer.option("checkpointLocation", storage.session_folder(spark, "polls")).start())
+
     def await_termination(self) -> None:
         """Wait until all streams have ended. If one fails, stop the others and raise its error."""
         with self:
@@ -188,11 +186,6 @@ def read_output(spark: SparkSession, flow: Flow, path: str) -> DataFrame:
     return read_results(spark, path, flow.step.result_schema, "parquet")
 
 
-def _state_settings(spark: SparkSession, on_disk: bool) -> dict[str, str]:
-    """Every state partition writes files in every micro-batch, so small state gets just one per core."""
-    return _STATE_ON_DISK if on_disk else {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, just while a starting stream copies the session."""

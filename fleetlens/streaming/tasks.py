@@ -1,14 +1,48 @@
 """The streaming forms of the stateful tasks 3, 4 and 5."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlens.operators import cadence, delays
 from fleetlens.operators.filters import delayed_vehicles, with_known
+from fleetlens.operators.slices import shuffle_partitions
 from fleetlens.operators.timeline import BY_CONTENT, newest_reports
 from fleetlens.schema import DELAY_CHANGE_SCHEMA, GAP_EXTREMES_SCHEMA, RANKED_IMPROVEMENT_SCHEMA, report_schema
-from fleetlens.streaming.event_time import LATENESS_MS, event_window, window_bound, with_event_time
+from fleetlens.streaming.event_time import LATENESS_MS, MOVED, event_window, window_bound, with_event_time
 from fleetlens.streaming.runtime import Flow, Step
 
+_PAIRED = ("id", *BY_CONTENT)
+_COPIES_AT_ONCE = 100_000
+
+
+def _released(reports: DataFrame, ticks: DataFrame | None, lateness_ms: int, window_ms: int) -> DataFrame:
+    """Each distinct report with its number of ``copies``, once the watermark has passed the end of its window.
+
+    Each micro-batch is thus later than all before it, and silent vehicles are released like any other.
+    A report whose window has closed is dropped.
+    """
+    return (
+        with_event_time(with_known(reports, "id", "delay"), lateness_ms, ticks)
+        .groupBy(event_window(window_ms), *_PAIRED)
+        .agg(F.count("*").alias("copies"))
+        .drop("window")
+    )
+
+
+def _last_reports(history: DataFrame, count: int) -> DataFrame:
+    return newest_reports(history, count, BY_CONTENT).drop("recency")
+
+
+def _changes_between_copies(released: DataFrame) -> DataFrame:
+    """A change of zero for each further copy of a report. A flood of copies is written out by many tasks."""
+    return (
+        released.where("copies > 1")
+        .withColumn("first", F.expr(f"explode(sequence(2L, copies, {_COPIES_AT_ONCE}))"))
+        .repartition(shuffle_partitions(released), *_PAIRED, "first")
+        .withColumn("copy", F.expr(f"explode(sequence(first, least(copies, first + {_COPIES_AT_ONCE - 1})))"))
+        .selectExpr("id", "0d AS improvement", "delay AS previous_delay", "delay AS current_delay", "lastupdate")
+    )
+
 
 def stream_delay_changes(
     reports: DataFrame,
@@ -16,25 +50,17 @@ def stream_delay_changes(
     lateness_ms: int = LATENESS_MS,
     window_ms: int = delays.RANKING_WINDOW_MS,
 ) -> Flow:
-    """The changes between each vehicle's consecutive distinct reports, as their windows close.
+    """The changes between each vehicle's consecutive reports, repeats included, as their windows close.
 
-    A windowed aggregation holds reports back until the watermark passes the end of their window,
-    so each micro-batch is later than all before it and silent vehicles are released like any other.
-    A report whose window has closed is dropped. Each vehicle's last released report is carried
-    over as the partner of its next.
+    Each vehicle's last released report is carried over as the partner of its next.
     """
-    released = (
-        with_event_time(with_known(reports, "id", "delay").select("id", *BY_CONTENT), lateness_ms, ticks)
-        .groupBy(event_window(window_ms), "id", *BY_CONTENT)
-        .count()
-        .select("id", *BY_CONTENT)
-    )
 
     def pair_up(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
-        history = carried.unionByName(batch)
-        return delays.delay_changes(history), newest_reports(history, 1, BY_CONTENT).drop("recency")
+        history = carried.unionByName(batch.drop("copies"))
+        return delays.delay_changes(history).unionByName(_changes_between_copies(batch)), _last_reports(history, 1)
 
-    return Flow(released, Step(pair_up, DELAY_CHANGE_SCHEMA, report_schema("id", *BY_CONTENT)))
+    step = Step(pair_up, DELAY_CHANGE_SCHEMA, report_schema(*_PAIRED))
+    return Flow(_released(reports, ticks, lateness_ms, window_ms), step)
 
 
 def stream_ranked_improvements(
@@ -44,13 +70,37 @@ def stream_ranked_improvements(
     window_ms: int = delays.RANKING_WINDOW_MS,
 ) -> Flow:
     """Cuts in delay, best first in each window. A window is released whole, so its ranks are final."""
-    changes = stream_delay_changes(reports, ticks, lateness_ms, window_ms)
 
     def rank(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
-        pairs, last_reports = changes.step.run(batch, carried)
-        return delays.rank_improvements(delays.delay_improvements(pairs), window_ms), last_reports
+        history = carried.unionByName(batch.drop("copies"))
+        improvements = delays.delay_improvements(delays.delay_changes(history))
+        return delays.rank_improvements(improvements, window_ms), _last_reports(history, 1)
+
+    step = Step(rank, RANKED_IMPROVEMENT_SCHEMA, report_schema(*_PAIRED))
+    return Flow(_released(reports, ticks, lateness_ms, window_ms), step)
+
+
+def stream_settled_improvements(
+    reports: DataFrame,
+    ticks: DataFrame | None = None,
+    lateness_ms: int = LATENESS_MS,
+    window_ms: int = delays.RANKING_WINDOW_MS,
+    buffer_size: int = 4,
+) -> Flow:
+    """The cuts in delay that have become the oldest pair of ``buffer_size`` consecutive reports.
+
+    Each vehicle's cuts settle at its own pace, so ranks hold among those of a window that settle together.
+    """
+
+    def settle(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # More copies than fill the buffer would only add changes of zero.
+        repeated = batch.withColumn("copies", F.expr(f"explode(sequence(1L, least(copies, {buffer_size})))"))
+        history = carried.unionByName(repeated.drop("copies"))
+        improvements = delays.delay_improvements(delays.settled_delay_changes(history, buffer_size).drop("seq"))
+        return delays.rank_improvements(improvements, window_ms), _last_reports(history, buffer_size - 1)
 
-    return Flow(changes.rows, Step(rank, RANKED_IMPROVEMENT_SCHEMA, changes.step.carried_schema))
+    step = Step(settle, RANKED_IMPROVEMENT_SCHEMA, report_schema(*_PAIRED))
+    return Flow(_released(reports, ticks, lateness_ms, window_ms), step)
 
 
 def stream_delay_extremes(
@@ -66,10 +116,9 @@ def stream_delay_extremes(
     Only delayed reports move the watermark. A late report still counts in those of its windows
     that are open, which is why reports are not first reduced to panes as in the batch form.
     """
-    delayed = delayed_vehicles(with_known(reports, *by)).select(*by, "lastupdate", "delay")
     return Flow(
-        with_event_time(delayed, lateness_ms, ticks)
-        .groupBy(*by, event_window(size_ms, slide_ms))
+        with_event_time(delayed_vehicles(with_known(reports, *by)), lateness_ms, ticks)
+        .groupBy(*by, event_window(size_ms, slide_ms), MOVED)
         .agg(*delays.delay_range())
         .select(*by, window_bound("start"), window_bound("end"), "min_delay", "max_delay", "elements_len")
     )

@@ -5,11 +5,8 @@ import json
 import pytest
 
 from fleetlens import Box, Until, run_all_tasks, run_task
-from fleetlens.functions.rendering import render_improvements
 from fleetlens.jobs.tasks import task_results
-from fleetlens.operators import delays
 from fleetlens.schema import REPORT_FIELDS
-from fleetlens.sources.feed import parse_feed, scan_feed
 from tests.builders import SECOND, T0, instant, land, report, values
 
 WORLD = Box(-180, 180, -180, 180)
@@ -17,10 +14,11 @@ WORLD = Box(-180, 180, -180, 180)
 
 @pytest.fixture(params=["batch", "stream"])
 def printed(request, spark, tmp_path, capsys):
-    def run(task, reports):
+    def run(task, reports, **options):
         land(tmp_path / "in", reports[1::2])
         land(tmp_path / "in" / "nested", reports[::2])
-        run_task(spark, task, f"{tmp_path}/in", f"{tmp_path}/out", request.param, WORLD, until=Until.DRAINED)
+        folders = (f"{tmp_path}/in", f"{tmp_path}/out")
+        run_task(spark, task, *folders, request.param, WORLD, until=Until.DRAINED, **options)
         return capsys.readouterr().out.splitlines()
 
     return run
@@ -56,11 +54,14 @@ def test_improvements_print_best_first_within_each_window(printed):
     ]
 
 
-def test_a_four_report_buffer_settles_only_the_first_improvement(spark, tmp_path):
-    land(tmp_path, falling_delays())
-    settled = delays.settled_delay_changes(parse_feed(scan_feed(spark, str(tmp_path))))
-    lines = render_improvements(delays.rank_improvements(delays.delay_improvements(settled)))
-    assert [line for _, line in values(lines, "rank", "line")] == [
+def test_every_line_is_printed_in_order_however_many_there_are(spark, printed, tmp_path):
+    lines = printed(3, [report(f"Ž{k}", T0 + 3 * SECOND * i, delay=-k * i) for k in range(1, 31) for i in range(51)])
+    written = values(task_results(spark, 3, f"{tmp_path}/out"), "window_start", "rank", "line")
+    assert lines == [line for *_, line in written] and len(lines) == 1500
+
+
+def test_a_four_report_buffer_settles_only_the_first_improvement(printed):
+    assert printed(3, falling_delays(), buffer_size=4) == [
         f"ID: 300{k} | improvement: {k}.00 | previous Delay: 20.00 | current Delay: {20 - k}.00 | "
         "lastupdate: 2024-12-12 21:46:45"
         for k in (3, 2, 1)

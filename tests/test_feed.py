@@ -1,11 +1,13 @@
 """Decoding and judging raw messages. All messages are made up, and the broken ones broken on purpose."""
 
 import datetime
+import time
 
 import pytest
 
 from fleetlens.schema import REPORT_FIELDS
 from fleetlens.sources import archive, feed
+from fleetlens.streaming import runtime
 from fleetlens.streaming.runtime import Until
 from tests.builders import T0, frame, message, report, values
 
@@ -92,8 +94,7 @@ def test_the_archive_resumes_and_replays_one_date(spark, tmp_path):
     for delivery in (sunday, {"20250310000000000000.json": "x"}, {}):
         for name, text in delivery.items():
             (landing / name).write_text(text)
-        landed = archive.stream_landed_messages(spark, str(landing))
-        archive.archive_feed(landed, stored, f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
+        archive.archive_folder(spark, str(landing), stored, f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
     assert values(archive.read_archive(spark, stored), "received_at", "message") == [
         (datetime.datetime(2025, 3, 9, 2, 30, 0, 1), GOOD),
         (datetime.datetime(2025, 3, 9, 23, 59, 59, 999999), " {"),
@@ -101,3 +102,29 @@ def test_the_archive_resumes_and_replays_one_date(spark, tmp_path):
     ]
     archive.replay_messages(archive.read_archive(spark, stored, datetime.date(2025, 3, 9)), f"{tmp_path}/replay")
     assert values(feed.scan_feed(spark, f"{tmp_path}/replay"), "message") == [" {", GOOD]
+
+
+def test_files_of_zero_bytes_are_archived_once_and_listed_as_empty(spark, tmp_path):
+    landing, stored = tmp_path / "odd name, 100%", f"{tmp_path}/archive"
+    (landing / "nested").mkdir(parents=True)
+    for delivery in ({"20250309000000000001.json": "", "good.json": GOOD}, {"nested/late.json": ""}, {}):
+        for name, text in delivery.items():
+            (landing / name).write_text(text)
+        archive.archive_folder(spark, str(landing), stored, f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
+    archived = values(archive.read_archive(spark, stored), "file_name", "message", "received_at")
+    assert [row[:2] for row in archived] == [("20250309000000000001.json", ""), ("good.json", GOOD), ("late.json", "")]
+    assert archived[0][2] == datetime.datetime(2025, 3, 9, microsecond=1)
+    faults = feed.feed_faults(feed.scan_messages(spark, str(landing)))
+    assert values(faults, "file_name", "reason") == [("20250309000000000001.json", "empty"), ("late.json", "empty")]
+
+
+def test_a_live_archive_finds_an_empty_file_that_lands_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "POLL_INTERVAL", "500 milliseconds")
+    (tmp_path / "in").mkdir()
+    with archive.archive_folder(spark, f"{tmp_path}/in", f"{tmp_path}/archive", f"{tmp_path}/checkpoint") as streams:
+        (tmp_path / "in" / "empty.json").touch()
+        deadline = time.monotonic() + 60
+        while not list(tmp_path.glob("checkpoint/empty-files/[!_]*")) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        streams.queries[0].processAllAvailable()
+    assert values(archive.read_archive(spark, f"{tmp_path}/archive"), "file_name") == ["empty.json"]

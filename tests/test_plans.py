@@ -32,7 +32,7 @@ STATEMENTS = {
     "report_history_merge": "report_history",
     "resume_active_reports_stream": "active_feed_reports",
     "scan_feed": "message_lines",
-    "stream_delay_changes": "distinct_delay_changes",
+    "stream_delay_changes": "delay_changes",
     "stream_delay_extremes": "fleet_delay_extremes",
     "stream_feed": "message_lines",
     "stream_gap_extremes": "report_gap_extremes",
@@ -91,6 +91,7 @@ def test_with_crowded_slices_split(spark, awkward_tables, monkeypatch, name):
         "feed_interruptions",
         "nearest_stop_match",
         "off_route_reports",
+        "report_history_merge",
         "stop_dwell_times",
         "unknown_references",
     ],

@@ -1,6 +1,7 @@
 """Streams across micro-batches: disorder, late reports, restarts and failures."""
 
 import random
+import time
 from bisect import insort
 from collections import defaultdict
 from itertools import pairwise
@@ -9,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlens import MonitorJob, Until, run_all_tasks, run_task, task_results
-from fleetlens.operators.filters import active_vehicles
-from fleetlens.plans import plain_sql
+from fleetlens.operators.filters import active_vehicles, delayed_vehicles
+from fleetlens.plans import live, plain_sql, quality
 from fleetlens.plans.settings import CITY_CENTRE
 from fleetlens.sources import storage
 from fleetlens.sources.tables import read_reports, stream_table
@@ -41,8 +42,8 @@ CITY = awkward_city.tables(seed=2)
 class Feed:
     """A growing table of reports, and a stream over it that is started anew for every delivery."""
 
-    def __init__(self, spark, folder, build, state_on_disk=False):
-        self.spark, self.folder, self.build, self.state_on_disk = spark, folder, build, state_on_disk
+    def __init__(self, spark, folder, build):
+        self.spark, self.folder, self.build = spark, folder, build
         self.table = folder / "position_reports.parquet"
         self.table.mkdir(parents=True)
         self.checkpoint = Checkpoint(spark, f"{folder}/checkpoint")
@@ -55,7 +56,7 @@ class Feed:
         pq.write_table(arrow_table("position_reports", rows), self.table / f"{self.deliveries}.parquet")
         flow = self.build(stream_table(self.spark, str(self.folder), "position_reports"), self.checkpoint.ticks())
         sink = Sink(f"{self.folder}/output")
-        resumable_stream(flow, sink, self.checkpoint, until, state_on_disk=self.state_on_disk, **options)
+        resumable_stream(flow, sink, self.checkpoint, until, **options)
         return read_output(self.spark, flow, sink.path)
 
 
@@ -77,6 +78,7 @@ def crossings(reports, ticks):
 FLOWS = {
     "area_crossings": crossings,
     "bunching_alerts": monitors.bunching_alerts,
+    "delay_changes": lambda reports, ticks: tasks.stream_delay_changes(active_vehicles(reports), ticks),
     "distinct_reports": lambda reports, ticks: monitors.distinct_reports(reports),
     "fleet_pulse": monitors.fleet_pulse,
     "late_delay_extremes": lambda reports, ticks: arrival_order.late_delay_extremes(active_vehicles(reports), ticks),
@@ -94,7 +96,7 @@ def test_disorder_and_restarts_change_nothing(spark, tmp_path, name):
     end_ms = END_OF_TIME_MS
     if name == "silent_vehicle_alerts":
         end_ms = monitors.end_of_silences_ms(read_reports(spark, whole))
-    feed = Feed(spark, tmp_path / "live", FLOWS[name], state_on_disk=name == "service_sessions")
+    feed = Feed(spark, tmp_path / "live", FLOWS[name])
     assert 0 < feed.deliver(deliveries[0]).count() < feed.deliver(deliveries[1]).count()
     output = feed.deliver(deliveries[2], Until.DRAINED, end_ms=end_ms)
     assert_same_table(output.toArrow(), duckdb_over(whole).sql(plain_sql(name)).to_arrow_table())
@@ -138,12 +140,65 @@ def test_a_late_report_counts_only_in_its_open_windows(spark, tmp_path):
 
 @pytest.mark.parametrize(("lateness_ms", "counted"), [(LATENESS_MS, 18), (10 * MINUTE, 36)])
 def test_a_greater_lateness_waits_for_a_straggler(spark, tmp_path, lateness_ms, counted):
-    for time, until in ((T0 + 5 * MINUTE, Until.CAUGHT_UP), (T0, Until.DRAINED)):
-        land(tmp_path / "in", [report("1", time)])
+    for sent, until in ((T0 + 5 * MINUTE, Until.CAUGHT_UP), (T0, Until.DRAINED)):
+        land(tmp_path / "in", [report("1", sent)])
         run_task(spark, 4, f"{tmp_path}/in", f"{tmp_path}/out", "stream", until=until, lateness_ms=lateness_ms)
     assert sum(values(task_results(spark, 4, f"{tmp_path}/out"), "elements_len")) == counted
 
 
+def test_the_missed_windows_of_late_reports_are_what_task_four_lost(spark, medium_tables):
+    delayed = delayed_vehicles(active_vehicles(read_reports(spark, medium_tables), "lastupdate")).count()
+    counted = sum(values(live.late_delay_extremes_stream(spark, medium_tables), "elements_len"))
+    assert sum(values(quality.late_reports(spark, medium_tables), "missed_windows")) == 18 * delayed - counted > 0
+
+
+@pytest.mark.parametrize("name", ["delay_changes", "line_delay_extremes"])
+def test_times_in_nanoseconds_are_kept_and_make_no_other_report_late(spark, tmp_path, name):
+    first = [report("1", T0 * 10**6, delay=5), report("1", (T0 + SECOND) * 10**6, delay=3), report("2", -(2**60))]
+    second = [report("3", T0, delay=2), report("3", T0 + SECOND)]
+    feed = Feed(spark, tmp_path / "live", FLOWS[name])
+    feed.deliver(first)
+    expected = duckdb_over(write_tables(tmp_path, position_reports=first + second)).sql(plain_sql(name))
+    assert_same_table(feed.deliver(second, Until.DRAINED).toArrow(), expected.to_arrow_table())
+
+
+@pytest.mark.parametrize(("max_ahead_ms", "counted"), [(None, 1), (MINUTE, 11)])
+def test_a_distrusted_clock_costs_no_later_report(spark, tmp_path, max_ahead_ms, counted):
+    now = time.time_ns() // 10**6
+    later = [report("2", now + i) for i in range(10)]
+    for delivery, until in (([report("1", now + 365 * DAY)], Until.CAUGHT_UP), (later, Until.DRAINED)):
+        land(tmp_path / "in", delivery)
+        run_task(spark, 4, f"{tmp_path}/in", f"{tmp_path}/out", "stream", until=until, max_ahead_ms=max_ahead_ms)
+    assert sum(values(task_results(spark, 4, f"{tmp_path}/out"), "elements_len")) == 18 * counted
+
+
+def test_a_monitor_judges_clocks_by_the_receive_time(spark, tmp_path):
+    reports = received([report("1", T0 + 365 * DAY), report("2", T0), report("2", T0 + 1)], T0)
+    tables_dir = write_tables(tmp_path, position_reports=reports)
+    job = MonitorJob(spark, "late_delay_extremes", tables_dir, f"{tmp_path}/out", max_ahead_ms=MINUTE)
+    job.run(Until.DRAINED)
+    assert sum(values(job.results(), "elements_len")) == 18 * 3
+
+
+def test_the_state_of_a_replay_does_not_grow_with_the_days(spark, tmp_path):
+    reports = [report("1", T0 + DAY * day + MINUTE * i) for i in range(50) for day in range(5)]
+    tables_dir = write_tables(tmp_path, position_reports=received(reports))
+    job = MonitorJob(spark, "delay_changes", tables_dir, f"{tmp_path}/out")
+    batches = [progress.stateOperators[0] for run in job.replay() for progress in run.queries[0].recentProgress]
+    held = peak = 0
+    for state in batches:
+        peak = max(peak, held + state.numRowsUpdated)
+        held += state.numRowsUpdated - state.numRowsRemoved
+    assert (peak, held, job.results().count()) == (51, 0, 249)
+
+
+def test_a_buffer_carries_over_repeats_and_restarts(spark, tmp_path):
+    feed = Feed(spark, tmp_path, tasks.stream_settled_improvements)
+    reports = [report("1", T0 + MINUTE * i, delay=20 - i * i) for i in range(5)]
+    assert feed.deliver(reports[:3]).isEmpty()
+    assert values(feed.deliver([reports[3], reports[4], reports[4]], Until.DRAINED), "improvement") == [1, 3, 5]
+
+
 def test_a_silent_vehicle_is_released_by_others_and_a_closed_window_stays_closed(spark, tmp_path):
     feed = Feed(spark, tmp_path, tasks.stream_ranked_improvements)
     assert feed.deliver([report("1", T0, delay=5), report("1", T0 + SECOND, delay=3)]).isEmpty()
