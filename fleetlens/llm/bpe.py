@@ -61,7 +61,7 @@ class BacktrackingEncoder:
                 dead_ends.add(position)
                 withdrawn = tokens.pop()
                 position, candidate = position - len(withdrawn), self._next_shorter[withdrawn]
-            elif position + len(candidate) in dead_ends or (tokens and not self._compatible[tokens[-1], candidate]):
+            elif position + len(candidate) in dead_ends or not self._compatible[*tokens[-1:], candidate]:
                 candidate = self._next_shorter[candidate]
             else:
                 tokens.append(candidate)
@@ -72,8 +72,8 @@ class BacktrackingEncoder:
     def _longest_proper_prefix(self, token: str) -> str | None:
         return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), None)
 
-    def _survive_merging(self, tokens: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and then leftmost first, gives these two."""
+    def _survive_merging(self, tokens: tuple[str, ...]) -> bool:
+        """Whether merging the bytes of two tokens, or of a piece's first, by lowest rank gives just those back."""
         rank_of, never = self._ranks.get, math.inf
         parts = list("".join(tokens))
         ranks = [rank_of(first + second, never) for first, second in pairwise(parts)]
