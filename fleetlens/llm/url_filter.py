@@ -89,13 +89,13 @@ class UrlClassifier:
     def block_probability(self, buckets: Column) -> Column:
         """How likely it is that the URL with these buckets should be blocked."""
         weights = F.from_json(F.lit(json.dumps(self.weights.round(6).tolist())), "array<double>")
-        # Summing and counting in one fold computes the buckets only once.
-        margin = F.aggregate(
-            buckets,
-            F.array(F.lit(0.0), F.lit(0.0)).cast("array<double>"),
-            lambda so_far, bucket: F.array(so_far[0] + F.get(weights, bucket), so_far[1] + 1),
-            lambda totals: totals[0] / F.sqrt(F.greatest(totals[1], F.lit(1.0))),
-        )
+
+        def dot(all_weights: Column, own: Column) -> Column:
+            total = F.aggregate(own, F.lit(0.0), lambda so_far, bucket: so_far + F.get(all_weights, bucket))
+            return total / F.sqrt(F.greatest(F.size(own), F.lit(1)))
+
+        # As arguments of a lambda, the weights and the buckets are evaluated once however often they are used.
+        margin = F.zip_with(F.array(weights), F.array(buckets), dot)[0]
         return 1 / (1 + F.exp(-self.bias - margin))
 
 
