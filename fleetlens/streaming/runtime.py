@@ -137,7 +137,9 @@ class Streams:
             self._draining.append(checkpoint)
         trigger = {"processingTime": POLL_INTERVAL} if until == Until.STOPPED else {"availableNow": True}
         writer = _writer(flow, sink, checkpoint).option("checkpointLocation", f"{checkpoint.path}/progress")
-        with _defaults(spark, flow.settings | _STATE_ON_DISK):
+        # Every state partition writes files in every micro-batch, so by default there is just one per core.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _defaults(spark, flow.settings | _STATE_ON_DISK | partitions):
             self.queries.append(writer.trigger(**trigger).start())
 
     def repeat(self, spark: SparkSession, action: Callable[[], None]) -> None:
