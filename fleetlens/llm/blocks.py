@@ -12,8 +12,9 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,14 @@ from fleetlens.sources.storage import own_folder, without_lasting_shuffles
 
 send_with_tasks(__name__)
 
-BLOCK_TEXT_BYTES = 8 * 2**20
+BLOCK_TEXT_BYTES = 6 * 2**20
 RECORDS_PER_SHARD = 1_000_000
 
 # No block is split into more parcels than this at once, or they would be too small to compress.
 FAN_OUT = 1024
 
-_STORED = "block bigint, content binary, figures array<bigint>"
+_PARCEL = "block bigint, content binary"
+_STORED = f"{_PARCEL}, figures array<bigint>"
 
 Arrays = dict[str, np.ndarray]
 Figures = Callable[[Arrays], Iterable[int]]
@@ -118,7 +120,7 @@ def _parcels(records: Arrays, addresses: np.ndarray) -> Iterator[pa.RecordBatch]
         records, addresses = take(records, order), addresses[order]
         starts = run_starts(addresses)
         parcels = [pack(take(records, slice(*span))) for span in pairwise([*starts, len(order)])]
-        yield pa.record_batch({"block": addresses[starts].astype(np.int64), "parcel": parcels})
+        yield pa.record_batch({"block": addresses[starts].astype(np.int64), "content": parcels})
 
 
 def _unpack_parcels(parcels: list[bytes]) -> Arrays:
@@ -207,21 +209,24 @@ class Blocks:
         while width < count:
             hops.append(partial(_relay_address, width=width, senders=self.count))
             width *= fan_out
-        first_hop, *later_hops = *hops, lambda records: records["to"]
+        first_hop, *later_hops = *hops, itemgetter("to")
 
         def post(block: int, arrays: Arrays) -> Iterator[pa.RecordBatch]:
             to = destination_of(arrays)
             records = arrays | {"to": to, "origin": np.full(len(to), block)}
             return _parcels(records, first_hop(records))
 
-        blocks = self._regroup(post, count)
+        blocks = _gathered(self.to_frame(post, _PARCEL), count)
         for hop in later_hops:
-            blocks = blocks._regroup(lambda _, records, hop=hop: _parcels(records, hop(records)), count)
+            relayed = blocks.to_frame(lambda _, records, hop=hop: _parcels(records, hop(records)), _PARCEL)
+            blocks = _gathered(relayed, count)
         return blocks
 
-    def _regroup(self, post: Callable[[int, Arrays], Iterable[pa.RecordBatch]], count: int) -> "Blocks":
-        parcels = self.to_frame(post, "block bigint, parcel binary").repartition("block")
-        return Blocks(parcels.groupBy("block").agg(F.collect_list("parcel").alias("content")), count, _unpack_parcels)
+
+def _gathered(parcels: DataFrame, count: int) -> Blocks:
+    """One block of all parcels with its number. They cannot be combined before the shuffle, so that is not tried."""
+    by_block = parcels.repartition("block").groupBy("block")
+    return Blocks(by_block.agg(F.collect_list("content").alias("content")), count, _unpack_parcels)
 
 
 def shards_for(records: int, records_per_shard: int = RECORDS_PER_SHARD) -> int:
@@ -262,13 +267,13 @@ class KeyedTable:
     shard_of: ShardOf = by_first_key
 
     @classmethod
-    def reduce(
+    def reduced(
         cls, records: Blocks, keys: Sequence[str], shards: int, shard_of: ShardOf = by_first_key, **reducers: np.ufunc
     ) -> "KeyedTable":
         """Reduce the named arrays by key, first within each block. Any others must depend on the key alone."""
-        reduce = partial(_reduce_by_key, keys=keys, reducers=reducers)
-        dealt = records.map(reduce).send(lambda block: shard_of([block[name] for name in keys], shards), shards)
-        return cls(dealt.map(reduce), keys, shard_of)
+        by_key = partial(_reduce_by_key, keys=keys, reducers=reducers)
+        dealt = records.map(by_key).send(lambda block: shard_of([block[name] for name in keys], shards), shards)
+        return cls(dealt.map(by_key), keys, shard_of)
 
     def map(self, change: Callable[[Arrays], Arrays]) -> "KeyedTable":
         """Change or filter the records of each shard, but not their keys."""
@@ -285,17 +290,15 @@ class KeyedTable:
         keys_of: Callable[[Arrays], Keys],
         fields: dict[str, type],
         use: Callable[[Arrays, Arrays], Arrays],
+        waves: int = 1,
     ) -> Iterator[Blocks]:
         """The blocks that ``use`` makes of each block and the ``fields`` for its keys, zero for an unknown key.
 
-        Only distinct keys go to the shards and only values come back. ``blocks`` is read twice, so it must
-        derive from stored blocks. The answers are kept until the ``with`` block ends.
+        Only distinct keys go to the shards and only values come back. ``blocks`` is read again for that, so it
+        must derive from stored blocks. The answers are kept until the ``with`` block ends. Asking the shards in
+        several ``waves`` divides the room that the shuffles need by as much.
         """
-        keys, shard_of, shards = self.keys, self.shard_of, self.shards.count
-
-        def distinct_keys(block: Arrays) -> Arrays:
-            wanted = keys_of(block)
-            return take(dict(zip(keys, wanted)), group_rows(wanted).representatives())
+        shard_of, shards = self.shard_of, self.shards.count
 
         def hand_out(block: Arrays, answers: Arrays | None) -> Arrays:
             if answers is None:
@@ -309,8 +312,24 @@ class KeyedTable:
             answer_of[np.argsort(asked_at, kind="stable")] = np.argsort(answers["origin"], kind="stable")
             return use(block, take({name: answers[name] for name in fields}, answer_of[groups.of_rows()]))
 
-        questions = blocks.map(distinct_keys).send(lambda asked: shard_of([asked[key] for key in keys], shards), shards)
-        answers = questions.combine(self.shards, partial(_answer, keys=keys, fields=fields))
         with own_folder(blocks.rows.sparkSession, "answers") as folder:
-            returned = answers.send(lambda answered: answered["origin"], blocks.count).store(f"{folder}/answers")
-            yield blocks.combine(returned, hand_out)
+            asked = (self._ask(blocks, keys_of, fields, wave, waves).store(f"{folder}/{wave}") for wave in range(waves))
+            parcels = reduce(DataFrame.union, (answers.rows for answers in asked))
+            yield blocks.combine(_gathered(parcels, blocks.count), hand_out)
+
+    def _ask(
+        self, blocks: Blocks, keys_of: Callable[[Arrays], Keys], fields: dict[str, type], wave: int, waves: int
+    ) -> Blocks:
+        """What the shards of one wave answer, by the block that asked."""
+        keys, shard_of, shards = self.keys, self.shard_of, self.shards.count
+
+        def questions(block: Arrays) -> Arrays:
+            wanted = keys_of(block)
+            to = shard_of(wanted, shards)
+            records = take(dict(zip(keys, wanted)) | {"to": to}, np.flatnonzero(to % waves == wave))
+            return take(records, group_rows(records[key] for key in keys).representatives())
+
+        own_shards = replace(self.shards, rows=self.shards.rows.where(F.col("block") % waves == wave))
+        asked = blocks.map(questions).send(itemgetter("to"), shards)
+        answered = asked.combine(own_shards, partial(_answer, keys=keys, fields=fields))
+        return answered.send(itemgetter("origin"), blocks.count)

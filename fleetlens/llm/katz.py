@@ -54,6 +54,9 @@ UNIT = 2**16
 # frequent successors would leave nothing for the others, and one word could make a text impossible.
 _LEAST_DISCOUNT = UNIT // 100
 
+# Every token asks at the top order, whose table is also the largest. At once, that would set the peak on disk.
+_TOP_ORDER_WAVES = 2
+
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double, perplexity double"
@@ -150,7 +153,7 @@ def _learn_vocabulary(texts: Blocks, path: str) -> tuple[KeyedTable, TrainingSiz
         rank = np.argsort(np.argsort(-shard["count"], kind="stable"))
         return shard | {"id": END + 1 + rank * shards + (scramble(shard["hash"]) % shards).astype(np.int64)}
 
-    words = KeyedTable.reduce(texts.map(count), ["hash"], shards, count=np.add).map(number)
+    words = KeyedTable.reduced(texts.map(count), ["hash"], shards, count=np.add).map(number)
     vocabulary = words.store(path, lambda shard: [shard["count"].sum(), len(shard["count"])])
     return vocabulary, TrainingSize(documents, *vocabulary.shards.totals(2))
 
@@ -196,7 +199,7 @@ def _count_ngrams(training: Blocks, order: int, shorter: KeyedTable | None, shar
         return take(records, within_a_text)
 
     def store(records: Blocks) -> KeyedTable:
-        sums = KeyedTable.reduce(records, _key_names(order), shards, _shard_of_ngrams, count=np.add)
+        sums = KeyedTable.reduced(records, _key_names(order), shards, _shard_of_ngrams, count=np.add)
         return sums.store(path, _counts_of_counts)
 
     if shorter is None:
@@ -227,7 +230,7 @@ def _with_backoff_weights(contexts: KeyedTable, successors: KeyedTable, discount
         return {name: shard[name] for name in (*keys, "count", "context_count")} | {"backoff": backoff}
 
     records = successors.shards.map(masses)
-    sums = KeyedTable.reduce(records, keys, contexts.shards.count, contexts.shard_of, freed=np.add, covered=np.add)
+    sums = KeyedTable.reduced(records, keys, contexts.shards.count, contexts.shard_of, freed=np.add, covered=np.add)
     return replace(contexts, shards=contexts.shards.combine(sums.shards, weigh))
 
 
@@ -319,7 +322,8 @@ class KatzModel:
         for order in range(len(self.tables), 0, -1):
             level = _Level(order, order == len(self.tables), self.discounts[order - 1], self.unknown_score)
             fields = {"count": int, "context_count": int} | ({} if level.is_top else {"backoff": float})
-            with self.tables[order - 1].look_up(state, level.keys, fields, level.settle) as settled:
+            waves = _TOP_ORDER_WAVES if level.is_top else 1
+            with self.tables[order - 1].look_up(state, level.keys, fields, level.settle, waves) as settled:
                 state = settled.store(f"{scratch}/after-order-{order}")
         return materialize(state.to_frame(partial(_score_rows, train_tokens=self.size.tokens), _SCORES))
 

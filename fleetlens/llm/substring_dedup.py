@@ -250,7 +250,7 @@ def _repeated_spans(texts: Blocks, length: int, part_size: int, folder: str) ->
     schema = from_arrow_schema(_PASSAGE)
     blocks = texts.map(partial(_with_passages, length=length))
     shards = shards_for(3 * texts.totals(1)[0] // length)
-    anchors = KeyedTable.reduce(blocks.map(_occurrences), ["anchor"], shards, total=np.add, home=np.minimum)
+    anchors = KeyedTable.reduced(blocks.map(_occurrences), ["anchor"], shards, total=np.add, home=np.minimum)
     routes = anchors.map(partial(_routes, part_size=part_size)).store(f"{folder}/routes")
     with routes.look_up(blocks, lambda block: [block["anchor"]], {"key": int, "parts": int}, or_) as routed:
         rounds = [play_round(routed.to_frame(_shared_pieces, schema))]
