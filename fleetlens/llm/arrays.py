@@ -35,7 +35,10 @@ class PerWorker:
 
 
 class Memo(dict):
-    """The results of a function by its argument. Long arguments are not kept, and a full memo starts afresh."""
+    """The results of a function by its argument. Long arguments are not kept.
+
+    A full memo forgets its newer half, since frequent arguments tend to be met early.
+    """
 
     def __init__(self, compute: Callable, entries: int = 2**19, longest: int = 64) -> None:
         self._compute, self._entries, self._longest = compute, entries, longest
@@ -43,7 +46,8 @@ class Memo(dict):
     def __missing__(self, argument: Sequence):
         result = self._compute(argument)
         if len(self) >= self._entries:
-            self.clear()
+            for _ in range(self._entries - self._entries // 2):
+                self.popitem()
         if len(argument) <= self._longest:
             self[argument] = result
         return result

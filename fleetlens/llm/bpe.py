@@ -11,6 +11,7 @@ Neither direction shuffles. Only the vocabulary is broadcast.
 
 import math
 from array import array
+from collections.abc import Iterator
 from itertools import pairwise
 
 import ahocorasick
@@ -21,13 +22,32 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import Memo, PerWorker, list_array, slice_by_slice
-from fleetlens.llm.corpus import text_or_empty
+from fleetlens.llm.arrays import Memo, PerWorker, list_array, offsets_of, slice_by_slice, struct_array, sums_by_length
+from fleetlens.llm.corpus import text_or_empty, with_fields
 from fleetlens.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
 from fleetlens.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+# The first bytes, in UTF-8, of the white space characters beyond ASCII.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+
+
+def _certain_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ``offsets`` of texts in ``data``, and where two bytes show that the usual pattern starts a piece.
+
+    It does at a space that a visible character follows, and at an ASCII character that ends a run of letters.
+    """
+    visible = data > ord(" ")
+    for lead in _WIDE_SPACE_LEADS:
+        visible &= data != lead
+    letter = (data | 0x20) - ord("a") < 26
+    borders = np.zeros(len(data) + 1, bool)
+    borders[offsets] = True
+    borders[:-2] |= (data[:-1] == ord(" ")) & visible[1:] & ~borders[1:-1]
+    borders[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    return np.flatnonzero(borders)
+
 
 class BacktrackingEncoder:
     """Encodes texts by a table of merge ranks. Bytes are held as Latin-1 strings, which the automaton needs."""
@@ -35,6 +55,7 @@ class BacktrackingEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
+        self._has_usual_pattern = pattern == SPLIT_PATTERN
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
             self._automaton.add_word(token, token)
@@ -43,37 +64,52 @@ class BacktrackingEncoder:
         self._compatible = Memo(self._survive_merging)
         self._pieces = Memo(self._encode_piece)
 
-    def encode(self, text: str) -> bytes:
-        """The token ids of a text, as packed 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of binary texts, none of them null.
+
+        The texts are first cut where a piece is certain to start, so the pattern sees each distinct stretch once.
+        """
+        data, offsets = b"".join(texts.to_pylist()), offsets_of(pc.binary_length(texts).to_numpy())
+        cuts = _certain_borders(np.frombuffer(data, np.uint8), offsets) if self._has_usual_pattern else offsets
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        split, piece_ids = self._split, self._pieces.__getitem__
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        packed = [b"".join(map(piece_ids, split(stretch.decode(errors="surrogateescape")))) for stretch in distinct]
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ids = list_array(np.frombuffer(b"".join(packed), np.int32), lengths).take(stretches.indices)
+        per_text = sums_by_length(ids.value_lengths().to_numpy(), np.diff(np.searchsorted(cuts, offsets)))
+        return list_array(ids.flatten(), per_text)
 
     def _encode_piece(self, piece: str) -> bytes:
+        """The token ids of one match of the pattern, as packed 32-bit integers."""
         data = piece.encode(errors="surrogateescape").decode("latin-1")
         tokens = [data] if data in self._ranks else self._backtrack(data)
         return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
     def _backtrack(self, data: str) -> list[str]:
+        compatible, next_shorter = self._compatible, self._next_shorter
         # Matches arrive in the order of their ends, so the last one seen for a start is its longest.
         longest = {end + 1 - len(token): token for end, token in self._automaton.iter(data)}
-        tokens, dead_ends, position, candidate = [], set(), 0, longest[0]
+        tokens, dead_ends, position, candidate = [""], set(), 0, longest[0]
         while position < len(data):
             if candidate is None:
                 dead_ends.add(position)
                 withdrawn = tokens.pop()
-                position, candidate = position - len(withdrawn), self._next_shorter[withdrawn]
-            elif position + len(candidate) in dead_ends or not self._compatible[*tokens[-1:], candidate]:
-                candidate = self._next_shorter[candidate]
+                position, candidate = position - len(withdrawn), next_shorter[withdrawn]
+            elif position + len(candidate) in dead_ends or not compatible[tokens[-1], candidate]:
+                candidate = next_shorter[candidate]
             else:
                 tokens.append(candidate)
                 position += len(candidate)
                 candidate = longest.get(position)
-        return tokens
+        return tokens[1:]
 
     def _longest_proper_prefix(self, token: str) -> str | None:
         return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), None)
 
-    def _survive_merging(self, tokens: tuple[str, ...]) -> bool:
-        """Whether merging the bytes of two tokens, or of a piece's first, by lowest rank gives just those back."""
+    def _survive_merging(self, tokens: tuple[str, str]) -> bool:
+        """Whether merging the bytes of two tokens gives just those back. An empty token precedes a piece's first."""
         rank_of, never = self._ranks.get, math.inf
         parts = list("".join(tokens))
         ranks = [rank_of(first + second, never) for first, second in pairwise(parts)]
@@ -83,7 +119,7 @@ class BacktrackingEncoder:
             del ranks[at]
             for pair in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[pair] = rank_of(parts[pair] + parts[pair + 1], never)
-        return tuple(parts) == tokens
+        return parts == [token for token in tokens if token]
 
 
 def _read_ranks(path: str) -> dict[bytes, int]:
@@ -93,6 +129,20 @@ def _read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+def _token_table(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id, null for an id that is not in use."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+
+
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    pieces = tokens.take(pc.if_else(in_range, ids, None))
+    joined = pc.binary_join(list_array(pieces, lists.value_lengths().fill_null(0).to_numpy()), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``: the tokens of ``text``, each match of ``pattern`` encoded by itself.
 
@@ -100,14 +150,9 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PAT
     """
     encoder = PerWorker(documents.sparkSession, BacktrackingEncoder, _read_ranks(ranks_path), pattern)
 
-    def encode_slice(texts: pa.Array) -> pa.Array:
-        encode = encoder.get().encode
-        encoded = [np.frombuffer(encode(text.decode(errors="surrogateescape")), np.int32) for text in texts.to_pylist()]
-        return list_array(np.concatenate(encoded), [len(ids) for ids in encoded])
-
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        return slice_by_slice(encode_slice, texts)
+        return slice_by_slice(encoder.get().encode, texts)
 
     return documents.withColumn("token_ids", bpe_encode(text_or_empty().cast("binary")))
 
@@ -117,16 +162,27 @@ def decode_tokens(rows: DataFrame, ranks_path: str) -> DataFrame:
 
     It is null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    by_rank = {rank: token for token, rank in _read_ranks(ranks_path).items()}
-    table = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
-    tokens = rows.sparkSession.sparkContext.broadcast(table)
+    tokens = PerWorker(rows.sparkSession, _token_table, _read_ranks(ranks_path))
 
+    # Spark chains functions of one kind, and would then encode a text once for its ids and again for this.
     @F.arrow_udf("binary")
-    def bpe_decode(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens.value)))
-        pieces = tokens.value.take(pc.if_else(in_range, ids, None))
-        joined = pc.binary_join(list_array(pieces, lists.value_lengths().fill_null(0).to_numpy()), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+    def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_decode(lists, tokens.get()) for lists in batches)
 
     return rows.withColumn("decoded", bpe_decode("token_ids"))
+
+
+def encode_and_decode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, without sending the ids to a second Python worker."""
+    spark, ranks = documents.sparkSession, _read_ranks(ranks_path)
+    encoder, tokens = PerWorker(spark, BacktrackingEncoder, ranks, pattern), PerWorker(spark, _token_table, ranks)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encoder.get().encode(texts)
+        return struct_array({"token_ids": ids, "decoded": _decode(ids, tokens.get())})
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def bpe_encode_and_decode(texts: pa.Array) -> pa.Array:
+        return slice_by_slice(both_ways, texts)
+
+    return with_fields(documents, bpe_encode_and_decode(text_or_empty().cast("binary")))

@@ -46,9 +46,8 @@ def toxicity_model(documents: DataFrame, tables_dir: str) -> toxicity.ToxicityMo
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes that came back."""
-    ranks = vocabulary_path(BYTE_BPE_FILE)
-    encoded = bpe.encode_texts(read_corpus(spark, tables_dir, "documents"), ranks)
-    return bpe.decode_tokens(encoded, ranks).select(
+    documents = read_corpus(spark, tables_dir, "documents")
+    return bpe.encode_and_decode(documents, vocabulary_path(BYTE_BPE_FILE)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),

@@ -38,7 +38,7 @@ def test_equal_rows_and_no_others_share_a_group(rows):
 def test_a_memo_stays_bounded():
     memo = Memo(str.upper, entries=3, longest=2)
     assert [memo[word] for word in ("a", "b", "long", "c", "d", "a")] == ["A", "B", "LONG", "C", "D", "A"]
-    assert set(memo) == {"d", "a"}
+    assert list(memo) == ["a", "d"]
 
 
 @pytest.mark.parametrize("fan_out", [3, 1024])

@@ -3,9 +3,11 @@
 import base64
 import hashlib
 import random
+from itertools import combinations, product
 
-import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,10 +28,14 @@ def encoders(path):
     return encoders_for(parse_ranks(read_vocabulary(path)))
 
 
-def encoders_for(ranks):
-    ours = bpe.BacktrackingEncoder(ranks)
-    theirs = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.frombuffer(ours.encode(text), np.int32).tolist(), theirs.encode_ordinary
+def encoders_for(ranks, pattern=SPLIT_PATTERN):
+    ours = bpe.BacktrackingEncoder(ranks, pattern)
+    theirs = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: ours.encode(pa.array([text.encode()]))[0].as_py(), theirs.encode_ordinary
+
+
+def in_two_steps(frame, path):
+    return bpe.decode_tokens(bpe.encode_texts(frame, path), path)
 
 
 @settings(deadline=None, max_examples=300)
@@ -54,14 +60,28 @@ def test_any_ranks_even_with_tokens_that_no_merge_reaches(tokens, text):
     assert ours(text) == theirs(text)
 
 
-def test_odd_rows_round_trip_without_a_shuffle(spark, path, encoders):
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"(?s).{1,3}"])
+def test_cutting_texts_beforehand_moves_no_border_between_pieces(pattern):
+    spaces = regex.findall(r"\s", "".join(map(chr, range(0x3001))))
+    texts = ["".join(text) for size in range(5) for text in product("sZé1'.[ \n\u2003—", repeat=size)]
+    texts += [f"a{first}{second}{first}b" for space in spaces for first, second in ((" ", space), (space, " "))]
+    # Every possible piece is a token of its own, so the ids show where the borders are.
+    pieces = {text[start:end].encode() for text in texts for start, end in combinations(range(len(text) + 1), 2)}
+    ranks = {token: rank for rank, token in enumerate(sorted(pieces | {bytes([byte]) for byte in range(256)}))}
+    found = bpe.BacktrackingEncoder(ranks, pattern).encode(pa.array(texts).cast(pa.binary())).to_pylist()
+    assert found == [[ranks[piece.encode()] for piece in regex.findall(pattern, text)] for text in texts]
+
+
+@pytest.mark.parametrize("round_trip", [bpe.encode_and_decode, in_two_steps])
+def test_odd_rows_round_trip_with_one_encoding_and_no_shuffle(spark, path, encoders, round_trip):
     rows = [*enumerate(ODD_TEXTS), (None, "long " * 100_000), (3, "one")]
     frame = with_clashes(documents(spark, rows), "token_ids", "DECODED", "other")
-    result = bpe.decode_tokens(bpe.encode_texts(frame, path), path)
+    result = round_trip(frame, path)
     expected = [(doc_id, encoders[1](text or ""), (text or "").encode(), "mine") for doc_id, text in rows]
     assert rows_of(result, "doc_id", "token_ids", "decoded", "other") == in_order(expected)
     assert "Exchange" not in physical_plan(result)
-    assert bpe.decode_tokens(bpe.encode_texts(documents(spark, []), path), path).collect() == []
+    assert physical_plan(result).count("bpe_encode") == 1
+    assert round_trip(documents(spark, []), path).collect() == []
 
 
 def test_ids_outside_the_vocabulary_decode_to_null(spark, path):
