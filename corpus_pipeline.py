@@ -36,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and record in ``round_trips`` that they decode to it."""
-    ranks = vocabulary_path(BYTE_BPE_FILE)
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.encode_and_decode(docs, vocabulary_path(BYTE_BPE_FILE))
     round_trips = F.expr("decoded = cast(coalesce(text, '') AS binary) AS round_trips")
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return decoded.select("doc_id", "lang", "source", n_tokens, "token_ids", round_trips)
