@@ -126,9 +126,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit integers in which every bit depends on all others."""
     # The multipliers and shifts of SplitMix64's finaliser.
     mixed = values.astype(np.uint64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    mixed ^= mixed >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 class Groups(NamedTuple):

@@ -43,6 +43,11 @@ Keys = list[np.ndarray]
 ShardOf = Callable[[Keys, int], np.ndarray]
 
 
+def _holding(width: int) -> type:
+    """The narrowest unsigned type of at least ``width`` bytes. The narrower, the more values one instruction takes."""
+    return np.uint8 if width <= 1 else np.uint16 if width == 2 else np.uint32 if width <= 4 else np.uint64
+
+
 def pack(arrays: Arrays) -> bytes:
     """Compress named one-dimensional arrays.
 
@@ -56,11 +61,16 @@ def pack(arrays: Arrays) -> bytes:
             planes.append(values.view(np.uint8))
             continue
         wide = (values if values.itemsize == 8 else values.astype(np.int64)).view("<u8")
-        base, rising = wide.min(initial=2**64 - 1), bool((wide[1:] >= wide[:-1]).all())
-        small = np.diff(wide, prepend=base) if rising else wide - base
+        rising = len(wide) > 0 and not np.count_nonzero(wide[1:] < wide[:-1])
+        base = wide[0] if rising else wide.min(initial=2**64 - 1)
+        if rising and wide[-1] == base:
+            layout[name] = (values.dtype.str, len(values), 0, int(base), False)
+            continue
+        small = wide - (np.concatenate([wide[:1], wide[:-1]]) if rising else base)
         width = (int(small.max(initial=0)).bit_length() + 7) // 8
         layout[name] = (values.dtype.str, len(values), width, int(base), rising)
-        planes += [small.view(np.uint8)[byte::8].copy() for byte in range(width)]
+        small = small.astype(_holding(width), copy=False)
+        planes += [(small >> 8 * byte).astype(np.uint8, copy=False) for byte in range(width)]
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, planes)))
     parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([json.dumps(layout).encode(), b"\n", *parts, stream.flush()])
@@ -75,11 +85,13 @@ def unpack(packed: bytes) -> Arrays:
         if kind.itemsize == 1:
             arrays[name] = planes[0].view(kind)
             continue
-        wide = np.zeros(length, "<u8")
-        for byte, plane in enumerate(planes):
-            wide.view(np.uint8)[byte::8] = plane
-        if rising and width:
-            np.cumsum(wide, out=wide)
+        small = planes[-1].astype(_holding(width)) if width else np.zeros(length, np.uint64)
+        for plane in planes[-2::-1]:
+            small <<= 8
+            small |= plane
+        wide = small.astype(np.uint64, copy=False)
+        if rising:
+            wide.cumsum(out=wide)
         wide += np.uint64(base)
         arrays[name] = wide.view(kind) if kind.itemsize == 8 else wide.astype(kind)
     return arrays
@@ -116,10 +128,11 @@ def _write(rows: DataFrame, path: str) -> None:
 
 def _parcels(records: Arrays, addresses: np.ndarray) -> Iterator[pa.RecordBatch]:
     if len(addresses):
-        order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
+        addresses = addresses.astype(np.min_scalar_type(addresses.max()))
+        order = np.argsort(addresses, kind="stable")
         records, addresses = take(records, order), addresses[order]
         starts = run_starts(addresses)
-        parcels = [pack(take(records, slice(*span))) for span in pairwise([*starts, len(order)])]
+        parcels = [pack(take(records, slice(*span))) for span in pairwise([*starts.tolist(), len(order)])]
         yield pa.record_batch({"block": addresses[starts].astype(np.int64), "content": parcels})
 
 

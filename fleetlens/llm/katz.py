@@ -159,17 +159,25 @@ def _learn_vocabulary(texts: Blocks, path: str) -> tuple[KeyedTable, TrainingSiz
 
 
 def _encode(texts: Blocks, vocabulary: KeyedTable, size: TrainingSize, path: str) -> Blocks:
-    """Replace words by ``tokens``, and take each document's add-one-half unigram score on the way."""
+    """Give each token its ``entry`` among the block's word ``ids`` and their training ``counts``.
+
+    Each document's add-one-half unigram score is taken on the way.
+    """
     smoothed_total = size.tokens + 0.5 * (size.distinct_words + (size.documents > 0) + 1)
 
     def encode(block: Arrays, found: Arrays) -> Arrays:
         ends, n_tokens = np.cumsum(block["n_words"]), block["n_words"] + 1
-        counts = np.insert(found["count"][block["words"]], ends, size.documents)
+        ids, first, entry_of = np.unique(np.append(found["id"], END), return_index=True, return_inverse=True)
+        entry_counts = np.append(found["count"], size.documents)[first]
+        entries = np.insert(entry_of[block["words"]], ends, entry_of[-1])
+        counts = entry_counts[entries]
         return {name: block[name] for name in ("doc_id", "no_id", "training")} | {
             "n_tokens": n_tokens,
             "n_known": sums_by_length(counts > 0, n_tokens),
             "base_score": np.add.reduceat(np.log10((counts + 0.5) / smoothed_total), np.cumsum(n_tokens) - n_tokens),
-            "tokens": np.insert(found["id"][block["words"]], ends, END),
+            "entry": entries,
+            "ids": ids,
+            "counts": entry_counts,
         }
 
     with vocabulary.look_up(texts, lambda block: [block["hashes"]], {"id": int, "count": int}, encode) as encoded:
@@ -178,22 +186,31 @@ def _encode(texts: Blocks, vocabulary: KeyedTable, size: TrainingSize, path: str
 
 def _ngrams(block: Arrays, order: int) -> Keys:
     """The n-gram that ends at each token. The last text's end token wraps around, to precede the first text."""
-    return [np.roll(block["tokens"], back) for back in reversed(range(order))]
+    tokens = block["ids"][block["entry"]]
+    return [np.roll(tokens, back) for back in reversed(range(order))]
 
 
 def _training_tokens(block: Arrays) -> Arrays:
-    return {"tokens": block["tokens"][np.repeat(block["training"], block["n_tokens"])]}
+    learned = block["entry"][np.repeat(block["training"], block["n_tokens"])]
+    return {"entry": learned, "ids": block["ids"], "counts": block["counts"]}
+
+
+def _unigrams(block: Arrays) -> Arrays:
+    counts = np.bincount(block["entry"], minlength=len(block["ids"]))
+    return take({"word_1": block["ids"], "count": counts}, counts > 0)
 
 
 def _count_ngrams(training: Blocks, order: int, shorter: KeyedTable | None, shards: int, path: str) -> KeyedTable:
-    """Each n-gram's ``count``; above order 1 also its ``context_count`` and ``suffix_count``, from ``shorter``."""
+    """Each n-gram's ``count``; above order 1 also its ``context_count`` and ``suffix_count``.
+
+    The blocks know those of bigrams themselves. For longer n-grams they are looked up in ``shorter``.
+    """
 
-    def occurrences(block: Arrays, found: Arrays | None = None) -> Arrays:
+    def occurrences(block: Arrays, found: Arrays) -> Arrays:
         words = _ngrams(block, order)
-        records = dict(zip(_key_names(order), words)) | {"count": np.ones_like(block["tokens"])}
-        if found is not None:
-            records |= {"context_count": np.roll(found["count"], 1), "suffix_count": found["count"]}
-        within_a_text = np.ones(len(block["tokens"]), bool)
+        records = dict(zip(_key_names(order), words)) | {"count": np.ones_like(words[0])}
+        records |= {"context_count": np.roll(found["count"], 1), "suffix_count": found["count"]}
+        within_a_text = np.ones(len(words[0]), bool)
         for inner in words[1:-1]:
             within_a_text &= inner != END
         return take(records, within_a_text)
@@ -202,8 +219,10 @@ def _count_ngrams(training: Blocks, order: int, shorter: KeyedTable | None, shar
         sums = KeyedTable.reduced(records, _key_names(order), shards, _shard_of_ngrams, count=np.add)
         return sums.store(path, _counts_of_counts)
 
-    if shorter is None:
-        return store(training.map(occurrences))
+    if order == 1:
+        return store(training.map(_unigrams))
+    if order == 2:
+        return store(training.map(lambda block: occurrences(block, {"count": block["counts"][block["entry"]]})))
     with shorter.look_up(training, partial(_ngrams, order=order - 1), {"count": int}, occurrences) as seen:
         return store(seen)
 
@@ -235,7 +254,9 @@ def _with_backoff_weights(contexts: KeyedTable, successors: KeyedTable, discount
 
 
 def _all_pending(block: Arrays) -> Arrays:
-    return block | {"pending": np.arange(len(block["tokens"])), "score": np.zeros(len(block["n_tokens"]))}
+    tokens = block["ids"][block["entry"]]
+    texts = {name: values for name, values in block.items() if name not in ("entry", "ids", "counts")}
+    return texts | {"tokens": tokens, "pending": np.arange(len(tokens)), "score": np.zeros(len(block["n_tokens"]))}
 
 
 @dataclass(frozen=True)
