@@ -158,29 +158,41 @@ class Groups(NamedTuple):
 def group_rows(columns: Iterable[np.ndarray]) -> Groups:
     """Group rows of integers exactly, in the lexicographic order of their unsigned values.
 
-    This is a radix sort with very wide digits. Each digit shares a word with its row's position, so
-    that a plain sort can stand in for an indirect one, which is several times slower.
+    A row's leading bits share a word with its position, so that a plain sort can stand in for an indirect
+    one, which is several times slower. Rows that tie in those bits are sorted again only if they need it.
     """
-    columns = list(columns)
-    positions = np.arange(len(columns[0]), dtype=np.uint64)
-    position_bits = len(positions).bit_length()
-    digits, filled = [np.zeros_like(positions)], position_bits
-    for values in reversed(columns):
-        values = values.astype(np.int64, copy=False).view(np.uint64)
+    columns = [values.astype(np.int64, copy=False).view(np.uint64) for values in columns]
+    words = np.arange(len(columns[0]), dtype=np.uint64)
+    position_bits = len(words).bit_length()
+    unfilled, rest = 64, []
+    for values in columns:
         bits = int(values.max(initial=0)).bit_length()
-        while bits > 64 - filled:
-            digits[-1] |= values << filled
-            values, bits, filled = values >> 64 - filled, bits - (64 - filled), position_bits
-            digits.append(np.zeros_like(positions))
-        digits[-1] |= values << filled
-        filled += bits
-    order = slice(None)
-    for digit in digits:
-        words = digit[order] | positions
-        words.sort()
-        moves = (words & 2**position_bits - 1).view(np.int64)
-        order = moves if digit is digits[0] else order[moves]
-    return Groups(order, run_starts(words >> position_bits, *(digit[order] for digit in digits[:-1])))
+        fitting = min(bits, unfilled - position_bits)
+        unfilled -= fitting
+        if fitting:
+            words |= (values if fitting == bits else values >> bits - fitting) << unfilled
+        if fitting < bits:
+            rest.append(values & 2 ** (bits - fitting) - 1 if fitting else values)
+    words.sort()
+    order = (words & 2**position_bits - 1).view(np.int64)
+    words >>= position_bits
+    rest = [values.take(order) for values in rest]
+    if rest:
+        _sort_ties(words, rest, order)
+    return Groups(order, run_starts(words, *rest))
+
+
+def _sort_ties(leading: np.ndarray, rest: list[np.ndarray], order: np.ndarray) -> None:
+    """Within each run of equal ``leading`` values, sort ``rest`` in place and move ``order`` along."""
+    falls = np.logical_or.reduce([values[1:] < values[:-1] for values in rest]) & (leading[1:] == leading[:-1])
+    if falls.any():
+        unsorted = leading[1:][falls]
+        unsorted = unsorted[run_starts(unsorted)]
+        starts, ends = (np.searchsorted(leading, unsorted, side) for side in ("left", "right"))
+        rows, runs = ranges(starts, ends - starts), np.repeat(np.arange(len(starts)), ends - starts)
+        moves = rows[group_rows([runs, *(values[rows] for values in rest)]).order]
+        for values in (*rest, order):
+            values[rows] = values[moves]
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -43,12 +43,7 @@ Keys = list[np.ndarray]
 ShardOf = Callable[[Keys, int], np.ndarray]
 
 
-def _holding(width: int) -> type:
-    """The narrowest unsigned type of at least ``width`` bytes. The narrower, the more values one instruction takes."""
-    return np.uint8 if width <= 1 else np.uint16 if width == 2 else np.uint32 if width <= 4 else np.uint64
-
-
-def pack(arrays: Arrays) -> bytes:
+def pack(arrays: Arrays, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress named one-dimensional arrays.
 
     Numbers are stored as steps if they never fall, else as distances from their minimum, and their bytes
@@ -69,9 +64,8 @@ def pack(arrays: Arrays) -> bytes:
         small = wide - (np.concatenate([wide[:1], wide[:-1]]) if rising else base)
         width = (int(small.max(initial=0)).bit_length() + 7) // 8
         layout[name] = (values.dtype.str, len(values), width, int(base), rising)
-        small = small.astype(_holding(width), copy=False)
-        planes += [(small >> 8 * byte).astype(np.uint8, copy=False) for byte in range(width)]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, planes)))
+        planes += [small.view(np.uint8)[byte::8].copy() for byte in range(width)]
+    stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj(size=sum(map(len, planes)))
     parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([json.dumps(layout).encode(), b"\n", *parts, stream.flush()])
 
@@ -85,11 +79,9 @@ def unpack(packed: bytes) -> Arrays:
         if kind.itemsize == 1:
             arrays[name] = planes[0].view(kind)
             continue
-        small = planes[-1].astype(_holding(width)) if width else np.zeros(length, np.uint64)
-        for plane in planes[-2::-1]:
-            small <<= 8
-            small |= plane
-        wide = small.astype(np.uint64, copy=False)
+        wide = planes[0].astype("<u8") if width else np.zeros(length, "<u8")
+        for byte in range(1, width):
+            wide.view(np.uint8)[byte::8] = planes[byte]
         if rising:
             wide.cumsum(out=wide)
         wide += np.uint64(base)
@@ -132,7 +124,10 @@ def _parcels(records: Arrays, addresses: np.ndarray) -> Iterator[pa.RecordBatch]
         order = np.argsort(addresses, kind="stable")
         records, addresses = take(records, order), addresses[order]
         starts = run_starts(addresses)
-        parcels = [pack(take(records, slice(*span))) for span in pairwise([*starts.tolist(), len(order)])]
+        # Distinct records seldom repeat strings of bytes. Short chance matches only cost time and room.
+        settings = zstandard.ZstdCompressionParameters(compression_level=1, min_match=7, hash_log=6)
+        compressor = zstandard.ZstdCompressor(compression_params=settings)
+        parcels = [pack(take(records, slice(*span)), compressor) for span in pairwise([*starts.tolist(), len(order)])]
         yield pa.record_batch({"block": addresses[starts].astype(np.int64), "content": parcels})
 
 
@@ -222,17 +217,19 @@ class Blocks:
         while width < count:
             hops.append(partial(_relay_address, width=width, senders=self.count))
             width *= fan_out
-        first_hop, *later_hops = *hops, itemgetter("to")
 
         def post(block: int, arrays: Arrays) -> Iterator[pa.RecordBatch]:
             to = destination_of(arrays)
-            records = arrays | {"to": to, "origin": np.full(len(to), block)}
-            return _parcels(records, first_hop(records))
+            return forward(arrays | {"to": to, "origin": np.broadcast_to(block, len(to))}, 0)
+
+        def forward(records: Arrays, hop: int) -> Iterator[pa.RecordBatch]:
+            if hop < len(hops):
+                return _parcels(records, hops[hop](records))
+            return _parcels({name: values for name, values in records.items() if name != "to"}, records["to"])
 
         blocks = _gathered(self.to_frame(post, _PARCEL), count)
-        for hop in later_hops:
-            relayed = blocks.to_frame(lambda _, records, hop=hop: _parcels(records, hop(records)), _PARCEL)
-            blocks = _gathered(relayed, count)
+        for hop in range(1, len(hops) + 1):
+            blocks = _gathered(blocks.to_frame(lambda _, records, hop=hop: forward(records, hop), _PARCEL), count)
         return blocks
 
 
@@ -254,7 +251,7 @@ def by_first_key(keys: Keys, shards: int) -> np.ndarray:
 
 def _reduce_by_key(records: Arrays, keys: Sequence[str], reducers: dict[str, np.ufunc]) -> Arrays:
     groups = group_rows(records[name] for name in keys)
-    fixed = {name: values for name, values in records.items() if name not in (*reducers, "origin", "to")}
+    fixed = {name: values for name, values in records.items() if name not in (*reducers, "origin")}
     reduced = {name: how.reduceat(records[name][groups.order], groups.starts) for name, how in reducers.items()}
     return take(fixed, groups.representatives()) | reduced
 
@@ -263,11 +260,11 @@ def _answer(questions: Arrays, shard: Arrays | None, keys: Sequence[str], fields
     asked = len(questions["origin"])
     answers = {name: np.zeros(asked, kind) for name, kind in fields.items()}
     if shard is not None:
-        group_of = group_rows(np.concatenate([questions[name], shard[name]]) for name in keys).of_rows()
+        groups = group_rows(np.concatenate([shard[name], questions[name]]) for name in keys)
+        # The shard's record comes first in its group. A group without one gets the zero after the last record.
+        match = groups.representatives()[groups.of_rows()[len(shard[keys[0]]) :]]
         for name, kind in fields.items():
-            by_group = np.zeros(len(group_of), kind)
-            by_group[group_of[asked:]] = shard[name]
-            answers[name] = by_group[group_of[:asked]]
+            answers[name] = np.append(shard[name].astype(kind, copy=False), 0).take(match, mode="clip")
     return answers | {"origin": questions["origin"]}
 
 
