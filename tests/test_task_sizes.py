@@ -34,6 +34,7 @@ def busy_day(tmp_path_factory):
 
 
 STREAMS = {
+    "area_crossings": live.area_crossings_stream,
     "distinct_reports": live.distinct_reports_stream,
 }
 
