@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import slices
 from fleetlens.plans import live, plain_sql
+from fleetlens.sources.feed import message_time
 from fleetlens.sources.tables import read_reports
 from fleetlens.streaming.backlog import land_day_by_day
-from tests.builders import SECOND, T0, received, report, write_tables
+from tests.builders import SECOND, T0, frame, message, received, report, write_tables
 from tests.comparison import assert_same_table, duckdb_over
 from tests.event_log import logged_events, memory_of_writers, state_updates
 
@@ -35,6 +36,7 @@ def busy_day(tmp_path_factory):
 
 STREAMS = {
     "area_crossings": live.area_crossings_stream,
+    "delay_changes": live.stream_delay_changes,
     "distinct_reports": live.distinct_reports_stream,
 }
 
@@ -51,3 +53,15 @@ def test_a_backlog_is_split_without_sorting(spark, tmp_path, busy_day):
     with logged_events(spark, tmp_path / "log") as events:
         list(land_day_by_day(read_reports(spark, busy_day), F.col("lastupdate"), f"{tmp_path}/landed", "parquet"))
     assert memory_of_writers(events) == 0
+
+
+def test_a_busy_day_of_messages_lands_whole_and_in_time_order(spark, tmp_path, small_waves):
+    lines = [message(report("1", T0 + i)) for i in range(2_500)]
+    messages = frame(spark, [{"message": line} for line in reversed(lines)], "feed_messages").select("message")
+    landed = []
+    for _ in land_day_by_day(messages, message_time(), str(tmp_path), "text"):
+        before = len(landed)
+        landed = [line for file in tmp_path.glob("*/part-*") for line in file.read_text().splitlines()]
+        assert len(landed) - before <= WAVE_ROWS
+        assert sorted(landed) == sorted(lines[: len(landed)])
+    assert len(landed) == len(lines)
