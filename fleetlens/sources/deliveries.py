@@ -116,7 +116,7 @@ def daily_deliveries(reports: DataFrame, begun: Mapping[str, bool] | None = None
     due = sorted({extent.date for extent in unfinished} & {extent.date for extent in current})
     with storage.own_folder(spark, "deliveries") as scratch:
         dated = reports.where(date.isin(due)).withColumn("received_date", date)
-        dated.write.partitionBy("received_date").parquet(f"{scratch}/days")
+        storage.write_split(dated, f"{scratch}/days", "received_date")
         for day in due:
             rows = spark.read.schema(reports.schema).parquet(f"{scratch}/days/received_date={day}")
             known = max((extent for extent in earlier if extent.date == day), default=None)

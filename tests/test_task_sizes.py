@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import slices
 from fleetlens.plans import live, plain_sql
+from fleetlens.sources.deliveries import daily_deliveries
 from fleetlens.sources.feed import message_time
 from fleetlens.sources.tables import read_reports
 from fleetlens.streaming.backlog import land_day_by_day
@@ -65,3 +66,10 @@ def test_a_busy_day_of_messages_lands_whole_and_in_time_order(spark, tmp_path, s
         assert len(landed) - before <= WAVE_ROWS
         assert sorted(landed) == sorted(lines[: len(landed)])
     assert len(landed) == len(lines)
+
+
+def test_deliveries_are_split_without_sorting(spark, tmp_path, busy_day):
+    reports = read_reports(spark, busy_day)
+    with logged_events(spark, tmp_path / "log") as events:
+        assert sum(rows.count() for _, rows in daily_deliveries(reports)) == reports.count()
+    assert memory_of_writers(events) == 0
