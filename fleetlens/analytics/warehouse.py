@@ -35,7 +35,10 @@ class VehicleState:
         """Insert new vehicles and update those with a newer report."""
         if delivery not in self._table.deliveries():
             candidates = self._table.read().unionByName(with_known(reports, "id", "lastupdate"))
-            self._table.commit(delivery, newest_reports(candidates, 1).drop("recency"))
+            # Ranking sorts whole reports, so it gets only those of each vehicle's newest instant.
+            newest = candidates.groupBy("id").agg(F.max("lastupdate").alias("lastupdate"))
+            contenders = lookup_join(candidates, newest, ["id", "lastupdate"], "left_semi")
+            self._table.commit(delivery, newest_reports(contenders, 1).drop("recency"))
 
     def deliveries(self) -> dict[str, bool]:
         """The deliveries that were begun, and whether each was finished."""

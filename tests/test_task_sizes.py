@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.analytics import warehouse
 from fleetlens.operators import slices
 from fleetlens.plans import live, plain_sql
 from fleetlens.sources.deliveries import daily_deliveries
 from fleetlens.sources.feed import message_time
 from fleetlens.sources.tables import read_reports
 from fleetlens.streaming.backlog import land_day_by_day
-from tests.builders import SECOND, T0, frame, message, received, report, write_tables
+from tests.builders import SECOND, T0, frame, message, received, report, values, write_tables
 from tests.comparison import assert_same_table, duckdb_over
 from tests.event_log import logged_events, memory_of_writers, state_updates
 
@@ -73,3 +74,18 @@ def test_deliveries_are_split_without_sorting(spark, tmp_path, busy_day):
     with logged_events(spark, tmp_path / "log") as events:
         assert sum(rows.count() for _, rows in daily_deliveries(reports)) == reports.count()
     assert memory_of_writers(events) == 0
+
+
+def test_an_upsert_ranks_only_the_reports_of_the_newest_instants(spark, tmp_path, monkeypatch):
+    ranked, rank = [], warehouse.newest_reports
+
+    def count_and_rank(reports, count):
+        ranked.append(reports.count())
+        return rank(reports, count)
+
+    monkeypatch.setattr(warehouse, "newest_reports", count_and_rank)
+    sent = [report(vehicle, T0 - i) for vehicle in "12" for i in range(100)]
+    state = warehouse.VehicleState(spark, str(tmp_path))
+    state.apply("monday", frame(spark, [*sent, report("1", T0, delay=None)]))
+    assert values(state.read(), "id", "lastupdate", "delay") == [("1", T0, None), ("2", T0, 1.0)]
+    assert ranked == [3]
