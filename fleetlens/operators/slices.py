@@ -60,6 +60,16 @@ def waves(rows: DataFrame, count: int) -> int:
     return math.ceil(count / (TASK_ROWS * _parallel_tasks(rows)))
 
 
+def dealt(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows``, about ``count`` of them, shuffled by ``keys`` into tasks of at most :data:`TASK_ROWS` on average.
+
+    Spark would never exceed the session's partitions, and merges them by their compressed size, which
+    says little of the memory that a sort needs. It is left to do so only where one wave of tasks is enough.
+    """
+    turns = waves(rows, count)
+    return rows.repartition(turns * _parallel_tasks(rows), *keys) if turns > 1 else rows.repartition(*keys)
+
+
 def crowded(rows: DataFrame, *group: Column | str, weight: Column | int = 1) -> Column | None:
     """A condition that is true in the groups that outweigh an average shuffle partition; None if none does.
 
@@ -67,13 +77,19 @@ def crowded(rows: DataFrame, *group: Column | str, weight: Column | int = 1) ->
     are fewer such groups than partitions, so that many counts are all that has to be fetched. A row
     that stands for several has their number as its ``weight``.
     """
+    return census(rows, *group, weight=weight)[1]
+
+
+def census(rows: DataFrame, *group: Column | str, weight: Column | int = 1) -> tuple[int, Column | None]:
+    """The total weight of ``rows`` and the condition of :func:`crowded`, from the same job."""
     fingerprint, partitions = F.xxhash64(*group), shuffle_partitions(rows)
     weighed = rows.select(fingerprint.alias("group"), F.lit(weight).alias("weight"))
     counts = weighed.rollup("group").agg(F.sum("weight").alias("count"))
     largest = dict(counts.orderBy(F.desc("count"), "group").take(partitions + 1))
-    limit = slice_limit(largest.pop(None, 0), partitions)
+    total = largest.pop(None, 0)
+    limit = slice_limit(total, partitions)
     over_limit = [found for found, size in largest.items() if size > limit]
-    return fingerprint.isin(over_limit) if over_limit else None
+    return total, fingerprint.isin(over_limit) if over_limit else None
 
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Order, by: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.operators.filters import is_active, known, with_known
-from fleetlens.operators.slices import SLICE, across_slices, crowded, slice_window, within_reach
+from fleetlens.operators.slices import SLICE, across_slices, census, dealt, slice_window, within_reach
 from fleetlens.operators.timeline import BY_ARRIVAL, VEHICLE, event_hour
 
 
@@ -75,17 +75,19 @@ def along_track(
     """Apply ``compute`` to the track of the ``usable`` reports, as :func:`within_reach` does.
 
     The sort that puts a vehicle's reports in order also brings the versions of each together, so one
-    shuffle serves both. Only where a vehicle's hour is crowded are versions collapsed beforehand.
+    shuffle serves both, with more tasks for more reports. Only where a vehicle's hour is crowded are
+    versions collapsed beforehand.
     """
     versions = reports.where(known("id", "lastupdate") & usable).select("id", *BY_ARRIVAL, *columns)
-    in_crowd = crowded(with_known(reports, "id", "lastupdate"), "id", event_hour())
+    count, in_crowd = census(with_known(reports, "id", "lastupdate"), "id", event_hour())
     if in_crowd is not None:
         collapsed = latest_versions(versions.where(in_crowd), *columns)
         versions = versions.where(~in_crowd).unionByName(collapsed, allowMissingColumns=True)
     is_final = ~F.lead("lastupdate").over(slice_window(VEHICLE, BY_ARRIVAL)).eqNullSafe(F.col("lastupdate"))
 
     def on_final_versions(slices: DataFrame) -> DataFrame:
-        return compute(slices.withColumn("_final", is_final).where("_final").drop("_final", "received_at"))
+        marked = dealt(slices, count, *VEHICLE, SLICE).withColumn("_final", is_final)
+        return compute(marked.where("_final").drop("_final", "received_at"))
 
     return within_reach(versions, on_final_versions, **reach)
 

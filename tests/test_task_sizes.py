@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.analytics import warehouse
+from fleetlens.models.examples import recovery_examples
 from fleetlens.operators import slices
 from fleetlens.plans import live, plain_sql
 from fleetlens.sources.deliveries import daily_deliveries
@@ -12,7 +13,7 @@ from fleetlens.sources.tables import read_reports
 from fleetlens.streaming.backlog import land_day_by_day
 from tests.builders import SECOND, T0, frame, message, received, report, values, write_tables
 from tests.comparison import assert_same_table, duckdb_over
-from tests.event_log import logged_events, memory_of_writers, state_updates
+from tests.event_log import logged_events, memory_of_writers, state_updates, task_metrics
 
 WAVE_ROWS = 1_000
 
@@ -89,3 +90,14 @@ def test_an_upsert_ranks_only_the_reports_of_the_newest_instants(spark, tmp_path
     state.apply("monday", frame(spark, [*sent, report("1", T0, delay=None)]))
     assert values(state.read(), "id", "lastupdate", "delay") == [("1", T0, None), ("2", T0, 1.0)]
     assert ranked == [3]
+
+
+def test_more_reports_are_labelled_by_more_tasks(spark, tmp_path, busy_day, monkeypatch):
+    reports = read_reports(spark, busy_day)
+    expected = recovery_examples(reports).toArrow()
+    monkeypatch.setattr(slices, "TASK_ROWS", 100)
+    with logged_events(spark, tmp_path / "log") as events:
+        assert_same_table(recovery_examples(reports).toArrow(), expected)
+    sorted_rows = [task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events)]
+    assert expected.num_rows > 0
+    assert max(sorted_rows) < sum(sorted_rows) / slices.shuffle_partitions(reports)
