@@ -9,16 +9,19 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import utc_date
+from fleetlens.functions.clock import MINUTE_MS, floor_to, utc_date
 from fleetlens.operators.filters import active_vehicles, with_known
-from fleetlens.operators.joins import lookup_join
-from fleetlens.operators.slices import crowded, shuffle_partitions
+from fleetlens.operators.joins import BROADCAST_ROWS, lookup_join
+from fleetlens.operators.slices import SLICE, crowded, dealt, shuffle_partitions
 from fleetlens.operators.timeline import event_hour, newest_reports
 from fleetlens.schema import REPORT_FIELDS, STORED_REPORT_SCHEMA, TABLE_SCHEMAS
 from fleetlens.session import side_by_side
 from fleetlens.sources import storage
 from fleetlens.sources.deliveries import DeliveryTable, require_plain_name
 
+# A vehicle's reports of this long are merged and stored side by side, where they compress well.
+_RUN_MS = 10 * MINUTE_MS
+
 
 def _progress(*steps: list[str]) -> dict[str, bool]:
     """For each delivery that some step has seen, whether all steps have."""
@@ -109,28 +112,41 @@ class ReportHistory:
             self._table.commit(delivery, self._revised_dates(messages.withColumn("hour", event_hour())).drop("hour"))
 
     def _revised_dates(self, messages: DataFrame) -> DataFrame:
-        """All rows of the dates that the messages touch. Only the vehicle-hours that they touch are shuffled."""
+        """All rows of the dates that the messages touch. Stored rows that they cannot change are not shuffled."""
         touched = storage.materialize(messages.groupBy("event_date", "id", "hour").count())
-        by_date, in_crowd = side_by_side(
-            self._spark,
-            lambda: dict(touched.groupBy(F.col("event_date").cast("string")).count().collect()),
-            lambda: crowded(touched, "id", "hour", weight=F.col("count")),
+        sizes = touched.groupBy(F.col("event_date").cast("string")).agg(F.count("*"), F.sum("count"))
+        dates, in_crowd = side_by_side(
+            self._spark, sizes.collect, lambda: crowded(touched, "id", "hour", weight=F.col("count"))
         )
+        by_date = {date: count for date, _, count in dates}
+        revised = self._table.partitions() & by_date.keys()
+        late = sum(by_date[date] for date in revised)
+        # Stored rows are picked by their exact instants if those can be broadcast, and else by vehicle-hour.
+        if late <= BROADCAST_ROWS:
+            picks, pick_count = messages.where(_is_dated(revised)).select("id", "lastupdate"), late
+        else:
+            picks, pick_count = touched.select("id", "hour"), sum(hours for _, hours, _ in dates)
         if in_crowd is not None:
             salt = F.pmod(F.xxhash64("last_received_at"), F.lit(shuffle_partitions(messages)))
             thinned = _merge_versions(messages.where(in_crowd).distinct(), salt)
             messages = messages.where(~in_crowd).unionByName(thinned)
-        stored = self._table.read(by_date).withColumn("hour", event_hour())
+        stored = self._table.read(revised).withColumn("hour", event_hour())
         affected, untouched = (
-            lookup_join(stored, touched.select("id", "hour"), ["id", "hour"], how, sum(by_date.values()))
-            for how in ("left_semi", "left_anti")
+            lookup_join(stored, picks, picks.columns, how, pick_count) for how in ("left_semi", "left_anti")
         )
-        return _merge_versions(affected.unionByName(messages)).unionByName(untouched)
+        versions = affected.unionByName(messages).withColumn(SLICE, floor_to("lastupdate", _RUN_MS))
+        merged = _merge_versions(dealt(versions, sum(by_date.values()) + late, "id", SLICE), F.col(SLICE))
+        return merged.drop(SLICE).unionByName(untouched)
+
+
+def _is_dated(dates: set[str | None]) -> Column:
+    """Whether ``event_date``, as text, is among ``dates``."""
+    return F.coalesce(F.col("event_date").cast("string"), F.lit("")).isin([date or "" for date in dates])
 
 
 def _merge_versions(versions: DataFrame, *salt: Column) -> DataFrame:
     """One history row per vehicle, instant and ``salt``. Rows received at the same time count as one message."""
-    by_receipt = Window.partitionBy("lastupdate", "id", *salt).orderBy("last_received_at")
+    by_receipt = Window.partitionBy("id", "lastupdate", *salt).orderBy("last_received_at")
     so_far = by_receipt.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     merged = {
         "first_received_at": F.min("first_received_at").over(so_far),

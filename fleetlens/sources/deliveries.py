@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -34,6 +35,10 @@ class DeliveryTable:
         """The names of the applied deliveries, in the order in which they were applied."""
         return [folder.rpartition("/")[2].partition("_")[2] for folder in self._commits()]
 
+    def partitions(self) -> set[str | None]:
+        """The ``split_by`` values, as text, that the table holds."""
+        return {_partition_value(folder) for folder in self._copies(None)}
+
     def partitions_of(self, delivery: str) -> set[str | None]:
         """The ``split_by`` values, as text, that an applied delivery wrote."""
         folder = self._commits()[self.deliveries().index(delivery)]
@@ -57,8 +62,8 @@ class DeliveryTable:
     def commit(self, delivery: str, rows: DataFrame) -> None:
         """Replace the table, or the partitions that occur in ``rows``, and record the delivery."""
         require_plain_name(delivery)
-        writer = rows.write if self._split_by is None else rows.write.partitionBy(self._split_by)
-        storage.publish(self._spark, f"{self._path}/commit={len(self._commits()):06d}_{delivery}", writer.parquet)
+        write = rows.write.parquet if self._split_by is None else partial(storage.write_split, rows, by=self._split_by)
+        storage.publish(self._spark, f"{self._path}/commit={len(self._commits()):06d}_{delivery}", write)
 
     def _commits(self) -> list[str]:
         return storage.glob(self._spark, self._path, "commit=*")

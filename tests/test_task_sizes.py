@@ -11,7 +11,7 @@ from fleetlens.sources.deliveries import daily_deliveries
 from fleetlens.sources.feed import message_time
 from fleetlens.sources.tables import read_reports
 from fleetlens.streaming.backlog import land_day_by_day
-from tests.builders import SECOND, T0, frame, message, received, report, values, write_tables
+from tests.builders import DAY, SECOND, T0, frame, message, received, report, values, write_tables
 from tests.comparison import assert_same_table, duckdb_over
 from tests.event_log import logged_events, memory_of_writers, state_updates, task_metrics
 
@@ -101,3 +101,22 @@ def test_more_reports_are_labelled_by_more_tasks(spark, tmp_path, busy_day, monk
     sorted_rows = [task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events)]
     assert expected.num_rows > 0
     assert max(sorted_rows) < sum(sorted_rows) / slices.shuffle_partitions(reports)
+
+
+def test_a_correction_does_not_shuffle_the_rest_of_its_hour(spark, tmp_path):
+    history = warehouse.ReportHistory(spark, str(tmp_path))
+    history.apply("monday", frame(spark, received([report("1", T0 + i) for i in range(1_000)], T0)))
+    with logged_events(spark, tmp_path / "log") as events:
+        history.apply("tuesday", frame(spark, [report("1", T0, delay=5.0)]))
+    assert values(history.read().groupBy("delay", "messages").count(), "delay", "count") == [(1.0, 999), (5.0, 1)]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(events)) < 20
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_few_and_many_late_reports_merge_alike_even_without_a_date(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(warehouse, "BROADCAST_ROWS", broadcast_rows)
+    history, nanos = warehouse.ReportHistory(spark, str(tmp_path)), T0 * 10**6
+    history.apply("monday", frame(spark, received([report("1", at) for at in (T0, T0 + 1, nanos, nanos + 1)], T0)))
+    history.apply("tuesday", frame(spark, [report("1", at, delay=5.0) for at in (T0, T0 + DAY, nanos)]))
+    expected = [(T0, 5.0, 2), (T0 + 1, 1.0, 1), (T0 + DAY, 5.0, 1), (nanos, 5.0, 2), (nanos + 1, 1.0, 1)]
+    assert values(history.read(), "lastupdate", "delay", "messages") == expected
