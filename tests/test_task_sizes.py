@@ -39,8 +39,10 @@ def busy_day(tmp_path_factory):
 
 STREAMS = {
     "area_crossings": live.area_crossings_stream,
+    "bunching_alerts": live.bunching_alerts_stream,
     "delay_changes": live.stream_delay_changes,
     "distinct_reports": live.distinct_reports_stream,
+    "fleet_pulse": live.fleet_pulse_stream,
 }
 
 
