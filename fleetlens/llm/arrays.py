@@ -85,9 +85,23 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).to_numpy() + 1, limit)
 
 
+def working_slices(texts: pa.Array) -> Iterator[slice]:
+    """The :func:`text_slices` of a batch. After the last, the memory of their working arrays is given back.
+
+    Arrow would keep it for as long as the Python worker lives, idle or not, at its executor's expense.
+    """
+    yield from text_slices(texts)
+    pa.default_memory_pool().release_unused()
+
+
 def slice_by_slice(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    """Apply a function with one result per text to each of the :func:`text_slices`."""
-    return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
+    """Apply a function with one small result per text to each of the :func:`working_slices`."""
+    return pa.concat_arrays(list(stream_slices(compute, [texts])))
+
+
+def stream_slices(compute: Callable[[pa.Array], pa.Array], batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """:func:`slice_by_slice` for large results: neither the worker nor the JVM holds those of a whole batch."""
+    return (compute(texts[part]) for texts in batches for part in working_slices(texts))
 
 
 class Words(NamedTuple):

@@ -10,8 +10,10 @@ Neither direction shuffles. Only the vocabulary is broadcast.
 """
 
 import math
+import weakref
 from array import array
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import ahocorasick
@@ -22,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import Memo, PerWorker, list_array, offsets_of, slice_by_slice, struct_array, sums_by_length
+from fleetlens.llm.arrays import Memo, PerWorker, list_array, offsets_of, stream_slices, struct_array, sums_by_length
 from fleetlens.llm.corpus import text_or_empty, with_fields
 from fleetlens.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
 from fleetlens.session import send_with_tasks
@@ -61,8 +63,10 @@ class BacktrackingEncoder:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
         self._next_shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
-        self._compatible = Memo(self._survive_merging)
-        self._pieces = Memo(self._encode_piece)
+        # Bound methods would form a cycle, and the memos would stay in the worker into its next job.
+        unowned = weakref.proxy(self)
+        self._compatible = Memo(partial(BacktrackingEncoder._survive_merging, unowned))
+        self._pieces = Memo(partial(BacktrackingEncoder._encode_piece, unowned))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of binary texts, none of them null.
@@ -151,8 +155,8 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PAT
     encoder = PerWorker(documents.sparkSession, BacktrackingEncoder, _read_ranks(ranks_path), pattern)
 
     @F.arrow_udf("array<int>")
-    def bpe_encode(texts: pa.Array) -> pa.Array:
-        return slice_by_slice(encoder.get().encode, texts)
+    def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return stream_slices(lambda texts: encoder.get().encode(texts), batches)
 
     return documents.withColumn("token_ids", bpe_encode(text_or_empty().cast("binary")))
 
@@ -166,8 +170,8 @@ def decode_tokens(rows: DataFrame, ranks_path: str) -> DataFrame:
 
     # Spark chains functions of one kind, and would then encode a text once for its ids and again for this.
     @F.arrow_udf("binary")
-    def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (_decode(lists, tokens.get()) for lists in batches)
+    def bpe_decode(lists: pa.Array) -> pa.Array:
+        return _decode(lists, tokens.get())
 
     return rows.withColumn("decoded", bpe_decode("token_ids"))
 
@@ -182,7 +186,7 @@ def encode_and_decode(documents: DataFrame, ranks_path: str, pattern: str = SPLI
         return struct_array({"token_ids": ids, "decoded": _decode(ids, tokens.get())})
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
-    def bpe_encode_and_decode(texts: pa.Array) -> pa.Array:
-        return slice_by_slice(both_ways, texts)
+    def bpe_encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return stream_slices(both_ways, batches)
 
     return with_fields(documents, bpe_encode_and_decode(text_or_empty().cast("binary")))

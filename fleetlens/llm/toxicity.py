@@ -26,7 +26,7 @@ from fleetlens.llm.arrays import (
     slice_by_slice,
     split_words,
     struct_array,
-    text_slices,
+    working_slices,
 )
 from fleetlens.llm.corpus import text_or_empty
 from fleetlens.llm.factorization_machine import FactorizationMachine, SparseRows, Training, fit_machine
@@ -91,7 +91,7 @@ def _valid_text() -> Column:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in working_slices(batch["text"]):
             terms, _, sizes = term_vectors(batch["text"][part])
             pairs = np.sort(terms << 1 | np.repeat(batch["label"][part].to_numpy(), sizes))
             starts = run_starts(pairs >> 1)
