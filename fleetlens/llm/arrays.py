@@ -19,6 +19,9 @@ send_with_tasks(__name__)
 # Working arrays take some 30 times the bytes of the texts that they describe.
 SLICE_BYTES = 4 * 2**20
 
+# The working arrays of this many rows fit in a core's own cache.
+CACHED_ROWS = 2**15
+
 
 class PerWorker:
     """An object that each Python worker builds once, from broadcast arguments, and keeps between tasks."""
@@ -65,6 +68,26 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets_of(lengths)[:-1], lengths) + np.arange(lengths.sum())
 
 
+def cached_slices(rows: int) -> Iterator[slice]:
+    """Cut rows into slices on which a chain of array operations does not have to wait for main memory."""
+    return (slice(start, start + CACHED_ROWS) for start in range(0, rows, CACHED_ROWS))
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers that are not negative, in 32 bits if they all fit."""
+    return values.astype(np.int32, copy=False) if values.max(initial=0) < 2**31 else values
+
+
+def unsigned(values: np.ndarray) -> np.ndarray:
+    """The same bits as unsigned integers, without a copy."""
+    return values.view(f"<u{values.itemsize}")
+
+
+def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``. NumPy divides by a constant several times faster than it takes the remainder."""
+    return values - values // divisor * divisor
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The first row, and every row that differs from the one before it in some column."""
     changed = np.zeros(len(columns[0]), bool)
@@ -85,12 +108,12 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).to_numpy() + 1, limit)
 
 
-def working_slices(texts: pa.Array) -> Iterator[slice]:
+def working_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """The :func:`text_slices` of a batch. After the last, the memory of their working arrays is given back.
 
     Arrow would keep it for as long as the Python worker lives, idle or not, at its executor's expense.
     """
-    yield from text_slices(texts)
+    yield from text_slices(texts, limit)
     pa.default_memory_pool().release_unused()
 
 
@@ -164,9 +187,14 @@ class Groups(NamedTuple):
 
     def of_rows(self) -> np.ndarray:
         """The number of each row's group."""
-        numbers = np.empty(len(self.order), np.int64)
-        numbers[self.order] = np.repeat(np.arange(len(self.starts)), self.sizes())
-        return numbers
+        return self.spread(np.arange(len(self.starts)))
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Give each row the integer that ``values`` holds for its group."""
+        steps, of_rows = np.zeros(len(self.order), values.dtype), np.empty(len(self.order), values.dtype)
+        steps[:1], steps[self.starts[1:]] = values[:1], np.diff(values)
+        of_rows[self.order] = steps.cumsum(dtype=steps.dtype, out=steps)
+        return of_rows
 
 
 def group_rows(columns: Iterable[np.ndarray]) -> Groups:
@@ -175,18 +203,21 @@ def group_rows(columns: Iterable[np.ndarray]) -> Groups:
     A row's leading bits share a word with its position, so that a plain sort can stand in for an indirect
     one, which is several times slower. Rows that tie in those bits are sorted again only if they need it.
     """
-    columns = [values.astype(np.int64, copy=False).view(np.uint64) for values in columns]
+    columns = [unsigned(values) for values in columns]
     words = np.arange(len(columns[0]), dtype=np.uint64)
     position_bits = len(words).bit_length()
-    unfilled, rest = 64, []
+    unfilled, leading, rest = 64, [], []
     for values in columns:
         bits = int(values.max(initial=0)).bit_length()
         fitting = min(bits, unfilled - position_bits)
         unfilled -= fitting
         if fitting:
-            words |= (values if fitting == bits else values >> bits - fitting) << unfilled
+            leading.append((values, bits - fitting, unfilled))
         if fitting < bits:
             rest.append(values & 2 ** (bits - fitting) - 1 if fitting else values)
+    for part in cached_slices(len(words)):
+        for values, dropped, place in leading:
+            words[part] |= (values[part] >> dropped).astype(np.uint64, copy=False) << place
     words.sort()
     order = (words & 2**position_bits - 1).view(np.int64)
     words >>= position_bits
@@ -196,6 +227,18 @@ def group_rows(columns: Iterable[np.ndarray]) -> Groups:
     return Groups(order, run_starts(words, *rest))
 
 
+def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """A quick 16-bit hash of each row of integers."""
+    hashes = np.empty(len(columns[0]), np.uint16)
+    for part in cached_slices(len(hashes)):
+        mixed = np.uint32(0)
+        for values in columns:
+            # Knuth's multiplier, near 2**32 over the golden ratio.
+            mixed = (mixed + values[part].astype(np.uint32)) * np.uint32(0x9E3779B1)
+        hashes[part] = mixed >> 16
+    return hashes
+
+
 def _sort_ties(leading: np.ndarray, rest: list[np.ndarray], order: np.ndarray) -> None:
     """Within each run of equal ``leading`` values, sort ``rest`` in place and move ``order`` along."""
     falls = np.logical_or.reduce([values[1:] < values[:-1] for values in rest]) & (leading[1:] == leading[:-1])

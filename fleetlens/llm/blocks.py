@@ -5,14 +5,15 @@ compressed parcels instead, a few bytes each. Spark still does all the grouping
 and unpacks, and offers the two steps that such jobs are made of: reducing by key, and looking keys up.
 
 Both steps first reduce each block to its distinct keys, so a key that fills a third of the corpus weighs one
-record per block. Blocks are bounded in size, and their number grows with the input.
+record per block. The sort that finds them also groups them by shard, so that a parcel is a plain slice.
+Blocks are bounded in size, and their number grows with the input.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 from operator import itemgetter
 
@@ -22,7 +23,18 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import group_rows, run_starts, scramble
+from fleetlens.llm.arrays import (
+    Groups,
+    group_rows,
+    hash_rows,
+    narrowed,
+    offsets_of,
+    ranges,
+    remainder,
+    run_starts,
+    scramble,
+    unsigned,
+)
 from fleetlens.session import send_with_tasks
 from fleetlens.sources.storage import own_folder, without_lasting_shuffles
 
@@ -55,40 +67,62 @@ def pack(arrays: Arrays, compressor: zstandard.ZstdCompressor | None = None) ->
             layout[name] = (values.dtype.str, len(values), 1, 0, False)
             planes.append(values.view(np.uint8))
             continue
-        wide = (values if values.itemsize == 8 else values.astype(np.int64)).view("<u8")
-        rising = len(wide) > 0 and not np.count_nonzero(wide[1:] < wide[:-1])
-        base = wide[0] if rising else wide.min(initial=2**64 - 1)
-        if rising and wide[-1] == base:
+        bits = unsigned(values if values.strides[0] else values[:1])
+        rising = len(bits) > 0 and not np.count_nonzero(bits[1:] < bits[:-1])
+        base = bits[0 if rising else bits.argmin()] if len(bits) else 0
+        if rising and bits[-1] == base:
             layout[name] = (values.dtype.str, len(values), 0, int(base), False)
             continue
-        small = wide - (np.concatenate([wide[:1], wide[:-1]]) if rising else base)
+        small = bits - (np.concatenate([bits[:1], bits[:-1]]) if rising else base)
         width = (int(small.max(initial=0)).bit_length() + 7) // 8
         layout[name] = (values.dtype.str, len(values), width, int(base), rising)
-        planes += [small.view(np.uint8)[byte::8].copy() for byte in range(width)]
+        planes += [small.view(np.uint8)[byte :: small.itemsize] for byte in range(width)]
     stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj(size=sum(map(len, planes)))
-    parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([json.dumps(layout).encode(), b"\n", *parts, stream.flush()])
+    parts = [json.dumps(layout).encode(), b"\n"]
+    for plane in planes:
+        parts += stream.compress(np.ascontiguousarray(plane)), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> Arrays:
     """Undo :func:`pack`."""
-    layout, _, compressed = packed.partition(b"\n")
-    data, arrays = np.frombuffer(zstandard.decompress(compressed), np.uint8), {}
-    for name, (kind, length, width, base, rising) in json.loads(layout).items():
-        planes, data, kind = data[: width * length].reshape(width, length), data[width * length :], np.dtype(kind)
-        if kind.itemsize == 1:
-            arrays[name] = planes[0].view(kind)
-            continue
-        wide = planes[0].astype("<u8") if width else np.zeros(length, "<u8")
-        for byte in range(1, width):
-            wide.view(np.uint8)[byte::8] = planes[byte]
-        if rising:
-            wide.cumsum(out=wide)
-        wide += np.uint64(base)
-        arrays[name] = wide.view(kind) if kind.itemsize == 8 else wide.astype(kind)
+    return _unpack_parcels([packed])
+
+
+def _unpack_parcels(parcels: list[bytes]) -> Arrays:
+    """The arrays of several packs laid end to end, each decoded straight into its place."""
+    heads = [parcel[: parcel.index(b"\n") + 1] for parcel in parcels]
+    layouts, arrays, places = json.loads(b"[%s]" % b",".join(heads)), {}, {}
+    for name in layouts[0]:
+        kinds, lengths, *_ = zip(*(layout[name] for layout in layouts))
+        arrays[name] = np.empty(sum(lengths), np.result_type(*set(kinds)))
+        places[name] = pairwise(offsets_of(lengths).tolist())
+    decompressor = zstandard.ZstdDecompressor()
+    for parcel, head, layout in zip(parcels, heads, layouts):
+        data = np.frombuffer(decompressor.decompress(memoryview(parcel)[len(head) :]), np.uint8)
+        for name, (kind, length, width, base, rising) in layout.items():
+            planes, data = data[: width * length].reshape(width, length), data[width * length :]
+            place = arrays[name][slice(*next(places[name]))]
+            if place.dtype == kind:
+                _decode(planes, base, rising, place)
+            else:
+                place[:] = _decode(planes, base, rising, np.empty(length, kind))
     return arrays
 
 
+def _decode(planes: np.ndarray, base: int, rising: bool, values: np.ndarray) -> np.ndarray:
+    """Fill ``values`` from their byte planes. Without any, they all equal the ``base``."""
+    bits = unsigned(values)
+    bits[:] = planes[0] if len(planes) else base
+    for byte in range(1, len(planes)):
+        bits.view(np.uint8)[byte :: bits.itemsize] = planes[byte]
+    if rising:
+        bits.cumsum(dtype=bits.dtype, out=bits)
+    if base and len(planes):
+        bits += base
+    return values
+
+
 def take(records: Arrays, rows: np.ndarray | slice) -> Arrays:
     """The same rows of every array."""
     return {name: values[rows] for name, values in records.items()}
@@ -115,25 +149,29 @@ def _stored_row(block: int, arrays: Arrays, figures: Figures) -> pa.RecordBatch:
 
 def _write(rows: DataFrame, path: str) -> None:
     with without_lasting_shuffles(rows.sparkSession):
-        rows.write.option("parquet.page.size.row.check.min", 1).parquet(path, compression="uncompressed")
+        options = {"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+        rows.write.options(**options).parquet(path, compression="uncompressed")
+
+
+def _rows_by_address(addresses: np.ndarray) -> tuple[np.ndarray, list[np.ndarray | slice]]:
+    """The distinct addresses, and the rows of each in their order. Rows that are together already are not moved."""
+    starts = run_starts(addresses)
+    if len(starts) <= FAN_OUT and len(set(addresses[starts].tolist())) == len(starts):
+        return addresses[starts], [slice(*span) for span in pairwise([*starts.tolist(), len(addresses)])]
+    addresses = addresses.astype(np.min_scalar_type(addresses.max()), copy=False)
+    order = np.argsort(addresses, kind="stable")
+    starts = run_starts(addresses.take(order))
+    return addresses[order[starts]], np.split(order, starts[1:])
 
 
 def _parcels(records: Arrays, addresses: np.ndarray) -> Iterator[pa.RecordBatch]:
     if len(addresses):
-        addresses = addresses.astype(np.min_scalar_type(addresses.max()))
-        order = np.argsort(addresses, kind="stable")
-        records, addresses = take(records, order), addresses[order]
-        starts = run_starts(addresses)
+        distinct, rows_of_each = _rows_by_address(addresses)
         # Distinct records seldom repeat strings of bytes. Short chance matches only cost time and room.
         settings = zstandard.ZstdCompressionParameters(compression_level=1, min_match=7, hash_log=6)
         compressor = zstandard.ZstdCompressor(compression_params=settings)
-        parcels = [pack(take(records, slice(*span)), compressor) for span in pairwise([*starts.tolist(), len(order)])]
-        yield pa.record_batch({"block": addresses[starts].astype(np.int64), "content": parcels})
-
-
-def _unpack_parcels(parcels: list[bytes]) -> Arrays:
-    opened = [unpack(parcel) for parcel in parcels]
-    return {name: np.concatenate([part.pop(name) for part in opened]) for name in list(opened[0])}
+        parcels = [pack(take(records, rows), compressor) for rows in rows_of_each]
+        yield pa.record_batch({"block": distinct.astype(np.int64), "content": parcels})
 
 
 def _relay_address(records: Arrays, width: int, senders: int) -> np.ndarray:
@@ -213,6 +251,10 @@ class Blocks:
         Records with the same origin and destination keep their order. With more destinations than
         ``fan_out`` they pass through relays, one more shuffle for each power of it.
         """
+        return _gathered(self.parcels(destination_of, count, fan_out), count)
+
+    def parcels(self, destination_of: Callable[[Arrays], np.ndarray], count: int, fan_out: int = FAN_OUT) -> DataFrame:
+        """:meth:`send` up to its last shuffle: a row for each parcel, with the block that it is bound for."""
         hops, width = [], fan_out
         while width < count:
             hops.append(partial(_relay_address, width=width, senders=self.count))
@@ -227,10 +269,10 @@ class Blocks:
                 return _parcels(records, hops[hop](records))
             return _parcels({name: values for name, values in records.items() if name != "to"}, records["to"])
 
-        blocks = _gathered(self.to_frame(post, _PARCEL), count)
+        parcels = self.to_frame(post, _PARCEL)
         for hop in range(1, len(hops) + 1):
-            blocks = _gathered(blocks.to_frame(lambda _, records, hop=hop: forward(records, hop), _PARCEL), count)
-        return blocks
+            parcels = _gathered(parcels, count).to_frame(lambda _, records, hop=hop: forward(records, hop), _PARCEL)
+        return parcels
 
 
 def _gathered(parcels: DataFrame, count: int) -> Blocks:
@@ -246,28 +288,44 @@ def shards_for(records: int, records_per_shard: int = RECORDS_PER_SHARD) -> int:
 
 def by_first_key(keys: Keys, shards: int) -> np.ndarray:
     """Deal keys to shards by the hash of their first column."""
-    return scramble(keys[0]) % shards
+    return remainder(scramble(keys[0]), shards).astype(np.min_scalar_type(shards))
+
+
+def _group_keys(keys: Keys, to: np.ndarray | None = None) -> Groups:
+    """Group keys exactly, but in order only of their shard and first column, which is all that parcels need.
+
+    The other columns seldom fit in one pass of the sort, whereas their hash does, and tells nearly all keys apart.
+    """
+    first, *others = keys
+    leading = [first] if to is None else [to, first]
+    return group_rows([*leading, hash_rows(others), *others] if others else leading)
 
 
-def _reduce_by_key(records: Arrays, keys: Sequence[str], reducers: dict[str, np.ufunc]) -> Arrays:
-    groups = group_rows(records[name] for name in keys)
+def _reduce(records: Arrays, groups: Groups, reducers: dict[str, np.ufunc]) -> Arrays:
     fixed = {name: values for name, values in records.items() if name not in (*reducers, "origin")}
     reduced = {name: how.reduceat(records[name][groups.order], groups.starts) for name, how in reducers.items()}
     return take(fixed, groups.representatives()) | reduced
 
 
-def _answer(questions: Arrays, shard: Arrays | None, keys: Sequence[str], fields: dict[str, type]) -> Arrays:
+def _answer(questions: Arrays, shard: Arrays | None, keys: Sequence[str], fields: Iterable[str]) -> Arrays:
     asked = len(questions["origin"])
-    answers = {name: np.zeros(asked, kind) for name, kind in fields.items()}
+    answers = {name: np.zeros(asked, np.uint8) for name in fields}
     if shard is not None:
-        groups = group_rows(np.concatenate([shard[name], questions[name]]) for name in keys)
+        groups = _group_keys([np.concatenate([shard[name], questions[name]]) for name in keys])
         # The shard's record comes first in its group. A group without one gets the zero after the last record.
-        match = groups.representatives()[groups.of_rows()[len(shard[keys[0]]) :]]
-        for name, kind in fields.items():
-            answers[name] = np.append(shard[name].astype(kind, copy=False), 0).take(match, mode="clip")
+        match = groups.spread(narrowed(groups.representatives()))[len(shard[keys[0]]) :].astype(np.int64)
+        for name in fields:
+            answers[name] = np.pad(shard[name], (0, 1)).take(match, mode="clip")
     return answers | {"origin": questions["origin"]}
 
 
+def _order_of_runs(values: np.ndarray) -> np.ndarray:
+    """The stable order of values that come in long runs."""
+    starts = run_starts(values)
+    order = np.argsort(values[starts], kind="stable")
+    return ranges(starts[order], np.diff(starts, append=len(values))[order])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Records that are unique in ``keys``, in the ``shards`` that ``shard_of`` deals them to."""
@@ -281,9 +339,16 @@ class KeyedTable:
         cls, records: Blocks, keys: Sequence[str], shards: int, shard_of: ShardOf = by_first_key, **reducers: np.ufunc
     ) -> "KeyedTable":
         """Reduce the named arrays by key, first within each block. Any others must depend on the key alone."""
-        by_key = partial(_reduce_by_key, keys=keys, reducers=reducers)
-        dealt = records.map(by_key).send(lambda block: shard_of([block[name] for name in keys], shards), shards)
-        return cls(dealt.map(by_key), keys, shard_of)
+
+        def within_block(block: Arrays) -> Arrays:
+            own_keys = [block[name] for name in keys]
+            to = shard_of(own_keys, shards)
+            return _reduce(block | {"to": to}, _group_keys(own_keys, to), reducers)
+
+        def within_shard(shard: Arrays) -> Arrays:
+            return _reduce(shard, group_rows(shard[name] for name in keys), reducers)
+
+        return cls(records.map(within_block).send(itemgetter("to"), shards).map(within_shard), keys, shard_of)
 
     def map(self, change: Callable[[Arrays], Arrays]) -> "KeyedTable":
         """Change or filter the records of each shard, but not their keys."""
@@ -314,32 +379,32 @@ class KeyedTable:
             if answers is None:
                 return use(block, {name: np.zeros(0, kind) for name, kind in fields.items()})
             wanted = keys_of(block)
-            groups = group_rows(wanted)
-            distinct = groups.representatives()
-            asked_at = shard_of([column[distinct] for column in wanted], shards).astype(np.min_scalar_type(shards))
+            groups = _group_keys(wanted, shard_of(wanted, shards))
             # Each shard answers in the order in which it was asked.
-            answer_of = np.empty(len(distinct), np.int64)
-            answer_of[np.argsort(asked_at, kind="stable")] = np.argsort(answers["origin"], kind="stable")
-            return use(block, take({name: answers[name] for name in fields}, answer_of[groups.of_rows()]))
+            rows = groups.spread(narrowed(_order_of_runs(answers["origin"]))).astype(np.int64)
+            return use(block, {name: answers[name][rows].astype(kind, copy=False) for name, kind in fields.items()})
 
-        with own_folder(blocks.rows.sparkSession, "answers") as folder:
-            asked = (self._ask(blocks, keys_of, fields, wave, waves).store(f"{folder}/{wave}") for wave in range(waves))
-            parcels = reduce(DataFrame.union, (answers.rows for answers in asked))
-            yield blocks.combine(_gathered(parcels, blocks.count), hand_out)
+        spark = blocks.rows.sparkSession
+        with own_folder(spark, "answers") as folder:
+            paths = [f"{folder}/{wave}" for wave in range(waves)]
+            for wave, path in enumerate(paths):
+                _write(self._ask(blocks, keys_of, fields, wave, waves), path)
+            yield blocks.combine(_gathered(spark.read.schema(_PARCEL).parquet(*paths), blocks.count), hand_out)
 
     def _ask(
         self, blocks: Blocks, keys_of: Callable[[Arrays], Keys], fields: dict[str, type], wave: int, waves: int
-    ) -> Blocks:
-        """What the shards of one wave answer, by the block that asked."""
+    ) -> DataFrame:
+        """What the shards of one wave answer, in parcels for the blocks that asked."""
         keys, shard_of, shards = self.keys, self.shard_of, self.shards.count
 
         def questions(block: Arrays) -> Arrays:
             wanted = keys_of(block)
-            to = shard_of(wanted, shards)
-            records = take(dict(zip(keys, wanted)) | {"to": to}, np.flatnonzero(to % waves == wave))
-            return take(records, group_rows(records[key] for key in keys).representatives())
+            records = dict(zip(keys, wanted)) | {"to": shard_of(wanted, shards)}
+            if waves > 1:
+                records = take(records, np.flatnonzero(remainder(records["to"], waves) == wave))
+            return take(records, _group_keys([records[key] for key in keys], records["to"]).representatives())
 
         own_shards = replace(self.shards, rows=self.shards.rows.where(F.col("block") % waves == wave))
         asked = blocks.map(questions).send(itemgetter("to"), shards)
         answered = asked.combine(own_shards, partial(_answer, keys=keys, fields=fields))
-        return answered.send(itemgetter("origin"), blocks.count)
+        return answered.parcels(itemgetter("origin"), blocks.count)

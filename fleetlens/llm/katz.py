@@ -24,7 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import hash_strings, scramble, split_words, sums_by_length, text_slices
+from fleetlens.llm.arrays import (
+    cached_slices,
+    group_rows,
+    hash_strings,
+    narrowed,
+    remainder,
+    scramble,
+    split_words,
+    sums_by_length,
+    working_slices,
+)
 from fleetlens.llm.blocks import (
     BLOCK_TEXT_BYTES,
     Arrays,
@@ -87,8 +97,13 @@ def _discount(counts: np.ndarray, discounts: Sequence[int]) -> np.ndarray:
     return np.take(discounts, counts, mode="clip")
 
 
+def _in_units(counts: np.ndarray) -> np.ndarray:
+    """Always in 64 bits, however narrow the counts are."""
+    return counts * np.int64(UNIT)
+
+
 def _discounted(counts: np.ndarray, discounts: Sequence[int]) -> np.ndarray:
-    return counts * UNIT - _discount(counts, discounts)
+    return _in_units(counts) - _discount(counts, discounts)
 
 
 def _key_names(order: int) -> list[str]:
@@ -100,11 +115,16 @@ def _shard_of_ngrams(words: Keys, shards: int) -> np.ndarray:
 
     Ids rank words by frequency, so a word whose id exceeds the number of shards cannot fill one.
     """
-    hashed, undecided = scramble(words[0]), np.flatnonzero(words[0] <= shards)
-    for word in words[1:]:
-        hashed[undecided] = scramble(hashed[undecided] + word[undecided].astype(np.uint64))
-        undecided = undecided[word[undecided] <= shards]
-    return hashed % shards
+    dealt = np.empty(len(words[0]), np.min_scalar_type(shards))
+    for part in cached_slices(len(dealt)):
+        first, *others = (word[part] for word in words)
+        hashed, undecided = scramble(first), np.flatnonzero(first <= shards)
+        for word in others:
+            deciding = word.take(undecided)
+            hashed[undecided] = scramble(hashed.take(undecided) + deciding.astype(np.uint64))
+            undecided = undecided.compress(deciding <= shards)
+        dealt[part] = remainder(hashed, shards)
+    return dealt
 
 
 class TrainingSize(NamedTuple):
@@ -124,7 +144,7 @@ def _split_documents(documents: DataFrame, training: Column, path: str) -> Block
     """Blocks of documents, each with the ``hashes`` of its distinct words and its ``words`` as indexes of those."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[Arrays]:
-        for part in text_slices(batch["text"], BLOCK_TEXT_BYTES):
+        for part in working_slices(batch["text"], BLOCK_TEXT_BYTES):
             rows = batch[part]
             words = split_words(pc.ascii_lower(rows["text"]))
             yield id_arrays(rows["doc_id"]) | {
@@ -167,27 +187,34 @@ def _encode(texts: Blocks, vocabulary: KeyedTable, size: TrainingSize, path: str
 
     def encode(block: Arrays, found: Arrays) -> Arrays:
         ends, n_tokens = np.cumsum(block["n_words"]), block["n_words"] + 1
-        ids, first, entry_of = np.unique(np.append(found["id"], END), return_index=True, return_inverse=True)
-        entry_counts = np.append(found["count"], size.documents)[first]
-        entries = np.insert(entry_of[block["words"]], ends, entry_of[-1])
-        counts = entry_counts[entries]
+        ids, counts = np.append(found["id"], END), np.append(found["count"], size.documents)
+        groups = group_rows([ids])
+        ids, counts = ids[groups.representatives()], counts[groups.representatives()]
+        entry_of = groups.of_rows()
+        entries = entry_of.take(np.insert(block["words"], ends, len(entry_of) - 1))
+        scores = np.log10((counts + 0.5) / smoothed_total)
         return {name: block[name] for name in ("doc_id", "no_id", "training")} | {
             "n_tokens": n_tokens,
-            "n_known": sums_by_length(counts > 0, n_tokens),
-            "base_score": np.add.reduceat(np.log10((counts + 0.5) / smoothed_total), np.cumsum(n_tokens) - n_tokens),
-            "entry": entries,
-            "ids": ids,
-            "counts": entry_counts,
+            "n_known": sums_by_length((counts > 0).take(entries), n_tokens),
+            "base_score": np.add.reduceat(scores.take(entries), np.cumsum(n_tokens) - n_tokens),
+            "entry": narrowed(entries),
+            "ids": narrowed(ids),
+            "counts": narrowed(counts),
         }
 
     with vocabulary.look_up(texts, lambda block: [block["hashes"]], {"id": int, "count": int}, encode) as encoded:
         return encoded.store(path)
 
 
-def _ngrams(block: Arrays, order: int) -> Keys:
+def _windows(tokens: np.ndarray, order: int) -> Keys:
     """The n-gram that ends at each token. The last text's end token wraps around, to precede the first text."""
-    tokens = block["ids"][block["entry"]]
-    return [np.roll(tokens, back) for back in reversed(range(order))]
+    before = tokens.take(np.arange(1 - order, 0), mode="wrap") if len(tokens) else tokens
+    wrapped = np.concatenate([before, tokens])
+    return [wrapped[start : start + len(tokens)] for start in range(order)]
+
+
+def _ngrams(block: Arrays, order: int) -> Keys:
+    return _windows(block["ids"].take(block["entry"]), order)
 
 
 def _training_tokens(block: Arrays) -> Arrays:
@@ -208,21 +235,19 @@ def _count_ngrams(training: Blocks, order: int, shorter: KeyedTable | None, shar
 
     def occurrences(block: Arrays, found: Arrays) -> Arrays:
         words = _ngrams(block, order)
-        records = dict(zip(_key_names(order), words)) | {"count": np.ones_like(words[0])}
-        records |= {"context_count": np.roll(found["count"], 1), "suffix_count": found["count"]}
-        within_a_text = np.ones(len(words[0]), bool)
-        for inner in words[1:-1]:
-            within_a_text &= inner != END
-        return take(records, within_a_text)
+        records = dict(zip(_key_names(order), words)) | {"count": np.ones(len(words[0]), np.int8)}
+        records["context_count"], records["suffix_count"] = _windows(narrowed(found["count"]), 2)
+        within_a_text = [inner != END for inner in words[1:-1]]
+        return take(records, np.logical_and.reduce(within_a_text)) if within_a_text else records
 
     def store(records: Blocks) -> KeyedTable:
         sums = KeyedTable.reduced(records, _key_names(order), shards, _shard_of_ngrams, count=np.add)
-        return sums.store(path, _counts_of_counts)
+        return sums.map(lambda shard: shard | {"count": narrowed(shard["count"])}).store(path, _counts_of_counts)
 
     if order == 1:
         return store(training.map(_unigrams))
     if order == 2:
-        return store(training.map(lambda block: occurrences(block, {"count": block["counts"][block["entry"]]})))
+        return store(training.map(lambda block: occurrences(block, {"count": block["counts"].take(block["entry"])})))
     with shorter.look_up(training, partial(_ngrams, order=order - 1), {"count": int}, occurrences) as seen:
         return store(seen)
 
@@ -244,7 +269,7 @@ def _with_backoff_weights(contexts: KeyedTable, successors: KeyedTable, discount
         if sums is not None:
             # Both are sorted by key, and every n-gram has successors unless it closes a text.
             continued = (shard[keys[-1]] != END) | (len(keys) == 1)
-            own_mass, shorter_mass = shard["count"][continued] * UNIT, shard["suffix_count"][continued] * UNIT
+            own_mass, shorter_mass = _in_units(shard["count"][continued]), _in_units(shard["suffix_count"][continued])
             backoff[continued] = np.log10(sums["freed"] / own_mass * shorter_mass / (shorter_mass - sums["covered"]))
         return {name: shard[name] for name in (*keys, "count", "context_count")} | {"backoff": backoff}
 
@@ -254,7 +279,7 @@ def _with_backoff_weights(contexts: KeyedTable, successors: KeyedTable, discount
 
 
 def _all_pending(block: Arrays) -> Arrays:
-    tokens = block["ids"][block["entry"]]
+    tokens = block["ids"].take(block["entry"])
     texts = {name: values for name, values in block.items() if name not in ("entry", "ids", "counts")}
     return texts | {"tokens": tokens, "pending": np.arange(len(tokens)), "score": np.zeros(len(block["n_tokens"]))}
 
@@ -270,7 +295,9 @@ class _Level:
 
     def keys(self, block: Arrays) -> Keys:
         """The n-grams that end at the pending tokens, and below the top order those that end just before them."""
-        ends = block["pending"] if self.is_top else np.concatenate([block["pending"], block["pending"] - 1])
+        if self.is_top:
+            return _windows(block["tokens"], self.order)
+        ends = np.concatenate([block["pending"], block["pending"] - 1])
         return [block["tokens"].take(ends - back, mode="wrap") for back in reversed(range(self.order))]
 
     def settle(self, block: Arrays, found: Arrays) -> Arrays:
@@ -279,7 +306,8 @@ class _Level:
         own = take(found, slice(len(pending)))
         gains = np.zeros(len(pending)) if self.is_top else found["backoff"][len(pending) :]
         seen = own["count"] > 0
-        gains[seen] += np.log10(_discounted(own["count"][seen], self.discounts) / (own["context_count"][seen] * UNIT))
+        shares = _discounted(own["count"][seen], self.discounts) / _in_units(own["context_count"][seen])
+        gains[seen] += np.log10(shares, out=shares)
         if self.order == 1:
             gains[~seen] += self.unknown_score
         owners = np.repeat(np.arange(len(block["n_tokens"])), block["n_tokens"])[pending]

@@ -1,13 +1,18 @@
 """Packing, grouping and routing of blocks."""
 
+import tracemalloc
+from collections import Counter
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlens.llm.arrays import Memo, group_rows
-from fleetlens.llm.blocks import Blocks, pack, unpack
+from fleetlens.llm.arrays import Memo, group_rows, narrowed
+from fleetlens.llm.blocks import Blocks, KeyedTable, pack, unpack
+from tests.event_log import logged_events
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3)
 
@@ -55,3 +60,52 @@ def test_records_reach_their_block_in_order_with_or_without_relays(spark, tmp_pa
     arrived = sent.to_frame(rows, "block bigint, origin bigint, value bigint").collect()
     by_origin = sorted(arrived, key=lambda row: (row.block, row.origin))
     assert [(row.block, row.value) for row in by_origin] == sorted((value % 20, value) for value in range(400))
+
+
+def test_narrow_numbers_are_not_widened_to_unpack_them():
+    values = np.arange(10**6, dtype=np.int32) % 200
+    packed = pack({"values": values})
+    tracemalloc.start()
+    try:
+        unpacked = unpack(packed)["values"]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(unpacked, values)
+    assert peak < 1.5 * values.nbytes
+
+
+def stored_pairs(spark, path, blocks):
+    """A block of the columns ``a`` and ``b`` for each list of pairs, in 32 bits where they fit."""
+
+    def cut(batch):
+        return [dict(zip("ab", map(narrowed, np.array(blocks[number]).T))) for number in batch["id"].to_pylist()]
+
+    return Blocks.of(spark.range(len(blocks), numPartitions=2), cut, str(path))
+
+
+@pytest.mark.parametrize("waves", [1, 2])
+def test_keys_are_counted_and_found_whatever_their_width_or_hash(spark, tmp_path, waves):
+    # More keys share their first column than a 16-bit hash can tell apart.
+    crowded = [(7, b) for b in range(70_000)]
+    learned = [crowded + crowded[::3], [(7, 5), (7, 2**32 + 5), (2**31, 1), (2**31, 1)], [(1, 1)]]
+    asked = [*learned, [(7, 70_000), (1, 1), *((a, 0) for a in range(40))], [(2**32 + 1, 1), (7, 6)]]
+    records = stored_pairs(spark, tmp_path / "learned", learned).map(lambda block: block | {"n": block["a"] * 0 + 1})
+    table = KeyedTable.reduced(records, ["a", "b"], 8, n=np.add).store(f"{tmp_path}/table")
+    blocks = stored_pairs(spark, tmp_path / "asked", asked)
+    with table.look_up(blocks, lambda block: [block["a"], block["b"]], {"n": int}, or_, waves) as answered:
+        found = answered.to_frame(lambda _, block: [pa.record_batch({"n": [block["n"]]})], "n array<bigint>").collect()
+    counts = Counter(pair for block in learned for pair in block)
+    assert sorted(row.n for row in found) == sorted([counts[pair] for pair in block] for block in asked)
+
+
+def test_a_lookup_shuffles_its_questions_shards_answers_and_blocks_once_each(spark, tmp_path):
+    blocks = stored_pairs(spark, tmp_path / "blocks", [[(a, 1) for a in range(50)]] * 3)
+    table = KeyedTable.reduced(blocks, ["a"], 4, b=np.add).store(f"{tmp_path}/table")
+    with (
+        logged_events(spark, tmp_path / "log") as events,
+        table.look_up(blocks, lambda block: [block["a"]], {"b": int}, or_) as answered,
+    ):
+        stored = answered.store(f"{tmp_path}/answered", lambda block: [block["b"].sum()])
+    assert stored.totals(1) == [3 * 3 * 50]
+    assert len({event["Stage ID"] for event in events if event.get("Task Type") == "ShuffleMapTask"}) == 4

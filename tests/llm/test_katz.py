@@ -91,6 +91,16 @@ def test_a_stored_model_scores_other_documents(spark, tmp_path):
     assert rows_of(scores, "doc_id", "score") == [(n, pytest.approx(model.score(text))) for n, text in enumerate(new)]
 
 
+def test_tables_hold_32_bit_numbers_and_frequent_ngrams_do_not_overflow_them(spark, tmp_path):
+    learned, new = ["a b " * (2**32 // UNIT + 5), "a b c", "c a b a"], ["a b a b", "b a c", "a b b unseen"]
+    fitted = KatzModel.fit(documents(spark, enumerate(learned)), f"{tmp_path}/model")
+    model = TextbookKatz(learned, 3)
+    expected = [(n, pytest.approx(model.score(text))) for n, text in enumerate(new)]
+    assert rows_of(fitted.score(documents(spark, enumerate(new))), "doc_id", "score") == expected
+    trigrams = fitted.tables[-1].shards
+    assert {values.itemsize for row in trigrams.rows.collect() for values in trigrams.load(row.content).values()} == {4}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing was learned")]])
 def test_without_training_documents_every_score_is_zero(spark, rows):
     scores = katz_scores(documents(spark, rows), F.lit(False), order=2)
